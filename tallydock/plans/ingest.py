@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,18 +93,22 @@ def import_file(
     record fails the import and leaves the run as it was.
     """
     file = _importable(run, landing, file_name)
-    parsed = parse_records(landing, [file], file.header, infer_types(landing, file) if types is None else types)
     faults = Observation()
-    rows = parsed.observe(
-        faults, F.expr("count(reason) AS records"), F.expr("max(concat_ws(' in ', reason, column_name)) AS example")
-    ).select("row.*")
 
     def require_well_formed() -> None:
         if count := faults.get["records"]:
             raise ImportFailed(run.id, f"{file_name} has {count} malformed records, such as a {faults.get['example']}")
 
-    labels = {"file_name": file_name, "drop_date": file.drop_date}
-    return run.store(table, rows, labels=labels, check=require_well_formed)
+    try:
+        parsed = parse_records(landing, [file], file.header, infer_types(landing, file) if types is None else types)
+        example = F.expr("max(reason || coalesce(' in ' || column_name, '')) AS example")
+        rows = parsed.observe(faults, F.expr("count(reason) AS records"), example).select("row.*")
+        labels = {"file_name": file_name, "drop_date": file.drop_date}
+        return run.store(table, rows, labels=labels, check=require_well_formed)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise ImportFailed(run.id, error.getMessageParameters()["errorMessage"]) from error
 
 
 def import_tables(

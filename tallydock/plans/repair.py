@@ -56,7 +56,7 @@ def audit_offenders(warehouse: Warehouse, run_ids: Sequence[str]) -> DataFrame:
 
 def repair_and_publish(warehouse: Warehouse, run: Run) -> None:
     """Move the run's line items that break an audit to a quarantine table, audit the rest again, and publish."""
-    judged = judge_lines(run.tables[LINE_ITEMS].read(run.spark))
+    judged = judge_lines(run.table_with_defaults(LINE_ITEMS))
     # The quarantine comes first and is kept if it exists, so a repair that is repeated after a stop loses no line.
     if LINE_QUARANTINE not in run.stored:
         run.store(LINE_QUARANTINE, judged.where("verdict != 'kept'"))

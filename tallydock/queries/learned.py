@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.calendar import utc_date
 from tallydock.plans import training
-from tallydock.schema import CATEGORIES, LINE_ITEMS, PRODUCTS
+from tallydock.schema import CATEGORIES, LINE_ITEMS, PRODUCTS, TAG_LABELS
 from tallydock.sources.tables import read_tables
 from tallydock.sources.warehouse import Warehouse
 
 
 def learned_product_tags(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Tag the catalog without paid model calls, by learning from hand-tagged examples."""
-    labels, products = read_tables(spark, data_dir, "tag_label", PRODUCTS)
+    labels, products = read_tables(spark, data_dir, TAG_LABELS, PRODUCTS)
     held_out = F.expr("label_id % 5 = 0")
     return training.train_tagger(warehouse or Warehouse.scratch(spark), labels, products, held_out).predictions
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.operators.enrichment import Tagger
 from tallydock.queries.shared_sql import BOTH_MARTS_SQL, LANDING_SQL, typed_rows_sql
-from tallydock.schema import LINE_ID, LINE_ITEMS, PRODUCT_ID, PRODUCTS, SUPPLIER_LOOKUP
+from tallydock.schema import LANDING_FILES, LANDING_RECORDS, LINE_ID, LINE_ITEMS, PRODUCT_ID, PRODUCTS, SUPPLIER_LOOKUP
 from tallydock.session import scratch_folder
 from tallydock.sources.landing_capture import LandingCapture
 from tallydock.sources.paths import SharedPath
@@ -19,8 +19,8 @@ from tallydock.streaming import arrivals, line_items, revenue
 
 def stream_landing_import(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Import line-item CSV records as they land, quarantining the malformed ones."""
-    landing = LandingCapture(read_table(spark, data_dir, "landing_file"), stream_table(spark, data_dir, "landing_record"))
-    staged = arrivals.live_import(landing, LINE_ITEMS, _state(spark, folder)).catch_up()
+    listing, records = read_table(spark, data_dir, LANDING_FILES), stream_table(spark, data_dir, LANDING_RECORDS)
+    staged = arrivals.live_import(LandingCapture(listing, records), LINE_ITEMS, _state(spark, folder)).catch_up()
     return staged.select("drop_date", LINE_ID, PRODUCT_ID, "order_quantity", "line_total", "ordered_at")
 
 
@@ -102,4 +102,4 @@ WHERE ordered_at IS NOT NULL GROUP BY hour_start"""
 
 
 def _state(spark: SparkSession, folder: str | None) -> SharedPath:
-    return SharedPath(spark, str(folder)) if folder else scratch_folder(spark, "stream")
+    return SharedPath(spark, folder) if folder else scratch_folder(spark, "stream")

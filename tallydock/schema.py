@@ -6,6 +6,10 @@ SUPPLIER_LOOKUP = "supplier_sku_lookup"
 ACCOUNTS = "account"
 CATEGORIES = "product_category"
 
+LANDING_FILES = "landing_file"
+LANDING_RECORDS = "landing_record"
+TAG_LABELS = "tag_label"
+
 ENRICHED_PRODUCTS = "product_data_enriched"
 PRODUCT_MART = "top_selling_products"
 SUPPLIER_MART = "top_selling_suppliers"
@@ -45,6 +49,13 @@ IMPORTED_TABLES: dict[str, dict[str, str]] = {
     CATEGORIES: {"category_name": "string", "parent_category_name": "string"},
 }
 
+# All tables that jobs read: those five, a captured landing zone, and descriptions that were tagged by hand.
+INPUT_TABLES: dict[str, dict[str, str]] = IMPORTED_TABLES | {
+    LANDING_FILES: {"file_name": "string", "landed_at": "timestamp", "header_line": "string"},
+    LANDING_RECORDS: {"record_id": "bigint", "file_name": "string", "record_text": "string"},
+    TAG_LABELS: {"label_id": "bigint", "description": "string", "reviewed_tags": "array<string>"},
+}
+
 # A column name has the same type in every table. Columns that are not listed are strings.
 COLUMN_TYPES: dict[str, str] = {name: kind for columns in IMPORTED_TABLES.values() for name, kind in columns.items()}
 

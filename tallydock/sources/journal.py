@@ -3,43 +3,52 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Iterator
 
 from tallydock.sources.paths import SharedPath
 
-_ENTRY_NAME = re.compile(r"([0-9]{10})\.json")
-
 
 class Journal:
-    """Numbered JSON files in one folder. The highest number is current; files are added but never changed.
+    """JSON files in one folder, numbered from 1 without gaps. The last is current; files are added but never changed.
 
     Jobs write their Parquet folders first and name them here last, so a folder that a stopped job left half-written
     is never read.
     """
 
     def __init__(self, folder: SharedPath):
-        self.folder = folder
-
-    def newest_first(self) -> Iterator[dict]:
-        return (self._read(number) for number in reversed(self._numbers()))
+        self._folder = folder
+        self._last_seen: dict | None = None
 
     def latest(self) -> dict | None:
-        return next(self.newest_first(), None)
+        seen = self._last_seen
+        number = known = seen["number"] if seen else 0
+        # Probing in growing strides finds the end of a long history without listing it.
+        stride = 1
+        while stride:
+            if self._file(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > known:
+            seen = self._last_seen = self._read(number)
+        return seen
+
+    def newest_first(self) -> Iterator[dict]:
+        if latest := self.latest():
+            yield latest
+            yield from map(self._read, range(latest["number"] - 1, 0, -1))
 
     def append(self, follow: Callable[[dict | None], dict]) -> dict:
         """Add `follow(latest entry)`. If another writer gets there first, follow its entry instead."""
         while True:
-            last = max(self._numbers(), default=0)
-            entry = {**follow(self._read(last) if last else None), "number": last + 1}
-            if self._file(last + 1).create(json.dumps(entry)):
+            last = self.latest()
+            entry = {**follow(last), "number": last["number"] + 1 if last else 1}
+            if self._file(entry["number"]).create(json.dumps(entry)):
+                self._last_seen = entry
                 return entry
 
-    def _numbers(self) -> list[int]:
-        return [int(match[1]) for name in self.folder.names() if (match := _ENTRY_NAME.fullmatch(name))]
-
     def _read(self, number: int) -> dict:
         return json.loads(self._file(number).first_line())
 
     def _file(self, number: int) -> SharedPath:
-        return self.folder / f"{number:010d}.json"
+        return self._folder / f"{number:010d}.json"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.file_names import DEFAULT_PREFIX
+from tallydock.schema import LANDING_FILES, LANDING_RECORDS
 from tallydock.session import report_frame, scratch_folder
 from tallydock.sources.landing import Landing, LandingFile
 from tallydock.sources.landing_folder import LandingFolder
@@ -31,7 +32,7 @@ class LandingCapture(Landing):
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> LandingCapture:
-        return cls(*read_tables(spark, data_dir, "landing_file", "landing_record"), prefix)
+        return cls(*read_tables(spark, data_dir, LANDING_FILES, LANDING_RECORDS), prefix)
 
     @cached_property
     def files(self) -> dict[str, LandingFile]:

@@ -31,7 +31,7 @@ class LandingFolder(Landing):
         self, spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX, max_text_bytes: int = MAX_TEXT_BYTES
     ):
         super().__init__(spark, prefix)
-        self.folder = SharedPath(spark, str(folder))
+        self.folder = SharedPath(spark, folder)
         self.max_text_bytes = max_text_bytes
 
     @cached_property
@@ -53,18 +53,25 @@ class LandingFolder(Landing):
         return reduce(DataFrame.union, parts)
 
     def _file_records(self, file: LandingFile) -> DataFrame:
-        path = (self.folder / file.name).literal
-        lines = self.spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        if lines.where(f"_metadata.file_size > {self.max_text_bytes}").isEmpty():
-            pieces = self.spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        path = self.folder / file.name
+        if self._has_large_piece(path):
+            records = self._records_from_lines(file, self._read_text(path, lineSep="\n"))
+        else:
+            pieces = self._read_text(path, wholetext=True)
             cut = pieces.selectExpr(f"posexplode({split_records('value')}) AS (position, text)")
             records = cut.where(_after_header(file, "position = 0"))
-        else:
-            records = self._records_from_lines(file, lines)
         # A header that ends in a carriage return shows that the file has Windows line ends.
         text = r"regexp_replace(text, '\\r\\z', '')" if file.header_line.endswith("\r") else "text"
         return records.selectExpr(f"{literal(file.name)} AS file_name", f"{text} AS record_text")
 
+    def _read_text(self, path: SharedPath, **options) -> DataFrame:
+        return self.spark.read.text(path.literal, recursiveFileLookup=True, **options)
+
+    def _has_large_piece(self, path: SharedPath) -> bool:
+        if path.size() <= self.max_text_bytes:
+            return False
+        return not self._read_text(path).where(f"_metadata.file_size > {self.max_text_bytes}").isEmpty()
+
     def _records_from_lines(self, file: LandingFile, lines: DataFrame) -> DataFrame:
         lines = lines.selectExpr(
             "_metadata.file_path AS piece",

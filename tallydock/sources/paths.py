@@ -5,8 +5,7 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
@@ -14,32 +13,40 @@ _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 _RENAME_LOCK = threading.Lock()
 
 
-@dataclass(frozen=True)
+def escape_wildcards(uri: str) -> str:
+    """Spark's readers take their paths as patterns. This gives the pattern that matches `uri` alone."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", uri)
+
+
 class SharedPath:
     """A file or folder, addressed by Hadoop URI, with an interface like that of `pathlib.Path`."""
 
-    spark: SparkSession = field(repr=False, compare=False)
-    uri: str
+    def __init__(self, spark: SparkSession, uri: str, file_system=None):
+        self.spark = spark
+        self.uri = str(uri)
+        self._fs = file_system or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __repr__(self) -> str:
+        return f"SharedPath({self.uri!r})"
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
+        return self._at(f"{self.uri.rstrip('/')}/{name}")
 
-    @cached_property
-    def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+    def _at(self, uri: str) -> SharedPath:
+        return SharedPath(self.spark, uri, self._fs)
 
     @cached_property
-    def _fs(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def _path(self):
+        return _hadoop_class(self.spark._jvm, "fs.Path")(self.uri)
 
     @property
     def literal(self) -> str:
-        """The URI for Spark's readers, which would otherwise take some characters for wildcards."""
-        return _GLOB_CHARACTERS.sub(r"\\\g<0>", self.uri)
+        """The URI as Spark's readers need it."""
+        return escape_wildcards(self.uri)
 
     def qualified(self) -> SharedPath:
         """The same path, absolute and with its scheme, so that it means the same to every session."""
-        return SharedPath(self.spark, self._fs.makeQualified(self._path).toString())
+        return self._at(self._fs.makeQualified(self._path).toString())
 
     def fresh(self, label: str) -> SharedPath:
         """A path in this folder that nobody has used, with a readable form of `label` in its name."""
@@ -71,7 +78,7 @@ class SharedPath:
     def any_data_file(self) -> SharedPath | None:
         """This file, or some file below this folder, that is neither empty nor hidden."""
         for status in self._fs.listStatus(self._path):
-            path = SharedPath(self.spark, status.getPath().toString())
+            path = self._at(status.getPath().toString())
             if path.uri.rpartition("/")[2].startswith(("_", ".")):
                 continue
             if status.isDirectory():
@@ -85,15 +92,15 @@ class SharedPath:
         """The text of this file up to its first line feed."""
         stream = self._fs.open(self._path)
         try:
-            line = getattr(self.spark._jvm, "org.apache.hadoop.io.Text")()
-            getattr(self.spark._jvm, "org.apache.hadoop.util.LineReader")(stream, b"\n").readLine(line)
+            line = _hadoop_class(self.spark._jvm, "io.Text")()
+            _hadoop_class(self.spark._jvm, "util.LineReader")(stream, b"\n").readLine(line)
             return line.toString()
         finally:
             stream.close()
 
     def create(self, content: str | bytes) -> bool:
         """Make this file appear with all of `content` at once. Returns False, changing nothing, if it exists."""
-        draft = SharedPath(self.spark, f"{self.uri.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        draft = self._at(f"{self.uri.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
@@ -127,3 +134,8 @@ class OwnFolder:
     def remove_at_exit(self) -> None:
         self.path._fs.mkdirs(self.path._path)
         self.path._fs.deleteOnExit(self.path._path)
+
+
+@cache
+def _hadoop_class(jvm, name: str):
+    return getattr(jvm, f"org.apache.hadoop.{name}")

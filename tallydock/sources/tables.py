@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.schema import IMPORTED_TABLES
-from tallydock.session import run_concurrently
+from tallydock.schema import IMPORTED_TABLES, INPUT_TABLES
 from tallydock.sources.paths import SharedPath
 
 BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
-    return SharedPath(spark, str(data_dir)) / f"{name}.parquet"
+    return SharedPath(spark, data_dir) / f"{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(spark, data_dir, name).literal)
+    """One of the known tables. Its schema is declared, which spares Spark a job to infer it."""
+    return spark.read.schema(_declared_schema(name)).parquet(table_path(spark, data_dir, name).literal)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return run_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
+    return [read_table(spark, data_dir, name) for name in names]
 
 
 def read_imported_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -34,7 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     A batch takes `files_per_batch` files, or by default as many bytes as keep every core busy for a while.
     """
     path = table_path(spark, data_dir, name)
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = spark.readStream.schema(_declared_schema(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -44,3 +44,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # The file source takes a folder or a pattern, so a single file is given as a pattern that matches only itself.
     folder, _, file_name = path.literal.rpartition("/")
     return reader.parquet(f"{folder}/{{{file_name}}}")
+
+
+def _declared_schema(name: str) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in INPUT_TABLES[name].items())

@@ -23,7 +23,7 @@ from tallydock.functions.sql_text import identifier, literal
 from tallydock.schema import COLUMN_TYPES, IMPORTED_TABLES
 from tallydock.session import run_concurrently, scratch_folder
 from tallydock.sources.journal import Journal
-from tallydock.sources.paths import OwnFolder, SharedPath
+from tallydock.sources.paths import OwnFolder, SharedPath, escape_wildcards
 
 _CATALOG_NAME = re.compile(r"[A-Za-z0-9_]+")
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -40,20 +40,24 @@ class StoredTable:
     path: str
     schema: dict
     labels: dict = field(default_factory=dict)
+    partitioned: bool = False
 
     @property
     def columns(self) -> list[str]:
         return [column["name"] for column in self.schema["fields"]]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = StructType.fromJson(self.schema)
-        rows = spark.read.schema(schema).parquet(SharedPath(spark, self.path).literal)
-        return rows.to(schema) if rows.columns != schema.names else rows
-
-    def select_statement(self, spark: SparkSession, *added: str) -> str:
-        """A SQL query for the same rows, with any `added` expressions as further columns."""
-        columns = ", ".join([*map(identifier, self.columns), *added])
-        return f"SELECT {columns} FROM parquet.{identifier(SharedPath(spark, self.path).literal)}"
+        rows = spark.read.schema(StructType.fromJson(self.schema)).parquet(escape_wildcards(self.path))
+        # Spark puts partition columns last.
+        return rows.select(*map(identifier, self.columns)) if self.partitioned else rows
+
+    def select_statement(self) -> str:
+        """A SQL query for the same rows, for a view."""
+        columns = ", ".join(
+            f"cast({identifier(column.name)} AS {column.dataType.simpleString()}) AS {identifier(column.name)}"
+            for column in StructType.fromJson(self.schema)
+        )
+        return f"SELECT {columns if self.partitioned else '*'} FROM parquet.{identifier(escape_wildcards(self.path))}"
 
 
 class TableSet:
@@ -71,28 +75,28 @@ class TableSet:
         return rows if columns is None else rows.select(*map(identifier, columns))
 
     def table_with_defaults(self, name: str, *also_expected: str) -> DataFrame:
-        """A table in which the usual columns that its file lacked read as null, as audits and steps see it."""
+        """A table in which the usual columns that its file lacked read as null, as audits, steps and SQL see it."""
         rows = self.table(name)
-        defaults = self._defaults(name, *also_expected)
+        present = {column.lower() for column in self.tables[name].columns}
+        defaults = [
+            f"cast(NULL AS {COLUMN_TYPES.get(column, 'string')}) AS {identifier(column)}"
+            for column in (*IMPORTED_TABLES.get(name, ()), *also_expected)
+            if column.lower() not in present
+        ]
         return rows.selectExpr("*", *defaults) if defaults else rows
 
     def sql(self, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run a query in which plain table names mean these tables, with defaults, and `:name` means a parameter.
+        """Run a query in which plain table names mean these tables, and `:name` means a parameter.
 
         The names are bound for this query alone, so queries on different runs can go on side by side.
         """
-        bindings = ", ".join(
-            f"{identifier(name)} AS ({table.select_statement(self.spark, *self._defaults(name))})"
-            for name, table in self.tables.items()
-            if name.lower() in query.lower()
-        )
-        body = query.rstrip("; \t\r\n")
-        return self.spark.sql(f"WITH {bindings} (\n{body}\n)" if bindings else body, args=dict(parameters or {}))
-
-    def _defaults(self, name: str, *also_expected: str) -> list[str]:
-        present = {column.lower() for column in self.tables[name].columns}
-        missing = [column for column in (*IMPORTED_TABLES.get(name, ()), *also_expected) if column not in present]
-        return [f"cast(NULL AS {COLUMN_TYPES.get(column, 'string')}) AS {identifier(column)}" for column in missing]
+        slots = {f"table_{n}": name for n, name in enumerate(self.tables) if name.lower() in query.lower()}
+        if slots:
+            bindings = ", ".join(f"{identifier(name)} AS (SELECT * FROM {{{slot}}})" for slot, name in slots.items())
+            body = query.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+            query = f"WITH {bindings} (\n{body}\n)"
+        tables = {slot: self.table_with_defaults(name) for slot, name in slots.items()}
+        return self.spark.sql(query, dict(parameters or {}), **tables)
 
 
 class Release(TableSet):
@@ -108,11 +112,15 @@ class Release(TableSet):
 class Run(TableSet):
     """A private workspace. It sees the tables published when it began, overlaid by those it has stored itself."""
 
-    def __init__(self, run_id: str, folder: SharedPath, entry: dict):
+    def __init__(self, run_id: str, folder: SharedPath, journal: Journal):
+        entry = journal.latest()
+        if entry is None:
+            raise NotFound(f"there is no run at {folder.uri}")
         self.id = run_id
         self.stored = _decode(entry["stored"])
         super().__init__(folder.spark, _decode(entry["inherited"]) | self.stored)
         self._folder = folder
+        self._journal = journal
         self._lock = threading.Lock()
 
     def store(
@@ -129,7 +137,10 @@ class Run(TableSet):
         `check` is called once the rows are written. If it or the write fails, the run keeps what it had.
         """
         folder = self._write(name, rows, partition_by, check)
-        self._register({name: _describe(folder, rows.schema, labels)})
+        if partition_by and not folder.any_data_file():
+            # A partitioned write of no rows leaves no file, and so nothing for other readers to take the columns from.
+            return self.store(name, rows.limit(0), labels=labels)
+        self._register({name: _describe(folder, rows.schema, labels, partitioned=bool(partition_by))})
         return self.table(name)
 
     def store_split(self, labels_by_name: Mapping[str, Mapping[str, object]], rows: DataFrame, by: str) -> None:
@@ -163,7 +174,7 @@ class Run(TableSet):
 
     def _register(self, tables: Mapping[str, StoredTable]) -> None:
         with self._lock:
-            Journal(self._folder / "journal").append(lambda last: {**last, "stored": last["stored"] | _encode(tables)})
+            self._journal.append(lambda last: {**last, "stored": last["stored"] | _encode(tables)})
             self.stored = self.stored | tables
             self.tables = self.tables | tables
 
@@ -199,18 +210,14 @@ class Warehouse:
         run_id = run_id or new_run_id(purpose)
         folder = self._run_folder(run_id)
         journal = Journal(folder / "journal")
-        entry = journal.latest() or journal.append(
-            lambda existing: existing or {"inherited": _encode(self.published().tables), "stored": {}}
-        )
-        return Run(run_id, folder, entry)
+        if journal.latest() is None:
+            journal.append(lambda existing: existing or {"inherited": _encode(self.published().tables), "stored": {}})
+        return Run(run_id, folder, journal)
 
     def run(self, run_id: str) -> Run:
         """An earlier run, whether it was published, rejected or left unfinished."""
         folder = self._run_folder(run_id)
-        entry = Journal(folder / "journal").latest()
-        if entry is None:
-            raise NotFound(f"no run {run_id!r} in {self.folder.uri}")
-        return Run(run_id, folder, entry)
+        return Run(run_id, folder, Journal(folder / "journal"))
 
     def run_ids(self) -> list[str]:
         return (self.folder / "runs").names()
@@ -259,7 +266,6 @@ class Warehouse:
     def refresh_catalog(self) -> None:
         """Make the catalog's views match the published tables. A session with an in-memory catalog starts with this."""
         tables = self.published().tables
-        self._create_namespace()
         ever_published = {name for release in self.releases() for name in release.tables}
         self._update_views(tables, ever_published - set(tables))
 
@@ -268,19 +274,18 @@ class Warehouse:
         entry = self._releases.append(lambda last: {"run_id": run_id, "tables": change(last["tables"] if last else {})})
         release = Release(self.spark, entry)
         if self.catalog:
-            self._create_namespace()
-            self._update_views(release.tables, set(before.tables) - set(release.tables))
+            changed = {name: table for name, table in release.tables.items() if before.tables.get(name) != table}
+            self._update_views(changed, set(before.tables) - set(release.tables))
         return release
 
-    def _create_namespace(self) -> None:
+    def _update_views(self, tables: Mapping[str, StoredTable], withdrawn: set[str]) -> None:
         location = literal((self.folder / "catalog").uri)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {identifier(self.namespace)} LOCATION {location}")
 
-    def _update_views(self, tables: Mapping[str, StoredTable], withdrawn: set[str]) -> None:
         def update(name: str) -> None:
             view = f"{identifier(self.namespace)}.{identifier(name)}"
             if name in tables:
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {tables[name].select_statement(self.spark)}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {tables[name].select_statement()}")
             else:
                 self.spark.sql(f"DROP VIEW IF EXISTS {view}")
 
@@ -297,8 +302,10 @@ def new_run_id(purpose: str) -> str:
     return f"{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _describe(folder: SharedPath, schema: StructType, labels: Mapping[str, object] | None = None) -> StoredTable:
-    return StoredTable(folder.uri, schema.toNullable().jsonValue(), dict(labels or {}))
+def _describe(
+    folder: SharedPath, schema: StructType, labels: Mapping[str, object] | None = None, partitioned: bool = False
+) -> StoredTable:
+    return StoredTable(folder.uri, schema.toNullable().jsonValue(), dict(labels or {}), partitioned)
 
 
 def _encode(tables: Mapping[str, StoredTable]) -> dict[str, dict]:

@@ -39,7 +39,7 @@ class StreamJob:
 
 
 class RunningTable:
-    """A Parquet table that is updated batch by batch. It records the last batch it took, and ignores a replay.
+    """A Parquet table that is updated batch by batch. It records the last batch it took, so a replay changes nothing.
 
     `combine` reduces rows with the table's columns to one per key. It must give the same result however the rows were
     grouped into batches, as sums and maxima do. That is why these jobs need no watermark and drop no late row.
@@ -70,9 +70,8 @@ class RunningTable:
         return self._scan(self._state()["parts"])
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        if self._state()["batch_id"] < batch_id:
-            self._commit(batch_id, rows, {})
+        """Make `rows` the whole table. A replay is written too: a stateful batch saves its state only if it is read."""
+        self._commit(batch_id, rows, {})
 
     def merge(self, batch_id: int, rows: DataFrame) -> None:
         """Combine `rows` with the table.

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from tallydock.session import get_session
 from tallydock.sources.warehouse import Warehouse
-from tests.support import arrow_table
+from tests.odd_rows import odd_tables
+from tests.support import arrow_table, sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,23 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(params=["sf0.01", "sf0.1", "odd", "empty"])
+def any_dir(request) -> str:
+    """Each data set in turn."""
+    name = request.param
+    return sample_dir(name) if name.startswith("sf") else request.getfixturevalue(f"{name}_dir")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse", catalog=False)
@@ -34,8 +52,8 @@ def table(spark):
     return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))
 
 
-@pytest.fixture
-def settings(spark):
+@pytest.fixture(scope="session")
+def spark_settings(spark):
     """Changes session settings for the length of a `with` block."""
 
     @contextmanager

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Container, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,13 +15,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tallydock.schema import IMPORTED_TABLES
+from tallydock.chat.calls import ChatRequest
+from tallydock.operators.enrichment import Tagger
+from tallydock.schema import INPUT_TABLES
 
-TABLES = IMPORTED_TABLES | {
-    "landing_file": {"file_name": "string", "landed_at": "timestamp", "header_line": "string"},
-    "landing_record": {"record_id": "bigint", "file_name": "string", "record_text": "string"},
-    "tag_label": {"label_id": "bigint", "description": "string", "reviewed_tags": "array<string>"},
-}
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -31,6 +29,34 @@ _ARROW_TYPES = {
 }
 
 
+class RecordingModel:
+    """A model that replies in capitals and leaves a file for each call, so that tests can count calls on executors."""
+
+    def __init__(self, folder: Path, refuses: Container[str] = ()):
+        self._calls = folder / "calls"
+        self._calls.mkdir(parents=True)
+        self._refuses = refuses
+
+    def tagger(self) -> Tagger:
+        calls, refuses = self._calls, self._refuses
+
+        def reply(request: ChatRequest) -> str:
+            (calls / uuid.uuid4().hex).write_text(request.prompt)
+            if request.prompt in refuses:
+                raise ValueError("refused")
+            return request.prompt.upper()
+
+        return Tagger(reply, template="{description}", workers=2)
+
+    def prompts(self) -> list[str]:
+        return sorted(call.read_text() for call in self._calls.iterdir())
+
+
+def described(*descriptions: str | None) -> list[tuple]:
+    """Product rows with these descriptions, numbered by their sku."""
+    return [(f"P-{sku}", None, None, sku, description) for sku, description in enumerate(descriptions)]
+
+
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -45,16 +71,19 @@ def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
             return datetime.fromisoformat(raw).replace(tzinfo=UTC)
         return raw
 
-    columns = TABLES[name]
+    columns = INPUT_TABLES[name]
     records = [{column: value(raw, columns[column]) for column, raw in zip(columns, row, strict=False)} for row in rows]
     return pa.Table.from_pylist(records, pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()}))
 
 
-def write_tables(folder: Path, rows: Mapping[str, Iterable[Sequence]]) -> str:
-    """Write all tables into `folder`; those without `rows` are empty."""
+def write_tables(folder: Path, rows: Mapping[str, Iterable[Sequence]], as_folder: str | None = None) -> str:
+    """Write all tables into `folder`; those without `rows` are empty. One may be left as a folder without files."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in TABLES:
-        pq.write_table(arrow_table(name, rows.get(name, ())), folder / f"{name}.parquet")
+    for name in INPUT_TABLES:
+        if name == as_folder:
+            (folder / f"{name}.parquet").mkdir()
+        else:
+            pq.write_table(arrow_table(name, rows.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -80,7 +109,7 @@ def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables in `data_dir` and any further ones."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in INPUT_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         for name, table in tables.items():

@@ -3,16 +3,11 @@
 import pytest
 
 from tests.stated_queries import STATED
-from tests.support import assert_same, run_sql, sample_dir, write_tables
+from tests.support import assert_same, run_sql, sample_dir
 
 each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
 @each_query
 def test_on_sample_data(spark, query):
     data_dir = sample_dir("sf0.01")
@@ -24,3 +19,11 @@ def test_on_sample_data(spark, query):
 @each_query
 def test_on_empty_tables(spark, empty_dir, query):
     assert_same(query(spark, empty_dir), run_sql(empty_dir, STATED[query]))
+
+
+@each_query
+def test_on_odd_rows_in_another_time_zone_without_broadcasts(spark, spark_settings, odd_dir, query):
+    expected = run_sql(odd_dir, STATED[query])
+    assert expected.num_rows > 0
+    with spark_settings({"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same(query(spark, odd_dir), expected)
