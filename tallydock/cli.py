@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tallydock.functions.file_names import DEFAULT_PREFIX, drop_file_name
 from tallydock.operators.enrichment import Tagger, configured_model
 from tallydock.plans.flow import run_flow
-from tallydock.plans.ingest import RunFailed
+from tallydock.plans.ingest import RunFailed, require_audits
 from tallydock.plans.insights import build_tables, insight_steps
 from tallydock.plans.inventory import describe_tables
 from tallydock.schema import COLUMN_TYPES, IMPORTED_TABLES
@@ -48,6 +48,11 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
     steps = insight_steps(_tagger(warehouse.spark, args.tags))
+    if args.run:
+        run = warehouse.run(args.run)
+        # Publishing the insights would publish the run's imports along with them.
+        if not args.preview:
+            require_audits(run)
     print(build_tables(warehouse, steps, publish=not args.preview, run_id=args.run).id)
 
 

@@ -67,7 +67,7 @@ def _all_rules(examples: DataFrame) -> DataFrame:
 
 def _predict(descriptions: DataFrame, rules: DataFrame, verdict: str) -> DataFrame:
     # A digest stands in for the text, which would otherwise travel with each of its phrases.
-    texts = spread(descriptions.select("description").dropna().distinct(), "description")
+    texts = spread(descriptions.select("description").dropna().distinct())
     texts = texts.selectExpr("description", "unhex(sha2(description, 256)) AS digest")
     matches = _with_phrases(texts, "digest").join(rules, "phrase")
     verdicts = matches.groupBy("digest").agg(F.expr(f"{verdict} AS prediction"))

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from tallydock.operators.ranking import highest_first, number_rows, top_k_per_group
 from tallydock.operators.skew import count_up_to, join_totals
 from tallydock.schema import PRODUCT_ID
-from tallydock.session import materialize
+from tallydock.session import materialize, materialize_observing
 
 # How many purchases of an average buyer every account is credited with before its own taste counts.
 PRIOR_PURCHASES = 15
 
 _OFFER = ["account_id", PRODUCT_ID]
+_PLACE = ["shelf", "position"]
 # Each product is ranked on two shelves: that of its category, and this one for the whole catalog.
 _WHOLE_CATALOG = "'all'"
 
@@ -39,17 +40,24 @@ class Recommender:
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Each account's `k` best products that it has not bought, with their `position`."""
-        return self._best(self.tastes, k)
+        # The score at the end of any full list is reached by k new products, so nothing below it needs a closer look.
+        ends = self.tastes.withColumn("position", F.expr(f"owned + {k}")).join(self.shelves, _PLACE, "left")
+        floor = "coalesce(max(buyers * weight) OVER (PARTITION BY account_id), 0) AS floor"
+        promising = ends.selectExpr(*self.tastes.columns, floor).where("most_buyers * weight >= floor")
+        return self._best_new(self._offers(promising, k).where("score >= floor"), k)
 
     def most_popular(self, k: int = 10) -> DataFrame:
         """The baseline to beat: each account's `k` unbought products with the most buyers."""
-        return self._best(self.tastes.where(f"shelf = {_WHOLE_CATALOG}"), k)
+        return self._best_new(self._offers(self.tastes.where(f"shelf = {_WHOLE_CATALOG}"), k), k)
 
-    def _best(self, tastes: DataFrame, k: int) -> DataFrame:
-        offers = count_up_to(tastes, f"least(owned + {k}, stocked)", "position").join(self.shelves, ["shelf", "position"])
+    def _offers(self, tastes: DataFrame, k: int) -> DataFrame:
+        places = count_up_to(tastes, f"least(owned + {k}, stocked)", "position")
+        return places.join(self.shelves, _PLACE).withColumn("score", F.expr("buyers * weight"))
+
+    def _best_new(self, offers: DataFrame, k: int) -> DataFrame:
         # A purchase enters as an offer without a score, so one shuffle both merges offers and rules out what is owned.
         scores = (
-            offers.selectExpr(*_OFFER, "buyers * weight AS score")
+            offers.select(*_OFFER, "score")
             .unionByName(self.bought, allowMissingColumns=True)
             .groupBy(*_OFFER)
             .agg(F.expr("max(score) AS score"), F.expr("every(score IS NOT NULL) AS is_new"))
@@ -67,16 +75,17 @@ def purchases(lines: DataFrame) -> DataFrame:
 def learn_recommender(bought: DataFrame, products: DataFrame) -> Recommender:
     """Learn from `purchases`. Products that are not in the catalog are ignored."""
     categories = products.groupBy(PRODUCT_ID).agg(F.expr("concat_ws(':', 'category', min(category_name)) AS category"))
-    bought = materialize(join_totals(bought, categories, PRODUCT_ID))
+    bought, counted = materialize_observing(join_totals(bought, categories, PRODUCT_ID), purchases=F.expr("count(*)"))
     on_shelves = bought.selectExpr(*_OFFER, f"explode(array(category, {_WHOLE_CATALOG})) AS shelf")
     popularity = on_shelves.groupBy("shelf", PRODUCT_ID).agg(F.expr("count(*) AS buyers"))
     shelves = materialize(number_rows(popularity, highest_first("buyers", PRODUCT_ID), ["shelf"]))
 
-    sizes = shelves.groupBy("shelf").agg(F.expr("sum(buyers) AS sales"), F.expr("count(*) AS stocked"))
-    all_sales = bought.selectExpr("count(*)").scalar()
+    sizes = shelves.groupBy("shelf").agg(
+        F.expr("sum(buyers) AS sales"), F.expr("count(*) AS stocked"), F.expr("max(buyers) AS most_buyers")
+    )
     owned = on_shelves.groupBy("account_id", "shelf").agg(F.expr("count(*) AS owned"))
-    liking = F.expr(f"if(shelf = {_WHOLE_CATALOG}, 0, owned / sales)")
-    tastes = join_totals(owned, sizes, "shelf").withColumn("weight", PRIOR_PURCHASES + liking * all_sales).drop("sales")
+    weight = F.expr(f"{PRIOR_PURCHASES} + if(shelf = {_WHOLE_CATALOG}, 0, owned / sales * {counted['purchases']})")
+    tastes = materialize(join_totals(owned, sizes, "shelf").withColumn("weight", weight).drop("sales"))
     return Recommender(bought.select(*_OFFER), shelves, tastes)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallydock.operators.ranking import top_k_per_group
@@ -28,8 +28,7 @@ def ordered_together(lines: DataFrame, min_orders: int = 3, large_order: int = L
     """
     bought = lines.where(f"transaction_id IS NOT NULL AND {PRODUCT_ID} IS NOT NULL AND order_quantity > 0")
     items = materialize(bought.selectExpr("transaction_id AS basket", f"{PRODUCT_ID} AS product").distinct())
-    sizes = items.groupBy("basket").agg(F.expr("count(*) AS size"))
-    large = materialize(sizes.where(f"size > {large_order}"))
+    large, all_orders = _large_orders(items, large_order)
     large_items = materialize(items.join(large, "basket"))
     products = materialize(_frequent_products(items, large_items, min_orders))
 
@@ -45,15 +44,21 @@ def ordered_together(lines: DataFrame, min_orders: int = 3, large_order: int = L
         .join(products.toDF("product_a", "orders_a", "held_a"), "product_a")
         .join(products.toDF("product_b", "orders_b", "held_b"), "product_b")
     )
-    all_orders = sizes.selectExpr("double(count(*))").scalar()
     return (
         _add_held_orders(candidates, large_items, min_orders - 1)
         .where(f"together >= {min_orders}")
         .selectExpr("product_a", "product_b", "together AS orders_together", "orders_a", "orders_b")
-        .withColumn("lift", F.col("orders_together") * all_orders / F.expr("double(orders_a) * orders_b"))
+        .withColumn("lift", F.expr(f"orders_together * {all_orders}D / (double(orders_a) * orders_b)"))
     )
 
 
+def _large_orders(items: DataFrame, large_order: int) -> tuple[DataFrame, int]:
+    """The `size` of each large order, and the number of all orders."""
+    seen = Observation()
+    sizes = items.groupBy("basket").agg(F.expr("count(*) AS size")).observe(seen, F.expr("count(*) AS orders"))
+    return materialize(sizes.where(f"size > {large_order}")), seen.get["orders"]
+
+
 def _frequent_products(items: DataFrame, large_items: DataFrame, min_orders: int) -> DataFrame:
     """Each `product` with enough `orders`, and the orders it has `held` back, smallest first."""
     largest = top_k_per_group(large_items, min_orders - 1, ["product"], [F.desc("size"), F.desc("basket")])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.calendar import month_label, utc_month
+from tallydock.functions.sql_text import literal
 from tallydock.operators.audits import NULL_COUNT, ROW_COUNT, measure_columns
 from tallydock.operators.marts import count_copies
 from tallydock.schema import PRODUCT_ID
@@ -34,8 +35,9 @@ def frequent_products(lines: DataFrame, share: float = 0.002) -> DataFrame:
     """
     ids = lines.select(PRODUCT_ID).dropna()
     candidates = ids.freqItems([PRODUCT_ID], share / 2).first()[0]
-    candidate = F.when(F.col(PRODUCT_ID).isin(candidates), F.col(PRODUCT_ID)).alias(PRODUCT_ID)
-    counts = ids.groupBy(candidate).agg(F.expr("count(*) AS approx_lines"))
+    # All other ids fall into one null group, so there are at most `2 / share + 1` counts and they add up to the total.
+    candidate = f"if({PRODUCT_ID} IN ({', '.join(map(literal, candidates)) or 'NULL'}), {PRODUCT_ID}, NULL)"
+    counts = ids.groupBy(F.expr(f"{candidate} AS {PRODUCT_ID}")).agg(F.expr("count(*) AS approx_lines"))
     gathered = counts.selectExpr("collect_list(struct(*)) AS counts", "sum(approx_lines) AS total_lines")
     # The cut lies a little below `share`, so that rounding cannot exclude an id that is right on it.
     return gathered.selectExpr("inline(counts)", "total_lines").where(

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _NUMBERS_PER_ROW = 1000
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which a key may be hot, to `totals`, an aggregate by that key.
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows`, in which a value of `key` may be hot, to `totals`, an aggregate by that key.
 
     Spark broadcasts `totals` if it turns out small. If not, adaptive execution splits the hot partitions of `rows`, but
-    only where both sides come straight from a shuffle. An aggregate by the join key needs none, which would pin each
-    key to one task. Passing its key through an expression that changes nothing gives it that shuffle.
+    only if the join shares its partitioning with no aggregation before or after it; sharing pins each key to one task.
+    Passing the key through an expression that changes nothing hides the partitioning from the planner.
     """
-    names = [key] if isinstance(key, str) else list(key)
-    return rows.join(totals.withColumns({name: F.expr(f"greatest({name}, {name})") for name in names}), names, how)
+    unpinned = F.expr(f"greatest({key}, {key})")
+    return rows.withColumn(key, unpinned).join(totals.withColumn(key, unpinned), key, how).withColumn(key, unpinned)
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -42,13 +41,13 @@ def stage_well_formed(run: Run, landing: Landing, files: Sequence[LandingFile])
         rows = (
             parse_records(landing, alike, alike[0].header)
             .selectExpr("*", f"array_position(array({names}), file_name) - 1 AS _file")
-            .observe(faults, F.expr("to_json(collect_set(if(reason IS NULL, NULL, _file))) AS files"))
+            .observe(faults, F.expr("collect_set(if(reason IS NULL, NULL, _file)) AS files"))
             .where("reason IS NULL")
             .select("row.*", "_file")
         )
         labels = {raw_table_name(f): {"file_name": f.name, "drop_date": f.drop_date, "raw": f.table} for f in alike}
         run.store_split(labels, rows, by="_file")
-        return [alike[index] for index in json.loads(faults.get["files"])]
+        return [alike[index] for index in faults.get["files"]]
 
     return [file for faulty in run_concurrently(run.spark, stage, by_header.values()) for file in faulty]
 

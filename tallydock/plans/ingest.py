@@ -161,11 +161,17 @@ def audit(run: Run, checks: Sequence[Check] = LINE_ITEM_CHECKS) -> AuditReport:
     )
 
 
-def audit_and_publish(warehouse: Warehouse, run: Run, checks: Sequence[Check] = LINE_ITEM_CHECKS) -> AuditReport:
-    """Publish the run if it passes every check, and raise `AuditFailed` if not."""
+def require_audits(run: Run, checks: Sequence[Check] = LINE_ITEM_CHECKS) -> AuditReport:
+    """`audit`, raising `AuditFailed` unless every check passes."""
     report = audit(run, checks)
     if not report.passed:
         raise AuditFailed(run.id, report)
+    return report
+
+
+def audit_and_publish(warehouse: Warehouse, run: Run, checks: Sequence[Check] = LINE_ITEM_CHECKS) -> AuditReport:
+    """Publish the run if it passes every check, and raise `AuditFailed` if not."""
+    report = require_audits(run, checks)
     warehouse.publish(run)
     return report
 

@@ -7,25 +7,26 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.functions.money import TOTAL
 from tallydock.plans.steps import sql_step, step
 from tallydock.schema import LINE_ITEMS, PRODUCT_ID, PRODUCTS
 
-# Sums over pairs of line and product row factor into a sum per side, so each product's pairs are stored as one row.
+# A sum over all pairs of a line and a product row is the product of a sum over each side, so no pair is spelt out.
 costed_sales = sql_step(
     "costed_sales",
     """
     WITH sold AS (
-        SELECT customer_product_id, sum(cast(order_quantity AS decimal(19,0))) AS units, sum(line_total) AS revenue
+        SELECT customer_product_id, sum(order_quantity) AS units, sum(line_total) AS revenue
         FROM transaction_line_item
         WHERE order_quantity IS NOT NULL AND line_total IS NOT NULL
         GROUP BY customer_product_id
     ), costed AS (
-        SELECT customer_product_id, unit_cost, count(*) AS product_rows
+        SELECT customer_product_id, count(*) AS product_rows, sum(unit_cost) AS unit_costs
         FROM product_data
         WHERE unit_cost IS NOT NULL
-        GROUP BY customer_product_id, unit_cost
+        GROUP BY customer_product_id
     )
-    SELECT customer_product_id, unit_cost, units * product_rows AS units, revenue * product_rows AS revenue
+    SELECT customer_product_id, revenue * product_rows AS revenue, units * unit_costs AS cost
     FROM sold JOIN costed USING (customer_product_id)
     """,
     inputs=[LINE_ITEMS, PRODUCTS],
@@ -35,12 +36,8 @@ costed_sales = sql_step(
 @step
 def product_margins(costed_sales: DataFrame, *, target_margin: Decimal | float) -> DataFrame:
     """Revenue, cost and margin per product, and whether the margin is below `target_margin` of revenue."""
-    totals = costed_sales.groupBy(PRODUCT_ID).agg(
-        F.expr("cast(sum(revenue) AS decimal(28,2)) AS revenue"),
-        F.expr("cast(sum(units * unit_cost) AS decimal(38,4)) AS cost"),
-    )
-    with_margin = totals.selectExpr("*", "cast(revenue - cost AS decimal(38,4)) AS margin")
-    return with_margin.selectExpr("*", f"margin < {Decimal(str(target_margin)):f}BD * revenue AS below_target")
+    margins = costed_sales.selectExpr(PRODUCT_ID, f"cast(revenue AS {TOTAL}) AS revenue", "cost", "revenue - cost AS margin")
+    return margins.withColumn("below_target", F.col("margin") < F.col("revenue") * Decimal(str(target_margin)))
 
 
 MARGIN_STEPS = (costed_sales, product_margins)

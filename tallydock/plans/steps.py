@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -57,27 +58,33 @@ def run_steps(
 ) -> None:
     """Store each step's table in the run, after those it reads. Steps read stored tables, so none is computed twice.
 
-    A run that was stopped and is carried on skips the tables it has finished. Each table is labelled with the newest
-    `drop_date` among its inputs.
+    A table that the run has already built from the same inputs and parameters is kept, so a run that was stopped carries
+    on where it was. Each table is labelled with the newest `drop_date` among its inputs.
     """
     by_name = {each.name: each for each in steps}
     if len(by_name) < len(steps):
         raise ValueError("two steps build the same table")
     needs = {each.name: [name for name in each.inputs if name in by_name and name != each.name] for each in steps}
     for name in TopologicalSorter(needs).static_order():
-        if name in run.stored and run.stored[name].labels.get("step"):
-            continue
-        try:
-            _store(run, by_name[name], parameters or {})
-        except Exception as error:
-            raise StepFailed(run.id, f"step {name} failed") from error
-        log.info("run %s: built %s", run.id, name)
-        if progress:
-            progress(name)
-
-
-def _store(run: Run, current: Step, parameters: Mapping[str, object]) -> None:
-    inputs = TableSet(run.spark, {name: table for name, table in run.tables.items() if name in current.inputs})
-    rows = current.build(inputs, {name: parameters[name] for name in current.parameters if name in parameters})
-    drop_dates = filter(None, (table.labels.get("drop_date") for table in inputs.tables.values()))
-    run.store(current.name, rows, labels={"step": current.name, "drop_date": max(drop_dates, default=None)})
+        if _build(run, by_name[name], parameters or {}):
+            log.info("run %s: built %s", run.id, name)
+            if progress:
+                progress(name)
+
+
+def _build(run: Run, current: Step, parameters: Mapping[str, object]) -> bool:
+    """Store the step's table unless it is up to date, and tell whether that was needed."""
+    inputs = {name: run.tables[name] for name in current.inputs if name in run.tables}
+    values = {name: parameters[name] for name in current.parameters if name in parameters}
+    # Only a digest is recorded, since a parameter may be a secret.
+    sources = [table.path for name, table in inputs.items() if name != current.name]
+    built_from = hashlib.sha256(repr((sources, values)).encode()).hexdigest()
+    if current.name in run.stored and run.stored[current.name].labels.get("built_from") == built_from:
+        return False
+    drop_date = max(filter(None, (table.labels.get("drop_date") for table in inputs.values())), default=None)
+    try:
+        rows = current.build(TableSet(run.spark, inputs), values)
+        run.store(current.name, rows, labels={"built_from": built_from, "drop_date": drop_date})
+    except Exception as error:
+        raise StepFailed(run.id, f"step {current.name} failed") from error
+    return True

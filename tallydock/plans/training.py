@@ -16,6 +16,7 @@ from tallydock.functions.calendar import instant
 from tallydock.learning.phrase_rules import learn_class_rules, learn_tag_rules, predict_class, predict_tags
 from tallydock.learning.prices import estimate_error, learn_prices
 from tallydock.learning.recommendations import count_hits, learn_recommender, purchases
+from tallydock.operators.skew import join_totals
 from tallydock.schema import LINE_ID, PRODUCT_ID
 from tallydock.sources.warehouse import Run, Warehouse
 
@@ -57,9 +58,10 @@ def train_categoriser(warehouse: Warehouse, products: DataFrame, categories: Dat
     """Learn categories from products in a listed one, and suggest one for all other described products."""
     run = warehouse.begin("training")
     listed = categories.selectExpr("category_name", "true AS listed").distinct()
-    described = products.where("description IS NOT NULL").join(listed, "category_name", "left")
+    described = join_totals(products.where("description IS NOT NULL"), listed, "category_name", "left")
     trains = (F.col("listed") & ~held_out).eqNullSafe(True)
-    rules = run.store(CATEGORY_RULES, learn_class_rules(described.where(trains).withColumnRenamed("category_name", "label")))
+    examples = described.where(trains).withColumnRenamed("category_name", "label")
+    rules = run.store(CATEGORY_RULES, learn_class_rules(examples))
     others = described.where(~trains)
     suggested = others.join(predict_class(others, rules), "description").selectExpr(
         PRODUCT_ID, "sku", "category_name", "prediction AS predicted_category", "listed"

@@ -110,6 +110,28 @@ WITH {LANDING_SQL}
 SELECT * EXCLUDE (drop_date) FROM {typed_rows_sql(PRODUCTS, "2025-02-05")} WHERE {imports_sql("2025-02-05", PRODUCTS)}"""
 
 
+@empty_if_rejected("column_name string, stored_type string, row_count bigint, null_count bigint")
+def csv_import_inferred(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_date: str = CURRENT_DROP
+) -> DataFrame:
+    """Stage a line-item file with the types that its own values suggest, and describe each stored column."""
+    name = drop_file_name(drop_date, LINE_ITEMS)
+    run = (warehouse or Warehouse.scratch(spark)).begin("import")
+    stored = ingest.import_file(run, LandingCapture.read(spark, data_dir).lay_out([name]), name, LINE_ITEMS, types=None)
+    types = report_frame(spark, stored.dtypes, "column_name string, stored_type string")
+    return types.join(null_report({LINE_ITEMS: stored}), "column_name").drop("table_name", "has_nulls")
+
+
+INFERRED_IMPORT_SQL = f"""
+WITH {_INFERRED_SQL}
+SELECT inferred.column_name, inferred_type AS stored_type, count(record_id) AS row_count,
+       count(record_id) - count(value) AS null_count
+FROM inferred LEFT JOIN cells USING (file_name, position)
+WHERE table_name = '{LINE_ITEMS}' AND drop_date = '{CURRENT_DROP}'
+  AND file_name NOT IN (SELECT file_name FROM records WHERE reason = 'bad_shape')
+GROUP BY ALL"""
+
+
 @empty_if_rejected(_STAGED_COLUMNS_SCHEMA)
 def multi_table_import(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_date: str = CURRENT_DROP

@@ -23,6 +23,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 PARALLEL_JOBS = 8
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One flow compiles more than the default 100 classes, and the next drop or batch needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 _scratch_roots: dict[str, str] = {}
 _shipped_to: set[str] = set()
@@ -30,10 +36,8 @@ _lock = threading.RLock()
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session that shows timestamps in UTC. Jobs give the same results on any other session."""
-    builder = SparkSession.builder.appName("tallydock").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    """A session that suits these jobs. They give the same results on any other."""
+    builder = SparkSession.builder.appName("tallydock").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

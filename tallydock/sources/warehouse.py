@@ -198,7 +198,8 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, *, catalog: bool = False) -> Warehouse:
-        """An empty warehouse that lasts as long as the application. Its namespace clashes with no other."""
+        """An empty warehouse that lasts as long as the application. It leaves no views in a catalog that lasts longer."""
+        catalog = catalog and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         return cls(spark, scratch_folder(spark, "warehouse").uri, f"scratch_{uuid.uuid4().hex[:12]}", catalog=catalog)
 
     def reopen(self) -> Warehouse:

@@ -18,7 +18,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = get_session("local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = get_session("local[*,2]", settings)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -19,6 +19,7 @@ STATED = {
     landing.csv_infer_schema: landing.INFERRED_SCHEMAS_SQL,
     landing.schema_drift_report: landing.SCHEMA_DRIFT_SQL,
     landing.csv_import: landing.IMPORTED_CATALOG_SQL,
+    landing.csv_import_inferred: landing.INFERRED_IMPORT_SQL,
     landing.multi_table_import: landing.STAGED_COLUMNS_SQL,
     landing.csv_import_quarantine: landing.QUARANTINED_RECORDS_SQL,
     landing.raw_zone_archive: landing.ARCHIVE_SUMMARY_SQL,
