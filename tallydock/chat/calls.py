@@ -61,7 +61,7 @@ def ask(model: ChatModel, system: str, prompt: str, policy: CallPolicy) -> Answe
     waited = 0
     for attempt in range(1, policy.max_attempts + 1):
         if attempt > 1:
-            pause = waited + policy.first_wait_seconds
+            pause = policy.first_wait_seconds * 2 ** (attempt - 2)
             policy.sleep(pause)
             waited += pause
         try:

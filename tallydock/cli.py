@@ -62,10 +62,14 @@ def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _tables(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    tables = warehouse.run(args.run) if args.run else warehouse.published()
+    tables = warehouse.at(args.run)
     describe_tables(tables).orderBy("table_name").show(len(tables.tables), truncate=False)
 
 
+def _schema(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    warehouse.at(args.run).table(args.table).printSchema()
+
+
 def _history(warehouse: Warehouse, args: argparse.Namespace) -> None:
     releases = warehouse.releases()
     for release in releases:
@@ -120,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     command("tables", _tables, "list the tables with their rows and columns", on_run)
+    command("schema", _schema, "show the columns and types of a table", on_run).add_argument("table")
     command("history", _history, "list the releases, newest first, and the unpublished runs")
     command("rollback", _rollback, "go back to how things were after a run was published").add_argument("run")
     return parser

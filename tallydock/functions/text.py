@@ -33,7 +33,8 @@ def clean_tag(piece: str) -> str:
 def fold(text: str) -> str:
     """SQL for `text` in lower case, without accents, and with full-width characters at normal width."""
     variants, plain = _folding()
-    return f"translate(regexp_replace({text}, {literal(_COMBINING_ACCENTS)}, ''), {literal(variants)}, {literal(plain)})"
+    bare = f"regexp_replace({text}, {literal(_COMBINING_ACCENTS)}, '')"
+    return f"translate({bare}, {literal(variants)}, {literal(plain)})"
 
 
 def words_only(text: str) -> str:

@@ -22,7 +22,7 @@ from tallydock.schema import PRODUCT_ID
 from tallydock.session import materialize, materialize_observing
 
 # How many purchases of an average buyer every account is credited with before its own taste counts.
-PRIOR_PURCHASES = 15
+PRIOR_PURCHASES = 25
 
 _OFFER = ["account_id", PRODUCT_ID]
 _PLACE = ["shelf", "position"]

@@ -24,14 +24,16 @@ _PLURALS = (
     (r"(?<=\p{L}(?:ss|x|ch|sh))es\b", ""),
     (r"(?<=\p{L}{2}[\p{L}&&[^siu]])s\b", ""),
 )
+_RAGGED = r"^\p{P}|\p{P}$|\p{Cc}"
 _SPACE_NOT_BETWEEN_DIGITS = r"(?<!\p{N}) | (?!\p{N})"
 
 
 def merge_tags(tagged: DataFrame, synonyms: DataFrame | None = None) -> DataFrame:
-    """Map every `tag`, given with one row per use, to the `canonical_tag` of its group: its most used member.
+    """Map every `tag`, given with one row per use, to the `canonical_tag` of its group.
 
     Tags fall into one group when they differ only in case, accents, punctuation, spacing or an English plural, when
-    one is a rare misspelling of the other, or when `synonyms` pairs them as `tag` and `synonym`.
+    one is a rare misspelling of the other, or when `synonyms` pairs them as `tag` and `synonym`. The canonical tag
+    is the group's most used one, preferring those without punctuation at their ends.
     """
     counts = tagged.groupBy("tag").agg(F.expr("count(*) AS uses"))
     tags = materialize(counts.selectExpr("*", f"{_form('tag')} AS form"))
@@ -41,8 +43,9 @@ def merge_tags(tagged: DataFrame, synonyms: DataFrame | None = None) -> DataFram
     members = tags.join(least_connected(links).toDF("form", "least"), "form", "left").selectExpr(
         "tag", "uses", "coalesce(least, form) AS family"
     )
+    preference = f"struct(tag RLIKE {literal(_RAGGED)}, -uses, length(tag), tag)"
     families = members.groupBy("family").agg(
-        F.expr("min(struct(-uses, length(tag), tag)).tag AS canonical_tag"), F.expr("count(*) AS variants")
+        F.expr(f"min({preference}).tag AS canonical_tag"), F.expr("count(*) AS variants")
     )
     return join_totals(members, families, "family").select("tag", "canonical_tag", "uses", "variants")
 

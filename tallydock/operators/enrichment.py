@@ -30,8 +30,9 @@ _ANSWER_TYPE = pa.struct(
 class Tagger:
     """A model client and how to use it.
 
-    Rows are spread evenly over `workers` tasks, by default one per core, because a model call takes far longer than
-    moving its row. At most `workers * policy.in_flight` requests are open at a time.
+    Rows are spread evenly over `workers` tasks, because a model call takes far longer than moving its row. By default
+    there is a task per core or per input file, whichever is more. Each running task has at most `policy.in_flight`
+    requests open, so `workers` also bounds the load on the model.
     """
 
     model: ChatModel
@@ -50,8 +51,7 @@ class Tagger:
 
         `details` adds any of the columns `failed`, `attempts` and `wait_seconds`. A null description gets no call.
         """
-        spark = rows.sparkSession
-        ship_package(spark)
+        ship_package(rows.sparkSession)
         model, system, policy = self.model, self.system, self.policy
 
         def answer(prompts: pa.Array) -> pa.Array:
@@ -59,9 +59,15 @@ class Tagger:
 
         # Being nondeterministic keeps the optimizer from copying the call into filters and projections.
         call = F.arrow_udf(answer, _ANSWER_SCHEMA).asNondeterministic()
-        spread = rows.repartition(self.workers or spark.sparkContext.defaultParallelism)
+        spread = rows.repartition(self.workers or _default_workers(rows))
         answered = spread.withColumn("_answer", call(prompt_for("description", self.template)))
-        return answered.withColumns({name: F.expr(f"_answer.{name}") for name in ("llm_tags", *details)}).drop("_answer")
+        added = {name: F.expr(f"_answer.{name}") for name in ("llm_tags", *details)}
+        return answered.withColumns(added).drop("_answer")
+
+
+def _default_workers(rows: DataFrame) -> int:
+    files = 0 if rows.isStreaming else len(rows.inputFiles())
+    return max(rows.sparkSession.sparkContext.defaultParallelism, files)
 
 
 def configured_model(spark: SparkSession) -> HostedModel | None:

@@ -43,8 +43,8 @@ def descendants(links: DataFrame) -> DataFrame:
 
     Nodes may have several parents and lie on loops. A row with a null names a node but is no link.
     """
-    pairs = "named_struct('node', parent, 'member', child), named_struct('node', parent, 'member', parent)"
-    reach = links.selectExpr(f"inline(array({pairs}, named_struct('node', child, 'member', child)))").dropna().distinct()
+    pairs = links.selectExpr("stack(3, parent, child, parent, parent, child, child) AS (node, member)")
+    reach = pairs.dropna().distinct()
     before = None
     while True:
         reach, now = materialize_observing(reach, pairs=F.expr("count(*)"))

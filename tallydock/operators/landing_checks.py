@@ -27,7 +27,7 @@ def count_records(landing: Landing, files: Sequence[LandingFile]) -> DataFrame:
 
 
 def validate_files(landing: Landing) -> DataFrame:
-    """A `status` for every file: `stray`, `zero_bytes`, `missing_columns`, `malformed` or `ok`, whichever fits first."""
+    """Each file's `status`: the first that fits of `stray`, `zero_bytes`, `missing_columns`, `malformed` and `ok`."""
     files = list(landing.files.values())
     listing = report_frame(
         landing.spark,

@@ -77,6 +77,7 @@ def line_total_quantiles(lines: DataFrame, products: DataFrame, quantiles: Mappi
     whole cents, so each estimate is a total that really occurs.
     """
     ranks = ", ".join(f"{(point + 0.5) / QUANTILE_POINTS}D" for point in range(QUANTILE_POINTS))
+    read_out = f"kll_sketch_get_quantile_bigint(sketch, array({ranks}))"
     points = (
         lines.where("line_total IS NOT NULL")
         .join(count_copies(products, PRODUCT_ID, "category_name"), PRODUCT_ID)
@@ -85,7 +86,7 @@ def line_total_quantiles(lines: DataFrame, products: DataFrame, quantiles: Mappi
             F.expr(f"kll_sketch_agg_bigint(bigint(line_total * 100), {KLL_SIZE}) AS sketch"),
             F.expr("sum(copies) AS weight"),
         )
-        .selectExpr("category_name", "weight", f"explode(kll_sketch_get_quantile_bigint(sketch, array({ranks}))) AS cents")
+        .selectExpr("category_name", "weight", f"explode({read_out}) AS cents")
         .selectExpr(
             "*",
             "sum(double(weight)) OVER (PARTITION BY category_name ORDER BY cents) AS up_to",

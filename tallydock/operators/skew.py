@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_WAVES = 4
 _NUMBERS_PER_ROW = 1000
 
 
@@ -21,7 +22,9 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle rows that are about to multiply. Spark sizes tasks by their input and would give these too few."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    spark = rows.sparkSession
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _WAVES * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key)
 
 
 def count_up_to(rows: DataFrame, limit: str, name: str) -> DataFrame:

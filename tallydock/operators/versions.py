@@ -108,6 +108,9 @@ def version_history(snapshots: DataFrame, columns: Sequence[str], drop_dates: Se
     return (
         sightings.withColumn("stretch", stretch)
         .groupBy(*version, "stretch")
-        .agg(F.expr(f"get({dates}, min(snapshot) - 1) AS valid_from"), F.expr(f"get({dates}, max(snapshot)) AS valid_to"))
+        .agg(
+            F.expr(f"try_element_at({dates}, min(snapshot)) AS valid_from"),
+            F.expr(f"try_element_at({dates}, max(snapshot) + 1) AS valid_to"),
+        )
         .drop("stretch")
     )

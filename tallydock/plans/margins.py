@@ -36,7 +36,9 @@ costed_sales = sql_step(
 @step
 def product_margins(costed_sales: DataFrame, *, target_margin: Decimal | float) -> DataFrame:
     """Revenue, cost and margin per product, and whether the margin is below `target_margin` of revenue."""
-    margins = costed_sales.selectExpr(PRODUCT_ID, f"cast(revenue AS {TOTAL}) AS revenue", "cost", "revenue - cost AS margin")
+    margins = costed_sales.selectExpr(
+        PRODUCT_ID, f"cast(revenue AS {TOTAL}) AS revenue", "cost", "revenue - cost AS margin"
+    )
     return margins.withColumn("below_target", F.col("margin") < F.col("revenue") * Decimal(str(target_margin)))
 
 

@@ -49,8 +49,8 @@ def store_product_history(warehouse: Warehouse, landing: Landing) -> DataFrame:
     files = [file for file in landing.drop_files(PRODUCTS) if file.header]
     unsound = {row.file_name for row in count_records(landing, files).where("malformed_count > 0").collect()}
     snapshots = [file for file in files if file.name not in unsound]
-    rows = well_formed(parse_records(landing, snapshots, PRODUCT_VERSION), "drop_date").where(f"{PRODUCT_ID} IS NOT NULL")
-    history = version_history(rows, PRODUCT_VERSION, [file.drop_date for file in snapshots])
+    rows = well_formed(parse_records(landing, snapshots, PRODUCT_VERSION), "drop_date")
+    history = version_history(rows.dropna(subset=PRODUCT_ID), PRODUCT_VERSION, [file.drop_date for file in snapshots])
     return warehouse.replace(PRODUCT_HISTORY, history)
 
 
@@ -76,6 +76,6 @@ def add_to_daily_revenue(warehouse: Warehouse, lines: DataFrame, batch: str) ->
         F.expr("sum(line_count) AS line_count"),
         sum_or_zero("revenue").alias("revenue"),
         F.expr("cast(sum(if(is_new, NULL, revenue)) AS decimal(38,2)) AS previous_revenue"),
-        F.expr("CASE WHEN every(is_new) THEN 'inserted' WHEN some(is_new) THEN 'updated' ELSE 'unchanged' END AS action"),
+        F.expr("if(every(is_new), 'inserted', if(some(is_new), 'updated', 'unchanged')) AS action"),
     )
     return warehouse.replace(DAILY_REVENUE, merged, labels={"batches": [*batches, batch]})

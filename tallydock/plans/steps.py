@@ -58,8 +58,8 @@ def run_steps(
 ) -> None:
     """Store each step's table in the run, after those it reads. Steps read stored tables, so none is computed twice.
 
-    A table that the run has already built from the same inputs and parameters is kept, so a run that was stopped carries
-    on where it was. Each table is labelled with the newest `drop_date` among its inputs.
+    A table that the run has already built from the same inputs and parameters is kept, so a run that was stopped
+    carries on where it was. Each table is labelled with the newest `drop_date` among its inputs.
     """
     by_name = {each.name: each for each in steps}
     if len(by_name) < len(steps):

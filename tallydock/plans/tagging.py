@@ -47,7 +47,7 @@ def repair_failed(warehouse: Warehouse, tagger: Tagger) -> TaggedCatalog:
 
 
 def tag_new_descriptions(warehouse: Warehouse, products: DataFrame, tagger: Tagger) -> DataFrame:
-    """Tag a catalog with one call per distinct description that has no stored reply, and add those replies to the store.
+    """Tag a catalog with one call per distinct description that has no stored reply, and store those replies too.
 
     `tag_source` tells whether a row's tags are `reused` or new from the `model`. Failed calls are made again next time.
     The store is keyed by description alone, so use another namespace for another model or template.

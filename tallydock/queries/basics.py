@@ -38,7 +38,8 @@ def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.selectExpr(PRODUCT_ID, "order_quantity AS units", "line_total AS revenue")
 
 
-LINE_MEASURES_SQL = "SELECT customer_product_id, order_quantity AS units, line_total AS revenue FROM transaction_line_item"
+LINE_MEASURES_SQL = """
+SELECT customer_product_id, order_quantity AS units, line_total AS revenue FROM transaction_line_item"""
 
 
 def append_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,8 @@ DISTINCT_IDS_SQL = " UNION ALL ".join(
 
 def count_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in each column of the line items."""
-    return audits.measure_columns({LINE_ITEMS: read_table(spark, data_dir, LINE_ITEMS)}, {"null_count": audits.NULL_COUNT})
+    tables = {LINE_ITEMS: read_table(spark, data_dir, LINE_ITEMS)}
+    return audits.measure_columns(tables, {"null_count": audits.NULL_COUNT})
 
 
 LINE_NULLS_SQL = " UNION ALL ".join(

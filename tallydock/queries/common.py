@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 # The drops that jobs on the landing zone use unless they are given others.
 FIRST_DROP = "2025-01-15"
+PREVIOUS_DROP = "2025-02-05"
 CURRENT_DROP = "2025-02-12"
 NEXT_DROP = "2025-02-19"
 

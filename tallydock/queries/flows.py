@@ -7,7 +7,6 @@ from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallydock.functions.file_names import drop_file_name
 from tallydock.functions.money import GRAND_TOTAL, TOTAL
@@ -216,7 +215,7 @@ WHERE {imports_sql(CURRENT_DROP)} AND {imports_sql(NEXT_DROP)}"""
 def insights_failure_isolation(
     spark: SparkSession, data_dir: str, earlier: str = FIRST_DROP, later: str = CURRENT_DROP
 ) -> DataFrame:
-    """Run the flow on two drops, failing the later one's last step, and show which drop each published table is from."""
+    """Run the flow on two drops, failing the later one's last step, and show where each published table is from."""
     warehouse = Warehouse.scratch(spark)
     landing = LandingCapture.read(spark, data_dir).lay_out_drops(earlier, later)
     steps = insight_steps(Tagger.offline())
@@ -280,7 +279,8 @@ def partial_reload_merge(
     """Publish one drop, merge in just the catalog files of another, and return the rebuilt product mart."""
     warehouse = Warehouse.scratch(spark)
     capture = LandingCapture.read(spark, data_dir)
-    all_files, catalog_files = capture.drop_names(complete), capture.drop_names(catalog_only, [PRODUCTS, SUPPLIER_LOOKUP])
+    all_files = capture.drop_names(complete)
+    catalog_files = capture.drop_names(catalog_only, [PRODUCTS, SUPPLIER_LOOKUP])
     landing = capture.lay_out([*all_files, *catalog_files])
     ingest(warehouse, landing, all_files)
     return run_flow(warehouse, landing.folder.uri, catalog_files, insight_steps(tagger=None)).table(PRODUCT_MART)

@@ -24,7 +24,8 @@ WITH RECURSIVE {PAIRS_SQL}, subtree (top, member) AS (
     WHERE category_name IS NOT NULL
 )
 SELECT top AS category_name, count(DISTINCT member) AS subtree_size,
-       coalesce(sum(line_total) FILTER (member = top), 0) AS own_revenue, coalesce(sum(line_total), 0) AS subtree_revenue
+       coalesce(sum(line_total) FILTER (member = top), 0) AS own_revenue,
+       coalesce(sum(line_total), 0) AS subtree_revenue
 FROM subtree LEFT JOIN pairs ON pairs.category_name = member GROUP BY top"""
 
 

@@ -11,7 +11,7 @@ from tallydock.operators.audits import null_report
 from tallydock.operators.csv_records import parse_records, well_formed
 from tallydock.operators.versions import LINE_CONTENT, diff_lines
 from tallydock.plans import archive, ingest, merges, repair
-from tallydock.queries.common import CURRENT_DROP, NEXT_DROP, empty_if_rejected
+from tallydock.queries.common import CURRENT_DROP, NEXT_DROP, PREVIOUS_DROP, empty_if_rejected
 from tallydock.queries.shared_sql import LANDING_SQL, imports_sql, typed_rows_sql
 from tallydock.schema import IMPORTED_TABLES, LINE_ID, LINE_ITEMS, PRODUCTS, schema_of
 from tallydock.session import report_frame
@@ -96,7 +96,7 @@ WHERE old_type IS DISTINCT FROM new_type"""
 
 @empty_if_rejected(schema_of(*IMPORTED_TABLES[PRODUCTS]))
 def csv_import(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_date: str = "2025-02-05"
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_date: str = PREVIOUS_DROP
 ) -> DataFrame:
     """Load one catalog file, with all its awkward text, into a typed table of a staged run."""
     name = drop_file_name(drop_date, PRODUCTS)
@@ -107,7 +107,8 @@ def csv_import(
 
 IMPORTED_CATALOG_SQL = f"""
 WITH {LANDING_SQL}
-SELECT * EXCLUDE (drop_date) FROM {typed_rows_sql(PRODUCTS, "2025-02-05")} WHERE {imports_sql("2025-02-05", PRODUCTS)}"""
+SELECT * EXCLUDE (drop_date) FROM {typed_rows_sql(PRODUCTS, PREVIOUS_DROP)}
+WHERE {imports_sql(PREVIOUS_DROP, PRODUCTS)}"""
 
 
 @empty_if_rejected("column_name string, stored_type string, row_count bigint, null_count bigint")

@@ -87,7 +87,8 @@ GROUP BY CUBE (category_name, order_month) HAVING count(*) > 0"""
 
 def monthly_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten suppliers of each month, and where each stood the month before."""
-    return revenue_reports.monthly_supplier_ranking(*read_tables(spark, data_dir, LINE_ITEMS, PRODUCTS, SUPPLIER_LOOKUP))
+    lines, products, lookup = read_tables(spark, data_dir, LINE_ITEMS, PRODUCTS, SUPPLIER_LOOKUP)
+    return revenue_reports.monthly_supplier_ranking(lines, products, lookup)
 
 
 MONTHLY_TOP_SUPPLIERS_SQL = f"""
@@ -149,7 +150,7 @@ FROM pairs"""
 def late_lines_restatement(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cut: datetime = datetime(2024, 12, 1)
 ) -> DataFrame:
-    """Store daily revenue from the lines received before `cut`, then merge in the rest, restating the days they touch."""
+    """Store daily revenue from the lines received before `cut`, then merge in the rest, restating past days."""
     warehouse = warehouse or Warehouse.scratch(spark)
     lines = read_table(spark, data_dir, LINE_ITEMS)
     early = f"received_at < {instant(cut)}"

@@ -94,7 +94,8 @@ def drop_tables_sql(lines_drop: str, catalog_drop: str) -> str:
 def imports_sql(drop_date: str, *tables: str) -> str:
     """The condition that these files of a drop, by default all five, can be imported."""
     wanted = list(tables or IMPORTED_TABLES)
-    return f"(SELECT count(*) = {len(wanted)} FROM sound_files WHERE drop_date = '{drop_date}' AND table_name IN {wanted})"
+    return f"""(
+        SELECT count(*) = {len(wanted)} FROM sound_files WHERE drop_date = '{drop_date}' AND table_name IN {wanted})"""
 
 
 def publishes_sql(drop_date: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydock.operators.enrichment import Tagger
 from tallydock.queries.shared_sql import BOTH_MARTS_SQL, LANDING_SQL, typed_rows_sql
 from tallydock.schema import LANDING_FILES, LANDING_RECORDS, LINE_ID, LINE_ITEMS, PRODUCT_ID, PRODUCTS, SUPPLIER_LOOKUP
-from tallydock.session import scratch_folder
+from tallydock.session import scratch_folder, session_with
 from tallydock.sources.landing_capture import LandingCapture
 from tallydock.sources.paths import SharedPath
 from tallydock.sources.tables import read_table, read_tables, stream_table
@@ -89,7 +89,9 @@ FROM supplier_mart"""
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep revenue per hour of ordering current, with lines that came over a day late apart."""
-    return revenue.live_hourly_revenue(stream_table(spark, data_dir, LINE_ITEMS), _state(spark, folder)).catch_up()
+    # Every shuffle partition gets a state store to save after each batch, and a row per hour needs only a few.
+    lines = stream_table(session_with(spark, {"spark.sql.shuffle.partitions": "4"}), data_dir, LINE_ITEMS)
+    return revenue.live_hourly_revenue(lines, _state(spark, folder)).catch_up()
 
 
 HOURLY_REVENUE_SQL = """

@@ -17,7 +17,7 @@ from tallydock.operators.revenue_reports import tag_revenue
 from tallydock.plans import tagging
 from tallydock.queries.common import CURRENT_DROP, FIRST_DROP
 from tallydock.queries.shared_sql import LANDING_SQL, OFFLINE_REPLY_SQL, typed_rows_sql
-from tallydock.schema import IMPORTED_TABLES, LINE_ITEMS, PRODUCT_ID, PRODUCTS
+from tallydock.schema import ENRICHED_PRODUCTS, IMPORTED_TABLES, LINE_ITEMS, PRODUCT_ID, PRODUCTS
 from tallydock.sources.landing_capture import LandingCapture
 from tallydock.sources.tables import read_table
 from tallydock.sources.warehouse import Warehouse
@@ -142,17 +142,20 @@ SELECT customer_product_id, {OFFLINE_REPLY_SQL} AS llm_tags,
 FROM {typed_rows_sql(PRODUCTS, CURRENT_DROP)}"""
 
 
-def filter_category(spark: SparkSession, data_dir: str, category: str = "Retail") -> DataFrame:
+def filter_category(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, category: str = "Retail"
+) -> DataFrame:
     """The products of one category, from the stored enriched catalog. Reading them causes no model call."""
-    return product_data_enriched(spark, data_dir).where(F.col("category_name") == category)
+    enriched = _stored_catalog(spark, data_dir, warehouse or Warehouse.scratch(spark))
+    return enriched.where(F.col("category_name") == category)
 
 
 RETAIL_PRODUCTS_SQL = f"{PRODUCT_DATA_ENRICHED_SQL} WHERE category_name = 'Retail'"
 
 
-def revenue_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_tag(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Split the stored replies into tags, and total products and revenue per tag."""
-    enriched = _tag_catalog(spark, data_dir, None, Tagger.offline(), "failed")
+    enriched = _stored_catalog(spark, data_dir, warehouse or Warehouse.scratch(spark), "failed")
     return tag_revenue(read_table(spark, data_dir, LINE_ITEMS), enriched)
 
 
@@ -170,10 +173,17 @@ FROM tags LEFT JOIN transaction_line_item USING (customer_product_id) GROUP BY t
 def tag_vocabulary_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a map from each of the model's free-form tags to one spelling per meaning, for dashboards to group by."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    enriched = _tag_catalog(spark, data_dir, warehouse, Tagger.offline(), "failed")
+    enriched = _stored_catalog(spark, data_dir, warehouse, "failed")
     return warehouse.replace("tag_vocabulary", merge_tags(product_tags(enriched)))
 
 
+def _stored_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse, *details: str) -> DataFrame:
+    """The warehouse's enriched catalog. Only if it has none yet are the products tagged first."""
+    if ENRICHED_PRODUCTS in warehouse.published().tables:
+        return warehouse.table(ENRICHED_PRODUCTS)
+    return _tag_catalog(spark, data_dir, warehouse, Tagger.offline(), *details)
+
+
 def _tag_catalog(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None, tagger: Tagger, *details: str
 ) -> DataFrame:

@@ -41,6 +41,14 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with other `settings`, which jobs running beside it do not notice."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
     """An unused path under `spark.checkpoint.dir`. What is written there lasts until the application ends."""
     application = spark.sparkContext.applicationId

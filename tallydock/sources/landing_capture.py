@@ -38,7 +38,7 @@ class LandingCapture(Landing):
     def files(self) -> dict[str, LandingFile]:
         rows = self.listing.selectExpr("file_name", "unix_micros(landed_at)", "header_line").take(MAX_LISTED_FILES + 1)
         if len(rows) > MAX_LISTED_FILES:
-            raise ValueError(f"the listing has over {MAX_LISTED_FILES} files; work through it a range of drops at a time")
+            raise ValueError(f"the listing has over {MAX_LISTED_FILES} files; take it a few drops at a time")
         return {row.file_name: self._describe(*row) for row in sorted(rows, key=lambda row: row.file_name)}
 
     def records(self, files: Sequence[LandingFile]) -> DataFrame:
@@ -62,7 +62,7 @@ class LandingCapture(Landing):
             self._captured_from(files)
             .join(F.broadcast(numbered), "file_name")
             .withColumn("piece", F.expr(f"monotonically_increasing_id() div {records_per_piece}"))
-            .selectExpr("file", "piece", rf"if({starts_piece}, header_line || '\n' || record_text, record_text) AS text")
+            .selectExpr("file", "piece", rf"if({starts_piece}, header_line || '\n', '') || record_text AS text")
             .write.partitionBy("file", "piece")
             .text(pieces.uri, lineSep="\n")
         )

@@ -34,7 +34,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     A batch takes `files_per_batch` files, or by default as many bytes as keep every core busy for a while.
     """
     path = table_path(spark, data_dir, name)
-    reader = spark.readStream.schema(_declared_schema(name))
+    # By default Spark passes over a new file whose timestamp is a week behind the newest it has seen.
+    reader = spark.readStream.schema(_declared_schema(name)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

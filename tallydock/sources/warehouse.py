@@ -198,7 +198,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, *, catalog: bool = False) -> Warehouse:
-        """An empty warehouse that lasts as long as the application. It leaves no views in a catalog that lasts longer."""
+        """An empty warehouse that lasts as long as the application, and leaves no views in a lasting catalog."""
         catalog = catalog and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         return cls(spark, scratch_folder(spark, "warehouse").uri, f"scratch_{uuid.uuid4().hex[:12]}", catalog=catalog)
 
@@ -226,6 +226,10 @@ class Warehouse:
     def published(self) -> Release:
         return Release(self.spark, self._releases.latest())
 
+    def at(self, run_id: str | None) -> TableSet:
+        """The tables as a run sees them, or without one as they are published."""
+        return self.run(run_id) if run_id else self.published()
+
     def releases(self) -> list[Release]:
         """Every release so far, newest first."""
         return [Release(self.spark, entry) for entry in self._releases.newest_first()]
@@ -241,7 +245,7 @@ class Warehouse:
 
     def sql(self, query: str, run_id: str | None = None, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run a query on the published tables, or on those of one run."""
-        return (self.run(run_id) if run_id else self.published()).sql(query, parameters)
+        return self.at(run_id).sql(query, parameters)
 
     def publish(self, run: Run) -> Release:
         """Show readers all tables that `run` stored. Other published tables stay as they are."""

@@ -76,18 +76,24 @@ class RunningTable:
     def merge(self, batch_id: int, rows: DataFrame) -> None:
         """Combine `rows` with the table.
 
-        A small table is rewritten. A large one gains a part, and is rewritten only when the added parts outweigh the
-        first or grow too many, so that a small batch does not cost a rewrite of everything before it.
+        A small table is rewritten. A large one gains a part, and is rewritten only once the added parts outweigh the
+        first, so that a small batch does not cost a rewrite of everything before it.
         """
         state = self._state()
-        if state["batch_id"] >= batch_id:
+        if state["batch_id"] == batch_id:
             return
-        parts = state["parts"]
-        base_bytes, *added = parts.values() or [0]
-        if base_bytes < max(self._rewrite_below_bytes, sum(added)) or len(parts) >= MAX_PARTS:
-            self._commit(batch_id, self._combine(self._scan(parts).unionByName(rows) if parts else rows), {})
-        else:
-            self._commit(batch_id, self._combine(rows), parts)
+        if state["batch_id"] > batch_id:
+            raise RuntimeError(f"{self._folder.uri} is ahead of its stream; was the checkpoint lost?")
+        parts = list(state["parts"].items())
+        kept = self._parts_to_keep([size for _, size in parts])
+        if rewritten := dict(parts[kept:]):
+            rows = self._scan(rewritten).unionByName(rows)
+        self._commit(batch_id, self._combine(rows), dict(parts[:kept]))
+
+    def _parts_to_keep(self, sizes: list[int]) -> int:
+        if not sizes or sizes[0] < max(self._rewrite_below_bytes, sum(sizes[1:])):
+            return 0
+        return len(sizes) if len(sizes) < MAX_PARTS else 1
 
     def _state(self) -> dict:
         return self._journal.latest() or {"batch_id": -1, "parts": {}}

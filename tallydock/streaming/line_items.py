@@ -17,6 +17,7 @@ from tallydock.streaming.jobs import RunningTable, StreamJob
 _LATEST_COLUMNS = (LINE_ID, PRODUCT_ID, "order_quantity", "line_total", "received_at")
 # Days are numbered from 1970. Lines without a time of receipt get the day after all others.
 _UNKNOWN_DAY = 2**31 - 1
+_FIRST_DAYS_SCHEMA = f"{LINE_ID} string, day int, known_day int, batch_id bigint"
 
 
 def live_latest_lines(lines: DataFrame, folder: SharedPath) -> StreamJob:
@@ -27,7 +28,8 @@ def live_latest_lines(lines: DataFrame, folder: SharedPath) -> StreamJob:
         lambda rows: newest(rows, LINE_ID, LINE_VERSION).select(*_LATEST_COLUMNS),
     )
     usable = lines.where(f"{LINE_ID} IS NOT NULL AND line_total IS NOT NULL").select(*_LATEST_COLUMNS)
-    return StreamJob(folder, usable.writeStream.foreachBatch(lambda rows, id_: table.merge(id_, rows)), table.read)
+    writer = usable.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch_id, batch))
+    return StreamJob(folder, writer, table.read)
 
 
 def live_audit(lines: DataFrame, folder: SharedPath) -> StreamJob:
@@ -37,27 +39,20 @@ def live_audit(lines: DataFrame, folder: SharedPath) -> StreamJob:
     earlier day than was known, its credit moves there.
     """
     counts = ("line_rows", "null_totals", "first_ids")
-    first_days = RunningTable(
-        folder / "first_days",
-        f"{LINE_ID} string, day int",
-        lambda rows: rows.groupBy(LINE_ID).agg(F.expr("min(day) AS day")),
-    )
     days = RunningTable(
         folder / "daily_audit",
         "day int, line_rows bigint, null_totals bigint, first_ids bigint",
         lambda rows: rows.groupBy("day").agg(*(F.sum(name).alias(name) for name in counts)),
     )
+    first_days = RunningTable(folder / "first_days", _FIRST_DAYS_SCHEMA, _last_moves)
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        moves = _earlier_sightings(batch, first_days.read_uncombined()).persist()
+        first_days.merge(batch_id, _moves(batch, first_days.read_uncombined()).withColumn("batch_id", F.lit(batch_id)))
+        # The moves are read back from the table, so they are still known if the job stops between its two writes.
+        moved = first_days.read_uncombined().where(f"batch_id = {batch_id}")
+        credits = moved.selectExpr("stack(2, day, 0, 0, 1, known_day, 0, 0, -1)").dropna()
         arrivals = batch.selectExpr("day", "1", "int(null_total)", "0")
-        credits = moves.selectExpr("stack(2, day, 0, 0, 1, known_day, 0, 0, -1)").dropna()
-        try:
-            # The report goes first. A batch that is replayed before it is stored must find the ids as they were.
-            days.merge(batch_id, arrivals.union(credits).toDF("day", *counts))
-            first_days.merge(batch_id, moves.select(LINE_ID, "day"))
-        finally:
-            moves.unpersist()
+        days.merge(batch_id, arrivals.union(credits).toDF("day", *counts))
 
     def report() -> DataFrame:
         return days.read().selectExpr(
@@ -73,13 +68,20 @@ def live_audit(lines: DataFrame, folder: SharedPath) -> StreamJob:
     return StreamJob(folder, sightings.writeStream.foreachBatch(take), report)
 
 
-def _earlier_sightings(batch: DataFrame, first_days: DataFrame) -> DataFrame:
+def _moves(batch: DataFrame, first_days: DataFrame) -> DataFrame:
     """The batch's ids that are new or were received before their `known_day`, with their new first `day`."""
     seen = batch.where(f"{LINE_ID} IS NOT NULL").select(LINE_ID, "day")
-    known = first_days.join(seen.select(LINE_ID).distinct(), LINE_ID, "left_semi").toDF(LINE_ID, "known_day")
+    known = first_days.join(seen.select(LINE_ID).distinct(), LINE_ID, "left_semi")
     return (
-        seen.unionByName(known, allowMissingColumns=True)
+        seen.unionByName(known.selectExpr(LINE_ID, "day AS known_day"), allowMissingColumns=True)
         .groupBy(LINE_ID)
         .agg(F.expr("min(day) AS day"), F.expr("min(known_day) AS known_day"))
         .where("known_day IS NULL OR day < known_day")
     )
+
+
+def _last_moves(moves: DataFrame) -> DataFrame:
+    """Each id's last move. An id only ever moves to an earlier day, so that is the move with the least day."""
+    return moves.groupBy(LINE_ID).agg(
+        F.expr("min(day) AS day"), F.expr("min_by(known_day, day) AS known_day"), F.expr("max(batch_id) AS batch_id")
+    )

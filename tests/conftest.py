@@ -17,6 +17,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Tests run thousands of tiny jobs, which are over before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+        "spark.driver.memory": "3g",
     }
     # Each task gets a second attempt, as it would on a cluster.
     session = get_session("local[*,2]", settings)

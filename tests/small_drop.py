@@ -29,7 +29,16 @@ TABLE_LINES = {
         "P-4,Gasket,,,rubber gasket,S-1,1.0000",
         "P-5,Vase,Retail,105,glass vase,S-2,9.9900",
     ],
-    SUPPLIER_LOOKUP: ["sku,supplier_name", "101,Alder", "101,Birch", "102,Cedar", "103,Cedar", "103,", ",Dogwood", "105,Elm"],
+    SUPPLIER_LOOKUP: [
+        "sku,supplier_name",
+        "101,Alder",
+        "101,Birch",
+        "102,Cedar",
+        "103,Cedar",
+        "103,",
+        ",Dogwood",
+        "105,Elm",
+    ],
     ACCOUNTS: ["account_id,account_name", "1,Corner Shop"],
     CATEGORIES: ["category_name,parent_category_name", "Retail,"],
 }

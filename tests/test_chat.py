@@ -5,7 +5,7 @@ import json
 import pickle
 import threading
 import time
-import urllib.error
+from urllib.error import HTTPError
 
 import pytest
 
@@ -102,8 +102,8 @@ def test_the_hosted_client_sends_both_turns_and_reads_its_key_at_call_time(monke
 @pytest.mark.parametrize(
     ("error", "text", "attempts"),
     [
-        (urllib.error.HTTPError(URL, 429, "slow down", {}, None), "Error: Rate limit exceeded", 5),
-        (urllib.error.HTTPError(URL, 401, f"bad key {KEY}", {}, None), "Error: the model answered with HTTP status 401", 1),
+        (HTTPError(URL, 429, "slow down", {}, None), "Error: Rate limit exceeded", 5),
+        (HTTPError(URL, 401, f"bad key {KEY}", {}, None), "Error: the model answered with HTTP status 401", 1),
         (OSError(f"refused {KEY}"), "Error: the model could not be reached: refused ***", 1),
         (ValueError(f"bad header {KEY}"), "Error: the request or its reply was not well-formed (ValueError)", 1),
     ],

@@ -20,7 +20,8 @@ def test_run_query_preview_reject_and_roll_back(spark, tmp_path, capsys):
         return "".join(capsys.readouterr())
 
     best = "SELECT max(total_supplier_revenue) FROM cli_test.top_selling_suppliers"
-    assert "published 8 tables" in tallydock("run", landing, "--drop", "2025-01-15", "--tags", "offline", "--flow-id", "a")
+    assert "8 tables" in tallydock("run", landing, "--drop", "2025-01-15", "--tags", "offline", "--flow-id", "a")
+    assert "unit_cost: decimal(18,4)" in tallydock("schema", "product_data")
     assert "Desk Lamp" in tallydock("query", "SELECT * FROM product_data_enriched WHERE category_name == 'Retail'")
 
     tallydock("run", landing, "--drop", "2025-01-22", "--tags", "none")

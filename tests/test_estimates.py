@@ -2,7 +2,6 @@
 
 from bisect import bisect_left, bisect_right
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallydock.operators.sketches import frequent_products, line_total_quantiles
@@ -41,7 +40,9 @@ def test_a_product_right_on_the_share_is_found_among_many_rare_ones(spark):
 
 
 def test_line_total_quantiles(spark, any_dir):
-    sql = f"WITH {PAIRS_SQL} SELECT category_name, list_sort(list(line_total)) FROM pairs WHERE line_total NOTNULL GROUP BY 1"
+    sql = f"""
+        WITH {PAIRS_SQL}
+        SELECT category_name, list_sort(list(line_total)) FROM pairs WHERE line_total IS NOT NULL GROUP BY 1"""
     exact = dict(rows_of(run_sql(any_dir, sql)))
     found = rows_of(estimates.approx_line_total_quantiles(spark, any_dir))
     assert [row[:2] for row in found] == [(category, len(totals)) for category, totals in exact.items()]

@@ -89,7 +89,9 @@ def test_a_failed_import_leaves_no_table_and_changes_nothing_published(warehouse
     assert not list(Path(warehouse.root).glob(f"*/runs/{failure.value.run_id}/account-*"))
 
 
-@pytest.mark.parametrize(("name", "problem"), [("sales-2025-03-01-account.csv", "missing"), ("notes.txt", "no table name")])
+@pytest.mark.parametrize(
+    ("name", "problem"), [("sales-2025-03-01-account.csv", "missing"), ("notes.txt", "no table name")]
+)
 def test_an_unusable_name_fails_before_anything_is_loaded(warehouse, land, name, problem):
     landing, names = land(small_drop())
     with pytest.raises(ImportFailed, match=problem) as failure:
@@ -111,7 +113,7 @@ def test_a_failed_step_keeps_the_old_marts_and_the_new_imports(warehouse, land):
     landing, names = land(small_drop("2025-01-15"))
     old = run_flow(warehouse, landing.folder.uri, names, MARTS_ONLY)
     landing, names = land(small_drop(transaction_line_item=LINES[:2]))
-    failing = step(lambda mart: mart.selectExpr("string(raise_error(product_name)) AS x"), SUPPLIER_MART, [PRODUCT_MART])
+    failing = step(lambda mart: mart.selectExpr("string(raise_error(sku)) AS x"), SUPPLIER_MART, [PRODUCT_MART])
     with pytest.raises(StepFailed) as failure:
         run_flow(warehouse, landing.folder.uri, names, [MARTS_ONLY[0], failing])
 

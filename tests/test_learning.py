@@ -68,7 +68,8 @@ def test_categories(spark, warehouse, any_dir):
 
 
 def test_without_training_rows_no_category_is_suggested(warehouse, table):
-    trained = training.train_categoriser(warehouse, table(PRODUCTS, described("lamp")), table(CATEGORIES, []), F.lit(False))
+    products = table(PRODUCTS, described("lamp"))
+    trained = training.train_categoriser(warehouse, products, table(CATEGORIES, []), F.lit(False))
     assert rows_of(trained.predictions) == [("P-0", 0, None, None)]
 
 

@@ -73,7 +73,8 @@ def test_components_of_paths_stars_and_random_links(spark, seed):
 @pytest.mark.parametrize(("min_orders", "large_order"), [(3, 1), (3, 6), (3, 64), (1, 6), (4, 6)])
 def test_pairs_are_exact_whichever_orders_are_held_back(table, min_orders, large_order):
     rng = random.Random(large_order)
-    orders = [sorted(rng.sample(range(100, 200), size)) for size in [100, 90, 70, 30, 30, 12, 12, 7, *[1, 2, 3, 5] * 20]]
+    sizes = [100, 90, 70, 30, 30, 12, 12, 7, *[1, 2, 3, 5] * 20]
+    orders = [sorted(rng.sample(range(100, 200), size)) for size in sizes]
     lines = [(None, str(product), 1, None, f"T-{n}") for n, order in enumerate(orders) for product in order]
     ignored = [(None, "100", 0, None, "T-9"), (None, None, 1, None, "T-999"), (None, "100", 1, None, None)]
 

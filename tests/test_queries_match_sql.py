@@ -25,5 +25,6 @@ def test_on_empty_tables(spark, empty_dir, query):
 def test_on_odd_rows_in_another_time_zone_without_broadcasts(spark, spark_settings, odd_dir, query):
     expected = run_sql(odd_dir, STATED[query])
     assert expected.num_rows > 0
-    with spark_settings({"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    unusual = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with spark_settings(unusual):
         assert_same(query(spark, odd_dir), expected)

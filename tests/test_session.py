@@ -11,13 +11,13 @@ from tallydock.schema import PRODUCTS
 from tallydock.session import materialize, run_concurrently, scratch_folder
 from tallydock.sources.journal import Journal
 from tallydock.sources.paths import SharedPath
-from tests.support import described, rows_of
+from tests.support import described
 
 
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
-    shared = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).removeprefix("file:")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3)).inputFiles()
-    assert files and all(shared in file for file in files)
+    assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -27,11 +27,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_concurrent_jobs_keep_their_order_and_the_callers_job_group(spark):
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "nightly")
+    context, group = spark.sparkContext, "spark.jobGroup.id"
+    context.setLocalProperty(group, "nightly")
     try:
-        seen = run_concurrently(spark, lambda n: (n, spark.sparkContext.getLocalProperty("spark.jobGroup.id")), range(20))
+        seen = run_concurrently(spark, lambda n: (n, context.getLocalProperty(group)), range(20))
     finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty(group, None)
     assert seen == [(n, "nightly") for n in range(20)]
 
 
@@ -57,4 +58,4 @@ def test_a_worker_that_dies_midway_loses_and_doubles_no_row(warehouse, table, tm
     tagger = Tagger(model, template="{description}", workers=2)
     stored, failed_rows = tag_catalog(warehouse, table(PRODUCTS, described(*"abcde")), tagger)
     assert died.exists() and failed_rows == 2
-    assert [tags for _, tags in rows_of(stored.select("sku", "llm_tags"))] == ["Error: refused", *"bcd", "Error: refused"]
+    assert [row.llm_tags for row in stored.orderBy("sku").collect()] == ["Error: refused", *"bcd", "Error: refused"]
