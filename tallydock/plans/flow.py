@@ -36,8 +36,9 @@ def run_flow(
     if not warehouse.release_of(import_id):
         landing = LandingFolder(warehouse.spark, landing_folder, prefix)
         ingest(warehouse, landing, file_names, run_id=import_id, progress=progress, **ingest_options)
-    if not warehouse.release_of(insights_id):
-        build_tables(warehouse, steps, parameters=parameters, run_id=insights_id, progress=progress)
     elif warehouse.catalog:
+        # The stop may have come between a release and its views.
         warehouse.refresh_catalog()
+    if not warehouse.release_of(insights_id):
+        build_tables(warehouse, steps, parameters=parameters, run_id=insights_id, progress=progress)
     return warehouse.published()

@@ -14,7 +14,7 @@ from tallydock.functions.file_names import route
 from tallydock.operators.audits import LINE_ITEM_CHECKS, Check, count_violations
 from tallydock.operators.csv_records import parse_records
 from tallydock.operators.landing_checks import infer_types
-from tallydock.schema import COLUMN_TYPES
+from tallydock.schema import COLUMN_TYPES, LINE_ITEMS
 from tallydock.session import PARALLEL_JOBS, report_frame, run_concurrently
 from tallydock.sources.landing import Landing, LandingFile
 from tallydock.sources.warehouse import Release, Run, Warehouse
@@ -195,7 +195,7 @@ def ingest(
 def ingest_drops(
     warehouse: Warehouse, landing: Landing, checks: Sequence[Check] = LINE_ITEM_CHECKS
 ) -> list[DropOutcome]:
-    """Work through every drop in the landing zone. A rejected drop changes nothing and doesn't hold up later ones.
+    """Work through every drop newer than the published one. A rejected drop doesn't hold up later ones.
 
     Drops are full snapshots, so they are staged and audited side by side. Only publishing goes in date order.
     """
@@ -209,8 +209,10 @@ def ingest_drops(
             return drop_date, run, None
         return drop_date, run, audit(run, checks)
 
+    current = warehouse.published().source_drop(LINE_ITEMS) or ""
+    waiting = [drop_date for drop_date in landing.drop_dates() if drop_date > current]
     outcomes = []
-    for drop_date, run, report in run_concurrently(warehouse.spark, stage, landing.drop_dates()):
+    for drop_date, run, report in run_concurrently(warehouse.spark, stage, waiting):
         if report and report.passed:
             warehouse.publish(run)
         elif report:

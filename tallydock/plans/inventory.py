@@ -18,7 +18,7 @@ def describe_tables(tables: TableSet) -> DataFrame:
     """Each table's `source_drop`, `column_names` and `row_count`, and the `revenue` of the line items."""
     listing = report_frame(
         tables.spark,
-        [(name, table.labels.get("drop_date"), ",".join(table.columns)) for name, table in tables.tables.items()],
+        [(name, tables.source_drop(name), ",".join(table.columns)) for name, table in tables.tables.items()],
         "table_name string, source_drop string, column_names string",
     )
     rows = reduce(

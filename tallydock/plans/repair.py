@@ -46,7 +46,7 @@ def audit_offenders(warehouse: Warehouse, run_ids: Sequence[str]) -> DataFrame:
 
     def lines_of(run_id: str) -> DataFrame:
         run = warehouse.run(run_id)
-        drop_date = F.lit(run.tables[LINE_ITEMS].labels.get("drop_date")).cast("string").alias("drop_date")
+        drop_date = F.lit(run.source_drop(LINE_ITEMS)).cast("string").alias("drop_date")
         return run.table_with_defaults(LINE_ITEMS).select(drop_date, LINE_ID, PRODUCT_ID, "line_total")
 
     if not run_ids:

@@ -81,7 +81,7 @@ def _build(run: Run, current: Step, parameters: Mapping[str, object]) -> bool:
     built_from = hashlib.sha256(repr((sources, values)).encode()).hexdigest()
     if current.name in run.stored and run.stored[current.name].labels.get("built_from") == built_from:
         return False
-    drop_date = max(filter(None, (table.labels.get("drop_date") for table in inputs.values())), default=None)
+    drop_date = max(filter(None, map(run.source_drop, inputs)), default=None)
     try:
         rows = current.build(TableSet(run.spark, inputs), values)
         run.store(current.name, rows, labels={"built_from": built_from, "drop_date": drop_date})

@@ -348,12 +348,11 @@ PUBLISHED_TABLES_SQL = " UNION ALL ".join(
 
 
 def _outcome_row(outcome: DropOutcome) -> tuple:
-    report, lines = outcome.report, outcome.release.tables.get(LINE_ITEMS)
+    report, release = outcome.report, outcome.release
     figures = (None, None, None)
     if report:
         figures = (report.row_counts[LINE_ITEMS], report.violations[FILLED_TOTALS], report.violations[UNIQUE_LINE_IDS])
-    published_drop = lines.labels.get("drop_date") if lines else None
-    return outcome.drop_date, outcome.status, *figures, published_drop, outcome.release.number
+    return outcome.drop_date, outcome.status, *figures, release.source_drop(LINE_ITEMS), release.number
 
 
 def _stop_after(last_table: str) -> Progress:

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -74,6 +75,10 @@ class TableSet:
         rows = self.tables[name].read(self.spark)
         return rows if columns is None else rows.select(*map(identifier, columns))
 
+    def source_drop(self, name: str) -> str | None:
+        """The date of the drop that a table was imported or built from, if there is such a table and drop."""
+        return self.tables[name].labels.get("drop_date") if name in self.tables else None
+
     def table_with_defaults(self, name: str, *also_expected: str) -> DataFrame:
         """A table in which the usual columns that its file lacked read as null, as audits, steps and SQL see it."""
         rows = self.table(name)
@@ -117,6 +122,7 @@ class Run(TableSet):
         if entry is None:
             raise NotFound(f"there is no run at {folder.uri}")
         self.id = run_id
+        self.base_release: int = entry["base_release"]
         self.stored = _decode(entry["stored"])
         super().__init__(folder.spark, _decode(entry["inherited"]) | self.stored)
         self._folder = folder
@@ -212,7 +218,9 @@ class Warehouse:
         folder = self._run_folder(run_id)
         journal = Journal(folder / "journal")
         if journal.latest() is None:
-            journal.append(lambda existing: existing or {"inherited": _encode(self.published().tables), "stored": {}})
+            base = self.published()
+            first = {"base_release": base.number, "inherited": _encode(base.tables), "stored": {}}
+            journal.append(lambda existing: existing or first)
         return Run(run_id, folder, journal)
 
     def run(self, run_id: str) -> Run:
@@ -236,8 +244,12 @@ class Warehouse:
 
     def release_of(self, run_id: str) -> Release | None:
         """The newest release that came from a run, if the run was ever published."""
-        entry = next((entry for entry in self._releases.newest_first() if entry["run_id"] == run_id), None)
-        return Release(self.spark, entry) if entry else None
+        try:
+            base = self.run(run_id).base_release
+        except NotFound:
+            return None
+        since_it_began = takewhile(lambda entry: entry["number"] > base, self._releases.newest_first())
+        return next((Release(self.spark, entry) for entry in since_it_began if entry["run_id"] == run_id), None)
 
     def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A published table."""

@@ -34,7 +34,11 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived so far, stop, and return the stored result."""
-        self.start(availableNow=True).awaitTermination()
+        running = self.start(availableNow=True)
+        try:
+            running.awaitTermination()
+        finally:
+            running.stop()
         return self.result()
 
 

@@ -182,6 +182,7 @@ def test_a_rejected_drop_does_not_hold_up_later_ones(warehouse, land):
     )
     outcomes = [(outcome.status, outcome.release.number) for outcome in ingest_drops(warehouse, landing)]
     assert outcomes == [("import_failed", 0), ("published", 1), ("audit_failed", 1), ("published", 2)]
+    assert ingest_drops(warehouse, landing) == []
 
 
 def test_a_rejected_run_can_be_inspected_repaired_and_published(warehouse, land):
