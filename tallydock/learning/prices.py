@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.operators.skew import join_lookup
 from tallydock.schema import PRODUCT_ID
 from tallydock.session import materialize
 
@@ -28,11 +29,9 @@ class PriceModel:
     def estimate(self, lines: DataFrame) -> DataFrame:
         """Add `estimated_total`, which has the sign of the quantity."""
         log_price = f"coalesce(log_price, {self.default_log_price}D) + coalesce(log_level, 0)"
-        return (
-            lines.join(self.products, PRODUCT_ID, "left")
-            .join(self.accounts, "account_id", "left")
-            .select(*lines.columns, F.expr(f"order_quantity * exp(({log_price}) / {_LOG_STEPS}) AS estimated_total"))
-        )
+        total = F.expr(f"order_quantity * exp(({log_price}) / {_LOG_STEPS}) AS estimated_total")
+        priced = join_lookup(lines, self.products, PRODUCT_ID, "left")
+        return join_lookup(priced, self.accounts, "account_id", "left").select(*lines.columns, total)
 
 
 def learn_prices(lines: DataFrame, products: DataFrame) -> PriceModel:
@@ -53,7 +52,7 @@ def learn_prices(lines: DataFrame, products: DataFrame) -> PriceModel:
     ).first()
     prices = known.selectExpr(PRODUCT_ID, f"coalesce(log_sold, log_cost + {int(usual.markup)}) AS log_price")
     levels = (
-        priced.join(prices, PRODUCT_ID)
+        join_lookup(priced, prices, PRODUCT_ID)
         .groupBy("account_id")
         .agg(F.expr(f"sum(log_paid - log_price) / (count(*) + {_PRIOR_LINES}) AS log_level"))
     )

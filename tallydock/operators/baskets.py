@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallydock.operators.ranking import top_k_per_group
-from tallydock.operators.skew import spread
+from tallydock.operators.skew import join_lookup, spread
 from tallydock.schema import PRODUCT_ID
 from tallydock.session import materialize
 
@@ -29,13 +29,13 @@ def ordered_together(lines: DataFrame, min_orders: int = 3, large_order: int = L
     bought = lines.where(f"transaction_id IS NOT NULL AND {PRODUCT_ID} IS NOT NULL AND order_quantity > 0")
     items = materialize(bought.selectExpr("transaction_id AS basket", f"{PRODUCT_ID} AS product").distinct())
     large, all_orders = _large_orders(items, large_order)
-    large_items = materialize(items.join(large, "basket"))
+    sized_items = join_lookup(items, large, "basket", "left")
+    large_items = materialize(sized_items.where("size IS NOT NULL"))
     products = materialize(_frequent_products(items, large_items, min_orders))
 
     offered = (
-        items.join(products, "product")
+        join_lookup(sized_items, products, "product")
         .where("NOT array_contains(held.basket, basket)")
-        .join(large, "basket", "left")
         .selectExpr("basket", "product", "size(held) AS unseen", f"coalesce(size div {large_order}, 1) AS blocks")
     )
     candidates = (

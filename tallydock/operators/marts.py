@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.money import GRAND_TOTAL, TOTAL
 from tallydock.operators.ranking import highest_first, top_k
-from tallydock.operators.skew import join_totals
-from tallydock.schema import PRODUCT_ID, PRODUCT_KEY
+from tallydock.operators.skew import join_lookup, join_totals
+from tallydock.schema import LINE_ID, PRODUCT_ID, PRODUCT_KEY
 
 
 def count_copies(rows: DataFrame, key: str, *attributes: str) -> DataFrame:
@@ -107,10 +107,8 @@ def supplier_mart(mart: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:
     return best_suppliers(supplier_totals(mart, lookup), k)
 
 
-def lines_with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Every pair of a line and a product row with the same id.
-
-    Nothing can be summed beforehand here. The join is left bare, so that Spark broadcasts the catalog while it is
-    small, and beyond that splits the partitions of hot products at run time.
-    """
-    return lines.join(products.select(*PRODUCT_KEY), PRODUCT_ID)
+def lines_with_products(lines: DataFrame, products: DataFrame, *also: Column) -> DataFrame:
+    """Every pair of a line and a product row with the same id, after any `also` columns computed from the line."""
+    sold = lines.select(*also, LINE_ID, PRODUCT_ID, "order_quantity", "line_total").dropna(subset=PRODUCT_ID)
+    paired = join_lookup(sold, products.select(*PRODUCT_KEY), PRODUCT_ID)
+    return paired.select(*sold.columns[: len(also)], LINE_ID, *PRODUCT_KEY, "order_quantity", "line_total")

@@ -18,7 +18,7 @@ from tallydock.operators.marts import (
 )
 from tallydock.operators.ranking import highest_first, number_rows, top_k_per_group
 from tallydock.operators.skew import join_totals
-from tallydock.schema import LINE_ID, PRODUCT_ID, PRODUCT_KEY
+from tallydock.schema import PRODUCT_ID, PRODUCT_KEY
 from tallydock.session import materialize
 
 
@@ -60,8 +60,9 @@ def monthly_supplier_ranking(lines: DataFrame, products: DataFrame, lookup: Data
     credits = with_suppliers(revenue_per_sku(dated, products, "month"), lookup)
     totals = materialize(credits.groupBy("month", "supplier_name").agg(F.expr("sum(revenue) AS revenue")))
 
-    # Wrapped in a struct, the null name matches itself in joins.
+    # There are k leaders per calendar month however large the data is, so they are safe to broadcast.
     leaders = top_k_per_group(totals, k, ["month"], highest_first("revenue", "supplier_name"))
+    # Wrapped in a struct, the null name matches itself in joins.
     leaders = leaders.withColumn("leader", F.struct("supplier_name"))
     earlier = totals.withColumn("month", F.add_months("month", 1))
     standings = earlier.selectExpr("month", "struct(supplier_name) AS leader", "revenue AS leader_revenue").join(
@@ -122,4 +123,4 @@ def tag_revenue(lines: DataFrame, enriched: DataFrame) -> DataFrame:
 def sales_detail(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every line with its product attributes and its UTC `order_month`, which is `unknown` without an order time."""
     month = F.coalesce(month_label(utc_month("ordered_at")), F.lit("unknown")).alias("order_month")
-    return lines_with_products(lines, products).select(month, LINE_ID, *PRODUCT_KEY, "order_quantity", "line_total")
+    return lines_with_products(lines, products, month)

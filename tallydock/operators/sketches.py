@@ -11,6 +11,7 @@ from tallydock.functions.calendar import month_label, utc_month
 from tallydock.functions.sql_text import literal
 from tallydock.operators.audits import NULL_COUNT, ROW_COUNT, measure_columns
 from tallydock.operators.marts import count_copies
+from tallydock.operators.skew import join_lookup
 from tallydock.schema import PRODUCT_ID
 
 # 2**14 HyperLogLog buckets: 16 KB per sketch at most, with a standard error of 0.8%.
@@ -48,11 +49,10 @@ def frequent_products(lines: DataFrame, share: float = 0.002) -> DataFrame:
 def buyer_sketches(lines: DataFrame, products: DataFrame) -> DataFrame:
     """One mergeable summary of the buying accounts, `buyers`, per category and UTC month."""
     categories = products.select(PRODUCT_ID, "category_name").distinct()
+    bought = lines.select(PRODUCT_ID, "account_id", "ordered_at").dropna()
     return (
-        lines.where("account_id IS NOT NULL AND ordered_at IS NOT NULL")
-        .select(PRODUCT_ID, "account_id", utc_month("ordered_at").alias("month"))
-        .join(categories, PRODUCT_ID)
-        .groupBy("category_name", "month")
+        join_lookup(bought, categories, PRODUCT_ID)
+        .groupBy("category_name", utc_month("ordered_at").alias("month"))
         .agg(F.expr(f"hll_sketch_agg(account_id, {HLL_BITS}) AS buyers"))
         .select("category_name", month_label("month").alias("order_month"), "buyers")
     )
@@ -78,9 +78,9 @@ def line_total_quantiles(lines: DataFrame, products: DataFrame, quantiles: Mappi
     """
     ranks = ", ".join(f"{(point + 0.5) / QUANTILE_POINTS}D" for point in range(QUANTILE_POINTS))
     read_out = f"kll_sketch_get_quantile_bigint(sketch, array({ranks}))"
+    totals = lines.select(PRODUCT_ID, "line_total").dropna()
     points = (
-        lines.where("line_total IS NOT NULL")
-        .join(count_copies(products, PRODUCT_ID, "category_name"), PRODUCT_ID)
+        join_lookup(totals, count_copies(products, PRODUCT_ID, "category_name"), PRODUCT_ID)
         .groupBy("category_name", "copies")
         .agg(
             F.expr(f"kll_sketch_agg_bigint(bigint(line_total * 100), {KLL_SIZE}) AS sketch"),

@@ -2,15 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.functions.sql_text import identifier
+
+# A key is hot from this share of the rows on, as judged by a sample of this share of them.
+HOT_SHARE = 0.01
+SAMPLED_SHARE = 0.01
+
 _WAVES = 4
+_SALTS_PER_TASK = 8
 _NUMBERS_PER_ROW = 1000
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of `rows` that cannot be summed up first, such as line items, to a smaller `lookup`.
+
+    The lookup is broadcast if it is within the session's threshold. Beyond that, hot keys are salted: their rows are
+    dealt out over all tasks, and their lookup rows are copied to each. Finding the hot keys takes one more scan of the
+    keys, so `rows` should be cheap to read. The sample only picks which keys to salt; every row is joined.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    sample = rows.selectExpr(f"{key_hash} AS key").sample(SAMPLED_SHARE, seed=0)
+    hot_hashes = sample.freqItems(["key"], HOT_SHARE).first()[0]
+    is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes)) or 'NULL'})"
+    salts = _SALTS_PER_TASK * _task_count(rows.sparkSession)
+    # The partition id parts exact copies. Unlike a random salt, this one is the same when a task is run again.
+    salt = f"pmod(hash(spark_partition_id(), {', '.join(map(identifier, rows.columns))}), {salts})"
+    salted = rows.selectExpr("*", f"if({is_hot}, {salt}, 0) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows`, in which a value of `key` may be hot, to `totals`, an aggregate by that key.
+    """Join `rows` that have been thinned out, but in which a value of `key` may still be hot, to an aggregate by `key`.
 
     Spark broadcasts `totals` if it turns out small. If not, adaptive execution splits the hot partitions of `rows`, but
     only if the join shares its partitioning with no aggregation before or after it; sharing pins each key to one task.
@@ -22,9 +53,7 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle rows that are about to multiply. Spark sizes tasks by their input and would give these too few."""
-    spark = rows.sparkSession
-    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _WAVES * spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *key)
+    return rows.repartition(_task_count(rows.sparkSession), *key)
 
 
 def count_up_to(rows: DataFrame, limit: str, name: str) -> DataFrame:
@@ -32,3 +61,12 @@ def count_up_to(rows: DataFrame, limit: str, name: str) -> DataFrame:
     stretches = rows.selectExpr("*", f"explode(sequence(bigint(1), {limit}, {_NUMBERS_PER_ROW})) AS _first")
     numbers = f"explode(sequence(_first, least(_first + {_NUMBERS_PER_ROW - 1}, {limit}))) AS {name}"
     return spread(stretches, *stretches.columns).selectExpr(*rows.columns, numbers)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _task_count(spark: SparkSession) -> int:
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _WAVES * spark.sparkContext.defaultParallelism)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.money import sum_or_zero
 from tallydock.functions.sql_text import identifier, literal
+from tallydock.operators.skew import join_lookup
 from tallydock.schema import LINE_ID, PRODUCT_ID
 from tallydock.session import materialize
 
@@ -51,7 +52,8 @@ def judge_lines(stored_lines: DataFrame) -> DataFrame:
             WHEN _place != _winner THEN 'superseded'
             ELSE 'kept'
         END AS verdict"""
-    return lines.join(materialize(winners), LINE_ID, "left").selectExpr(*map(identifier, stored_lines.columns), verdict)
+    contested = join_lookup(lines, materialize(winners), LINE_ID, "left")
+    return contested.selectExpr(*map(identifier, stored_lines.columns), verdict)
 
 
 def offending_lines(lines: DataFrame, *within: str) -> DataFrame:
@@ -64,7 +66,7 @@ def offending_lines(lines: DataFrame, *within: str) -> DataFrame:
         .where("id_rows > 1 OR totals = 0")
         .drop("totals")
     )
-    with_faulty_id = identified.join(materialize(faulty_ids), key)
+    with_faulty_id = join_lookup(identified, materialize(faulty_ids), key)
     return with_faulty_id.unionByName(lines.where(f"{LINE_ID} IS NULL"), allowMissingColumns=True)
 
 

@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallydock.functions.sql_text import identifier
 from tallydock.operators.enrichment import Tagger
+from tallydock.operators.skew import join_lookup
 from tallydock.schema import ENRICHED_PRODUCTS
 from tallydock.session import report_frame
 from tallydock.sources.warehouse import Warehouse
@@ -62,8 +64,8 @@ def tag_new_descriptions(warehouse: Warehouse, products: DataFrame, tagger: Tagg
         REPLIES,
         known.selectExpr("*", "'reused' AS tag_source").union(tagger.tag(unseen, "failed").selectExpr("*", "'model'")),
     )
-    tagged = products.join(replies, "description", "left").select(products["*"], "llm_tags", "tag_source")
-    enriched = run.store(ENRICHED_PRODUCTS, tagged)
+    tagged = join_lookup(products, replies.drop("failed"), "description", "left")
+    enriched = run.store(ENRICHED_PRODUCTS, tagged.select(*map(identifier, products.columns), "llm_tags", "tag_source"))
     warehouse.publish(run)
     return enriched
 

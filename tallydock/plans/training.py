@@ -78,10 +78,9 @@ def estimate_line_totals(warehouse: Warehouse, lines: DataFrame, products: DataF
     run = warehouse.begin("training")
     counted = lines.where("order_quantity != 0")
     scored = F.isnull("line_total") | held_out.eqNullSafe(True)
-    estimates = learn_prices(counted.where(~scored), products).estimate(counted.where(scored))
-    predictions = run.store(
-        "estimated_totals", estimates.select(LINE_ID, PRODUCT_ID, "order_quantity", "line_total", "estimated_total")
-    )
+    wanted = counted.where(scored).select(LINE_ID, PRODUCT_ID, "order_quantity", "line_total", "account_id")
+    estimates = learn_prices(counted.where(~scored), products).estimate(wanted)
+    predictions = run.store("estimated_totals", estimates.drop("account_id"))
     return Trained(predictions, _publish(warehouse, run, "estimated_totals", estimate_error(predictions)))
 
 

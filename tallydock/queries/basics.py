@@ -55,8 +55,7 @@ FROM product_data"""
 
 def join_sales_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item with the attributes of each catalog row of its product."""
-    paired = marts.lines_with_products(*read_tables(spark, data_dir, LINE_ITEMS, PRODUCTS))
-    return paired.select(LINE_ID, *PRODUCT_KEY, "order_quantity", "line_total")
+    return marts.lines_with_products(*read_tables(spark, data_dir, LINE_ITEMS, PRODUCTS))
 
 
 LINES_WITH_PRODUCTS_SQL = f"""

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.csv_records import parse_records, well_formed
-from tallydock.operators.marts import lines_with_products, product_totals
-from tallydock.operators.skew import join_totals
+from tallydock.operators.marts import product_totals
+from tallydock.operators.skew import join_lookup, join_totals
 from tallydock.queries import basics, landing, marts, opportunities, tagging
 from tallydock.schema import LINE_ITEMS
 from tallydock.sources.landing_capture import LandingCapture
-from tests.support import sample_dir
+from tests.support import rows_of, sample_dir
 
 # Makes Spark treat a few megabytes the way it treats terabytes.
 AS_IF_LARGE = {
@@ -54,11 +54,25 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_it(spark_settings,
         assert "skew=true" in plan_of(joined.groupBy(key).agg(F.max("product_name"), F.max("count")))
 
 
-def test_a_hot_product_is_split_among_lines_and_among_catalog_rows(spark_settings, hot_rows):
-    lines = hot_rows.selectExpr("customer_product_id", "order_quantity", "line_total", "product_name AS note")
+def test_a_product_with_a_third_of_the_catalog_is_split(spark_settings, hot_rows):
     with spark_settings(AS_IF_LARGE):
-        assert "skew=true" in plan_of(lines_with_products(lines, hot_rows.where("sku < 3")))
-        assert "skew=true" in plan_of(product_totals(lines, hot_rows))
+        assert "skew=true" in plan_of(product_totals(hot_rows, hot_rows))
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_copies_of_a_hot_row_are_dealt_out_without_adaptive_execution(spark, spark_settings, hot_key):
+    rows = spark.range(150_000, numPartitions=50).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    lookup = spark.range(0, 150_000, 2).selectExpr("id AS key", "id + 1 AS value")
+    with spark_settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(rows, lookup, "key", "left")
+        assert "Broadcast" not in plan_of(joined)
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+        assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 15_000
+
+
+def test_a_small_catalog_is_broadcast_so_that_lines_are_not_shuffled(spark, data_dir):
+    plan = plan_of(basics.join_sales_products(spark, data_dir))
+    assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
 
 
 def test_the_mart_reads_three_columns_of_the_lines_and_sums_them_before_the_join(spark, data_dir):
