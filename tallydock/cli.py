@@ -12,9 +12,10 @@ from pyspark.sql import SparkSession
 from tallydock.functions.file_names import DEFAULT_PREFIX, drop_file_name
 from tallydock.operators.enrichment import Tagger, configured_model
 from tallydock.plans.flow import run_flow
-from tallydock.plans.ingest import RunFailed, require_audits
+from tallydock.plans.ingest import require_audits
 from tallydock.plans.insights import build_tables, insight_steps
 from tallydock.plans.inventory import describe_tables
+from tallydock.plans.outcomes import RunFailed
 from tallydock.schema import COLUMN_TYPES, IMPORTED_TABLES
 from tallydock.session import get_session
 from tallydock.sources.warehouse import NotFound, Warehouse

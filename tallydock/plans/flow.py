@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from tallydock.functions.file_names import DEFAULT_PREFIX
-from tallydock.plans.ingest import Progress, ingest
+from tallydock.plans.ingest import ingest
 from tallydock.plans.insights import build_tables
+from tallydock.plans.outcomes import Progress
 from tallydock.plans.steps import Step
 from tallydock.sources.landing_folder import LandingFolder
 from tallydock.sources.warehouse import Release, Warehouse, new_run_id

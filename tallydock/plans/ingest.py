@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import SparkRuntimeException
@@ -14,6 +14,7 @@ from tallydock.functions.file_names import route
 from tallydock.operators.audits import LINE_ITEM_CHECKS, Check, count_violations
 from tallydock.operators.csv_records import parse_records
 from tallydock.operators.landing_checks import infer_types
+from tallydock.plans.outcomes import Progress, RunFailed
 from tallydock.schema import COLUMN_TYPES, LINE_ITEMS
 from tallydock.session import PARALLEL_JOBS, report_frame, run_concurrently
 from tallydock.sources.landing import Landing, LandingFile
@@ -21,17 +22,6 @@ from tallydock.sources.warehouse import Release, Run, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Called with a table's name once it is safely stored. Raising from it stops the job there.
-Progress = Callable[[str], None]
-
-
-class RunFailed(Exception):
-    """A run was not published. What it had stored stays readable through `Warehouse.run(run_id)`."""
-
-    def __init__(self, run_id: str, problem: str):
-        super().__init__(f"run {run_id}: {problem}")
-        self.run_id = run_id
-
 
 class Rejected(RunFailed):
     """The delivered data is at fault, so trying again with the same files will not help."""

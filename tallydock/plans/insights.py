@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from tallydock.operators.enrichment import Tagger
 from tallydock.operators.marts import product_mart, supplier_mart
-from tallydock.plans.ingest import Progress
+from tallydock.plans.outcomes import Progress
 from tallydock.plans.steps import Step, run_steps, step
 from tallydock.schema import ENRICHED_PRODUCTS, LINE_ITEMS, PRODUCT_MART, PRODUCTS, SUPPLIER_LOOKUP, SUPPLIER_MART
 from tallydock.sources.warehouse import Run, Warehouse

@@ -11,7 +11,7 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
-from tallydock.plans.ingest import Progress, RunFailed
+from tallydock.plans.outcomes import Progress, RunFailed
 from tallydock.sources.warehouse import Run, TableSet
 
 log = logging.getLogger(__name__)

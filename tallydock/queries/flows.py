@@ -15,9 +15,10 @@ from tallydock.operators.audits import FILLED_TOTALS, UNIQUE_LINE_IDS
 from tallydock.operators.enrichment import Tagger
 from tallydock.operators.marts import best_suppliers, compare_marts
 from tallydock.plans.flow import run_flow
-from tallydock.plans.ingest import DropOutcome, Progress, import_files, ingest, ingest_drops, reload_table
+from tallydock.plans.ingest import DropOutcome, import_files, ingest, ingest_drops, reload_table
 from tallydock.plans.insights import build_tables, insight_steps
 from tallydock.plans.inventory import describe_tables
+from tallydock.plans.outcomes import Progress
 from tallydock.plans.steps import StepFailed, step
 from tallydock.queries.common import CURRENT_DROP, FIRST_DROP, NEXT_DROP, empty_if_rejected, stage_tables
 from tallydock.queries.shared_sql import (
@@ -47,7 +48,7 @@ from tallydock.schema import (
 )
 from tallydock.session import report_frame
 from tallydock.sources.landing_capture import LandingCapture
-from tallydock.sources.warehouse import Warehouse, new_run_id
+from tallydock.sources.warehouse import TableSet, Warehouse, new_run_id
 
 log = logging.getLogger(__name__)
 
@@ -246,12 +247,13 @@ WHERE {publishes_sql(FIRST_DROP)} AND {publishes_sql(CURRENT_DROP)}"""
 def publish_rollback(
     spark: SparkSession, data_dir: str, earlier: str = FIRST_DROP, later: str = CURRENT_DROP
 ) -> DataFrame:
-    """Publish two drops in turn and roll back to the first, describing what readers get after each of the three."""
+    """Publish two drops in turn and roll back to the first, describing what a new session finds after each."""
     warehouse = Warehouse.scratch(spark)
     landing = LandingCapture.read(spark, data_dir).lay_out_drops(earlier, later)
 
     def seen_by_readers(stage: int) -> DataFrame:
-        described = describe_tables(warehouse.reopen().published())
+        found = warehouse.reopen(spark.newSession()).published()
+        described = describe_tables(TableSet(spark, found.tables))
         return described.selectExpr(f"{stage} AS stage", "table_name", "row_count", "column_names", "revenue")
 
     first_run = ingest(warehouse, landing, landing.drop_names(earlier))

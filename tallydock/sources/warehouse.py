@@ -54,11 +54,15 @@ class StoredTable:
 
     def select_statement(self) -> str:
         """A SQL query for the same rows, for a view."""
-        columns = ", ".join(
+        source = f"parquet.{identifier(escape_wildcards(self.path))}"
+        if not self.partitioned:
+            return f"SELECT * FROM {source}"
+        # Spark guesses the types of partition columns from the folder names.
+        columns = (
             f"cast({identifier(column.name)} AS {column.dataType.simpleString()}) AS {identifier(column.name)}"
             for column in StructType.fromJson(self.schema)
         )
-        return f"SELECT {columns if self.partitioned else '*'} FROM parquet.{identifier(escape_wildcards(self.path))}"
+        return f"SELECT {', '.join(columns)} FROM {source}"
 
 
 class TableSet:
@@ -208,9 +212,9 @@ class Warehouse:
         catalog = catalog and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         return cls(spark, scratch_folder(spark, "warehouse").uri, f"scratch_{uuid.uuid4().hex[:12]}", catalog=catalog)
 
-    def reopen(self) -> Warehouse:
+    def reopen(self, spark: SparkSession | None = None) -> Warehouse:
         """The same warehouse as a new process would find it, knowing only what is stored."""
-        return Warehouse(self.spark, self.root, self.namespace, catalog=self.catalog)
+        return Warehouse(spark or self.spark, self.root, self.namespace, catalog=self.catalog)
 
     def begin(self, purpose: str = "run", run_id: str | None = None) -> Run:
         """Start a run from the published tables. Given the id of an existing run, carry on with that one."""
