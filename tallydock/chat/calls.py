@@ -95,6 +95,13 @@ def ask_all(model: ChatModel, system: str, prompts: Sequence[str | None], policy
     return answers
 
 
+def ask_distinct(model: ChatModel, system: str, prompts: Sequence[str | None], policy: CallPolicy) -> list[Answer]:
+    """`ask_all`, with equal prompts sharing one answer."""
+    distinct = list(dict.fromkeys(prompts))
+    answers = dict(zip(distinct, ask_all(model, system, distinct, policy), strict=True))
+    return [answers[prompt] for prompt in prompts]
+
+
 def _storable(text: str) -> str:
     """`text` without unpaired surrogates, which JSON replies can carry and Arrow refuses."""
     if not isinstance(text, str):

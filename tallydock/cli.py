@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallydock.functions.file_names import DEFAULT_PREFIX, drop_file_name
@@ -22,13 +23,13 @@ from tallydock.sources.warehouse import NotFound, Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return 1 if a run was refused or a table or run was not found."""
+    """Run one command, and return 1 if a run failed, a query is not valid, or something was not found."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallydock").setLevel(logging.INFO)
     try:
         args.command(Warehouse(get_session(), args.root, args.namespace), args)
-    except (RunFailed, NotFound) as failure:
+    except (RunFailed, NotFound, AnalysisException) as failure:
         print(f"{failure}: {failure.__cause__}" if failure.__cause__ else failure, file=sys.stderr)
         return 1
     return 0

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.chat.calls import CallPolicy, ChatModel, ask_all
+from tallydock.chat.calls import CallPolicy, ChatModel, ask_all, ask_distinct
 from tallydock.chat.hosted import DEFAULT_KEY_VARIABLE, HostedModel
 from tallydock.chat.offline import WordTagger, skip_wait
 from tallydock.chat.prompts import SYSTEM_MESSAGE, TAG_TEMPLATE
@@ -33,6 +33,9 @@ class Tagger:
     Rows are spread evenly over `workers` tasks, because a model call takes far longer than moving its row. By default
     there is a task per core or per input file, whichever is more. Each running task has at most `policy.in_flight`
     requests open, so `workers` also bounds the load on the model.
+
+    With `share_replies`, equal descriptions within a task's batch of rows share one call and its outcome, so that a
+    much-copied description costs next to nothing.
     """
 
     model: ChatModel
@@ -40,11 +43,12 @@ class Tagger:
     template: str = TAG_TEMPLATE
     system: str = SYSTEM_MESSAGE
     workers: int | None = None
+    share_replies: bool = True
 
     @classmethod
-    def offline(cls, model: ChatModel | None = None) -> Tagger:
+    def offline(cls, model: ChatModel | None = None, **options) -> Tagger:
         """A tagger for dry runs, with a stand-in model and waits that are recorded but not slept."""
-        return cls(model or WordTagger(), CallPolicy(sleep=skip_wait))
+        return cls(model or WordTagger(), CallPolicy(sleep=skip_wait), **options)
 
     def tag(self, rows: DataFrame, *details: str) -> DataFrame:
         """Append `llm_tags`: the reply for the row's own `description`, or `Error: ` and what went wrong.
@@ -53,9 +57,10 @@ class Tagger:
         """
         ship_package(rows.sparkSession)
         model, system, policy = self.model, self.system, self.policy
+        ask = ask_distinct if self.share_replies else ask_all
 
         def answer(prompts: pa.Array) -> pa.Array:
-            return pa.array(ask_all(model, system, prompts.to_pylist(), policy), _ANSWER_TYPE)
+            return pa.array(ask(model, system, prompts.to_pylist(), policy), _ANSWER_TYPE)
 
         # Being nondeterministic keeps the optimizer from copying the call into filters and projections.
         call = F.arrow_udf(answer, _ANSWER_SCHEMA).asNondeterministic()

@@ -1,28 +1,25 @@
-"""Tables that accumulate instead of being replaced. Each merge is stored aside and published in one step, so an
-interrupted merge changes nothing and can simply be repeated."""
+"""Histories that accumulate across drops, where the published tables show only the newest.
+
+Each change is stored aside and published in one step, so an interrupted merge changes nothing and can be repeated.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.calendar import utc_date
-from tallydock.functions.money import sum_or_zero
 from tallydock.operators.csv_records import parse_records, well_formed
 from tallydock.operators.landing_checks import count_records
 from tallydock.operators.versions import LINE_VERSION, newest, version_history
-from tallydock.schema import LINE_ID, PRODUCT_ID, PRODUCTS
+from tallydock.schema import LINE_ID, PRODUCT_ID, PRODUCTS, schema_of
 from tallydock.sources.landing import Landing, LandingFile
 from tallydock.sources.warehouse import Warehouse
 
 LINE_HISTORY = "line_item_history"
 PRODUCT_HISTORY = "product_version_history"
-DAILY_REVENUE = "daily_product_revenue"
 
-LINE_HISTORY_SCHEMA = (
-    "transaction_line_item_id string, customer_product_id string, order_quantity bigint, line_total decimal(18,2), "
-    "received_at timestamp, drop_date string, first_drop string"
-)
+LINE_VALUES = (LINE_ID, PRODUCT_ID, "order_quantity", "line_total", "received_at")
+LINE_HISTORY_SCHEMA = schema_of(*LINE_VALUES, "drop_date", "first_drop")
 PRODUCT_VERSION = (PRODUCT_ID, "product_name", "category_name", "unit_cost")
 
 
@@ -31,9 +28,8 @@ def upsert_line_items(warehouse: Warehouse, landing: Landing, file: LandingFile)
 
     The newest drop wins, not the last merged, so files may come in any order and more than once.
     """
-    columns = [LINE_ID, PRODUCT_ID, "order_quantity", "line_total", "received_at"]
     versions = (
-        well_formed(parse_records(landing, [file], columns), "drop_date")
+        well_formed(parse_records(landing, [file], LINE_VALUES), "drop_date")
         .where(f"{LINE_ID} IS NOT NULL AND line_total IS NOT NULL")
         .selectExpr("*", "drop_date AS first_drop")
     )
@@ -41,7 +37,7 @@ def upsert_line_items(warehouse: Warehouse, landing: Landing, file: LandingFile)
     if LINE_HISTORY in published.tables:
         versions = versions.unionByName(published.table(LINE_HISTORY))
     merged = newest(versions, LINE_ID, ["drop_date", *LINE_VERSION], F.expr("min(first_drop) AS first_drop"))
-    return warehouse.replace(LINE_HISTORY, merged.select(*columns, "drop_date", "first_drop"))
+    return warehouse.replace(LINE_HISTORY, merged.select(*LINE_VALUES, "drop_date", "first_drop"))
 
 
 def store_product_history(warehouse: Warehouse, landing: Landing) -> DataFrame:
@@ -52,30 +48,3 @@ def store_product_history(warehouse: Warehouse, landing: Landing) -> DataFrame:
     rows = well_formed(parse_records(landing, snapshots, PRODUCT_VERSION), "drop_date")
     history = version_history(rows.dropna(subset=PRODUCT_ID), PRODUCT_VERSION, [file.drop_date for file in snapshots])
     return warehouse.replace(PRODUCT_HISTORY, history)
-
-
-def add_to_daily_revenue(warehouse: Warehouse, lines: DataFrame, batch: str) -> DataFrame:
-    """Add a batch of lines to the mart of revenue per UTC order date and product, restating the days they touch.
-
-    Earlier lines are not read again. `previous_revenue` and `action` tell what this batch did to each row. The mart
-    remembers the names of its batches, so one that comes again is ignored.
-    """
-    stored = warehouse.published().tables.get(DAILY_REVENUE)
-    batches = stored.labels["batches"] if stored else []
-    if batch in batches:
-        return stored.read(warehouse.spark)
-    key = ["order_date", PRODUCT_ID]
-    rows = (
-        lines.where("ordered_at IS NOT NULL")
-        .withColumn("order_date", utc_date("ordered_at"))
-        .selectExpr(*key, "bigint(1) AS line_count", "line_total AS revenue", "true AS is_new")
-    )
-    if stored:
-        rows = rows.union(stored.read(warehouse.spark).selectExpr(*key, "line_count", "revenue", "false"))
-    merged = rows.groupBy(*key).agg(
-        F.expr("sum(line_count) AS line_count"),
-        sum_or_zero("revenue").alias("revenue"),
-        F.expr("cast(sum(if(is_new, NULL, revenue)) AS decimal(38,2)) AS previous_revenue"),
-        F.expr("if(every(is_new), 'inserted', if(some(is_new), 'updated', 'unchanged')) AS action"),
-    )
-    return warehouse.replace(DAILY_REVENUE, merged, labels={"batches": [*batches, batch]})

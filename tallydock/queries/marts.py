@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.functions.calendar import instant
 from tallydock.operators import marts, revenue_reports
+from tallydock.plans import daily_revenue
 from tallydock.plans.insights import build_tables
 from tallydock.plans.margins import MARGIN_STEPS, product_margins
-from tallydock.plans.merges import add_to_daily_revenue
 from tallydock.queries.common import stage_tables
 from tallydock.queries.shared_sql import BOTH_MARTS_SQL, PAIRS_SQL, PRODUCT_MART_SQL
 from tallydock.schema import LINE_ITEMS, PRODUCT_MART, PRODUCTS, SUPPLIER_LOOKUP, SUPPLIER_MART
@@ -154,8 +154,9 @@ def late_lines_restatement(
     warehouse = warehouse or Warehouse.scratch(spark)
     lines = read_table(spark, data_dir, LINE_ITEMS)
     early = f"received_at < {instant(cut)}"
-    add_to_daily_revenue(warehouse, lines.where(early), f"before {cut}")
-    return add_to_daily_revenue(warehouse, lines.where(f"NOT {early} OR received_at IS NULL"), f"from {cut}")
+    daily_revenue.add_lines(warehouse, lines.where(early), f"before {cut}")
+    daily_revenue.add_lines(warehouse, lines.where(f"NOT {early} OR received_at IS NULL"), f"from {cut}")
+    return daily_revenue.restatement(warehouse.published(), f"from {cut}")
 
 
 LATE_LINES_RESTATEMENT_SQL = """

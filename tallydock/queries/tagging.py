@@ -71,7 +71,8 @@ def llm_enrich_retry(
 ) -> DataFrame:
     """Tag through a rate-limited model, and show the attempts and seconds of waiting that each product took."""
     details = ("attempts", "wait_seconds")
-    tagged = _tag_catalog(spark, data_dir, warehouse, tagger or Tagger.offline(ThrottledTagger()), *details)
+    tagger = tagger or Tagger.offline(ThrottledTagger(), share_replies=False)
+    tagged = _tag_catalog(spark, data_dir, warehouse, tagger, *details)
     return tagged.select(PRODUCT_ID, "llm_tags", *details)
 
 
@@ -86,7 +87,8 @@ def llm_enrich_errors(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, tagger: Tagger | None = None
 ) -> DataFrame:
     """Tag through a model that rejects some descriptions. Each failure spoils its own row only, and all are counted."""
-    tagged = _tag_catalog(spark, data_dir, warehouse, tagger or Tagger.offline(StrictTagger()), "failed")
+    tagger = tagger or Tagger.offline(StrictTagger(), share_replies=False)
+    tagged = _tag_catalog(spark, data_dir, warehouse, tagger, "failed")
     return tagged.select(PRODUCT_ID, "llm_tags", "failed")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallydock.functions.sql_text import identifier, literal
 from tallydock.schema import COLUMN_TYPES, IMPORTED_TABLES
-from tallydock.session import run_concurrently, scratch_folder
+from tallydock.session import report_frame, run_concurrently, scratch_folder
 from tallydock.sources.journal import Journal
 from tallydock.sources.paths import OwnFolder, SharedPath, escape_wildcards
 
@@ -79,6 +79,11 @@ class TableSet:
         rows = self.tables[name].read(self.spark)
         return rows if columns is None else rows.select(*map(identifier, columns))
 
+    def stacked(self, names: Sequence[str], schema: str) -> DataFrame:
+        """The rows of any number of unpartitioned tables that have this schema, in one scan."""
+        paths = [escape_wildcards(self.tables[name].path) for name in names]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else report_frame(self.spark, [], schema)
+
     def source_drop(self, name: str) -> str | None:
         """The date of the drop that a table was imported or built from, if there is such a table and drop."""
         return self.tables[name].labels.get("drop_date") if name in self.tables else None

@@ -37,7 +37,7 @@ class RecordingModel:
         self._calls.mkdir(parents=True)
         self._refuses = refuses
 
-    def tagger(self) -> Tagger:
+    def tagger(self, **options) -> Tagger:
         calls, refuses = self._calls, self._refuses
 
         def reply(request: ChatRequest) -> str:
@@ -46,7 +46,7 @@ class RecordingModel:
                 raise ValueError("refused")
             return request.prompt.upper()
 
-        return Tagger(reply, template="{description}", workers=2)
+        return Tagger(reply, template="{description}", workers=2, **options)
 
     def prompts(self) -> list[str]:
         return sorted(call.read_text() for call in self._calls.iterdir())

@@ -5,8 +5,9 @@ from graphlib import CycleError
 import pytest
 
 from tallydock.plans.archive import archive_files, archive_summary
+from tallydock.plans.daily_revenue import add_lines, restatement
 from tallydock.plans.insights import build_tables
-from tallydock.plans.merges import add_to_daily_revenue, upsert_line_items
+from tallydock.plans.merges import upsert_line_items
 from tallydock.plans.steps import StepFailed, sql_step, step
 from tallydock.queries.landing import LINE_HISTORY_SQL, csv_import_quarantine
 from tallydock.queries.marts import sales_detail_export
@@ -67,10 +68,21 @@ def test_files_may_be_upserted_in_any_order_and_more_than_once(spark, warehouse,
     assert_same(history, run_sql(odd_dir, LINE_HISTORY_SQL))
 
 
-def test_a_batch_that_is_added_twice_counts_once(warehouse, table):
-    lines = table(LINE_ITEMS, [("L-1", "P-1", 1, "5.00", None, None, "2024-01-01")])
-    results = [rows_of(add_to_daily_revenue(warehouse.reopen(), lines, batch)) for batch in ("a", "b", "b", "a")]
-    assert [rows[0][2:] for rows in results] == [(1, 5, None, "inserted"), *[(2, 10, 5, "updated")] * 3]
+def test_a_batch_counts_once_and_rewrites_only_the_months_it_touches(warehouse, table):
+    def add(batch: str, *days: str):
+        add_lines(warehouse.reopen(), table(LINE_ITEMS, [("L", "P-1", 1, "5.00", None, None, d) for d in days]), batch)
+        return warehouse.published()
+
+    first = add("a", "2024-01-01", "2024-02-01", "2024-02-02")
+    second = add("b", "2024-02-02", "2024-03-01")
+    assert [row[2:] for row in rows_of(restatement(second, "b"))] == [
+        (1, 5, 5, "unchanged"),
+        (1, 5, 5, "unchanged"),
+        (2, 10, 5, "updated"),
+        (1, 5, None, "inserted"),
+    ]
+    assert second.tables["daily_product_revenue_202401"] == first.tables["daily_product_revenue_202401"]
+    assert add("b", "2024-02-02", "2024-03-01").tables == add("a", "2024-01-01").tables == second.tables
 
 
 def test_archiving_a_drop_again_changes_no_figure_and_no_other_drop(spark, warehouse, odd_dir):

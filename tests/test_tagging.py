@@ -24,7 +24,8 @@ def test_the_model_gets_the_system_message(table):
 
 def test_each_row_is_asked_once_and_reading_the_stored_table_asks_nothing(warehouse, table, tmp_path):
     model = RecordingModel(tmp_path, refuses={"b"})
-    stored, failed_rows = tag_catalog(warehouse, table(PRODUCTS, described("a", "b", "a", None)), model.tagger())
+    products = table(PRODUCTS, described("a", "b", "a", None))
+    stored, failed_rows = tag_catalog(warehouse, products, model.tagger(share_replies=False))
 
     assert stored.columns == [*IMPORTED_TABLES[PRODUCTS], "llm_tags"]
     assert [row.llm_tags for row in stored.orderBy("sku").collect()] == ["A", "Error: refused", "A", None]
@@ -32,6 +33,13 @@ def test_each_row_is_asked_once_and_reading_the_stored_table_asks_nothing(wareho
     assert (failed_rows, model.prompts()) == (1, ["a", "a", "b"])
 
 
+def test_copies_of_a_description_share_a_call_per_task(table, tmp_path):
+    model = RecordingModel(tmp_path)
+    tagged = model.tagger().tag(table(PRODUCTS, described(*["a"] * 500, "b", None)))
+    assert rows_of(tagged.groupBy("llm_tags").count()) == [("A", 500), ("B", 1), (None, 1)]
+    assert model.prompts() == ["a", "a", "b"]
+
+
 def test_a_repair_asks_only_for_the_failed_rows(warehouse, table, tmp_path):
     first, second = RecordingModel(tmp_path / "1", refuses={"b", "c"}), RecordingModel(tmp_path / "2", refuses={"c"})
     tag_for_repair(warehouse, table(PRODUCTS, described("a", "b", "c", None)), first.tagger())
