@@ -29,6 +29,9 @@ ChatModel = Callable[[ChatRequest], str]
 class RateLimited(Exception):
     """Raised by a client to say that the same request may succeed later."""
 
+    # Looked for in place of the class, of which an executor can have both a shipped and an installed copy.
+    is_rate_limit = True
+
 
 @dataclass(frozen=True)
 class CallPolicy:
@@ -66,10 +69,9 @@ def ask(model: ChatModel, system: str, prompt: str, policy: CallPolicy) -> Answe
             waited += pause
         try:
             return Answer(_storable(model(ChatRequest(system, prompt, attempt))), False, attempt, waited)
-        except RateLimited:
-            continue
         except Exception as error:
-            return Answer(_storable(f"{ERROR_PREFIX}{error}"), True, attempt, waited)
+            if not getattr(error, "is_rate_limit", False):
+                return Answer(_storable(f"{ERROR_PREFIX}{error}"), True, attempt, waited)
     return Answer(ERROR_PREFIX + RATE_LIMIT_MESSAGE, True, policy.max_attempts, waited)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallydock.operators.ranking import top_k_per_group
-from tallydock.operators.skew import join_lookup, spread
+from tallydock.operators.skew import join_lookup, spread, task_count
 from tallydock.schema import PRODUCT_ID
 from tallydock.session import materialize
 
@@ -33,10 +33,11 @@ def ordered_together(lines: DataFrame, min_orders: int = 3, large_order: int = L
     large_items = materialize(sized_items.where("size IS NOT NULL"))
     products = materialize(_frequent_products(items, large_items, min_orders))
 
+    blocks = f"least(coalesce(size div {large_order}, 1), {task_count(lines.sparkSession)})"
     offered = (
         join_lookup(sized_items, products, "product")
         .where("NOT array_contains(held.basket, basket)")
-        .selectExpr("basket", "product", "size(held) AS unseen", f"coalesce(size div {large_order}, 1) AS blocks")
+        .selectExpr("basket", "product", "size(held) AS unseen", f"{blocks} AS blocks")
     )
     candidates = (
         _count_meetings(offered)

@@ -9,16 +9,20 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock import chat
 from tallydock.chat.calls import CallPolicy, ChatModel, ask_all, ask_distinct
 from tallydock.chat.hosted import DEFAULT_KEY_VARIABLE, HostedModel
 from tallydock.chat.offline import WordTagger, skip_wait
 from tallydock.chat.prompts import SYSTEM_MESSAGE, TAG_TEMPLATE
 from tallydock.functions.text import clean_tag, prompt_for
 from tallydock.schema import PRODUCT_ID
-from tallydock.session import ship_package
+
+# The small client code travels with each task, so that this package need not be installed on executors.
+cloudpickle.register_pickle_by_value(chat)
 
 _ANSWER_SCHEMA = "llm_tags string, failed boolean, attempts int, wait_seconds int"
 _ANSWER_TYPE = pa.struct(
@@ -55,7 +59,6 @@ class Tagger:
 
         `details` adds any of the columns `failed`, `attempts` and `wait_seconds`. A null description gets no call.
         """
-        ship_package(rows.sparkSession)
         model, system, policy = self.model, self.system, self.policy
         ask = ask_distinct if self.share_replies else ask_all
 

@@ -32,7 +32,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     sample = rows.selectExpr(f"{key_hash} AS key").sample(SAMPLED_SHARE, seed=0)
     hot_hashes = sample.freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes)) or 'NULL'})"
-    salts = _SALTS_PER_TASK * _task_count(rows.sparkSession)
+    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
     # The partition id parts exact copies. Unlike a random salt, this one is the same when a task is run again.
     salt = f"pmod(hash(spark_partition_id(), {', '.join(map(identifier, rows.columns))}), {salts})"
     salted = rows.selectExpr("*", f"if({is_hot}, {salt}, 0) AS _salt")
@@ -53,7 +53,7 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle rows that are about to multiply. Spark sizes tasks by their input and would give these too few."""
-    return rows.repartition(_task_count(rows.sparkSession), *key)
+    return rows.repartition(task_count(rows.sparkSession), *key)
 
 
 def count_up_to(rows: DataFrame, limit: str, name: str) -> DataFrame:
@@ -63,10 +63,11 @@ def count_up_to(rows: DataFrame, limit: str, name: str) -> DataFrame:
     return spread(stretches, *stretches.columns).selectExpr(*rows.columns, numbers)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _WAVES * spark.sparkContext.defaultParallelism)
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _task_count(spark: SparkSession) -> int:
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _WAVES * spark.sparkContext.defaultParallelism)

@@ -18,6 +18,7 @@ from tallydock.plans import tagging
 from tallydock.queries.common import CURRENT_DROP, FIRST_DROP
 from tallydock.queries.shared_sql import LANDING_SQL, OFFLINE_REPLY_SQL, typed_rows_sql
 from tallydock.schema import ENRICHED_PRODUCTS, IMPORTED_TABLES, LINE_ITEMS, PRODUCT_ID, PRODUCTS
+from tallydock.session import materialize
 from tallydock.sources.landing_capture import LandingCapture
 from tallydock.sources.tables import read_table
 from tallydock.sources.warehouse import Warehouse
@@ -130,7 +131,7 @@ def enrich_changed_only(
 
     def tag(drop_date: str) -> DataFrame:
         parsed = parse_records(landing, landing.drop_files(PRODUCTS, drop_date), list(IMPORTED_TABLES[PRODUCTS]))
-        return tagging.tag_new_descriptions(warehouse, well_formed(parsed), tagger)
+        return tagging.tag_new_descriptions(warehouse, materialize(well_formed(parsed)), tagger)
 
     tag(earlier)
     return tag(later).select(PRODUCT_ID, "llm_tags", "tag_source")

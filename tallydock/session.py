@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import threading
-import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -30,9 +27,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_scratch_roots: dict[str, str] = {}
-_shipped_to: set[str] = set()
-_lock = threading.RLock()
+_scratch_roots: dict[tuple[str, str], str] = {}
+_scratch_lock = threading.Lock()
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,13 +47,14 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
     """An unused path under `spark.checkpoint.dir`. What is written there lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _scratch_roots:
-            root = OwnFolder(SharedPath(spark, _checkpoint_dir(spark)).qualified(), "tallydock")
+    shared = _checkpoint_dir(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    with _scratch_lock:
+        if owner not in _scratch_roots:
+            root = OwnFolder(SharedPath(spark, shared).qualified(), "tallydock")
             root.remove_at_exit()
-            _scratch_roots[application] = root.path.uri
-    return SharedPath(spark, _scratch_roots[application]).fresh(label)
+            _scratch_roots[owner] = root.path.uri
+    return SharedPath(spark, _scratch_roots[owner]).fresh(label)
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -69,24 +66,6 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors, so that it need not be installed there."""
-    package = Path(__file__).parent
-    application = spark.sparkContext.applicationId
-    with _lock:
-        # A package that is no folder was imported from an archive that spark-submit has shipped already.
-        if application in _shipped_to or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = SharedPath(spark, f"{scratch_folder(spark, package.name).uri}.zip")
-        target.create(content.getvalue())
-        spark.sparkContext.addPyFile(target.uri)
-        _shipped_to.add(application)
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Write `frame` to shared scratch space and read it back.
 

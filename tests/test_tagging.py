@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tallydock.chat.calls import ChatRequest, RateLimited
 from tallydock.chat.prompts import SYSTEM_MESSAGE
 from tallydock.functions.text import prompt_for
 from tallydock.operators.enrichment import Tagger, configured_model, product_tags
@@ -11,6 +12,12 @@ from tallydock.schema import IMPORTED_TABLES, PRODUCTS
 from tests.support import RecordingModel, described, rows_of, sample_dir
 
 
+def limited_once(request: ChatRequest) -> str:
+    if request.attempt == 1:
+        raise RateLimited
+    return "tags"
+
+
 def test_a_prompt_holds_the_description_verbatim(table):
     text = '100%s {description} ${env:HOME} \\1 "q"\n'
     prompts = table(PRODUCTS, described(text, "", None)).select(prompt_for("description", "%d {x} <{description}>"))
@@ -73,6 +80,11 @@ def test_workers_bound_the_tasks_that_call_the_model(table):
     assert tagged.select(F.spark_partition_id()).distinct().count() <= 2
 
 
+def test_a_rate_limit_from_a_client_that_is_installed_on_executors_is_retried(table):
+    tagged = Tagger.offline(limited_once).tag(table(PRODUCTS, described("lamp")), "attempts")
+    assert rows_of(tagged.select("llm_tags", "attempts")) == [("tags", 2)]
+
+
 def test_error_texts_do_not_become_tags(spark):
     enriched = spark.sql(
         "SELECT * FROM VALUES ('1', ' Desk Lamp.,É, desk lamp,,', false), ('2', 'Error: boom', true) "
