@@ -17,8 +17,6 @@ from tallydock.sources.warehouse import Release, Run, TableSet, Warehouse
 
 QUARANTINE = "quarantined_records"
 
-_SUMMARY_SCHEMA = "table_name string, drop_date string, row_count bigint, column_count int, null_cells bigint"
-
 
 def raw_table_name(file: LandingFile) -> str:
     """For example `raw_account_2025_01_15`."""
@@ -66,24 +64,30 @@ def archive_files(warehouse: Warehouse, landing: Landing, files: Sequence[Landin
 
 
 def archive_summary(archive: TableSet) -> DataFrame:
-    """Rows, columns and null cells of each archived file that has rows."""
-
-    def summarise(name: str) -> DataFrame:
-        rows, labels = archive.table(name), archive.tables[name].labels
-        nulls = " + ".join(f"int({identifier(column)} IS NULL)" for column in rows.columns)
-        return rows.selectExpr(
-            f"{literal(labels['raw'])} AS table_name",
-            f"{literal(labels['drop_date'])} AS drop_date",
-            f"{len(rows.columns)} AS column_count",
-            f"{nulls} AS nulls",
-        )
-
-    names = [name for name, table in archive.tables.items() if "raw" in table.labels]
-    if not names:
-        return report_frame(archive.spark, [], _SUMMARY_SCHEMA)
-    return (
-        reduce(DataFrame.union, run_concurrently(archive.spark, summarise, names))
-        .groupBy("table_name", "drop_date", "column_count")
+    """Rows, columns and null cells of each archived file that has rows. Files with the same columns share a scan."""
+    raw = {name: table for name, table in archive.tables.items() if "raw" in table.labels}
+    by_columns = defaultdict(list)
+    for name, table in raw.items():
+        by_columns[tuple(table.columns)].append(name)
+
+    def nulls_per_row(columns: tuple[str, ...]) -> DataFrame:
+        names = by_columns[columns]
+        nulls = " + ".join(f"int({identifier(column)} IS NULL)" for column in columns)
+        return archive.stacked(names, raw[names[0]].struct).selectExpr("_metadata.file_path", nulls)
+
+    no_rows = report_frame(archive.spark, [], "path string, nulls int")
+    per_file = (
+        reduce(DataFrame.union, map(nulls_per_row, by_columns), no_rows)
+        .groupBy(F.expr("substring_index(substring_index(path, '/', -3), '/', 2) AS folder"))
         .agg(F.expr("count(*) AS row_count"), F.expr("sum(nulls) AS null_cells"))
-        .select("table_name", "drop_date", "row_count", "column_count", "null_cells")
     )
+    # The last two names of a table's path are unique, and unlike the rest are spelt the same in every form of URI.
+    folders = report_frame(
+        archive.spark,
+        [
+            ("/".join(table.path.split("/")[-2:]), table.labels["raw"], table.labels["drop_date"], len(table.columns))
+            for table in raw.values()
+        ],
+        "folder string, table_name string, drop_date string, column_count int",
+    )
+    return folders.join(per_file, "folder").select("table_name", "drop_date", "row_count", "column_count", "null_cells")

@@ -84,9 +84,9 @@ def materialize_observing(frame: DataFrame, **figures: Column) -> tuple[DataFram
     return stored, observation.get
 
 
-def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of metadata, such as one per file or per check, as a DataFrame that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

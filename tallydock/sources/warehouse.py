@@ -43,12 +43,16 @@ class StoredTable:
     labels: dict = field(default_factory=dict)
     partitioned: bool = False
 
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
     @property
     def columns(self) -> list[str]:
-        return [column["name"] for column in self.schema["fields"]]
+        return self.struct.names
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.schema(StructType.fromJson(self.schema)).parquet(escape_wildcards(self.path))
+        rows = spark.read.schema(self.struct).parquet(escape_wildcards(self.path))
         # Spark puts partition columns last.
         return rows.select(*map(identifier, self.columns)) if self.partitioned else rows
 
@@ -60,7 +64,7 @@ class StoredTable:
         # Spark guesses the types of partition columns from the folder names.
         columns = (
             f"cast({identifier(column.name)} AS {column.dataType.simpleString()}) AS {identifier(column.name)}"
-            for column in StructType.fromJson(self.schema)
+            for column in self.struct
         )
         return f"SELECT {', '.join(columns)} FROM {source}"
 
@@ -79,7 +83,7 @@ class TableSet:
         rows = self.tables[name].read(self.spark)
         return rows if columns is None else rows.select(*map(identifier, columns))
 
-    def stacked(self, names: Sequence[str], schema: str) -> DataFrame:
+    def stacked(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
         """The rows of any number of unpartitioned tables that have this schema, in one scan."""
         paths = [escape_wildcards(self.tables[name].path) for name in names]
         return self.spark.read.schema(schema).parquet(*paths) if paths else report_frame(self.spark, [], schema)
