@@ -1,4 +1,4 @@
-"""The wording of the tagging request."""
+"""The wording of the requests to the model."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ SYSTEM_MESSAGE = "You are a merchandiser who organises a distributor's product c
 TAG_TEMPLATE = (
     "Product description: {description}\nList concise category tags for its themes, attributes and uses, as one string."
 )
+SYNONYM_TEMPLATE = "Product tag: {description}\nReply with the usual catalog term for exactly this, and nothing else."
 
 
 def split_template(template: str) -> tuple[str, str]:

@@ -34,9 +34,10 @@ def split_records(text: str) -> str:
 
 
 def split_fields(record: str) -> str:
-    """The fields of a record, still in their quotes, as an array; null if its quoting is broken."""
+    """The fields of a record, still in their quotes, as an array; null if its quoting or its UTF-8 is broken."""
     return f"""
         CASE
+            WHEN NOT is_valid_utf8({record}) THEN NULL
             WHEN NOT contains({record}, '"') AND NOT contains({record}, '\\n') THEN split({record}, ',')
             WHEN {_is_all(record, _RECORD)} THEN regexp_extract_all({record} || ',', {literal(f"({_FIELD}),")}, 1)
         END"""

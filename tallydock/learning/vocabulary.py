@@ -28,15 +28,14 @@ _RAGGED = r"^\p{P}|\p{P}$|\p{Cc}"
 _SPACE_NOT_BETWEEN_DIGITS = r"(?<!\p{N}) | (?!\p{N})"
 
 
-def merge_tags(tagged: DataFrame, synonyms: DataFrame | None = None) -> DataFrame:
-    """Map every `tag`, given with one row per use, to the `canonical_tag` of its group.
+def merge_tags(counts: DataFrame, synonyms: DataFrame | None = None) -> DataFrame:
+    """Map every distinct `tag`, given with its number of `uses`, to the `canonical_tag` of its group.
 
     Tags fall into one group when they differ only in case, accents, punctuation, spacing or an English plural, when
     one is a rare misspelling of the other, or when `synonyms` pairs them as `tag` and `synonym`. The canonical tag
     is the group's most used one, preferring those without punctuation at their ends.
     """
-    counts = tagged.groupBy("tag").agg(F.expr("count(*) AS uses"))
-    tags = materialize(counts.selectExpr("*", f"{_form('tag')} AS form"))
+    tags = materialize(counts.selectExpr("tag", "uses", f"{_form('tag')} AS form"))
     links = _misspellings(tags.groupBy("form").agg(F.expr("sum(uses) AS uses")))
     if synonyms is not None:
         links = links.union(synonyms.selectExpr(_form("tag"), _form("synonym")))

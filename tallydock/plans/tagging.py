@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallydock.functions.sql_text import identifier
-from tallydock.operators.enrichment import Tagger
+from tallydock.learning.vocabulary import merge_tags
+from tallydock.operators.enrichment import Tagger, product_tags
 from tallydock.operators.skew import join_lookup
 from tallydock.schema import ENRICHED_PRODUCTS
 from tallydock.session import report_frame
@@ -18,6 +19,8 @@ from tallydock.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 REPLIES = "model_replies"
+TAG_TERMS = "tag_terms"
+TAG_VOCABULARY = "tag_vocabulary"
 
 
 class TaggedCatalog(NamedTuple):
@@ -70,6 +73,21 @@ def tag_new_descriptions(warehouse: Warehouse, products: DataFrame, tagger: Tagg
     return enriched
 
 
+def build_vocabulary(warehouse: Warehouse, enriched: DataFrame, namer: Tagger) -> DataFrame:
+    """Store a map from each tag of an enriched catalog to one tag per meaning.
+
+    `namer` is asked once per distinct tag for the usual term for it. Tags that get the same term are merged, as are
+    those that differ only in spelling. Its answers are stored too, so that a surprising merge can be traced.
+    """
+    run = warehouse.begin("vocabulary")
+    counts = product_tags(enriched).groupBy("tag").agg(F.expr("count(*) AS uses"))
+    named = namer.tag(counts.selectExpr("*", "tag AS description"), "failed")
+    terms = run.store(TAG_TERMS, named.selectExpr("tag", "uses", "if(failed, NULL, llm_tags) AS synonym"))
+    vocabulary = run.store(TAG_VOCABULARY, merge_tags(terms, synonyms=terms.where("trim(synonym) != ''")))
+    warehouse.publish(run)
+    return vocabulary
+
+
 def _publish(warehouse: Warehouse, tagged: DataFrame, keep_failed: bool = True) -> TaggedCatalog:
     outcome = Observation()
     observed = tagged.observe(outcome, F.expr("count(if(failed, 1, NULL)) AS failed_rows"))

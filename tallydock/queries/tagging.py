@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.chat.offline import OverloadedTagger, StrictTagger, ThrottledTagger
-from tallydock.chat.prompts import TAG_TEMPLATE
+from tallydock.chat.calls import ChatModel
+from tallydock.chat.offline import OverloadedTagger, StrictTagger, ThrottledTagger, WordTagger
+from tallydock.chat.prompts import SYNONYM_TEMPLATE, TAG_TEMPLATE
 from tallydock.functions.text import prompt_for
-from tallydock.learning.vocabulary import merge_tags
 from tallydock.operators.csv_records import parse_records, well_formed
-from tallydock.operators.enrichment import Tagger, configured_model, product_tags
+from tallydock.operators.enrichment import Tagger, configured_model
 from tallydock.operators.revenue_reports import tag_revenue
 from tallydock.plans import tagging
 from tallydock.queries.common import CURRENT_DROP, FIRST_DROP
@@ -173,11 +173,16 @@ SELECT tag, count(DISTINCT customer_product_id) AS product_count, coalesce(sum(l
 FROM tags LEFT JOIN transaction_line_item USING (customer_product_id) GROUP BY tag"""
 
 
-def tag_vocabulary_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store a map from each of the model's free-form tags to one spelling per meaning, for dashboards to group by."""
+def tag_vocabulary_merge(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, model: ChatModel | None = None
+) -> DataFrame:
+    """Store a map from each of the model's free-form tags to one tag per meaning, for dashboards to group by.
+
+    Spellings are always merged. Synonyms take a real `model`, since the stand-in only repeats each tag's words.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    enriched = _stored_catalog(spark, data_dir, warehouse, "failed")
-    return warehouse.replace("tag_vocabulary", merge_tags(product_tags(enriched)))
+    namer = Tagger(model or WordTagger(SYNONYM_TEMPLATE), template=SYNONYM_TEMPLATE)
+    return tagging.build_vocabulary(warehouse, _stored_catalog(spark, data_dir, warehouse, "failed"), namer)
 
 
 def _stored_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse, *details: str) -> DataFrame:

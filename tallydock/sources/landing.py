@@ -6,6 +6,7 @@ import csv
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +28,14 @@ class LandingFile:
     drop_date: str | None = None
     table: str | None = None
 
-    @property
+    @cached_property
     def header(self) -> tuple[str, ...]:
-        return () if self.header_line is None else tuple(next(csv.reader([self.header_line])) or [""])
+        if self.header_line is None:
+            return ()
+        try:
+            return tuple(next(csv.reader([self.header_line])) or [""])
+        except csv.Error:
+            return tuple(self.header_line.split(","))
 
 
 class Landing(ABC):

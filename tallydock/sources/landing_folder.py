@@ -18,6 +18,7 @@ from tallydock.sources.paths import SharedPath
 MAX_TEXT_BYTES = 32 << 20
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_WITHOUT_CARRIAGE_RETURN = r"if(endswith(text, '\r'), string(substr(binary(text), 1, octet_length(text) - 1)), text)"
 
 
 class LandingFolder(Landing):
@@ -57,11 +58,9 @@ class LandingFolder(Landing):
         if self._has_large_piece(path):
             records = self._records_from_lines(file, self._read_text(path, lineSep="\n"))
         else:
-            pieces = self._read_text(path, wholetext=True)
-            cut = pieces.selectExpr(f"posexplode({split_records('value')}) AS (position, text)")
-            records = cut.where(_after_header(file, "position = 0"))
+            records = _cut_records(self._read_text(path, wholetext=True)).where(_after_header(file, "position = 0"))
         # A header that ends in a carriage return shows that the file has Windows line ends.
-        text = r"regexp_replace(text, '\\r\\z', '')" if file.header_line.endswith("\r") else "text"
+        text = _WITHOUT_CARRIAGE_RETURN if file.header_line.endswith("\r") else "text"
         return records.selectExpr(f"{literal(file.name)} AS file_name", f"{text} AS record_text")
 
     def _read_text(self, path: SharedPath, **options) -> DataFrame:
@@ -87,12 +86,23 @@ class LandingFolder(Landing):
         return _join_spans(materialize(spanned.where(_after_header(file, "is_first"))), self.max_text_bytes)
 
 
+def _cut_records(stretches: DataFrame) -> DataFrame:
+    """The `position` and `text` of each record in each `value`."""
+    # A regular expression would replace invalid UTF-8 without a trace, so such text is cut byte for byte instead.
+    characters = "if(is_valid, value, decode(binary(value), 'ISO-8859-1'))"
+    return (
+        stretches.selectExpr("value", "is_valid_utf8(value) AS is_valid")
+        .selectExpr("is_valid", f"posexplode({split_records(characters)}) AS (position, text)")
+        .selectExpr("position", "if(is_valid, text, string(encode(text, 'ISO-8859-1'))) AS text")
+    )
+
+
 def _after_header(file: LandingFile, is_first: str) -> str:
     """A filter that drops the first line of each piece, and fails if that line is not the file's header."""
     return f"""
         CASE
             WHEN NOT {is_first} THEN true
-            WHEN trim(LEADING {literal(_BYTE_ORDER_MARK)} FROM text) = {literal(file.header_line)} THEN false
+            WHEN regexp_replace(text, '^{_BYTE_ORDER_MARK}', '') = {literal(file.header_line)} THEN false
             ELSE raise_error({literal(f"the pieces of {file.name} have different headers")})
         END"""
 
@@ -130,11 +140,7 @@ def _join_spans(lines: DataFrame, max_bytes: int) -> DataFrame:
         .where("is_record")
     )
     fragments = lines.where("span IS NOT NULL").join(materialize(spans), ["piece", "span"], "left")
-    joined = (
-        fragments.where("is_record")
-        .groupBy("piece", "span")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n') || '\n' AS text"))
-        .selectExpr(f"explode({split_records('text')}) AS text")
-    )
+    in_order = F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n') || '\n' AS value")
+    joined = _cut_records(fragments.where("is_record").groupBy("piece", "span").agg(in_order)).select("text")
     apart = fragments.where("is_record IS NULL").select("text")
     return lines.where("span IS NULL").select("text").union(joined).union(apart)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -90,6 +91,20 @@ def test_pieces_form_one_file_and_must_share_their_header(warehouse, folder_of):
         import_file(warehouse.begin(), folder_of(**{"f/3": b"y,x\n6,5\n"}), "f", "t")
 
 
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
+def test_text_in_another_encoding_is_malformed_and_not_silently_altered(folder_of, line_end):
+    lines = [b"x,y", "1,café".encode(), "2,café".encode("latin-1"), '3,"two\nlinés"'.encode(), b""]
+    parsed = read_back(folder_of(f=line_end.join(lines)), "f")
+    assert rows_of(well_formed(parsed)) == [("1", "café"), ("3", "two\nlinés")]
+    assert rows_of(malformed(parsed).selectExpr("binary(record_text)")) == [(lines[2],)]
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_binary_stray_does_not_stop_validation(folder_of, seed):
+    landing = folder_of(**{"notes.xlsx": b'PK\0\r\xff"' + random.Random(seed).randbytes(2000)})
+    assert rows_of(validate_files(landing).select("status")) == [("stray",)]
+
+
 def test_a_field_of_a_million_characters(spark, tmp_path):
     value = 'say "hi",\n' * 100_000
     write_files(tmp_path, {"f": ["x,y", '1,"' + value.replace('"', '""') + '"']})

@@ -154,7 +154,7 @@ def test_tags_that_mean_the_same_merge_and_others_stay_apart(spark):
         {"stock": 50},
         {"stack": 1},
     ]
-    uses = report_frame(spark, ([tag] for family in families for tag in Counter(family).elements()), "tag string")
+    uses = report_frame(spark, (counted for family in families for counted in family.items()), "tag string, uses int")
     synonyms = report_frame(spark, [("wireless", "Cordless")], "tag string, synonym string")
     assert rows_of(merge_tags(uses, synonyms)) == in_order(
         (tag, next(iter(family)), n, len(family)) for family in families for tag, n in family.items()

@@ -6,7 +6,14 @@ from tallydock.chat.calls import ChatRequest, RateLimited
 from tallydock.chat.prompts import SYSTEM_MESSAGE
 from tallydock.functions.text import prompt_for
 from tallydock.operators.enrichment import Tagger, configured_model, product_tags
-from tallydock.plans.tagging import REPLIES, repair_failed, tag_catalog, tag_for_repair, tag_new_descriptions
+from tallydock.plans.tagging import (
+    REPLIES,
+    build_vocabulary,
+    repair_failed,
+    tag_catalog,
+    tag_for_repair,
+    tag_new_descriptions,
+)
 from tallydock.queries.tagging import llm_enrich_hosted
 from tallydock.schema import IMPORTED_TABLES, PRODUCTS
 from tests.support import RecordingModel, described, rows_of, sample_dir
@@ -93,6 +100,23 @@ def test_error_texts_do_not_become_tags(spark):
     assert rows_of(product_tags(enriched)) == [("1", "desk lamp"), ("1", "É")]
 
 
+def test_tags_that_the_model_gives_the_same_term_are_merged(spark, warehouse):
+    terms = {"rustproof": "Corrosion resistant", "stainless": "corrosion-resistant.", "quiet": "", "blue": " "}
+    enriched = spark.sql(
+        "SELECT * FROM VALUES ('1', 'Rustproof, Quiet, Oak'), ('2', 'Stainless, Blue, Elm'), ('3', 'Rustproof') "
+        "AS (customer_product_id, llm_tags)"
+    )
+
+    def model(request: ChatRequest) -> str:
+        if request.prompt not in terms:
+            raise ValueError("no idea")
+        return terms[request.prompt]
+
+    vocabulary = build_vocabulary(warehouse, enriched, Tagger(model, template="{description}"))
+    assert vocabulary.count() == 6
+    assert rows_of(vocabulary.where("tag != canonical_tag")) == [("stainless", "rustproof", 1, 2)]
+
+
 def test_the_hosted_job_says_which_model_answered(spark, spark_settings):
     assert configured_model(spark) is None
     dry_run = llm_enrich_hosted(spark, sample_dir("sf0.001"))
