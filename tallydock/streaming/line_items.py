@@ -71,7 +71,10 @@ def live_audit(lines: DataFrame, folder: SharedPath) -> StreamJob:
 def _moves(batch: DataFrame, first_days: DataFrame) -> DataFrame:
     """The batch's ids that are new or were received before their `known_day`, with their new first `day`."""
     seen = batch.where(f"{LINE_ID} IS NOT NULL").select(LINE_ID, "day")
-    known = first_days.join(seen.select(LINE_ID).distinct(), LINE_ID, "left_semi")
+    # Ids tend to rise with time, so the batch's range of them spares most of the index the join.
+    lowest, highest = (seen.select(bound(LINE_ID)).scalar() for bound in (F.min, F.max))
+    in_range = first_days.where(F.col(LINE_ID).between(lowest, highest))
+    known = in_range.join(seen.select(LINE_ID).distinct(), LINE_ID, "left_semi")
     return (
         seen.unionByName(known.selectExpr(LINE_ID, "day AS known_day"), allowMissingColumns=True)
         .groupBy(LINE_ID)
