@@ -45,9 +45,8 @@ def parse_records(
             'reason', CASE WHEN NOT shaped THEN '{BAD_SHAPE}' WHEN misfit IS NOT NULL THEN '{BAD_VALUE}' END,
             'column_name', if(shaped, get(header, misfit), NULL))"""
     return (
-        _with_layout(landing, files, list(slots))
-        .selectExpr("*", f"{split_fields('record_text')} AS fields")
-        .selectExpr("*", "size(fields) <=> size(header) AS shaped", *texts)
+        split_into_fields(landing, files, list(slots))
+        .selectExpr("*", *texts)
         .selectExpr("*", *values)
         .selectExpr("*", f"least({', '.join([*misfits, 'int(NULL)', 'int(NULL)'])}) AS misfit")
         # Filters can't pass a generator. Without one, a filter on the outcome would parse each record many times over.
@@ -55,6 +54,12 @@ def parse_records(
     )
 
 
+def split_into_fields(landing: Landing, files: Sequence[LandingFile], names: Sequence[str] = ()) -> DataFrame:
+    """Records with their raw `fields`, whether they are `shaped` like their header, and where that has `names`."""
+    records = _with_layout(landing, files, names).selectExpr("*", f"{split_fields('record_text')} AS fields")
+    return records.selectExpr("*", "size(fields) <=> size(header) AS shaped")
+
+
 def well_formed(parsed: DataFrame, *also: str) -> DataFrame:
     """The typed columns of the well-formed records, after any `also` columns such as `drop_date`."""
     return parsed.where("reason IS NULL").select(*also, "row.*")

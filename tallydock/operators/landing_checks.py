@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.csv_fields import split_fields, typed, unquote
-from tallydock.operators.csv_records import parse_records
+from tallydock.functions.csv_fields import typed, unquote
+from tallydock.operators.csv_records import parse_records, split_into_fields
 from tallydock.schema import IMPORTED_TABLES
 from tallydock.session import report_frame
 from tallydock.sources.landing import Landing, LandingFile
@@ -94,13 +94,16 @@ def schema_drift(landing: Landing) -> DataFrame:
 
 
 def _inferred_columns(landing: Landing, files: Sequence[LandingFile]) -> DataFrame:
-    """One row per header column. `seen` is true for some column of each file with records; `named` is false for a
-    column whose name an earlier one already has."""
+    """One row per header column.
+
+    `seen` is true for some column of each file that has records. `named` is false if an earlier column has that name.
+    """
     headers = report_frame(
         landing.spark,
-        [(file.name, file.table, file.drop_date, file.header, len(file.header)) for file in files],
-        "file_name string, table_name string, drop_date string, header array<string>, width int",
+        [(file.name, file.table, file.drop_date, file.header) for file in files],
+        "file_name string, table_name string, drop_date string, header array<string>",
     )
+    # Values that start with neither a minus sign nor a digit are text, and are spared the patterns.
     kind = f"""
         CASE
             WHEN value IS NULL THEN 0
@@ -111,10 +114,8 @@ def _inferred_columns(landing: Landing, files: Sequence[LandingFile]) -> DataFra
             ELSE {_TEXT}
         END"""
     kinds = (
-        landing.records(files)
-        .join(F.broadcast(headers.select("file_name", "width")), "file_name")
-        .selectExpr("file_name", "width", f"{split_fields('record_text')} AS fields")
-        .selectExpr("file_name", "posexplode(if(size(fields) = width, fields, array(''))) AS (index, field)")
+        split_into_fields(landing, files)
+        .selectExpr("file_name", "posexplode(if(shaped, fields, array(''))) AS (index, field)")
         .selectExpr("file_name", "index", f"{unquote('field')} AS value")
         .groupBy("file_name", "index")
         .agg(F.expr(f"bit_or({kind}) AS kinds"))

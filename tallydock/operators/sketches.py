@@ -19,6 +19,8 @@ HLL_BITS = 14
 # A KLL sketch of this size errs by about 0.03% in rank, and reading it at this many points adds 0.05% at most.
 KLL_SIZE = 8192
 QUANTILE_POINTS = 1000
+# Those sketches are large, so they are merged in two levels and no task has to merge one from every other.
+_MERGE_BRANCHES = 256
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,11 +83,14 @@ def line_total_quantiles(lines: DataFrame, products: DataFrame, quantiles: Mappi
     totals = lines.select(PRODUCT_ID, "line_total").dropna()
     points = (
         join_lookup(totals, count_copies(products, PRODUCT_ID, "category_name"), PRODUCT_ID)
-        .groupBy("category_name", "copies")
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("category_name", "copies", "branch")
         .agg(
             F.expr(f"kll_sketch_agg_bigint(bigint(line_total * 100), {KLL_SIZE}) AS sketch"),
             F.expr("sum(copies) AS weight"),
         )
+        .groupBy("category_name", "copies")
+        .agg(F.expr(f"kll_merge_agg_bigint(sketch, {KLL_SIZE}) AS sketch"), F.expr("sum(weight) AS weight"))
         .selectExpr("category_name", "weight", f"explode({read_out}) AS cents")
         .selectExpr(
             "*",

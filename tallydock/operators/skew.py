@@ -65,7 +65,11 @@ def count_up_to(rows: DataFrame, limit: str, name: str) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _WAVES * spark.sparkContext.defaultParallelism)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A cluster that grows on demand may have hardly any cores yet.
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return partitions
+    return min(partitions, _WAVES * spark.sparkContext.defaultParallelism)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.csv_records import parse_records, well_formed
+from tallydock.operators.landing_checks import infer_schemas
 from tallydock.operators.marts import product_totals
 from tallydock.operators.skew import join_lookup, join_totals
 from tallydock.queries import basics, landing, marts, opportunities, tagging
 from tallydock.schema import LINE_ITEMS
 from tallydock.sources.landing_capture import LandingCapture
-from tests.support import rows_of, sample_dir
+from tallydock.sources.landing_folder import LandingFolder
+from tests.small_drop import small_drop
+from tests.support import rows_of, sample_dir, write_files
 
 # Makes Spark treat a few megabytes the way it treats terabytes.
 AS_IF_LARGE = {
@@ -97,6 +100,12 @@ def test_prices_and_peer_prices_share_one_scan(spark, data_dir):
     assert plan_of(opportunities.price_opportunities(spark, data_dir)).count("FileScan") == 1
 
 
+def test_no_file_is_parsed_through_a_cross_join(spark, tmp_path):
+    folder = LandingFolder(spark, write_files(tmp_path, small_drop()))
+    for files in (folder.drop_files(), folder.drop_files(LINE_ITEMS)):
+        assert not re.search("NestedLoop|Cartesian", plan_of(infer_schemas(folder, files)))
+
+
 def test_a_record_is_split_once_however_its_row_is_filtered(spark, data_dir):
     capture = LandingCapture.read(spark, data_dir)
     parsed = parse_records(capture, capture.drop_files(LINE_ITEMS), ["line_total"])
