@@ -1,30 +1,42 @@
-"""Every job with an exact result gives the rows that its SQL states."""
+"""Every job with an exact result gives the rows that its SQL states.
+
+The jobs of one data set run side by side, which is quicker and shows that they don't disturb each other.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tallydock.session import session_with
 from tests.stated_queries import STATED
 from tests.support import assert_same, run_sql, sample_dir
 
-each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+SETTINGS = {
+    "sample": {},
+    "empty": {},
+    "odd": {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+}
 
 
-@each_query
-def test_on_sample_data(spark, query):
-    data_dir = sample_dir("sf0.01")
-    expected = run_sql(data_dir, STATED[query])
-    assert expected.num_rows > 0
-    assert_same(query(spark, data_dir), expected)
+@pytest.fixture(scope="module", params=list(SETTINGS))
+def comparisons(request, spark):
+    """The running comparison of each job that was selected for this data set."""
+    data_set = request.param
+    data_dir = sample_dir("sf0.01") if data_set == "sample" else request.getfixturevalue(f"{data_set}_dir")
+    session = session_with(spark, SETTINGS[data_set])
 
+    def compare(query) -> None:
+        expected = run_sql(data_dir, STATED[query])
+        assert expected.num_rows > 0 or data_set == "empty"
+        assert_same(query(session, data_dir), expected)
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_same(query(spark, empty_dir), run_sql(empty_dir, STATED[query]))
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [case["query"] for case in cases if case["comparisons"] == data_set]
+    pool = ThreadPoolExecutor(6)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_odd_rows_in_another_time_zone_without_broadcasts(spark, spark_settings, odd_dir, query):
-    expected = run_sql(odd_dir, STATED[query])
-    assert expected.num_rows > 0
-    unusual = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with spark_settings(unusual):
-        assert_same(query(spark, odd_dir), expected)
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_the_result_is_what_the_sql_states(comparisons, query):
+    comparisons[query].result()
