@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.file_names import route
 from tallydock.operators.audits import LINE_ITEM_CHECKS, Check, count_violations
-from tallydock.operators.csv_records import parse_records
+from tallydock.operators.csv_records import malformed, parse_records
 from tallydock.operators.landing_checks import infer_types
 from tallydock.plans.outcomes import Progress, RunFailed
 from tallydock.schema import COLUMN_TYPES, LINE_ITEMS
@@ -93,8 +93,7 @@ def import_file(
         parsed = parse_records(landing, [file], file.header, infer_types(landing, file) if types is None else types)
         example = F.expr("max(reason || coalesce(' in ' || column_name, '')) AS example")
         rows = parsed.observe(faults, F.expr("count(reason) AS records"), example).select("row.*")
-        labels = {"file_name": file_name, "drop_date": file.drop_date}
-        return run.store(table, rows, labels=labels, check=require_well_formed)
+        return run.store(table, rows, labels=_origin(file), check=require_well_formed)
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
@@ -113,22 +112,23 @@ def import_tables(
     """Import files side by side. `sources` maps each file name to its table.
 
     Of several files for one table the last is stored, but all must be sound. A run that was stopped and is carried on
-    skips the files it has stored already.
+    skips the files it has stored already, unless they have landed anew since.
     """
     files = [_importable(run, landing, name) for name in sources]
-    final = {table: name for name, table in sources.items()}
-    if replaced := [file for file in files if file.name not in final.values()]:
-        if fault := parse_records(landing, replaced, types=types or {}).where("reason IS NOT NULL").first():
+    final = {sources[file.name]: file for file in files}
+    if replaced := [file for file in files if file not in final.values()]:
+        if fault := malformed(parse_records(landing, replaced, types=types or {})).first():
             raise ImportFailed(run.id, f"{fault.file_name} has malformed records, such as a {fault.reason}")
 
     def load(table: str) -> None:
-        import_file(run, landing, final[table], table, types)
-        log.info("run %s: imported %s as %s", run.id, final[table], table)
+        import_file(run, landing, final[table].name, table, types)
+        log.info("run %s: imported %s as %s", run.id, final[table].name, table)
         if progress:
             progress(table)
 
-    done = {table: stored.labels.get("file_name") for table, stored in run.stored.items()}
-    run_concurrently(run.spark, load, [table for table, name in final.items() if done.get(table) != name], at_once)
+    done = {table: stored.labels for table, stored in run.stored.items()}
+    waiting = [table for table, file in final.items() if done.get(table) != _origin(file)]
+    run_concurrently(run.spark, load, waiting, at_once)
 
 
 def import_files(run: Run, landing: Landing, file_names: Sequence[str], **options) -> None:
@@ -219,6 +219,10 @@ def reload_table(warehouse: Warehouse, landing: Landing, file_name: str, table:
     return stored
 
 
+def _origin(file: LandingFile) -> dict[str, object]:
+    return {"file_name": file.name, "landed_micros": file.landed_micros, "drop_date": file.drop_date}
+
+
 def _importable(run: Run, landing: Landing, file_name: str) -> LandingFile:
     file = landing.file(file_name)
     if file is None:

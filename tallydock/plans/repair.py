@@ -56,9 +56,10 @@ def audit_offenders(warehouse: Warehouse, run_ids: Sequence[str]) -> DataFrame:
 
 def repair_and_publish(warehouse: Warehouse, run: Run) -> None:
     """Move the run's line items that break an audit to a quarantine table, audit the rest again, and publish."""
-    judged = judge_lines(run.table_with_defaults(LINE_ITEMS))
-    # The quarantine comes first and is kept if it exists, so a repair that is repeated after a stop loses no line.
-    if LINE_QUARANTINE not in run.stored:
+    labels = run.tables[LINE_ITEMS].labels
+    if not labels.get("repaired"):
+        judged = judge_lines(run.table_with_defaults(LINE_ITEMS))
+        # The quarantine is stored first, so a repair that is repeated after a stop loses no line.
         run.store(LINE_QUARANTINE, judged.where("verdict != 'kept'"))
-    run.store(LINE_ITEMS, judged.where("verdict = 'kept'").drop("verdict"), labels=run.tables[LINE_ITEMS].labels)
+        run.store(LINE_ITEMS, judged.where("verdict = 'kept'").drop("verdict"), labels=labels | {"repaired": True})
     audit_and_publish(warehouse, run)

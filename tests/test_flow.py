@@ -8,6 +8,7 @@ import pytest
 from tallydock.operators.audits import FILLED_TOTALS, UNIQUE_LINE_IDS, unique
 from tallydock.operators.enrichment import Tagger
 from tallydock.operators.marts import best_suppliers, by_revenue
+from tallydock.operators.versions import judge_lines
 from tallydock.plans.flow import run_flow
 from tallydock.plans.ingest import AuditFailed, ImportFailed, import_files, ingest, ingest_drops, reload_table
 from tallydock.plans.insights import build_tables, insight_steps
@@ -146,6 +147,16 @@ def test_a_flow_stopped_after_every_table_builds_each_once_and_publishes_whole_s
     assert start(progress=stop).number == 2
 
 
+def test_a_flow_that_is_carried_on_imports_only_the_file_that_was_corrected(warehouse, land):
+    landing, names = land(small_drop(transaction_line_item=[*LINES, LINES[1]]))
+    with pytest.raises(AuditFailed):
+        run_flow(warehouse, landing.folder.uri, names, MARTS_ONLY, flow_id="nightly")
+    land({names[0]: LINES})
+    stored = []
+    run_flow(warehouse, landing.folder.uri, names, MARTS_ONLY, flow_id="nightly", progress=stored.append)
+    assert stored == [LINE_ITEMS, PRODUCT_MART, SUPPLIER_MART]
+
+
 def test_a_half_written_table_is_not_taken_for_a_finished_one(spark, warehouse, land):
     landing, names = land(small_drop())
     warehouse.begin(run_id="nightly-import")
@@ -202,6 +213,7 @@ def test_a_rejected_run_can_be_inspected_repaired_and_published(warehouse, land)
             (Decimal("40.00"), "superseded"),
             (None, "null_total"),
         ]
+    assert rows_of(judge_lines(warehouse.table(LINE_ITEMS)).select("verdict")) == [("kept",)] * 8
 
 
 def test_the_flow_takes_another_prefix_and_inferred_types(warehouse, land):
