@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of Parquet tables.
 
-Each takes `(spark, data_dir)` and returns a DataFrame. Those that store tables also take a `warehouse`; without one
-they work in a scratch warehouse that lasts as long as the Spark application.
+Each takes `(spark, data_dir)` and returns a DataFrame. Tables are stored in a scratch warehouse that lasts as long as
+the Spark application. Jobs whose tables are worth keeping take a `warehouse` to use instead.
 
 The `*_SQL` constants state the same results in plain DuckDB SQL, without regard for speed. Tests compare the two.
 """
