@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.operators.skew import join_totals
+from tallydock.operators.skew import join_lookup
 from tallydock.session import materialize_observing
 
 _JUMPS_PER_PASS = 3
@@ -73,14 +73,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its least one."""
-    joined = join_totals(edges, _least_neighbours(edges).toDF("low", "least"), "low", "left")
+    joined = join_lookup(edges, _least_neighbours(edges).toDF("low", "least"), "low", "left")
     return joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to its least one."""
     return (
-        join_totals(edges, _least_neighbours(edges), "high")
+        join_lookup(edges, _least_neighbours(edges), "high")
         .selectExpr("if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved")
         .groupBy("high", "low")
         .agg(F.expr("bool_or(moved) AS moved"))

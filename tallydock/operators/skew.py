@@ -2,39 +2,41 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.sql_text import identifier
 
 # A key is hot from this share of the rows on, as judged by a sample of this share of them.
-HOT_SHARE = 0.01
+HOT_SHARE = 0.005
 SAMPLED_SHARE = 0.01
 
+_MIN_SIGHTINGS = 5
 _WAVES = 4
 _SALTS_PER_TASK = 8
 _NUMBERS_PER_ROW = 1000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join of `rows` that cannot be summed up first, such as line items, to a smaller `lookup`.
+    """An inner or left join of `rows`, in which a key may be hot, to a `lookup` in which none is.
 
-    The lookup is broadcast if it is within the session's threshold. Beyond that, hot keys are salted: their rows are
-    dealt out over all tasks, and their lookup rows are copied to each. Finding the hot keys takes one more scan of the
+    Spark broadcasts a side that is within the session's threshold. Beyond that, hot keys are salted: their rows are
+    dealt out over all tasks, and their lookup rows are copied to each. Finding the hot keys takes one more pass over the
     keys, so `rows` should be cheap to read. The sample only picks which keys to salt; every row is joined.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+    plain = rows.join(lookup, keys, how)
     key_hash = f"xxhash64({', '.join(keys)})"
-    sample = rows.selectExpr(f"{key_hash} AS key").sample(SAMPLED_SHARE, seed=0)
-    hot_hashes = sample.freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes)) or 'NULL'})"
+    if _is_broadcast(plain) or not (hot_hashes := _hot_values(rows, key_hash)):
+        return plain
+    is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes))})"
     salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
     # The partition id parts exact copies. Unlike a random salt, this one is the same when a task is run again.
-    salt = f"pmod(hash(spark_partition_id(), {', '.join(map(identifier, rows.columns))}), {salts})"
+    hashable = [identifier(name) for name, kind in rows.dtypes if "map<" not in kind]
+    salt = f"pmod(hash(spark_partition_id(), {', '.join(hashable)}), {salts})"
     salted = rows.selectExpr("*", f"if({is_hot}, {salt}, 0) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -72,6 +74,16 @@ def task_count(spark: SparkSession) -> int:
     return min(partitions, _WAVES * spark.sparkContext.defaultParallelism)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _is_broadcast(joined: DataFrame) -> bool:
+    """Whether Spark plans the last join of `joined` as a broadcast, which no key can skew."""
+    plan = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).first()[0]
+    last_join = re.search(r"\w+Join\b", plan)
+    return not last_join or last_join[0].startswith("Broadcast")
+
+
+def _hot_values(rows: DataFrame, expression: str) -> list[int]:
+    sampled = Observation()
+    sample = rows.selectExpr(f"{expression} AS value").sample(SAMPLED_SHARE, seed=0)
+    counts = sample.observe(sampled, F.count("*").alias("rows")).groupBy("value").count()
+    commonest = counts.orderBy(F.desc("count"), "value").take(round(1 / HOT_SHARE))
+    return [value for value, count in commonest if count >= max(_MIN_SIGHTINGS, HOT_SHARE * sampled.get["rows"])]
