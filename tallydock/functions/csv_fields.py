@@ -14,9 +14,10 @@ import re
 from tallydock.functions.sql_text import literal
 
 # Possessive quantifiers keep matching linear in time and flat in stack, however long a field is.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|[^",\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_OPENING = rf'(?:{_FIELD},)*+"{_IN_QUOTES}'
 
 _WHOLE_NUMBER = "-?[0-9]++"
 _SPELLINGS = {
@@ -60,9 +61,19 @@ def typed(value: str, kind: str) -> str:
     return f"if({_is_all(value, _spelling(kind))}, try_cast({value} AS {kind}), NULL)"
 
 
-def has_odd_quotes(line: str) -> str:
-    """Whether a line opens a quoted field without closing it, or closes one that an earlier line opened."""
-    return f"""(contains({line}, '"') AND (octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1)"""
+def opens_record(line: str) -> str:
+    """Whether a line can start a record and leave a quoted field open."""
+    return f"""(contains({line}, '"') AND {_is_all(line, _OPENING)})"""
+
+
+def continues_record(line: str) -> str:
+    """Whether a line that starts inside a quoted field is sound and ends inside one."""
+    return f"""(NOT contains({line}, '"') OR {_is_all(line, f'{_IN_QUOTES}(?:",{_OPENING})?')})"""
+
+
+def closes_record(line: str) -> str:
+    """Whether a line that starts inside a quoted field is the sound end of a record."""
+    return f"""(contains({line}, '"') AND {_is_all(line, rf'{_IN_QUOTES}"(?:,{_FIELD})*+\r?')})"""
 
 
 def _spelling(kind: str) -> str:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.csv_fields import split_fields, typed, unquote
 from tallydock.functions.sql_text import literal
-from tallydock.schema import COLUMN_TYPES
+from tallydock.schema import COLUMN_TYPES, stored_names
 from tallydock.session import report_frame
 from tallydock.sources.landing import Landing, LandingFile
 
@@ -17,6 +19,9 @@ BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 QUARANTINE_COLUMNS = ("file_name", "record_text", "reason", "column_name")
 
+# A column's name, and how many earlier columns of its header have that name.
+ColumnKey = tuple[str, int]
+
 
 def parse_records(
     landing: Landing,
@@ -27,18 +32,19 @@ def parse_records(
     """Parse every record by its own file's header.
 
     Gives `file_name`, `drop_date`, `record_text`, and
-    - `row`: a struct of the wanted `columns`, null where a header lacks one;
+    - `row`: a struct of the wanted `columns` under their `stored_names`, null where a header lacks one;
     - `reason`: null for a well-formed record, `bad_shape` for broken quoting or a wrong field count, else `bad_value`;
     - `column_name`: for `bad_value`, the first column in header order whose value is not of its type.
 
-    All typed columns of a header are checked, wanted or not.
+    Names match exactly, and a name that is wanted twice means its first and its second column. All typed columns of a
+    header are checked, wanted or not.
     """
-    checked = sorted({name for file in files for name in file.header if types.get(name, "string") != "string"})
-    slots = {name: slot for slot, name in enumerate(dict.fromkeys([*columns, *checked]))}
+    checked = sorted({key for file in files for key in _keys(file.header) if types.get(key[0], "string") != "string"})
+    slots = {key: slot for slot, key in enumerate(dict.fromkeys([*_keys(columns), *checked]))}
     texts = [f"{unquote(f'get(fields, positions[{slot}])')} AS text_{slot}" for slot in slots.values()]
-    values = [f"{typed(f'text_{slot}', types.get(name, 'string'))} AS value_{slot}" for name, slot in slots.items()]
+    values = [f"{typed(f'text_{s}', types.get(name, 'string'))} AS value_{s}" for (name, _), s in slots.items()]
     misfits = [f"if(text_{s} IS NOT NULL AND value_{s} IS NULL, positions[{s}], NULL)" for s in map(slots.get, checked)]
-    row = ", ".join(f"{literal(name)}, value_{slots[name]}" for name in columns)
+    row = ", ".join(f"{literal(name)}, value_{slot}" for slot, name in enumerate(stored_names(columns)))
     outcome = f"""
         named_struct(
             'row', named_struct({row}),
@@ -54,9 +60,9 @@ def parse_records(
     )
 
 
-def split_into_fields(landing: Landing, files: Sequence[LandingFile], names: Sequence[str] = ()) -> DataFrame:
-    """Records with their raw `fields`, whether they are `shaped` like their header, and where that has `names`."""
-    records = _with_layout(landing, files, names).selectExpr("*", f"{split_fields('record_text')} AS fields")
+def split_into_fields(landing: Landing, files: Sequence[LandingFile], keys: Sequence[ColumnKey] = ()) -> DataFrame:
+    """Records with their raw `fields`, whether they are `shaped` like their header, and where that has `keys`."""
+    records = _with_layout(landing, files, keys).selectExpr("*", f"{split_fields('record_text')} AS fields")
     return records.selectExpr("*", "size(fields) <=> size(header) AS shaped")
 
 
@@ -70,11 +76,17 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
-def _with_layout(landing: Landing, files: Sequence[LandingFile], names: Sequence[str]) -> DataFrame:
-    """Records with their file's `drop_date`, its `header`, and the `positions` of `names` in it (-1 if absent)."""
+def _keys(names: Sequence[str]) -> list[ColumnKey]:
+    seen = defaultdict(count)
+    return [(name, next(seen[name])) for name in names]
+
+
+def _with_layout(landing: Landing, files: Sequence[LandingFile], keys: Sequence[ColumnKey]) -> DataFrame:
+    """Records with their file's `drop_date`, its `header`, and the `positions` of `keys` in it (-1 if absent)."""
 
     def positions(header: tuple[str, ...]) -> list[int]:
-        return [header.index(name) if name in header else -1 for name in names]
+        places = {key: place for place, key in enumerate(_keys(header))}
+        return [places.get(key, -1) for key in keys]
 
     records = landing.records(files)
     if len(files) == 1 and files[0].header:

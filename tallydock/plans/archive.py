@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.sql_text import identifier, literal
 from tallydock.operators.csv_records import malformed, parse_records
+from tallydock.schema import SPLIT_COLUMN
 from tallydock.session import report_frame, run_concurrently
 from tallydock.sources.landing import Landing, LandingFile
 from tallydock.sources.warehouse import Release, Run, TableSet, Warehouse
@@ -38,13 +39,13 @@ def stage_well_formed(run: Run, landing: Landing, files: Sequence[LandingFile])
         names = ", ".join(literal(file.name) for file in alike)
         rows = (
             parse_records(landing, alike, alike[0].header)
-            .selectExpr("*", f"array_position(array({names}), file_name) - 1 AS _file")
-            .observe(faults, F.expr("collect_set(if(reason IS NULL, NULL, _file)) AS files"))
+            .selectExpr("*", f"array_position(array({names}), file_name) - 1 AS {SPLIT_COLUMN}")
+            .observe(faults, F.expr(f"collect_set(if(reason IS NULL, NULL, {SPLIT_COLUMN})) AS files"))
             .where("reason IS NULL")
-            .select("row.*", "_file")
+            .select("row.*", SPLIT_COLUMN)
         )
         labels = {raw_table_name(f): {"file_name": f.name, "drop_date": f.drop_date, "raw": f.table} for f in alike}
-        run.store_split(labels, rows, by="_file")
+        run.store_split(labels, rows, by=SPLIT_COLUMN)
         return [alike[index] for index in faults.get["files"]]
 
     return [file for faulty in run_concurrently(run.spark, stage, by_header.values()) for file in faulty]

@@ -1,5 +1,7 @@
 """Names and column types of the sales tables."""
 
+from collections.abc import Iterable, Sequence
+
 LINE_ITEMS = "transaction_line_item"
 PRODUCTS = "product_data"
 SUPPLIER_LOOKUP = "supplier_sku_lookup"
@@ -8,7 +10,11 @@ CATEGORIES = "product_category"
 
 LANDING_FILES = "landing_file"
 LANDING_RECORDS = "landing_record"
+FEED_FILES = "feed_file"
+FEED_RECORDS = "feed_record"
 TAG_LABELS = "tag_label"
+TAG_REPLIES = "tag_reply"
+TAG_REVIEWS = "tag_review"
 
 ENRICHED_PRODUCTS = "product_data_enriched"
 PRODUCT_MART = "top_selling_products"
@@ -16,6 +22,8 @@ SUPPLIER_MART = "top_selling_suppliers"
 
 LINE_ID = "transaction_line_item_id"
 PRODUCT_ID = "customer_product_id"
+# Says which table each row goes to when several imported tables are written in one job.
+SPLIT_COLUMN = "_file"
 
 # The five tables of a complete drop. No column is sure to be filled or unique; the audits check that.
 IMPORTED_TABLES: dict[str, dict[str, str]] = {
@@ -49,17 +57,40 @@ IMPORTED_TABLES: dict[str, dict[str, str]] = {
     CATEGORIES: {"category_name": "string", "parent_category_name": "string"},
 }
 
-# All tables that jobs read: those five, a captured landing zone, and descriptions that were tagged by hand.
+_LISTING = {"file_name": "string", "landed_at": "timestamp", "header_line": "string"}
+_RECORDS = {"record_id": "bigint", "file_name": "string", "record_text": "string"}
+
+# All tables that jobs read: those five, two captured landing zones, logged replies, and tags that were judged by hand.
 INPUT_TABLES: dict[str, dict[str, str]] = IMPORTED_TABLES | {
-    LANDING_FILES: {"file_name": "string", "landed_at": "timestamp", "header_line": "string"},
-    LANDING_RECORDS: {"record_id": "bigint", "file_name": "string", "record_text": "string"},
+    LANDING_FILES: _LISTING,
+    LANDING_RECORDS: _RECORDS,
+    FEED_FILES: _LISTING,
+    FEED_RECORDS: _RECORDS,
     TAG_LABELS: {"label_id": "bigint", "description": "string", "reviewed_tags": "array<string>"},
+    TAG_REPLIES: {"reply_id": "bigint", "description": "string", "llm_tags": "string"},
+    TAG_REVIEWS: {"review_id": "bigint", "tag_a": "string", "tag_b": "string", "same_meaning": "boolean"},
 }
 
 # A column name has the same type in every table. Columns that are not listed are strings.
 COLUMN_TYPES: dict[str, str] = {name: kind for columns in IMPORTED_TABLES.values() for name, kind in columns.items()}
 
 
+def stored_names(header: Sequence[str], known: Iterable[str] = COLUMN_TYPES, reserved: Iterable[str] = ()) -> list[str]:
+    """Column names for a header that Spark, which ignores case, cannot mistake for each other or for a `known` one.
+
+    A name stays as it is unless it is empty or `reserved`, repeats an earlier one, or is a known one in another case.
+    Then its position is added, so `Line_Total` in fourth place is stored as `Line_Total#4`.
+    """
+    spelling = {name.lower(): name for name in known}
+    taken, names = {"", "_metadata", SPLIT_COLUMN, *reserved}, []
+    for position, name in enumerate(header, 1):
+        while name.lower() in taken or spelling.get(name.lower(), name) != name:
+            name = f"{name}#{position}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def schema_of(*columns: str) -> str:
     """A schema, as DDL, of these columns with their known types."""
     return ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in columns)

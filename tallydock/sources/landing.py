@@ -57,11 +57,15 @@ class Landing(ABC):
     def file(self, name: str) -> LandingFile | None:
         return self.files.get(name)
 
+    def files_named(self, start: str, end: str) -> list[LandingFile]:
+        """The files whose names start and end so, in name order."""
+        return [file for name, file in self.files.items() if name.startswith(start) and name.endswith(end)]
+
     def drop_files(self, table: str | None = None, drop_date: str | None = None) -> list[LandingFile]:
         """The drop files that are present, oldest drop first."""
         return [
             file
-            for file in self.files.values()
+            for file in self.files_named(f"{self.prefix}-{drop_date or ''}", f"{table or ''}.csv")
             if file.table and table in (None, file.table) and drop_date in (None, file.drop_date)
         ]
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.file_names import DEFAULT_PREFIX
@@ -15,7 +17,6 @@ from tallydock.sources.landing import Landing, LandingFile
 from tallydock.sources.landing_folder import LandingFolder
 from tallydock.sources.tables import read_tables
 
-MAX_LISTED_FILES = 100_000
 RECORDS_PER_PIECE = 65_536
 
 
@@ -36,10 +37,18 @@ class LandingCapture(Landing):
 
     @cached_property
     def files(self) -> dict[str, LandingFile]:
-        rows = self.listing.selectExpr("file_name", "unix_micros(landed_at)", "header_line").take(MAX_LISTED_FILES + 1)
-        if len(rows) > MAX_LISTED_FILES:
-            raise ValueError(f"the listing has over {MAX_LISTED_FILES} files; take it a few drops at a time")
-        return {row.file_name: self._describe(*row) for row in sorted(rows, key=lambda row: row.file_name)}
+        return {file.name: file for file in self.listed(F.lit(True))}
+
+    def listed(self, condition: Column) -> list[LandingFile]:
+        """The files whose row of the listing meets `condition`, in name order. The others never leave Spark."""
+        rows = self.listing.where(condition).selectExpr("file_name", "unix_micros(landed_at)", "header_line").collect()
+        return [self._describe(*row) for row in sorted(rows, key=lambda row: row.file_name)]
+
+    def file(self, name: str) -> LandingFile | None:
+        return next(iter(self.listed(F.col("file_name") == name)), None)
+
+    def files_named(self, start: str, end: str) -> list[LandingFile]:
+        return self.listed(F.col("file_name").startswith(start) & F.col("file_name").endswith(end))
 
     def records(self, files: Sequence[LandingFile]) -> DataFrame:
         return self._captured_from(files).select("file_name", "record_text")
@@ -47,9 +56,10 @@ class LandingCapture(Landing):
     def lay_out(self, names: Iterable[str], records_per_piece: int = RECORDS_PER_PIECE) -> LandingFolder:
         """Turn the named files back into CSV files in shared scratch space. Names that are not listed stay missing.
 
-        One job writes them all, as pieces of bounded length, so that no file passes through a single task.
+        One job writes them all, as pieces of bounded length, so that no file passes through a single task. Each piece
+        is written by the task that reads its records.
         """
-        files = [self.files[name] for name in dict.fromkeys(names) if name in self.files]
+        files = self.listed(F.col("file_name").isin(list(names)))
         folder = scratch_folder(self.spark, "landing")
         pieces = scratch_folder(self.spark, "pieces")
         numbered = report_frame(
@@ -57,12 +67,22 @@ class LandingCapture(Landing):
             [(file.name, number, file.header_line) for number, file in enumerate(files)],
             "file_name string, file int, header_line string",
         )
-        starts_piece = "row_number() OVER (PARTITION BY file, piece ORDER BY record_id) = 1"
+
+        def first_of_each(keys: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            last = pa.array([""])
+            for batch in keys:
+                yield pc.not_equal(batch, pa.concat_arrays([last.cast(batch.type), batch[:-1]]))
+                last = batch[-1:]
+
+        starts_piece = F.arrow_udf(first_of_each, "boolean").asNondeterministic()(F.concat_ws("/", "file", "piece"))
+        order = ("file", "piece", "record_id")
         (
             self._captured_from(files)
             .join(F.broadcast(numbered), "file_name")
             .withColumn("piece", F.expr(f"monotonically_increasing_id() div {records_per_piece}"))
-            .selectExpr("file", "piece", rf"if({starts_piece}, header_line || '\n', '') || record_text AS text")
+            .sortWithinPartitions(*order)
+            .withColumn("header_line", F.when(starts_piece, F.col("header_line")))
+            .selectExpr("file", "piece", r"concat_ws('\n', header_line, record_text) AS text")
             .write.partitionBy("file", "piece")
             .text(pieces.uri, lineSep="\n")
         )

@@ -8,7 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.csv_fields import has_odd_quotes, split_records
+from tallydock.functions.csv_fields import closes_record, continues_record, opens_record, split_records
 from tallydock.functions.file_names import DEFAULT_PREFIX
 from tallydock.functions.sql_text import literal
 from tallydock.session import materialize, report_frame, run_concurrently
@@ -16,6 +16,8 @@ from tallydock.sources.landing import Landing, LandingFile
 from tallydock.sources.paths import SharedPath
 
 MAX_TEXT_BYTES = 32 << 20
+# A first line of this length is no header. It is not read further, and its file has no columns to import.
+MAX_HEADER_BYTES = 1 << 20
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _WITHOUT_CARRIAGE_RETURN = r"if(endswith(text, '\r'), string(substr(binary(text), 1, octet_length(text) - 1)), text)"
@@ -24,8 +26,9 @@ _WITHOUT_CARRIAGE_RETURN = r"if(endswith(text, '\r'), string(substr(binary(text)
 class LandingFolder(Landing):
     """UTF-8 CSV files on any Hadoop file system. A long file may be a folder of pieces that each start with the header.
 
-    No task holds more than `max_text_bytes` of text as one value. Pieces up to that size are cut into records where
-    they are read. Larger ones are read by line in parallel, even if their quoted fields hold line breaks.
+    A record runs over several lines only if all its quoting is sound. Any other line is a record by itself, and the
+    next record starts on the next line. That rule holds at every size. `max_text_bytes` only chooses the plan: pieces
+    up to it are cut into records where they are read, and larger ones are read by line, in parallel.
     """
 
     def __init__(
@@ -37,14 +40,15 @@ class LandingFolder(Landing):
 
     @cached_property
     def files(self) -> dict[str, LandingFile]:
-        return {name: self.file(name) for name in self.folder.names() if not name.startswith(("_", "."))}
+        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
+        return dict(zip(names, run_concurrently(self.spark, self.file, names), strict=True))
 
     def file(self, name: str) -> LandingFile | None:
         path = self.folder / name
         if not path.exists():
             return None
         piece = path.any_data_file()
-        header_line = piece.first_line().removeprefix(_BYTE_ORDER_MARK) if piece else None
+        header_line = piece.first_line(MAX_HEADER_BYTES).removeprefix(_BYTE_ORDER_MARK) if piece else None
         return self._describe(name, path.modified_micros(), header_line)
 
     def records(self, files: Sequence[LandingFile]) -> DataFrame:
@@ -56,7 +60,7 @@ class LandingFolder(Landing):
     def _file_records(self, file: LandingFile) -> DataFrame:
         path = self.folder / file.name
         if self._has_large_piece(path):
-            records = self._records_from_lines(file, self._read_text(path, lineSep="\n"))
+            records = _join_lines(file, self._read_text(path, lineSep="\n"))
         else:
             records = _cut_records(self._read_text(path, wholetext=True)).where(_after_header(file, "position = 0"))
         # A header that ends in a carriage return shows that the file has Windows line ends.
@@ -71,76 +75,100 @@ class LandingFolder(Landing):
             return False
         return not self._read_text(path).where(f"_metadata.file_size > {self.max_text_bytes}").isEmpty()
 
-    def _records_from_lines(self, file: LandingFile, lines: DataFrame) -> DataFrame:
-        lines = lines.selectExpr(
-            "_metadata.file_path AS piece",
-            "_metadata.file_block_start AS split",
-            "value AS text",
-            f"int({has_odd_quotes('value')}) AS toggles",
-        )
-        is_header = f"text = {literal(file.header_line)}"
-        pieces = lines.groupBy("piece").agg(F.expr(f"sum(toggles) = 0 AND count_if({is_header}) = 1 AS plain"))
-        if pieces.where("NOT plain").isEmpty():
-            return lines.where(f"NOT {is_header}")
-        spanned = _mark_spans(materialize(lines.withColumn("line", F.monotonically_increasing_id())))
-        return _join_spans(materialize(spanned.where(_after_header(file, "is_first"))), self.max_text_bytes)
-
 
-def _cut_records(stretches: DataFrame) -> DataFrame:
+def _cut_records(pieces: DataFrame) -> DataFrame:
     """The `position` and `text` of each record in each `value`."""
+    unmarked = f"if(startswith(value, '{_BYTE_ORDER_MARK}'), string(substr(binary(value), 4)), value)"
     # A regular expression would replace invalid UTF-8 without a trace, so such text is cut byte for byte instead.
-    characters = "if(is_valid, value, decode(binary(value), 'ISO-8859-1'))"
+    characters = "if(is_valid, whole, decode(binary(whole), 'ISO-8859-1'))"
     return (
-        stretches.selectExpr("value", "is_valid_utf8(value) AS is_valid")
+        pieces.selectExpr(f"{unmarked} AS whole", "is_valid_utf8(value) AS is_valid")
         .selectExpr("is_valid", f"posexplode({split_records(characters)}) AS (position, text)")
         .selectExpr("position", "if(is_valid, text, string(encode(text, 'ISO-8859-1'))) AS text")
     )
 
 
 def _after_header(file: LandingFile, is_first: str) -> str:
-    """A filter that drops the first line of each piece, and fails if that line is not the file's header."""
+    """A filter that drops the first record of each piece, and fails if that is not the file's header."""
+    # A regular expression replaces invalid UTF-8 in the same way as the listing does.
+    as_listed = "regexp_extract(text, '(?s).*', 0)"
     return f"""
         CASE
             WHEN NOT {is_first} THEN true
-            WHEN regexp_replace(text, '^{_BYTE_ORDER_MARK}', '') = {literal(file.header_line)} THEN false
+            WHEN if(octet_length(text) < {MAX_HEADER_BYTES}, {as_listed}, '') = {literal(file.header_line)} THEN false
             ELSE raise_error({literal(f"the pieces of {file.name} have different headers")})
         END"""
 
 
-def _mark_spans(lines: DataFrame) -> DataFrame:
-    """Give the lines of each multi-line record one `span` number; lines that stand alone get null.
+def _join_lines(file: LandingFile, lines: DataFrame) -> DataFrame:
+    """The `text` of each record after the header. Only a file in which some line opens a record is shuffled."""
+    lines = lines.selectExpr(
+        "_metadata.file_path AS piece",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        "value AS text",
+        f"{opens_record('value')} AS opens",
+        f"if({continues_record('value')}, NULL, {closes_record('value')}) AS closes",
+    ).withColumn("restarts", F.expr("closes IS NOT NULL AND NOT (opens AND closes)"))
+    is_header = f"text = {literal(file.header_line)}"
+    splits = materialize(_describe_splits(lines, is_header))
+    if splits.where("openers > 0 OR headers != int(split = 0) OR (split = 0 AND NOT header_first)").isEmpty():
+        return lines.where(f"NOT {is_header}")
+    marked = _mark_records(lines, splits)
+    in_order = F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n') AS text")
+    fragments = marked.where("record IS NOT NULL").groupBy("piece", "record")
+    joined = fragments.agg(in_order, F.expr("any(is_first) AS is_first"))
+    records = marked.where("record IS NULL").select("text", "is_first").union(joined.select("text", "is_first"))
+    return records.where(_after_header(file, "is_first"))
+
+
+def _describe_splits(lines: DataFrame, is_header: str) -> DataFrame:
+    """A row per split, with all that `_mark_records` needs to know of it in other splits."""
+    splits = lines.groupBy("piece", "split").agg(
+        F.expr(f"count_if({is_header}) AS headers"),
+        F.expr(f"min_by({is_header}, line) AS header_first"),
+        F.expr("count_if(opens) AS openers"),
+        F.expr("min_by(closes, line) FILTER (WHERE closes IS NOT NULL) AS first_closes"),
+        F.expr("max(if(restarts, line, NULL)) AS last_restart"),
+        F.expr("collect_list(if(opens, line, NULL)) AS opening"),
+    )
+    return splits.selectExpr(
+        "* EXCEPT (last_restart, opening)",
+        "if(last_restart IS NULL, NULL, size(filter(opening, line -> line < last_restart))) AS before_restart",
+    )
 
-    A line lies inside a quoted field when an odd number of quotes precede it. That number is a running sum within
-    each split, plus the totals of the splits before it, so no task sees more than a split.
+
+def _mark_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Give the lines of each multi-line record one `record` number; lines that stand alone get null.
+
+    `closes` is null on a line that would carry an open record on. An opened record is therefore sound if the next
+    non-null `closes` is true. A line that can both close and open does so in turns, so a record is open wherever an odd
+    number of lines could open one since the last line that `restarts` the count.
     """
-    totals = lines.groupBy("piece", "split").agg(F.expr("sum(toggles) AS total"))
-    carried = totals.selectExpr(
-        "piece", "split", "sum(total) OVER (PARTITION BY piece ORDER BY split) - total AS carried"
+    before = "OVER (PARTITION BY piece ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = splits.selectExpr("*", f"coalesce(sum(openers) {before}, 0) AS carried").selectExpr(
+        "piece",
+        "split",
+        "carried",
+        f"coalesce(max(carried + before_restart) {before}, 0) AS carried_restart",
+        "lead(first_closes) IGNORE NULLS OVER (PARTITION BY piece ORDER BY split) AS closes_later",
     )
-    in_split = "OVER (PARTITION BY piece, split ORDER BY line ROWS UNBOUNDED PRECEDING)"
+    in_split = "PARTITION BY piece, split ORDER BY line"
+    above = f"OVER ({in_split} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    record = """
+        CASE
+            WHEN is_open AND coalesce(closes, will_close) THEN opened
+            WHEN opens AND will_close THEN opened + 1
+        END"""
     return (
         lines.join(carried, ["piece", "split"])
         .selectExpr(
-            "*", f"carried + sum(toggles) {in_split} AS seen", f"split = 0 AND count(*) {in_split} = 1 AS is_first"
+            "*",
+            f"carried + count_if(opens) {above} AS opened",
+            f"coalesce(lead(closes) IGNORE NULLS OVER ({in_split}), closes_later) AS will_close",
+            f"split = 0 AND row_number() OVER ({in_split}) = 1 AS is_first",
         )
-        .withColumn("span", F.expr("if(toggles = 1 OR seen % 2 = 1, (seen + 1) div 2, NULL)"))
-    )
-
-
-def _join_spans(lines: DataFrame, max_bytes: int) -> DataFrame:
-    """Put multi-line records back together.
-
-    A span that never closes, or outgrows `max_bytes`, comes from a stray quote. Its lines stay apart, so the line with
-    the quote is later found malformed and nothing is lost.
-    """
-    spans = (
-        lines.where("span IS NOT NULL")
-        .groupBy("piece", "span")
-        .agg(F.expr(f"sum(toggles) = 2 AND sum(octet_length(text) + 1) <= {max_bytes} AS is_record"))
-        .where("is_record")
+        .selectExpr("*", f"greatest(carried_restart, max(if(restarts, opened, NULL)) {above}) AS at_restart")
+        .selectExpr("*", "(opened - at_restart) % 2 = 1 AS is_open")
+        .selectExpr("piece", "split", "line", "text", "is_first", f"{record} AS record")
     )
-    fragments = lines.where("span IS NOT NULL").join(materialize(spans), ["piece", "span"], "left")
-    in_order = F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n') || '\n' AS value")
-    joined = _cut_records(fragments.where("is_record").groupBy("piece", "span").agg(in_order)).select("text")
-    apart = fragments.where("is_record IS NULL").select("text")
-    return lines.where("span IS NULL").select("text").union(joined).union(apart)

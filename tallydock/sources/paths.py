@@ -9,7 +9,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{},]")
 _RENAME_LOCK = threading.Lock()
 
 
@@ -88,13 +88,13 @@ class SharedPath:
                 return path
         return None
 
-    def first_line(self) -> str:
-        """The text of this file up to its first line feed."""
+    def first_line(self, max_bytes: int = 2**31 - 1) -> str:
+        """The text of this file up to its first line feed; empty if there is none within `max_bytes`."""
         stream = self._fs.open(self._path)
         try:
             line = _hadoop_class(self.spark._jvm, "io.Text")()
-            _hadoop_class(self.spark._jvm, "util.LineReader")(stream, b"\n").readLine(line)
-            return line.toString()
+            _hadoop_class(self.spark._jvm, "util.LineReader")(stream, b"\n").readLine(line, max_bytes, max_bytes)
+            return line.toString() if line.getLength() < max_bytes else ""
         finally:
             stream.close()
 

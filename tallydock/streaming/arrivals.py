@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallydock.operators.csv_records import QUARANTINE_COLUMNS, parse_records
 from tallydock.operators.enrichment import Tagger
-from tallydock.schema import ENRICHED_PRODUCTS, IMPORTED_TABLES
+from tallydock.schema import ENRICHED_PRODUCTS, IMPORTED_TABLES, stored_names
 from tallydock.sources.landing import Landing
 from tallydock.sources.paths import SharedPath
 from tallydock.streaming.jobs import StreamJob
@@ -34,9 +34,8 @@ def live_import(landing: Landing, table: str, folder: SharedPath) -> ImportJob:
     quarantine are two partitions of one sink, so a batch is parsed once and reaches both or neither.
     """
     files = landing.drop_files(table)
-    names = [*IMPORTED_TABLES[table], *(name for file in files for name in file.header if name)]
-    # Parquet tables can't hold names that differ only in case, so the first spelling is taken.
-    columns = sorted({name.lower(): name for name in reversed(names)}.values(), key=names.index)
+    columns = list(dict.fromkeys([*IMPORTED_TABLES[table], *(name for file in files for name in file.header)]))
+    names = ["drop_date", *stored_names(columns, reserved=["drop_date"])]
     sides = parse_records(landing, files, columns).selectExpr(
         "drop_date",
         "if(reason IS NULL, row, NULL) AS row",
@@ -47,7 +46,7 @@ def live_import(landing: Landing, table: str, folder: SharedPath) -> ImportJob:
     return ImportJob(
         folder,
         both.writer,
-        lambda: both.result().where("side = 'staged'").select("drop_date", "row.*"),
+        lambda: both.result().where("side = 'staged'").select("drop_date", "row.*").toDF(*names),
         lambda: both.result().where("side = 'quarantined'").select("fault.*"),
     )
 

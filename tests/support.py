@@ -21,6 +21,7 @@ from tallydock.schema import INPUT_TABLES
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "bigint": pa.int64(),
     "decimal(18,2)": pa.decimal128(18, 2),
     "decimal(18,4)": pa.decimal128(18, 4),
