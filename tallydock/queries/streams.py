@@ -15,6 +15,7 @@ from tallydock.sources.landing_capture import LandingCapture
 from tallydock.sources.paths import SharedPath
 from tallydock.sources.tables import read_table, read_tables, stream_table
 from tallydock.streaming import arrivals, line_items, revenue
+from tallydock.streaming.jobs import stateful_session
 
 
 def stream_landing_import(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -32,7 +33,7 @@ FROM {typed_rows_sql(LINE_ITEMS)}"""
 
 def stream_audit_gate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep both audits current while line items arrive, and show on which day each violation came."""
-    return line_items.live_audit(stream_table(spark, data_dir, LINE_ITEMS), _state(spark, folder)).catch_up()
+    return line_items.live_audit(_lines(spark, data_dir), _state(spark, folder)).catch_up()
 
 
 DAILY_AUDIT_SQL = """
@@ -49,7 +50,7 @@ GROUP BY received_date"""
 
 def stream_latest_line_items(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the latest version of each line item as copies and corrections arrive."""
-    return line_items.live_latest_lines(stream_table(spark, data_dir, LINE_ITEMS), _state(spark, folder)).catch_up()
+    return line_items.live_latest_lines(_lines(spark, data_dir), _state(spark, folder)).catch_up()
 
 
 LATEST_LINE_ITEMS_SQL = """
@@ -70,13 +71,13 @@ def stream_enrich_products(
 
 def stream_top_selling_products(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the product mart current as line items arrive."""
-    lines, products = stream_table(spark, data_dir, LINE_ITEMS), read_table(spark, data_dir, PRODUCTS)
+    lines, products = _lines(spark, data_dir), read_table(spark, data_dir, PRODUCTS)
     return revenue.live_product_mart(lines, products, _state(spark, folder)).catch_up()
 
 
 def stream_top_selling_suppliers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep a live top ten of suppliers as line items arrive."""
-    lines = stream_table(spark, data_dir, LINE_ITEMS)
+    lines = _lines(spark, data_dir)
     products, lookup = read_tables(spark, data_dir, PRODUCTS, SUPPLIER_LOOKUP)
     return revenue.live_supplier_ranking(lines, products, lookup, _state(spark, folder)).catch_up()
 
@@ -103,5 +104,9 @@ FROM (SELECT *, coalesce(received_at > ordered_at + INTERVAL 24 HOURS, false) AS
 WHERE ordered_at IS NOT NULL GROUP BY hour_start"""
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(stateful_session(spark), data_dir, LINE_ITEMS)
+
+
 def _state(spark: SparkSession, folder: str | None) -> SharedPath:
     return SharedPath(spark, folder) if folder else scratch_folder(spark, "stream")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -29,6 +31,7 @@ SESSION_SETTINGS = {
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,15 +41,20 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster with other `settings`, which jobs running beside it do not notice."""
+    """A session like `spark` but for `settings`. Jobs running beside it notice neither those nor its views."""
     session = spark.newSession()
-    for key, value in settings.items():
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in (*changed, *settings.items()):
         session.conf.set(key, value)
     return session
 
 
 def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
     """An unused path under `spark.checkpoint.dir`. What is written there lasts until the application ends."""
+    return _scratch_root(spark).fresh(label)
+
+
+def _scratch_root(spark: SparkSession) -> SharedPath:
     shared = _checkpoint_dir(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
@@ -54,7 +62,7 @@ def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
             root = OwnFolder(SharedPath(spark, shared).qualified(), "tallydock")
             root.remove_at_exit()
             _scratch_roots[owner] = root.path.uri
-    return SharedPath(spark, _scratch_roots[owner]).fresh(label)
+    return SharedPath(spark, _scratch_roots[owner])
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -72,9 +80,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     The result is computed once, has no lineage and outlives any executor. Spark also knows its true size, so that a
     join broadcasts it only when it is small, and otherwise splits the other side's hot keys.
     """
-    folder = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder.uri)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.literal)
+    folder = OwnFolder(_scratch_root(frame.sparkSession), "table")
+    frame.write.parquet(folder.path.uri)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder.path.literal)
+    _table_folders[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the space of a table that `materialize` returned, once nothing reads it any more."""
+    _table_folders.pop(stored).remove()
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block."""
+    stored = materialize(frame)
+    try:
+        yield stored
+    finally:
+        discard(stored)
 
 
 def materialize_observing(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:

@@ -1,23 +1,45 @@
-"""What all streaming jobs share: how they are run, and how their tables take each batch exactly once."""
+"""What all streaming jobs share: how they are run, and how their tables take each batch exactly once.
+
+Running results live in Spark's state store. They are sums, minima and maxima, which don't depend on how rows are
+grouped into batches. That is why these jobs need no watermark and drop no late row.
+"""
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallydock.session import report_frame
+from tallydock.operators.skew import task_count
+from tallydock.session import materialized, report_frame, session_with
 from tallydock.sources.journal import Journal
-from tallydock.sources.paths import OwnFolder, SharedPath
+from tallydock.sources.paths import OwnFolder, SharedPath, escape_wildcards
 
-REWRITE_BELOW_BYTES = 256 << 20
-MAX_PARTS = 64
+BUCKETS = 16
 VERSIONS_KEPT = 10
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session for streams with state per line or product, which RocksDB keeps on disk and not in executor memory."""
+    return session_with(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))})
+
+
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(BUCKETS)).cast("string")
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -42,85 +64,62 @@ class StreamJob:
         return self.result()
 
 
-class RunningTable:
-    """A Parquet table that is updated batch by batch. It records the last batch it took, so a replay changes nothing.
+class ResultTable:
+    """Where a stream shows its state to readers: Parquet partitions with one row per key, switched once per batch."""
 
-    `combine` reduces rows with the table's columns to one per key. It must give the same result however the rows were
-    grouped into batches, as sums and maxima do. That is why these jobs need no watermark and drop no late row.
-    """
-
-    def __init__(
-        self,
-        folder: SharedPath,
-        schema: str,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        rewrite_below_bytes: int = REWRITE_BELOW_BYTES,
-    ):
+    def __init__(self, folder: SharedPath, schema: str):
         self._folder = folder.qualified()
-        self._schema = schema
-        self._combine = combine
-        self._rewrite_below_bytes = rewrite_below_bytes
+        self._schema = StructType.fromDDL(schema).add("part", "string")
         self._journal = Journal(self._folder / "journal")
-        self._own_parts: list[OwnFolder] = []
-        self._own_versions: deque[list[OwnFolder]] = deque()
+        self._written: list[OwnFolder] = []
+        self._recent: deque[set[str]] = deque(maxlen=VERSIONS_KEPT + 1)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        parts = self._state()["parts"]
-        return self._combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
-
-    def read_uncombined(self) -> DataFrame:
-        """The stored rows, perhaps several per key. Cheaper than `read` for looking up a few keys."""
-        return self._scan(self._state()["parts"])
+        return self._scan(self._state()["parts"].values()).drop("part")
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
-        """Make `rows` the whole table. A replay is written too: a stateful batch saves its state only if it is read."""
-        self._commit(batch_id, rows, {})
+        """Make `rows` the whole table."""
+        if self._is_new(batch_id, rows):
+            self._commit(batch_id, rows.withColumn("part", F.lit("all")), {})
 
-    def merge(self, batch_id: int, rows: DataFrame) -> None:
-        """Combine `rows` with the table.
+    def upsert(self, batch_id: int, rows: DataFrame, key: str) -> None:
+        """Put `rows` in the place of the stored ones with their `key`. A key must always have the same `part`.
 
-        A small table is rewritten. A large one gains a part, and is rewritten only once the added parts outweigh the
-        first, so that a small batch does not cost a rewrite of everything before it.
+        Only the partitions that `rows` name are read and written.
         """
-        state = self._state()
-        if state["batch_id"] == batch_id:
+        if not self._is_new(batch_id, rows):
             return
-        if state["batch_id"] > batch_id:
+        parts = self._state()["parts"]
+        with materialized(rows) as changes:
+            touched = [parts[part] for (part,) in changes.select("part").distinct().collect() if part in parts]
+            unchanged = self._scan(touched).join(changes, key, "left_anti")
+            self._commit(batch_id, changes.unionByName(unchanged).hint("rebalance", "part"), parts)
+
+    def _is_new(self, batch_id: int, rows: DataFrame) -> bool:
+        last = self._state()["batch_id"]
+        if last > batch_id:
             raise RuntimeError(f"{self._folder.uri} is ahead of its stream; was the checkpoint lost?")
-        parts = list(state["parts"].items())
-        kept = self._parts_to_keep([size for _, size in parts])
-        if rewritten := dict(parts[kept:]):
-            rows = self._scan(rewritten).unionByName(rows)
-        self._commit(batch_id, self._combine(rows), dict(parts[:kept]))
-
-    def _parts_to_keep(self, sizes: list[int]) -> int:
-        if not sizes or sizes[0] < max(self._rewrite_below_bytes, sum(sizes[1:])):
-            return 0
-        return len(sizes) if len(sizes) < MAX_PARTS else 1
+        if last == batch_id:
+            # A replayed batch saves its state only if it is read.
+            rows.write.format("noop").mode("append").save()
+        return last < batch_id
 
     def _state(self) -> dict:
         return self._journal.latest() or {"batch_id": -1, "parts": {}}
 
-    def _scan(self, parts: dict[str, int]) -> DataFrame:
-        spark = self._folder.spark
-        if not parts:
-            return report_frame(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(*(SharedPath(spark, part).literal for part in parts))
-
-    def _commit(self, batch_id: int, rows: DataFrame, kept: dict[str, int]) -> None:
-        part = OwnFolder(self._folder, f"batch_{batch_id}")
-        rows.to(StructType.fromDDL(self._schema)).write.parquet(part.path.uri)
-        entry = {"batch_id": batch_id, "parts": kept | {part.path.uri: part.path.size()}}
-        self._journal.append(lambda last: entry)
-        if not kept:
-            self._retire_own_parts()
-        self._own_parts.append(part)
-
-    def _retire_own_parts(self) -> None:
-        """Versions that this process wrote stay a while for their readers, and are then removed."""
-        self._own_versions.append(self._own_parts)
-        self._own_parts = []
-        if len(self._own_versions) > VERSIONS_KEPT:
-            for part in self._own_versions.popleft():
-                part.remove()
+    def _scan(self, uris: Iterable[str]) -> DataFrame:
+        spark, paths = self._folder.spark, list(map(escape_wildcards, uris))
+        return spark.read.schema(self._schema).parquet(*paths) if paths else report_frame(spark, [], self._schema)
+
+    def _commit(self, batch_id: int, rows: DataFrame, kept: dict[str, str]) -> None:
+        target = OwnFolder(self._folder, f"batch_{batch_id}")
+        rows.to(self._schema).withColumn("in", F.col("part")).write.parquet(target.path.uri, partitionBy="in")
+        written = {name[3:]: (target.path / name).uri for name in target.path.names() if name.startswith("in=")}
+        entry = self._journal.append(lambda last: {"batch_id": batch_id, "parts": kept | written})
+        self._written.append(target)
+        self._recent.append({uri.rpartition("/")[0] for uri in entry["parts"].values()})
+        # What this process wrote stays a while for its readers after it has been replaced, and is then removed.
+        for folder in [each for each in self._written if not any(each.path.uri in used for used in self._recent)]:
+            folder.remove()
+            self._written.remove(folder)

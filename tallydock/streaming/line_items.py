@@ -1,7 +1,4 @@
-"""Jobs that track each line id of a stream.
-
-Their state has a row per id and never expires, so it is kept in Parquet tables and not in executor memory.
-"""
+"""Jobs that track each line id of a stream. Their state never expires, so read the lines in a `stateful_session`."""
 
 from __future__ import annotations
 
@@ -12,47 +9,44 @@ from tallydock.functions.calendar import utc_date
 from tallydock.operators.versions import LINE_VERSION, newest
 from tallydock.schema import LINE_ID, PRODUCT_ID, schema_of
 from tallydock.sources.paths import SharedPath
-from tallydock.streaming.jobs import RunningTable, StreamJob
+from tallydock.streaming.jobs import ResultTable, StreamJob, bucket_of
 
 _LATEST_COLUMNS = (LINE_ID, PRODUCT_ID, "order_quantity", "line_total", "received_at")
 # Days are numbered from 1970. Lines without a time of receipt get the day after all others.
 _UNKNOWN_DAY = 2**31 - 1
-_FIRST_DAYS_SCHEMA = f"{LINE_ID} string, day int, known_day int, batch_id bigint"
+# In a stream this is the time of the batch, which the checkpoint keeps for a replay.
+_BATCH_TIME = "current_timestamp()"
 
 
 def live_latest_lines(lines: DataFrame, folder: SharedPath) -> StreamJob:
-    """Keep the newest version of each line item that has an id and a total, in whatever order versions arrive."""
-    table = RunningTable(
-        folder / "latest_line_items",
-        schema_of(*_LATEST_COLUMNS),
-        lambda rows: newest(rows, LINE_ID, LINE_VERSION).select(*_LATEST_COLUMNS),
-    )
-    usable = lines.where(f"{LINE_ID} IS NOT NULL AND line_total IS NOT NULL").select(*_LATEST_COLUMNS)
-    writer = usable.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch_id, batch))
-    return StreamJob(folder, writer, table.read)
+    """Keep the newest version of each line item that has an id and a total, in whatever order versions arrive.
+
+    An id is stored with those that the stream first saw on the same day, so new lines leave earlier days alone.
+    """
+    table = ResultTable(folder / "latest_line_items", schema_of(*_LATEST_COLUMNS))
+    usable = lines.dropna(subset=[LINE_ID, "line_total"]).withColumn("seen_on", utc_date(_BATCH_TIME))
+    latest = newest(usable, LINE_ID, LINE_VERSION, F.min("seen_on").alias("seen_on"))
+    changes = latest.select(*_LATEST_COLUMNS, F.concat_ws("-", "seen_on", bucket_of(LINE_ID)).alias("part"))
+    writer = changes.writeStream.outputMode("update")
+    return StreamJob(folder, writer.foreachBatch(lambda rows, number: table.upsert(number, rows, LINE_ID)), table.read)
 
 
 def live_audit(lines: DataFrame, folder: SharedPath) -> StreamJob:
     """Keep the null and uniqueness audits current, per UTC day of receipt.
 
     Each id is credited to the earliest day it was received on, and every other line is surplus. If an id turns up on an
-    earlier day than was known, its credit moves there.
+    earlier day than was known, its credit moves there. A batch looks up only its own ids in the state store.
     """
-    counts = ("line_rows", "null_totals", "first_ids")
-    days = RunningTable(
-        folder / "daily_audit",
-        "day int, line_rows bigint, null_totals bigint, first_ids bigint",
-        lambda rows: rows.groupBy("day").agg(*(F.sum(name).alias(name) for name in counts)),
-    )
-    first_days = RunningTable(folder / "first_days", _FIRST_DAYS_SCHEMA, _last_moves)
+    days = ResultTable(folder / "daily_audit", "day int, line_rows bigint, null_totals bigint, first_ids bigint")
 
-    def take(batch: DataFrame, batch_id: int) -> None:
-        first_days.merge(batch_id, _moves(batch, first_days.read_uncombined()).withColumn("batch_id", F.lit(batch_id)))
-        # The moves are read back from the table, so they are still known if the job stops between its two writes.
-        moved = first_days.read_uncombined().where(f"batch_id = {batch_id}")
-        credits = moved.selectExpr("stack(2, day, 0, 0, 1, known_day, 0, 0, -1)").dropna()
-        arrivals = batch.selectExpr("day", "1", "int(null_total)", "0")
-        days.merge(batch_id, arrivals.union(credits).toDF("day", *counts))
+    def take(changes: DataFrame, batch_id: int) -> None:
+        # A day's counts come as running totals, and its credits as steps up and down.
+        figures = changes.selectExpr(
+            "stack(3, day, line_rows, null_totals, 0L, first_day, 0L, 0L, 1L, known_day, 0L, 0L, -1L)"
+        )
+        updated = days.read().union(figures.dropna()).groupBy("day")
+        totals = updated.agg(F.max("line_rows"), F.max("null_totals"), F.sum("first_ids"))
+        days.replace(batch_id, totals.toDF("day", "line_rows", "null_totals", "first_ids"))
 
     def report() -> DataFrame:
         return days.read().selectExpr(
@@ -63,28 +57,30 @@ def live_audit(lines: DataFrame, folder: SharedPath) -> StreamJob:
             "null_totals = 0 AND line_rows = first_ids AS passed",
         )
 
-    day = F.coalesce(F.unix_date(utc_date("received_at")), F.lit(_UNKNOWN_DAY)).alias("day")
-    sightings = lines.select(LINE_ID, day, F.expr("line_total IS NULL AS null_total"))
-    return StreamJob(folder, sightings.writeStream.foreachBatch(take), report)
+    return StreamJob(folder, _audit_state(lines).writeStream.outputMode("update").foreachBatch(take), report)
 
 
-def _moves(batch: DataFrame, first_days: DataFrame) -> DataFrame:
-    """The batch's ids that are new or were received before their `known_day`, with their new first `day`."""
-    seen = batch.where(f"{LINE_ID} IS NOT NULL").select(LINE_ID, "day")
-    # Ids tend to rise with time, so the batch's range of them spares most of the index the join.
-    lowest, highest = (seen.select(bound(LINE_ID)).scalar() for bound in (F.min, F.max))
-    in_range = first_days.where(F.col(LINE_ID).between(lowest, highest))
-    known = in_range.join(seen.select(LINE_ID).distinct(), LINE_ID, "left_semi")
-    return (
-        seen.unionByName(known.selectExpr(LINE_ID, "day AS known_day"), allowMissingColumns=True)
-        .groupBy(LINE_ID)
-        .agg(F.expr("min(day) AS day"), F.expr("min(known_day) AS known_day"))
-        .where("known_day IS NULL OR day < known_day")
-    )
+def _audit_state(lines: DataFrame) -> DataFrame:
+    """One aggregation with two kinds of key. A `day` has its counts, and an id its `first_day` and the `known_day`.
 
-
-def _last_moves(moves: DataFrame) -> DataFrame:
-    """Each id's last move. An id only ever moves to an earlier day, so that is the move with the least day."""
-    return moves.groupBy(LINE_ID).agg(
-        F.expr("min(day) AS day"), F.expr("min_by(known_day, day) AS known_day"), F.expr("max(batch_id) AS batch_id")
+    The last is its first day before this batch, for which an id keeps each day that a batch has brought it on.
+    """
+    received = F.coalesce(F.unix_date(utc_date("received_at")), F.lit(_UNKNOWN_DAY)).alias("received")
+    return (
+        lines.select(LINE_ID, received, "line_total", F.expr(f"{_BATCH_TIME} AS batch"))
+        .selectExpr("*", f"stack(2, {LINE_ID}, NULL, NULL, received) AS (id, day)")
+        .dropna(how="all", subset=["id", "day"])
+        .groupBy("id", "day")
+        .agg(
+            F.expr("count(*) AS line_rows"),
+            F.expr("count(*) - count(line_total) AS null_totals"),
+            F.expr("collect_set(if(id IS NULL, NULL, struct(received, batch))) AS seen"),
+        )
+        .selectExpr(
+            "day",
+            "line_rows",
+            "null_totals",
+            "array_min(seen.received) AS first_day",
+            f"array_min(filter(seen, sighting -> sighting.batch != {_BATCH_TIME}).received) AS known_day",
+        )
     )

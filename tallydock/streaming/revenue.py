@@ -2,56 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallydock.functions.money import TOTAL, sum_or_zero
-from tallydock.operators.marts import best_suppliers, product_totals, supplier_totals
+from tallydock.operators.marts import best_suppliers, count_copies, sales_per_product
 from tallydock.operators.ranking import highest_first, top_k_per_group
+from tallydock.operators.skew import join_lookup
 from tallydock.schema import PRODUCT_ID, PRODUCT_KEY, PRODUCT_MART_SCHEMA, SUPPLIER_MART_SCHEMA
+from tallydock.session import materialize, materialized
 from tallydock.sources.paths import SharedPath
-from tallydock.streaming.jobs import RunningTable, StreamJob
+from tallydock.streaming.jobs import ResultTable, StreamJob, bucket_of
 
-_SALES_COLUMNS = (PRODUCT_ID, "order_quantity", "line_total")
 _HOURLY_SCHEMA = (
     f"hour_start timestamp, on_time_lines bigint, on_time_revenue {TOTAL}, late_lines bigint, late_revenue {TOTAL}"
 )
 
 
 def live_product_mart(lines: DataFrame, products: DataFrame, folder: SharedPath) -> StreamJob:
-    """Keep the product mart current. Each batch becomes a mart of its own, which is added to the stored one."""
+    """Keep the product mart current. The state store has each product's sums, and a batch stores those it changes."""
+    catalog = materialize(count_copies(products, *PRODUCT_KEY))
+    mart = ResultTable(folder / "product_mart", PRODUCT_MART_SCHEMA)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("total_units_sold", "total_revenue"))
-        return rows.groupBy(*PRODUCT_KEY).agg(*sums)
-
-    mart = RunningTable(folder / "product_mart", PRODUCT_MART_SCHEMA, add_up)
-
-    def take(batch: DataFrame, batch_id: int) -> None:
-        mart.merge(batch_id, product_totals(batch, products))
+    def take(sales: DataFrame, batch_id: int) -> None:
+        totals = sales.join(catalog, PRODUCT_ID).selectExpr(
+            *PRODUCT_KEY, "units * copies AS total_units_sold", f"cast(revenue * copies AS {TOTAL}) AS total_revenue"
+        )
+        mart.upsert(batch_id, totals.withColumn("part", bucket_of(PRODUCT_ID)), PRODUCT_ID)
 
-    return StreamJob(folder, lines.select(*_SALES_COLUMNS).writeStream.foreachBatch(take), mart.read)
+    return StreamJob(folder, _following_sales(lines, "update", take), mart.read)
 
 
 def live_supplier_ranking(
     lines: DataFrame, products: DataFrame, lookup: DataFrame, folder: SharedPath, k: int = 10
 ) -> StreamJob:
-    """Keep the `k` best suppliers current. All totals are kept, since returns can drop a supplier out and back in."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("supplier_name").agg(F.expr("sum(total_supplier_revenue) AS total_supplier_revenue"))
+    """Keep the `k` best suppliers current. They are ranked from all sums, since returns can drop one out and back in.
 
-    totals = RunningTable(folder / "supplier_totals", SUPPLIER_MART_SCHEMA, add_up)
-    ranking = RunningTable(folder / "supplier_ranking", f"position int, {SUPPLIER_MART_SCHEMA}")
+    The fixed tables are reduced once, to how often each product's revenue counts for each supplier.
+    """
+    sourced = join_lookup(products.select(PRODUCT_ID, "sku"), count_copies(lookup, "sku", "supplier_name"), "sku")
+    credits = materialize(sourced.groupBy(PRODUCT_ID, "supplier_name").agg(F.expr("sum(copies) AS copies")))
+    ranking = ResultTable(folder / "supplier_ranking", f"position int, {SUPPLIER_MART_SCHEMA}")
     order = highest_first("total_supplier_revenue", "supplier_name")
 
-    def take(batch: DataFrame, batch_id: int) -> None:
-        totals.merge(batch_id, supplier_totals(product_totals(batch, products), lookup))
-        ranking.replace(batch_id, top_k_per_group(best_suppliers(totals.read(), k), k, [], order))
+    def take(sales: DataFrame, batch_id: int) -> None:
+        credited = sales.join(credits, PRODUCT_ID).groupBy("supplier_name")
+        totals = credited.agg(F.expr("sum(revenue * copies) AS total_supplier_revenue"))
+        ranking.replace(batch_id, top_k_per_group(best_suppliers(totals, k), k, [], order))
 
-    return StreamJob(folder, lines.select(*_SALES_COLUMNS).writeStream.foreachBatch(take), ranking.read)
+    return StreamJob(folder, _following_sales(lines, "complete", take), ranking.read)
 
 
 def live_hourly_revenue(lines: DataFrame, folder: SharedPath, late_after: timedelta = timedelta(hours=24)) -> StreamJob:
@@ -73,6 +76,15 @@ def live_hourly_revenue(lines: DataFrame, folder: SharedPath, late_after: timede
         )
         .withColumn("hour_start", F.expr("window.start"))
     )
-    table = RunningTable(folder / "hourly_revenue", _HOURLY_SCHEMA)
+    table = ResultTable(folder / "hourly_revenue", _HOURLY_SCHEMA)
     writer = hours.writeStream.outputMode("complete").foreachBatch(lambda rows, batch_id: table.replace(batch_id, rows))
     return StreamJob(folder, writer, table.read)
+
+
+def _following_sales(lines: DataFrame, mode: str, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    def take_saved(sales: DataFrame, batch_id: int) -> None:
+        # State is saved only when a batch is read in full, which a join with an empty table would not do.
+        with materialized(sales) as saved:
+            take(saved, batch_id)
+
+    return sales_per_product(lines).writeStream.outputMode(mode).foreachBatch(take_saved)
