@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.text import phrases, words_only
-from tallydock.operators.skew import spread
+from tallydock.operators.skew import join_lookup, spread
+from tallydock.session import materialize
 
 # Confidence is the lower end of the Wilson interval around a rule's precision, this many standard errors wide.
 CAUTION = 2
@@ -32,13 +33,14 @@ def learn_class_rules(examples: DataFrame) -> DataFrame:
 
 def predict_tags(descriptions: DataFrame, rules: DataFrame) -> DataFrame:
     """For each distinct description, the sorted `predicted_tags` of all rules that it matches."""
-    predictions = _predict(descriptions, rules, "sort_array(collect_set(label))")
-    return predictions.selectExpr("description", "coalesce(prediction, array()) AS predicted_tags")
+    tags = "sort_array(array_union(coalesce(matched, array()), otherwise)) AS predicted_tags"
+    return _predict(descriptions, rules, "collect_set(label)").selectExpr("description", tags)
 
 
 def predict_class(descriptions: DataFrame, rules: DataFrame) -> DataFrame:
     """For each distinct description, the `prediction` of its most confident rule; null only without any rules."""
-    return _predict(descriptions, rules, "max(struct(confidence, label)).label")
+    best = _predict(descriptions, rules, "max(struct(confidence, label))")
+    return best.selectExpr("description", "greatest(matched, otherwise).label AS prediction")
 
 
 def _with_phrases(rows: DataFrame, *kept: str) -> DataFrame:
@@ -66,9 +68,14 @@ def _all_rules(examples: DataFrame) -> DataFrame:
 
 
 def _predict(descriptions: DataFrame, rules: DataFrame, verdict: str) -> DataFrame:
+    """The `verdict` over the rules that each description has `matched`, and over the base rates that hold `otherwise`.
+
+    The base rates are one value for all rows and stay out of the join, in which common phrases are salted.
+    """
     # A digest stands in for the text, which would otherwise travel with each of its phrases.
     texts = spread(descriptions.select("description").dropna().distinct())
-    texts = texts.selectExpr("description", "unhex(sha2(description, 256)) AS digest")
-    matches = _with_phrases(texts, "digest").join(rules, "phrase")
-    verdicts = matches.groupBy("digest").agg(F.expr(f"{verdict} AS prediction"))
-    return texts.join(verdicts, "digest", "left").drop("digest")
+    texts = materialize(texts.selectExpr("description", "unhex(sha2(description, 256)) AS digest"))
+    matches = join_lookup(_with_phrases(texts, "digest").where("phrase != ''"), rules, "phrase")
+    verdicts = matches.groupBy("digest").agg(F.expr(f"{verdict} AS matched"))
+    otherwise = rules.where("phrase = ''").selectExpr(verdict).scalar()
+    return texts.join(verdicts, "digest", "left").withColumn("otherwise", otherwise)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.ranking import highest_first, number_rows, top_k_per_group
-from tallydock.operators.skew import count_up_to, join_totals
+from tallydock.operators.skew import count_up_to, join_lookup
 from tallydock.schema import PRODUCT_ID
 from tallydock.session import materialize, materialize_observing
 
@@ -41,7 +41,7 @@ class Recommender:
     def recommend(self, k: int = 10) -> DataFrame:
         """Each account's `k` best products that it has not bought, with their `position`."""
         # The score at the end of any full list is reached by k new products, so nothing below it needs a closer look.
-        ends = self.tastes.withColumn("position", F.expr(f"owned + {k}")).join(self.shelves, _PLACE, "left")
+        ends = join_lookup(self.tastes.withColumn("position", F.expr(f"owned + {k}")), self.shelves, _PLACE, "left")
         floor = "coalesce(max(buyers * weight) OVER (PARTITION BY account_id), 0) AS floor"
         promising = ends.selectExpr(*self.tastes.columns, floor).where("most_buyers * weight >= floor")
         return self._best_new(self._offers(promising, k).where("score >= floor"), k)
@@ -52,7 +52,8 @@ class Recommender:
 
     def _offers(self, tastes: DataFrame, k: int) -> DataFrame:
         places = count_up_to(tastes, f"least(owned + {k}, stocked)", "position")
-        return places.join(self.shelves, _PLACE).withColumn("score", F.expr("buyers * weight"))
+        # Every account asks for the top of its shelves, so those places are hot.
+        return join_lookup(places, self.shelves, _PLACE).withColumn("score", F.expr("buyers * weight"))
 
     def _best_new(self, offers: DataFrame, k: int) -> DataFrame:
         # A purchase enters as an offer without a score, so one shuffle both merges offers and rules out what is owned.
@@ -75,7 +76,7 @@ def purchases(lines: DataFrame) -> DataFrame:
 def learn_recommender(bought: DataFrame, products: DataFrame) -> Recommender:
     """Learn from `purchases`. Products that are not in the catalog are ignored."""
     categories = products.groupBy(PRODUCT_ID).agg(F.expr("concat_ws(':', 'category', min(category_name)) AS category"))
-    bought, counted = materialize_observing(join_totals(bought, categories, PRODUCT_ID), purchases=F.expr("count(*)"))
+    bought, counted = materialize_observing(join_lookup(bought, categories, PRODUCT_ID), purchases=F.expr("count(*)"))
     on_shelves = bought.selectExpr(*_OFFER, f"explode(array(category, {_WHOLE_CATALOG})) AS shelf")
     popularity = on_shelves.groupBy("shelf", PRODUCT_ID).agg(F.expr("count(*) AS buyers"))
     shelves = materialize(number_rows(popularity, highest_first("buyers", PRODUCT_ID), ["shelf"]))
@@ -85,7 +86,7 @@ def learn_recommender(bought: DataFrame, products: DataFrame) -> Recommender:
     )
     owned = on_shelves.groupBy("account_id", "shelf").agg(F.expr("count(*) AS owned"))
     weight = F.expr(f"{PRIOR_PURCHASES} + if(shelf = {_WHOLE_CATALOG}, 0, owned / sales * {counted['purchases']})")
-    tastes = materialize(join_totals(owned, sizes, "shelf").withColumn("weight", weight).drop("sales"))
+    tastes = materialize(join_lookup(owned, sizes, "shelf").withColumn("weight", weight).drop("sales"))
     return Recommender(bought.select(*_OFFER), shelves, tastes)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.calendar import instant
 from tallydock.functions.money import GRAND_TOTAL, TOTAL, or_zero, sum_or_zero
-from tallydock.operators.skew import join_totals
+from tallydock.operators.skew import join_lookup
 from tallydock.schema import PRODUCT_ID
 
 
@@ -64,7 +64,7 @@ def underpriced_sales(lines: DataFrame, below: Fraction = Fraction(9, 10), min_b
         .where(f"buyers >= {min_buyers}")
     )
     return (
-        join_totals(paid, peers, PRODUCT_ID)
+        join_lookup(paid, peers, PRODUCT_ID, like=lines)
         .where(f"paid * peer_units * {below.denominator} < peer_paid * units * {below.numerator}")
         .selectExpr(
             "account_id",

@@ -8,21 +8,27 @@ from pyspark.sql import functions as F
 from tallydock.operators.ranking import top_k_per_group
 from tallydock.operators.skew import join_lookup, spread, task_count
 from tallydock.schema import PRODUCT_ID
-from tallydock.session import materialize
+from tallydock.session import materialize, materialize_observing
 
 LARGE_ORDER = 64
+# No product is given more subsets of its orders than this, and one costs about as much as this many meetings.
+_MOST_SUBSETS = 5000
+_SUBSET_COST = 4
+_PAIR_COLUMNS = ("product_a", "product_b", "together", "orders_a", "orders_b")
 
 
 def ordered_together(lines: DataFrame, min_orders: int = 3, large_order: int = LARGE_ORDER) -> DataFrame:
     """Every pair of products that shares at least `min_orders` orders, with its lift.
 
-    Pairing up all products of an order costs the square of its size, so large orders go through a prefix filter
-    (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006):
+    Pairing up all products of an order costs the square of its size. This is avoided by a prefix filter (Chaudhuri et
+    al., 2006) and a size-aware overlap join (Deng et al., 2018):
 
     1. Products in fewer than `min_orders` orders can be in no pair, and drop out.
     2. Each product holds back its `min_orders - 1` largest orders of over `large_order` products. A pair that
        qualifies still meets in some order that neither holds back. The very largest orders yield no candidates at all.
-    3. For each candidate, the held-back orders are looked up and added to its count.
+    3. A product in few but large orders is *rare*. Rare products meet each other only on subsets of `min_orders` of
+       their orders, so every such candidate qualifies.
+    4. Other products are counted pairwise, and their held-back orders are then looked up and added.
 
     Smaller orders yield a bounded number of candidates per line. No order or product is capped or sampled.
     """
@@ -31,24 +37,24 @@ def ordered_together(lines: DataFrame, min_orders: int = 3, large_order: int = L
     large, all_orders = _large_orders(items, large_order)
     sized_items = join_lookup(items, large, "basket", "left")
     large_items = materialize(sized_items.where("size IS NOT NULL"))
-    products = materialize(_frequent_products(items, large_items, min_orders))
+    products, found = materialize_observing(_frequent_products(items, large_items, min_orders), rare=F.max("rare"))
 
-    blocks = f"least(coalesce(size div {large_order}, 1), {task_count(lines.sparkSession)})"
     offered = (
-        join_lookup(sized_items, products, "product")
+        join_lookup(sized_items, products, "product", like=items)
         .where("NOT array_contains(held.basket, basket)")
-        .selectExpr("basket", "product", "size(held) AS unseen", f"{blocks} AS blocks")
-    )
-    candidates = (
-        _count_meetings(offered)
-        .where(f"together + unseen >= {min_orders}")
-        .join(products.toDF("product_a", "orders_a", "held_a"), "product_a")
-        .join(products.toDF("product_b", "orders_b", "held_b"), "product_b")
+        .selectExpr("basket", "product", "size(held) AS unseen", "rare", "size")
     )
+    candidates = _count_meetings(offered, large_order).where(f"together + unseen >= {min_orders}")
+    for side in "ab":
+        known = products.drop("rare").toDF(f"product_{side}", f"orders_{side}", f"held_{side}")
+        candidates = join_lookup(candidates, known, f"product_{side}", like=items.toDF("basket", f"product_{side}"))
+    pairs = _add_held_orders(candidates, large_items, min_orders - 1).select(*_PAIR_COLUMNS)
+    if found["rare"]:
+        rare_items = join_lookup(items, products.where("rare").select("product"), "product")
+        pairs = pairs.union(_pairs_by_subsets(rare_items, min_orders, large_order))
     return (
-        _add_held_orders(candidates, large_items, min_orders - 1)
-        .where(f"together >= {min_orders}")
-        .selectExpr("product_a", "product_b", "together AS orders_together", "orders_a", "orders_b")
+        pairs.where(f"together >= {min_orders}")
+        .withColumnRenamed("together", "orders_together")
         .withColumn("lift", F.expr(f"orders_together * {all_orders}D / (double(orders_a) * orders_b)"))
     )
 
@@ -61,27 +67,61 @@ def _large_orders(items: DataFrame, large_order: int) -> tuple[DataFrame, int]:
 
 
 def _frequent_products(items: DataFrame, large_items: DataFrame, min_orders: int) -> DataFrame:
-    """Each `product` with enough `orders`, and the orders it has `held` back, smallest first."""
+    """Each `product` with enough `orders`, the orders it has `held` back, smallest first, and whether it is `rare`."""
     largest = top_k_per_group(large_items, min_orders - 1, ["product"], [F.desc("size"), F.desc("basket")])
     held = largest.groupBy("product").agg(F.expr("sort_array(collect_list(struct(size, basket))) AS held"))
+    company = large_items.groupBy("product").agg(F.expr("sum(size) AS company"))
     counts = items.groupBy("product").agg(F.expr("count(*) AS orders")).where(f"orders >= {min_orders}")
-    return counts.join(held, "product", "left").selectExpr("product", "orders", "coalesce(held, array()) AS held")
+    subsets = " * ".join(f"(orders - {taken}) / {taken + 1}" for taken in range(min_orders))
+    meetings = "coalesce(company, 0) - aggregate(held.size, 0L, (total, size) -> total + size)"
+    return (
+        counts.join(held, "product", "left")
+        .join(company, "product", "left")
+        .withColumn("held", F.expr("coalesce(held, array())"))
+        .withColumn("rare", F.expr(f"{subsets} <= least({_MOST_SUBSETS}, ({meetings}) / {_SUBSET_COST})"))
+        .drop("company")
+    )
 
 
-def _count_meetings(offered: DataFrame) -> DataFrame:
-    """How often two products meet in orders that neither holds back. A large order is shared among tasks in blocks."""
-    left = offered.selectExpr(
-        "basket", "pmod(hash(product), blocks) AS block", "product AS product_a", "unseen AS unseen_a"
-    )
-    right = offered.selectExpr(
-        "basket", "explode(sequence(0, blocks - 1)) AS block", "product AS product_b", "unseen AS unseen_b"
+def _count_meetings(offered: DataFrame, large_order: int) -> DataFrame:
+    """How often two products, not both `rare`, are offered in one basket. A large one is shared among tasks."""
+    blocks = f"greatest(least(size div {large_order}, if(size IS NULL, 1, {task_count(offered.sparkSession)})), 1)"
+    left = offered.where("NOT rare").selectExpr(
+        "basket", f"pmod(hash(product), {blocks}) AS block", "product AS other", "unseen AS other_unseen"
     )
+    right = offered.selectExpr("basket", f"explode(sequence(0, {blocks} - 1)) AS block", "product", "unseen", "rare")
     return (
         spread(left, "basket", "block")
         .join(spread(right, "basket", "block").hint("merge"), ["basket", "block"])
-        .where("product_a < product_b")
-        .groupBy("product_a", "product_b")
-        .agg(F.expr("count(*) AS together"), F.expr("max(greatest(unseen_a, unseen_b)) AS unseen"))
+        .where("other < product OR rare")
+        .groupBy(F.expr("least(other, product) AS product_a"), F.expr("greatest(other, product) AS product_b"))
+        .agg(F.expr("count(*) AS together"), F.expr("max(greatest(unseen, other_unseen)) AS unseen"))
+    )
+
+
+def _pairs_by_subsets(items: DataFrame, min_orders: int, large_order: int) -> DataFrame:
+    """The pairs that share some `min_orders` orders. Of subsets that bring the same products together, one is used."""
+    orders = materialize(items.groupBy("product").agg(F.expr("sort_array(collect_list(basket)) AS baskets")))
+    subsets = spread(orders).selectExpr("product", "baskets AS rest", "0L AS basket")
+    for _ in range(min_orders):
+        subsets = subsets.selectExpr("*", "posexplode(rest) AS (place, next)").selectExpr(
+            "product", "slice(rest, place + 2, size(rest)) AS rest", "xxhash64(basket, next) AS basket"
+        )
+    digest = (F.expr(f"bit_xor(xxhash64({half}, product)) AS half_{half}") for half in (1, 2))
+    shared = (
+        subsets.groupBy("basket")
+        .agg(F.expr("count(*) AS size"), *digest)
+        .where("size > 1")
+        .groupBy("size", "half_1", "half_2")
+        .agg(F.expr("min(basket) AS basket"))
+    )
+    members = join_lookup(subsets.drop("rest"), materialize(shared), "basket")
+    offered = materialize(members.selectExpr("basket", "product", "0 AS unseen", "false AS rare", "size"))
+    return (
+        _count_meetings(offered, large_order)
+        .join(orders.toDF("product_a", "a"), "product_a")
+        .join(orders.toDF("product_b", "b"), "product_b")
+        .selectExpr("product_a", "product_b", "size(array_intersect(a, b))", "size(a)", "size(b)")
     )
 
 

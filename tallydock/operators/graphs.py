@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.skew import join_lookup
-from tallydock.session import materialize_observing
+from tallydock.session import discard, materialize_observing
 
 _JUMPS_PER_PASS = 3
 
@@ -30,11 +30,12 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
         onward = pointers.toDF("ancestor", "next_ancestor", "next_depth", "next_at_root")
         moving = pointers.where("NOT at_root")
         for _ in range(_JUMPS_PER_PASS):
-            moving = moving.join(onward, "ancestor").selectExpr(
+            moving = join_lookup(moving, onward, "ancestor", like=pointers).selectExpr(
                 "node", "next_ancestor AS ancestor", "depth + next_depth AS depth", "next_at_root AS at_root"
             )
-        before = now
+        before, spent = now, pointers
         pointers, now = materialize_observing(pointers.where("at_root").union(moving), unfinished=unfinished)
+        discard(spent)
     return pointers.selectExpr("node", "if(at_root, ancestor, NULL) AS root", "int(if(at_root, depth, NULL)) AS depth")
 
 
@@ -63,7 +64,9 @@ def least_connected(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
     edges, now = materialize_observing(edges, moved=F.expr("count(*)"))
     while now["moved"]:
+        spent = edges
         edges, now = materialize_observing(_small_star(_large_star(edges)), moved=F.expr("count(if(moved, 1, NULL))"))
+        discard(spent)
     return edges.selectExpr("high AS node", "low AS least")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.money import or_zero, sum_or_zero
 from tallydock.operators.graphs import descendants, least_connected, resolve_roots
 from tallydock.operators.marts import revenue_per_sku, sales_per_product, with_catalog
-from tallydock.operators.skew import join_totals
+from tallydock.operators.skew import join_lookup
 from tallydock.session import materialize
 
 
@@ -21,7 +21,7 @@ def category_subtree_revenue(lines: DataFrame, products: DataFrame, categories:
     )
     subtrees = descendants(categories.selectExpr("parent_category_name AS parent", "category_name AS child"))
     return (
-        join_totals(subtrees, revenue, "member", "left")
+        join_lookup(subtrees, revenue, "member", "left")
         .groupBy("node")
         .agg(
             F.expr("count(*) AS subtree_size"),
@@ -37,7 +37,7 @@ def account_owners(accounts: DataFrame) -> DataFrame:
     links = accounts.where("account_id IS NOT NULL").selectExpr("account_id AS node", "parent_account_id AS parent")
     known = links.selectExpr("node AS parent", "true AS known").distinct()
     parents = (
-        join_totals(links, known, "parent", "left")
+        join_lookup(links, known, "parent", "left")
         .groupBy("node")
         .agg(F.expr("min(if(known AND parent != node, parent, NULL)) AS parent"))
     )
@@ -50,7 +50,7 @@ def corporate_group_revenue(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     members = account_owners(accounts).join(revenue, "account_id", "left")
     members = materialize(members.withColumn("own_revenue", or_zero("own_revenue")))
     groups = members.groupBy("root_account_id").agg(F.expr("sum(own_revenue) AS group_revenue"))
-    return join_totals(members, groups, "root_account_id", "left").select(*members.columns, "group_revenue")
+    return join_lookup(members, groups, "root_account_id", "left").select(*members.columns, "group_revenue")
 
 
 def supplier_groups(lookup: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def supplier_groups(lookup: DataFrame) -> DataFrame:
     named = lookup.where("supplier_name IS NOT NULL")
     uses = named.where("supplier_id IS NOT NULL").selectExpr("supplier_id", "supplier_name AS a").distinct()
     # Linking every name of an id to the least of them connects the same names as linking them all to each other.
-    links = join_totals(uses, uses.groupBy("supplier_id").agg(F.expr("min(a) AS b")), "supplier_id")
+    links = join_lookup(uses, uses.groupBy("supplier_id").agg(F.expr("min(a) AS b")), "supplier_id", like=named)
     aliases = least_connected(links).toDF("supplier_name", "least")
     names = named.select("supplier_name").distinct().join(aliases, "supplier_name", "left")
     return names.selectExpr("supplier_name", "coalesce(least, supplier_name) AS group_name")
@@ -67,11 +67,11 @@ def supplier_groups(lookup: DataFrame) -> DataFrame:
 def supplier_group_revenue(lines: DataFrame, products: DataFrame, lookup: DataFrame) -> DataFrame:
     """`supplier_groups` with each group's size and revenue. A sku listed under several of its names counts once."""
     members = materialize(supplier_groups(lookup))
-    skus = lookup.join(members, "supplier_name").select("group_name", "sku").distinct()
-    earnings = join_totals(skus, revenue_per_sku(sales_per_product(lines), products), "sku")
+    skus = join_lookup(lookup, members, "supplier_name").select("group_name", "sku").distinct()
+    earnings = join_lookup(skus, revenue_per_sku(sales_per_product(lines), products), "sku", like=lookup)
     groups = (
         members.unionByName(earnings.select("group_name", "revenue"), allowMissingColumns=True)
         .groupBy("group_name")
         .agg(F.expr("count(supplier_name) AS group_size"), sum_or_zero("revenue").alias("group_revenue"))
     )
-    return join_totals(members, groups, "group_name").select(*members.columns, "group_size", "group_revenue")
+    return join_lookup(members, groups, "group_name").select(*members.columns, "group_size", "group_revenue")

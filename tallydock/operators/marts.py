@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.money import GRAND_TOTAL, TOTAL
 from tallydock.operators.ranking import highest_first, top_k
-from tallydock.operators.skew import join_lookup, join_totals
+from tallydock.operators.skew import join_lookup
 from tallydock.schema import LINE_ID, PRODUCT_ID, PRODUCT_KEY
 
 
@@ -38,8 +38,9 @@ def sales_per_product(lines: DataFrame, *also_by: Column | str) -> DataFrame:
 
 def with_catalog(sales: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
     """`sales_per_product` with catalog attributes, as if every line had been paired with each of its product rows."""
+    listed = products.dropna(subset=PRODUCT_ID)
     return (
-        join_totals(count_copies(products, PRODUCT_ID, *attributes), sales, PRODUCT_ID)
+        join_lookup(count_copies(listed, PRODUCT_ID, *attributes), sales, PRODUCT_ID, like=listed)
         .withColumns(
             {
                 "line_count": F.expr("line_count * copies"),
@@ -54,7 +55,7 @@ def with_catalog(sales: DataFrame, products: DataFrame, *attributes: str) -> Dat
 def with_suppliers(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     """Credit each row's full `revenue` to the `supplier_name` of every lookup row of its `sku`."""
     return (
-        join_totals(count_copies(lookup, "sku", "supplier_name"), sales, "sku")
+        join_lookup(count_copies(lookup, "sku", "supplier_name"), sales, "sku", like=lookup.dropna(subset="sku"))
         .withColumn("revenue", F.expr(f"cast(revenue * copies AS {GRAND_TOTAL})"))
         .drop("copies")
     )

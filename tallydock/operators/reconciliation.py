@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.money import TOTAL, or_zero, sum_or_zero
 from tallydock.operators.marts import count_copies, sales_per_product
-from tallydock.operators.skew import join_totals
+from tallydock.operators.skew import join_lookup
 from tallydock.schema import IMPORTED_TABLES, PRODUCT_ID, PRODUCTS
 from tallydock.session import materialize
 
@@ -37,7 +37,7 @@ def reconcile_revenue(lines: DataFrame, products: DataFrame, lookup: DataFrame)
     """
     per_product = materialize(lines.groupBy(PRODUCT_ID).agg(F.expr("sum(line_total) AS revenue")))
     per_sku = (
-        join_totals(count_copies(products, PRODUCT_ID, "sku"), per_product, PRODUCT_ID)
+        join_lookup(count_copies(products, PRODUCT_ID, "sku"), per_product, PRODUCT_ID, like=products)
         .groupBy("sku")
         .agg(F.expr("sum(revenue * copies) AS revenue"))
     )

@@ -17,7 +17,7 @@ from tallydock.operators.marts import (
     with_suppliers,
 )
 from tallydock.operators.ranking import highest_first, number_rows, top_k_per_group
-from tallydock.operators.skew import join_totals
+from tallydock.operators.skew import join_lookup
 from tallydock.schema import PRODUCT_ID, PRODUCT_KEY
 from tallydock.session import materialize
 
@@ -101,7 +101,7 @@ def split_among_suppliers(lines: DataFrame, products: DataFrame, lookup: DataFra
     counts = sources.groupBy("sku").agg(F.expr("count(*) AS suppliers"))
     skus = revenue_per_sku(sales_per_product(lines), products).join(counts, "sku")
     return (
-        join_totals(sources, skus, "sku")
+        join_lookup(sources, skus, "sku", like=lookup)
         .groupBy("supplier_name")
         .agg(
             F.expr("count(*) AS sku_count"),
@@ -114,7 +114,7 @@ def split_among_suppliers(lines: DataFrame, products: DataFrame, lookup: DataFra
 def tag_revenue(lines: DataFrame, enriched: DataFrame) -> DataFrame:
     """Products, sold or not, and revenue per tag. Repeated catalog rows multiply nothing."""
     return (
-        join_totals(product_tags(enriched), sales_per_product(lines), PRODUCT_ID, "left")
+        join_lookup(product_tags(enriched), sales_per_product(lines), PRODUCT_ID, "left", like=enriched)
         .groupBy("tag")
         .agg(F.expr("count(*) AS product_count"), sum_or_zero("revenue").alias("revenue"))
     )

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.calendar import month_label, utc_month
-from tallydock.functions.sql_text import literal
 from tallydock.operators.audits import NULL_COUNT, ROW_COUNT, measure_columns
 from tallydock.operators.marts import count_copies
 from tallydock.operators.skew import join_lookup
@@ -33,18 +33,21 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def frequent_products(lines: DataFrame, share: float = 0.002) -> DataFrame:
     """The product ids on at least about `share` of the lines that have one.
 
-    A first scan keeps `2 / share` counters per task, which is sure to retain every such id. A second counts just those
-    candidates, so the counts are exact although the ids are never shuffled.
+    One scan fills a frequent-items sketch of `10 / share` counters per task. An estimate is too high by at most a
+    third of `share` of the lines, and exact if the ids fit the counters.
     """
-    ids = lines.select(PRODUCT_ID).dropna()
-    candidates = ids.freqItems([PRODUCT_ID], share / 2).first()[0]
-    # All other ids fall into one null group, so there are at most `2 / share + 1` counts and they add up to the total.
-    candidate = f"if({PRODUCT_ID} IN ({', '.join(map(literal, candidates)) or 'NULL'}), {PRODUCT_ID}, NULL)"
-    counts = ids.groupBy(F.expr(f"{candidate} AS {PRODUCT_ID}")).agg(F.expr("count(*) AS approx_lines"))
-    gathered = counts.selectExpr("collect_list(struct(*)) AS counts", "sum(approx_lines) AS total_lines")
-    # The cut lies a little below `share`, so that rounding cannot exclude an id that is right on it.
-    return gathered.selectExpr("inline(counts)", "total_lines").where(
-        f"{PRODUCT_ID} IS NOT NULL AND approx_lines >= total_lines * {share * 0.99}"
+    counters, listed = ceil(10 / share), ceil(2 / share)
+    return (
+        lines.select(PRODUCT_ID)
+        .dropna()
+        .groupBy(F.spark_partition_id() % _MERGE_BRANCHES)
+        .agg(F.expr(f"approx_top_k_accumulate({PRODUCT_ID}, {counters}) AS sketch"), F.expr("count(*) AS lines"))
+        # With a group, tasks that have no sketch yield no row. Spark cannot combine an empty set of sketches.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(lines) AS total_lines"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed})) AS ({PRODUCT_ID}, approx_lines)", "total_lines")
+        # The cut lies a little below `share`, so that rounding cannot exclude an id that is right on it.
+        .where(f"approx_lines >= total_lines * {share * 0.99}")
     )
 
 

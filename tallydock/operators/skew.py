@@ -20,17 +20,19 @@ _SALTS_PER_TASK = 8
 _NUMBERS_PER_ROW = 1000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join of `rows`, in which a key may be hot, to a `lookup` in which none is.
 
     Spark broadcasts a side that is within the session's threshold. Beyond that, hot keys are salted: their rows are
-    dealt out over all tasks, and their lookup rows are copied to each. Finding the hot keys takes one more pass over the
-    keys, so `rows` should be cheap to read. The sample only picks which keys to salt; every row is joined.
+    dealt out over all tasks, and their lookup rows are copied to each. The hot keys are found in a sample of `rows`, or
+    if those are costly, of the table `like` that they come from. The sample only picks keys; every row is joined.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     plain = rows.join(lookup, keys, how)
     key_hash = f"xxhash64({', '.join(keys)})"
-    if _is_broadcast(plain) or not (hot_hashes := _hot_values(rows, key_hash)):
+    if _is_broadcast(plain) or not (hot_hashes := _hot_values(rows if like is None else like, key_hash)):
         return plain
     is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes))})"
     salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
@@ -42,17 +44,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows` that have been thinned out, but in which a value of `key` may still be hot, to an aggregate by `key`.
-
-    Spark broadcasts `totals` if it turns out small. If not, adaptive execution splits the hot partitions of `rows`, but
-    only if the join shares its partitioning with no aggregation before or after it; sharing pins each key to one task.
-    Passing the key through an expression that changes nothing hides the partitioning from the planner.
-    """
-    unpinned = F.expr(f"greatest({key}, {key})")
-    return rows.withColumn(key, unpinned).join(totals.withColumn(key, unpinned), key, how).withColumn(key, unpinned)
-
-
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle rows that are about to multiply. Spark sizes tasks by their input and would give these too few."""
     return rows.repartition(task_count(rows.sparkSession), *key)

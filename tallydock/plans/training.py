@@ -16,7 +16,7 @@ from tallydock.functions.calendar import instant
 from tallydock.learning.phrase_rules import learn_class_rules, learn_tag_rules, predict_class, predict_tags
 from tallydock.learning.prices import estimate_error, learn_prices
 from tallydock.learning.recommendations import count_hits, learn_recommender, purchases
-from tallydock.operators.skew import join_totals
+from tallydock.operators.skew import join_lookup
 from tallydock.schema import LINE_ID, PRODUCT_ID
 from tallydock.sources.warehouse import Run, Warehouse
 
@@ -46,10 +46,8 @@ def train_tagger(warehouse: Warehouse, labels: DataFrame, products: DataFrame, h
     descriptions = labels.select("description").union(products.select("description"))
     predictions = run.store("predicted_tags", predict_tags(descriptions, rules))
     correct, in_all = "size(array_intersect(labels, predicted_tags))", "size(labels) + size(predicted_tags)"
-    scores = (
-        labelled.where(held_out)
-        .join(predictions, "description")
-        .selectExpr("count(*) AS held_out_rows", f"try_divide(2 * sum({correct}), sum({in_all})) AS f1")
+    scores = join_lookup(labelled.where(held_out), predictions, "description").selectExpr(
+        "count(*) AS held_out_rows", f"try_divide(2 * sum({correct}), sum({in_all})) AS f1"
     )
     return Trained(predictions, _publish(warehouse, run, "predicted_tags", scores))
 
@@ -58,12 +56,12 @@ def train_categoriser(warehouse: Warehouse, products: DataFrame, categories: Dat
     """Learn categories from products in a listed one, and suggest one for all other described products."""
     run = warehouse.begin("training")
     listed = categories.selectExpr("category_name", "true AS listed").distinct()
-    described = join_totals(products.where("description IS NOT NULL"), listed, "category_name", "left")
+    described = join_lookup(products.where("description IS NOT NULL"), listed, "category_name", "left")
     trains = (F.col("listed") & ~held_out).eqNullSafe(True)
     examples = described.where(trains).withColumnRenamed("category_name", "label")
     rules = run.store(CATEGORY_RULES, learn_class_rules(examples))
     others = described.where(~trains)
-    suggested = others.join(predict_class(others, rules), "description").selectExpr(
+    suggested = join_lookup(others, predict_class(others, rules), "description").selectExpr(
         PRODUCT_ID, "sku", "category_name", "prediction AS predicted_category", "listed"
     )
     predictions = run.store("predicted_categories", suggested)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.text import prompt_for
 from tallydock.operators import audits, marts, ranking
+from tallydock.operators.skew import join_lookup
 from tallydock.queries.common import stage_tables
 from tallydock.queries.shared_sql import PAIRS_SQL, PRODUCT_MART_SQL
 from tallydock.schema import IMPORTED_TABLES, LINE_ID, LINE_ITEMS, PRODUCT_ID, PRODUCT_KEY, PRODUCTS, SUPPLIER_LOOKUP
@@ -67,7 +68,7 @@ FROM pairs"""
 def join_sales_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue, once for every lookup row of its sku."""
     lines, products, lookup = read_tables(spark, data_dir, LINE_ITEMS, PRODUCTS, SUPPLIER_LOOKUP)
-    credited = marts.product_totals(lines, products).join(lookup, "sku")
+    credited = join_lookup(marts.product_totals(lines, products), lookup, "sku", like=products)
     return credited.select(PRODUCT_ID, "sku", "supplier_name", "total_revenue")
 
 

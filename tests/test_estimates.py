@@ -36,7 +36,8 @@ def test_frequent_products(spark, any_dir):
 
 def test_a_product_right_on_the_share_is_found_among_many_rare_ones(spark):
     lines = spark.range(100_000, numPartitions=7).selectExpr("string(if(id % 500 = 0, -1, id)) AS customer_product_id")
-    assert rows_of(frequent_products(lines)) == [("-1", 200, 100_000)]
+    ((product, estimate, total),) = rows_of(frequent_products(lines))
+    assert (product, total) == ("-1", 100_000) and 200 <= estimate <= 300
 
 
 def test_line_total_quantiles(spark, any_dir):

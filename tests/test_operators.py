@@ -7,6 +7,7 @@ from itertools import accumulate, combinations, groupby, pairwise
 
 import pytest
 
+from tallydock.operators import baskets
 from tallydock.operators.accounts import underpriced_sales
 from tallydock.operators.audits import has_nulls, is_unique
 from tallydock.operators.baskets import ordered_together
@@ -87,6 +88,19 @@ def test_pairs_are_exact_whichever_orders_are_held_back(table, min_orders, large
     ]
 
 
+def test_large_orders_in_which_no_pair_qualifies_yield_no_candidates(table, monkeypatch):
+    lines = [(None, str(trio), 1, None, str(order)) for trio in combinations(range(20), 3) for order in trio]
+    count_meetings, candidates = baskets._count_meetings, []
+
+    def counting(*arguments):
+        meetings = count_meetings(*arguments)
+        candidates.append(meetings.count())
+        return meetings
+
+    monkeypatch.setattr(baskets, "_count_meetings", counting)
+    assert (rows_of(ordered_together(table(LINE_ITEMS, lines))), candidates) == ([], [0, 0])
+
+
 @pytest.mark.parametrize("group", [[], ["team"]])
 def test_row_numbers_and_running_sums_carry_across_ranges(spark, spark_settings, group):
     rng = random.Random(0)

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.learning.phrase_rules import predict_class
 from tallydock.operators.csv_records import parse_records, well_formed
 from tallydock.operators.landing_checks import infer_schemas
 from tallydock.operators.marts import product_totals
-from tallydock.operators.skew import join_lookup, join_totals
-from tallydock.queries import basics, landing, marts, opportunities, tagging
+from tallydock.operators.skew import join_lookup
+from tallydock.queries import basics, estimates, landing, marts, opportunities, tagging
 from tallydock.schema import LINE_ITEMS
 from tallydock.sources.landing_capture import LandingCapture
 from tallydock.sources.landing_folder import LandingFolder
@@ -50,16 +51,40 @@ def hot_rows(spark) -> DataFrame:
     )
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations_by_it(spark_settings, hot_rows):
+def largest_task(rows: DataFrame) -> int:
+    return max(size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+
+
+def test_a_hot_key_is_split_even_when_joined_to_an_aggregation_by_it(spark_settings, hot_rows):
     key = "customer_product_id"
-    with spark_settings(AS_IF_LARGE):
-        joined = join_totals(hot_rows, hot_rows.groupBy(key).count(), key)
-        assert "skew=true" in plan_of(joined.groupBy(key).agg(F.max("product_name"), F.max("count")))
+    with spark_settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(join_lookup(hot_rows, hot_rows.groupBy(key).count(), key)) < 15_000
 
 
 def test_a_product_with_a_third_of_the_catalog_is_split(spark_settings, hot_rows):
+    with spark_settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(product_totals(hot_rows, hot_rows)) < 15_000
+
+
+def test_without_a_hot_product_the_sums_of_the_lines_are_shuffled_once(spark_settings, hot_rows):
+    with spark_settings(AS_IF_LARGE):
+        plan = plan_of(product_totals(hot_rows, hot_rows.where("sku % 3 != 0")))
+    # One shuffle by product id sums the lines, and the other brings the catalog to them.
+    assert len(re.findall(r"Exchange hashpartitioning\(customer_product_id#\d+, 32", plan)) == 2
+
+
+def test_the_base_rate_and_common_phrases_load_no_single_task(spark, spark_settings):
+    descriptions = spark.range(3000).selectExpr("'thing that ' || translate(string(id), '0123456789', 'abcdefghij')")
+    rules = spark.sql("SELECT * FROM VALUES ('', 'Usual', 0.6), ('that', 'Rare', 0.1) AS (phrase, label, confidence)")
     with spark_settings(AS_IF_LARGE):
-        assert "skew=true" in plan_of(product_totals(hot_rows, hot_rows))
+        predictions = predict_class(descriptions.toDF("description"), rules)
+        assert "_salt" in spark.sql("EXPLAIN TABLE {rows}", rows=predictions).first().plan
+        assert rows_of(predictions.groupBy("prediction").count()) == [("Usual", 3000)]
+
+
+def test_frequent_products_take_one_scan_and_shuffle_no_id(spark, data_dir):
+    plan = plan_of(estimates.approx_frequent_products(spark, data_dir))
+    assert plan.count("FileScan") == 1 and "hashpartitioning(customer_product_id" not in plan
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
