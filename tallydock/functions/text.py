@@ -30,6 +30,12 @@ def clean_tag(piece: str) -> str:
     return f"translate(btrim({piece}, ' .'), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
+def reply_tags(reply: str) -> str:
+    """SQL for the distinct lower-case tags in a hosted model's reply, which may be quoted or each on its own line."""
+    pieces = rf"""transform(split(lower({reply}), '[,\n]'), piece -> btrim(piece, ' \t\r."\''))"""
+    return f"array_except({pieces}, array(''))"
+
+
 def fold(text: str) -> str:
     """SQL for `text` in lower case, without accents, and with full-width characters at normal width."""
     variants, plain = _folding()

@@ -1,4 +1,8 @@
-"""One vocabulary from a model's free-form tags."""
+"""One vocabulary from a model's free-form tags.
+
+Spelling alone cannot tell `painter` from a misspelt `printer`, nor that `brolly` means `umbrella`. The products can:
+a tag's *signature* is the description words that are far more common where it is used than elsewhere.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.sql_text import literal
-from tallydock.functions.text import fold
+from tallydock.functions.text import fold, reply_tags, words_only
 from tallydock.operators.graphs import least_connected
-from tallydock.operators.skew import join_totals
-from tallydock.session import materialize
+from tallydock.operators.ranking import highest_first, top_k_per_group
+from tallydock.operators.skew import join_lookup, spread
+from tallydock.session import materialize, materialize_observing
+
+# A misspelling is at least this many times rarer than its word, and shows at least this share of its signature.
+TYPO_RATIO = 3
+TYPO_AGREEMENT = 0.4
+# Synonyms each have this many uses and show this share of the other's signature, but seldom stand in the same reply.
+SYNONYM_USES = 4
+SYNONYM_AGREEMENT = 0.7
+SYNONYM_OVERLAP = 0.15
 
-# A form is taken for a misspelling of one that is a single edit away and at least this many times as common.
-TYPO_RATIO = 10
-# Short words that differ by a letter are mostly different words; very long forms are sentences and not tags.
-TYPO_LENGTHS = (6, 40)
+_SIGNATURE_WORDS = 40
+_SIGNIFICANCE = 4
+# A tag is compared with this many of the most used tags under each of this many of its strongest words.
+_LEADERS = 12
+_KEY_WORDS = 3
 
 _ABBREVIATED_AND = " ?& ?"
 _PUNCTUATION = r"(?!(?<=\p{N})[.,/](?=\p{N}))[\p{P}\p{Z}\s&&[^#%]]+"
@@ -28,15 +42,24 @@ _RAGGED = r"^\p{P}|\p{P}$|\p{Cc}"
 _SPACE_NOT_BETWEEN_DIGITS = r"(?<!\p{N}) | (?!\p{N})"
 
 
-def merge_tags(counts: DataFrame, synonyms: DataFrame | None = None) -> DataFrame:
-    """Map every distinct `tag`, given with its number of `uses`, to the `canonical_tag` of its group.
+def merge_tags(replies: DataFrame, synonyms: DataFrame | None = None, min_typo_length: int = 3) -> DataFrame:
+    """Map every distinct `tag` in `llm_tags`, with its number of `uses`, to the `canonical_tag` of its group.
 
-    Tags fall into one group when they differ only in case, accents, punctuation, spacing or an English plural, when
-    one is a rare misspelling of the other, or when `synonyms` pairs them as `tag` and `synonym`. The canonical tag
-    is the group's most used one, preferring those without punctuation at their ends.
+    Tags fall into one group when they differ only in case, accents, punctuation, spacing or an English plural, or when
+    `synonyms` pairs them as `tag` and `synonym`. They also do when they are used for the same kind of `description`,
+    and either take each other's place in replies or are one edit apart, from `min_typo_length` characters on. The
+    canonical tag is the group's most used one, preferring those without punctuation at their ends.
     """
-    tags = materialize(counts.selectExpr("tag", "uses", f"{_form('tag')} AS form"))
-    links = _misspellings(tags.groupBy("form").agg(F.expr("sum(uses) AS uses")))
+    tagged, counted = materialize_observing(
+        spread(replies.dropna(subset="llm_tags"))
+        .selectExpr(f"{reply_tags('llm_tags')} AS tags", f"split({words_only('description')}, ' ') AS words")
+        .selectExpr("tags", f"transform(tags, tag -> {_form('tag')}) AS forms", "array_distinct(words) AS words"),
+        described=F.count("words"),
+    )
+    spellings = tagged.selectExpr("inline(arrays_zip(tags, forms)) AS (tag, form)")
+    tags = materialize(spellings.groupBy("tag", "form").agg(F.expr("count(*) AS uses")))
+    described = tagged.where("words IS NOT NULL").selectExpr("array_distinct(forms) AS forms", "words")
+    links = _links_by_use(described, counted["described"], min_typo_length)
     if synonyms is not None:
         links = links.union(synonyms.selectExpr(_form("tag"), _form("synonym")))
     members = tags.join(least_connected(links).toDF("form", "least"), "form", "left").selectExpr(
@@ -46,7 +69,18 @@ def merge_tags(counts: DataFrame, synonyms: DataFrame | None = None) -> DataFram
     families = members.groupBy("family").agg(
         F.expr(f"min({preference}).tag AS canonical_tag"), F.expr("count(*) AS variants")
     )
-    return join_totals(members, families, "family").select("tag", "canonical_tag", "uses", "variants")
+    return join_lookup(members, families, "family").select("tag", "canonical_tag", "uses", "variants")
+
+
+def score_merges(vocabulary: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Precision and recall on the reviewed pairs of tags, `tag_a` and `tag_b`, that are both in the vocabulary."""
+    for side in "ab":
+        reviews = reviews.join(vocabulary.select("tag", "canonical_tag").toDF(f"tag_{side}", side), f"tag_{side}")
+    return reviews.dropna(subset="same_meaning").selectExpr(
+        "count(*) AS reviewed_pairs",
+        "avg(if(a = b, int(same_meaning), NULL)) AS precision",
+        "avg(if(same_meaning, int(a = b), NULL)) AS recall",
+    )
 
 
 def _form(tag: str) -> str:
@@ -58,24 +92,81 @@ def _form(tag: str) -> str:
     return f"coalesce(nullif({form}, ''), {tag})"
 
 
-def _misspellings(forms: DataFrame) -> DataFrame:
-    """Links from a rare form `a` to a common form `b` that is one edit away, with a swap of neighbours being one edit.
+def _links_by_use(described: DataFrame, total: int, min_typo_length: int) -> DataFrame:
+    """Links from each form `a` to the more common form `b` that it is best shown to be a synonym or misspelling of."""
+    uses = described.selectExpr("explode(forms) AS form", "forms", "words")
+    forms = materialize(uses.groupBy("form").agg(F.expr("count(*) AS uses")))
+    hits = uses.selectExpr("form", "explode(words) AS word").groupBy("form", "word").agg(F.expr("count(*) AS hits"))
+    shares = materialize(join_lookup(hits, forms, "form", like=uses).selectExpr("*", "hits / uses AS share"))
+    signatures = materialize(_signatures(described, total, shares))
+
+    pairs = _neighbours(signatures).union(_misspellings(forms, min_typo_length))
+    pairs = materialize(pairs.groupBy("a", "b", "uses").agg(F.expr("any(is_typo) AS is_typo")))
+    both_ways = pairs.selectExpr("*", "stack(2, a, b, b, a) AS (judged, form)")
+    shown = "sum(if(judged = {0}, weight * (coalesce(seen, 0) - base), 0))"
+    own = "sum(if(judged = {0}, weight * (share - base), 0))"
+    agreements = (
+        join_lookup(both_ways, signatures.drop("uses"), "form")
+        .join(shares.selectExpr("form AS judged", "word", "share AS seen"), ["judged", "word"], "left")
+        .groupBy(*pairs.columns)
+        .agg(*(F.expr(f"try_divide({shown.format(side)}, {own.format(side)}) AS {side}_fits") for side in "ab"))
+    )
+    partners = pairs.groupBy("a").agg(F.expr("collect_list(b) AS partners"))
+    overlaps = (
+        join_lookup(uses.selectExpr("form AS a", "forms"), partners, "a")
+        .selectExpr("a", "explode(array_intersect(partners, forms)) AS b")
+        .groupBy("a", "b")
+        .agg(F.expr("count(*) AS together"))
+    )
+    is_synonym = (
+        f"uses >= {SYNONYM_USES} AND a_fits >= {SYNONYM_AGREEMENT} AND b_fits >= {SYNONYM_AGREEMENT}"
+        f" AND coalesce(together, 0) <= {SYNONYM_OVERLAP} * uses"
+    )
+    return (
+        agreements.join(overlaps, ["a", "b"], "left")
+        .where(f"is_typo AND a_fits >= {TYPO_AGREEMENT} OR {is_synonym}")
+        .groupBy("a")
+        .agg(F.expr("max(struct(is_typo, round(least(a_fits, b_fits), 9), b)).b AS b"))
+    )
+
+
+def _signatures(described: DataFrame, total: int, shares: DataFrame) -> DataFrame:
+    """Each form's most telling words, with their `share` of its descriptions, their `base` share and a `weight`."""
+    words = described.selectExpr("explode(words) AS word").groupBy("word").agg(F.expr(f"count(*) / {total} AS base"))
+    telling = (
+        join_lookup(shares, words, "word")
+        .where(f"hits >= 3 AND share - base > {_SIGNIFICANCE} * sqrt(base * (1 - base) / uses)")
+        .selectExpr("*", "(share - base) * -ln(base) AS weight")
+    )
+    return top_k_per_group(telling, _SIGNATURE_WORDS, ["form"], highest_first("weight", "word"))
+
+
+def _with_leaders(keyed: DataFrame) -> DataFrame:
+    """Each form `a` with the few most used forms `b` under the same `key`, so that forms are never paired at large."""
+    leaders = top_k_per_group(keyed, _LEADERS, ["key"], highest_first("uses", "form"))
+    leaders = leaders.selectExpr("key", "form AS b", "uses AS leader_uses")
+    outranked = "uses < leader_uses OR uses = leader_uses AND a > b"
+    return join_lookup(keyed.withColumnRenamed("form", "a"), leaders, "key").where(outranked)
+
+
+def _neighbours(signatures: DataFrame) -> DataFrame:
+    keyed = signatures.where(f"position <= {_KEY_WORDS}").selectExpr("form", "uses", "word AS key")
+    return _with_leaders(keyed).selectExpr("a", "b", "uses", "false AS is_typo")
+
+
+def _misspellings(forms: DataFrame, min_length: int) -> DataFrame:
+    """Rare forms that are one edit from a common one, with a swap of neighbours being one edit.
 
-    Such forms become equal when at most one letter is deleted from each. Every form is compared only with the most
-    common one under each of its deletions, so forms are never paired with each other at large.
+    Such forms become equal when at most one letter is deleted from each. Numbers are never taken for misspellings.
     """
-    shortest, longest = TYPO_LENGTHS
-    stems = (
-        forms.where(f"length(form) BETWEEN {shortest} AND {longest} AND form NOT RLIKE '[0-9]'")
-        .selectExpr("*", "explode(sequence(2, length(form) + 1)) AS deleted")
-        .selectExpr("form", "uses", "deleted", "overlay(form, '', deleted, 1) AS stem")
+    keyed = (
+        forms.where(f"length(form) >= {min_length} AND form NOT RLIKE '[0-9]'")
+        .selectExpr("*", "explode(sequence(1, length(form) + 1)) AS deleted")
+        .selectExpr("form", "uses", "xxhash64(overlay(form, '', deleted, 1)) AS key")
     )
-    leaders = stems.groupBy("stem").agg(F.expr("max(struct(uses, form, deleted)) AS leader"))
-    letters = "sort_array(split({}, ''))".format
-    swapped = f"abs(deleted - leader.deleted) = 1 AND {letters('form')} = {letters('leader.form')}"
+    swapped = "levenshtein(a, b, 2) = 2 AND sort_array(split(a, '')) = sort_array(split(b, ''))"
     return (
-        join_totals(stems, leaders, "stem")
-        .where(f"leader.uses >= {TYPO_RATIO} * uses AND (levenshtein(form, leader.form) = 1 OR {swapped})")
-        .groupBy(F.expr("form AS a"))
-        .agg(F.expr("max(leader).form AS b"))
+        _with_leaders(keyed)
+        .where(f"leader_uses >= {TYPO_RATIO} * uses AND (levenshtein(a, b, 1) = 1 OR {swapped})")
+        .selectExpr("a", "b", "uses", "true")
     )

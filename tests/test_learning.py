@@ -13,7 +13,7 @@ from tallydock.learning.recommendations import PRIOR_PURCHASES
 from tallydock.learning.vocabulary import merge_tags
 from tallydock.plans import training
 from tallydock.queries import learned
-from tallydock.queries.tagging import REVENUE_BY_TAG_SQL, tag_vocabulary_merge
+from tallydock.queries.tagging import tag_vocabulary_merge
 from tallydock.schema import CATEGORIES, LINE_ITEMS, PRODUCTS, TAG_LABELS
 from tallydock.session import report_frame
 from tallydock.sources.tables import read_tables
@@ -142,28 +142,42 @@ def test_recommendations_are_the_best_of_the_whole_catalog_and_beat_popularity(s
 
 
 def test_tags_that_mean_the_same_merge_and_others_stay_apart(spark):
+    long_tag = "suitable for use at very high and very low temperatures"
     families = [
-        {"Heavy Duty": 30, "heavy-duty": 9, "HEAVYDUTY.": 1, '"heavy  duty"': 1},
-        {"batteries": 5, "Battery": 2},
-        {"gift box": 4, "Gift Boxes": 3},
-        {"caf\N{LATIN SMALL LETTER E WITH ACUTE}": 3, "cafe\N{COMBINING ACUTE ACCENT}": 2, "CAFE": 1},
+        {"heavy duty": 30, "heavy-duty": 9, "heavyduty!": 1, "heavy  duty": 1},
+        {"batteries": 5, "battery": 2},
+        {"gift box": 4, "gift boxes": 3},
+        {"caf\N{LATIN SMALL LETTER E WITH ACUTE}": 3, "cafe\N{COMBINING ACUTE ACCENT}": 2, "cafe": 1},
         {"home & garden": 2, "home and garden": 1},
-        {"waterproof": 40, "waterprof": 2, "watreproof": 1, "waterproofs": 3},
-        {"cordless": 8, "Wireless": 3},
-        *({tag: 3} for tag in ["washer", "washed", "glass", "glas", "1.5 mm", "15 mm", "c++", "c", "🔧", "?", "!"]),
-        {"stock": 50},
-        {"stack": 1},
+        {"waterproof": 40, "waterprof": 2, "watreproof": 1, "vaterproof": 1, "waterproofs": 3},
+        {long_tag: 9, long_tag.replace("high", "hgh"): 1},
+        {"umbrella": 12, "brolly": 6},
+        *({tag: 3} for tag in ["glass", "glas", "1.5 mm", "15 mm", "c++", "c", "🔧", "?", "!"]),
+        *({tag: uses} for tag, uses in {"washer": 30, "washed": 2, "printer": 50, "painter": 1}.items()),
     ]
-    uses = report_frame(spark, (counted for family in families for counted in family.items()), "tag string, uses int")
+    # Each family is used on products of its own kind. The last two tags share theirs, but stand side by side.
+    replies = [
+        (f"a product of kind {'x' * (kind + 1)}", f'"{tag.upper()}"')
+        for kind, family in enumerate([*families, {"cordless": 8}, {"wireless": 3}])
+        for tag in Counter(family).elements()
+    ] + [("a steel ladder", "Steel\nLadder")] * 7
+    families += [{"cordless": 8, "wireless": 3}, {"steel": 7}, {"ladder": 7}]
     synonyms = report_frame(spark, [("wireless", "Cordless")], "tag string, synonym string")
-    assert rows_of(merge_tags(uses, synonyms)) == in_order(
+    merged = merge_tags(report_frame(spark, replies, "description string, llm_tags string"), synonyms)
+    assert rows_of(merged) == in_order(
         (tag, next(iter(family)), n, len(family)) for family in families for tag, n in family.items()
     )
 
 
-@pytest.mark.parametrize("any_dir", ["sf0.01", "odd", "empty"], indirect=True)
-def test_the_vocabulary_maps_every_tag_to_one_that_maps_to_itself(spark, any_dir):
-    found = rows_of(tag_vocabulary_merge(spark, any_dir))
-    assert [(row[0], row[2]) for row in found] == [row[:2] for row in rows_of(run_sql(any_dir, REVENUE_BY_TAG_SQL))]
-    canonical = {row[0]: row[1] for row in found}
+def test_the_vocabulary_agrees_with_hand_judged_pairs_that_it_never_saw(spark, warehouse):
+    canonical = dict(rows_of(tag_vocabulary_merge(spark, sample_dir("sf0.1"), warehouse).drop("uses", "variants")))
     assert all(canonical[target] == target for target in canonical.values())
+    reviews = rows_of(run_sql(sample_dir("sf0.1"), "FROM tag_review WHERE same_meaning IS NOT NULL"))
+    judged = [(canonical[a] == canonical[b], same) for _, a, b, same in reviews if {a, b} <= set(canonical)]
+    precision, recall = mean(same for merged, same in judged if merged), mean(merged for merged, same in judged if same)
+    assert len(judged) > 1000 and precision > 0.9 and recall > 0.8
+    assert warehouse.table("tag_vocabulary_evaluation").first() == pytest.approx((len(judged), precision, recall))
+
+
+def test_no_replies_give_no_vocabulary(spark, empty_dir):
+    assert rows_of(tag_vocabulary_merge(spark, empty_dir)) == []
