@@ -12,17 +12,20 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from itertools import takewhile
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from tallydock.functions.sql_text import identifier, literal
-from tallydock.schema import COLUMN_TYPES, IMPORTED_TABLES
+from tallydock.schema import COLUMN_TYPES, IMPORTED_TABLES, stored_names
 from tallydock.session import report_frame, run_concurrently, scratch_folder
+from tallydock.sources.bound_sql import run_bound
+from tallydock.sources.buckets import read_bucketed, write_bucketed
 from tallydock.sources.journal import Journal
 from tallydock.sources.paths import OwnFolder, SharedPath, escape_wildcards
 
@@ -34,14 +37,21 @@ class NotFound(LookupError):
     """There is no such table, run or release."""
 
 
+class StaleRun(RuntimeError):
+    """A run would replace a table that someone else has published since it began."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A finished Parquet folder. `labels` say where its rows came from."""
+    """A finished Parquet folder, or just the named `files` in it. `labels` say where its rows came from."""
 
     path: str
     schema: dict
     labels: dict = field(default_factory=dict)
     partitioned: bool = False
+    run_id: str | None = None
+    files: list[str] | None = None
+    buckets: dict | None = None
 
     @property
     def struct(self) -> StructType:
@@ -51,30 +61,42 @@ class StoredTable:
     def columns(self) -> list[str]:
         return self.struct.names
 
+    @property
+    def header(self) -> list[str]:
+        """The columns as the imported file named them."""
+        return self.labels.get("header", self.columns)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.schema(self.struct).parquet(escape_wildcards(self.path))
+        if self.buckets:
+            return read_bucketed(spark, self.path, self.struct, **self.buckets)
+        paths = [f"{self.path}/{name}" for name in self.files] if self.files else [self.path]
+        rows = spark.read.schema(self.struct).parquet(*map(escape_wildcards, paths))
         # Spark puts partition columns last.
         return rows.select(*map(identifier, self.columns)) if self.partitioned else rows
 
     def select_statement(self) -> str:
         """A SQL query for the same rows, for a view."""
-        source = f"parquet.{identifier(escape_wildcards(self.path))}"
-        if not self.partitioned:
-            return f"SELECT * FROM {source}"
+        pattern = escape_wildcards(self.path)
+        if self.files:
+            pattern += f"/{{{','.join(map(escape_wildcards, self.files))}}}"
         # Spark guesses the types of partition columns from the folder names.
-        columns = (
-            f"cast({identifier(column.name)} AS {column.dataType.simpleString()}) AS {identifier(column.name)}"
-            for column in self.struct
-        )
-        return f"SELECT {', '.join(columns)} FROM {source}"
+        column = "cast({0} AS {1}) AS {0}" if self.partitioned else "{0}"
+        columns = (column.format(identifier(each.name), each.dataType.simpleString()) for each in self.struct)
+        return f"SELECT {', '.join(columns)} FROM parquet.{identifier(pattern)}"
 
 
 class TableSet:
-    """Tables by name, as one release or one run has them."""
+    """Tables by name, as one release or one run of a `namespace` has them."""
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, StoredTable]):
+    def __init__(self, spark: SparkSession, tables: Mapping[str, StoredTable], namespace: str | None = None):
         self.spark = spark
         self.tables = dict(tables)
+        self.namespace = namespace
+
+    @property
+    def failed_rows(self) -> int:
+        """How many rows of these tables hold an error where a model's reply should be."""
+        return sum(table.labels.get("failed_rows", 0) for table in self.tables.values())
 
     def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, with all columns or the chosen ones."""
@@ -94,50 +116,63 @@ class TableSet:
 
     def table_with_defaults(self, name: str, *also_expected: str) -> DataFrame:
         """A table in which the usual columns that its file lacked read as null, as audits, steps and SQL see it."""
-        rows = self.table(name)
-        present = {column.lower() for column in self.tables[name].columns}
+        rows, expected = self.table(name), [*IMPORTED_TABLES.get(name, ()), *also_expected]
+        present = stored_names(self.tables[name].columns, expected)
+        if present != self.tables[name].columns:
+            rows = rows.toDF(*present)
         defaults = [
             f"cast(NULL AS {COLUMN_TYPES.get(column, 'string')}) AS {identifier(column)}"
-            for column in (*IMPORTED_TABLES.get(name, ()), *also_expected)
-            if column.lower() not in present
+            for column in expected
+            if column not in present
         ]
         return rows.selectExpr("*", *defaults) if defaults else rows
 
-    def sql(self, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run a query in which plain table names mean these tables, and `:name` means a parameter.
+    def sql(
+        self, query: str, parameters: Mapping[str, object] | None = None, beside: Iterable[TableSet] = ()
+    ) -> DataFrame:
+        """Run SQL in which `table` and `namespace.table` mean these tables, and `:name` means a parameter.
 
-        The names are bound for this query alone, so queries on different runs can go on side by side.
+        The sets `beside` give the tables of other namespaces. The names are bound for this statement alone, so
+        statements on different runs can go on side by side.
         """
-        slots = {f"table_{n}": name for n, name in enumerate(self.tables) if name.lower() in query.lower()}
-        if slots:
-            bindings = ", ".join(f"{identifier(name)} AS (SELECT * FROM {{{slot}}})" for slot, name in slots.items())
-            body = query.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
-            query = f"WITH {bindings} (\n{body}\n)"
-        tables = {slot: self.table_with_defaults(name) for slot, name in slots.items()}
-        return self.spark.sql(query, dict(parameters or {}), **tables)
+        sets = {each.namespace: each.tables for each in (*beside, self)} | {None: self.tables}
+
+        def read(session: SparkSession, namespace: str | None, name: str) -> DataFrame:
+            return TableSet(session, sets[namespace]).table_with_defaults(name)
+
+        return run_bound(self.spark, query, dict(parameters or {}), sets, read)
 
 
 class Release(TableSet):
-    """What readers see after one publication. Number 0 is the empty state before the first."""
+    """What readers see after one publication. Number 0 is the empty state before the first.
+
+    `withdrawn` names the tables that only earlier releases had. `newest_drops` has, for each table, the latest drop
+    that was ever published, even if it has been rolled back.
+    """
 
-    def __init__(self, spark: SparkSession, entry: dict | None):
+    def __init__(self, spark: SparkSession, entry: dict | None, namespace: str):
         entry = entry or {"number": 0, "run_id": None, "tables": {}}
-        super().__init__(spark, _decode(entry["tables"]))
+        super().__init__(spark, _decode(entry["tables"]), namespace)
         self.number: int = entry["number"]
         self.run_id: str | None = entry["run_id"]
+        self.withdrawn: list[str] = entry.get("withdrawn", [])
+        self.newest_drops: dict[str, str] = dict(entry.get("earlier_drops", {}))
+        for name in filter(self.source_drop, self.tables):
+            self.newest_drops[name] = max(self.source_drop(name), self.newest_drops.get(name, ""))
 
 
 class Run(TableSet):
     """A private workspace. It sees the tables published when it began, overlaid by those it has stored itself."""
 
-    def __init__(self, run_id: str, folder: SharedPath, journal: Journal):
+    def __init__(self, run_id: str, folder: SharedPath, journal: Journal, namespace: str):
         entry = journal.latest()
         if entry is None:
             raise NotFound(f"there is no run at {folder.uri}")
         self.id = run_id
         self.base_release: int = entry["base_release"]
+        self.inherited = _decode(entry["inherited"])
         self.stored = _decode(entry["stored"])
-        super().__init__(folder.spark, _decode(entry["inherited"]) | self.stored)
+        super().__init__(folder.spark, self.inherited | self.stored, namespace)
         self._folder = folder
         self._journal = journal
         self._lock = threading.Lock()
@@ -148,35 +183,62 @@ class Run(TableSet):
         rows: DataFrame,
         *,
         labels: Mapping[str, object] | None = None,
+        figures: Mapping[str, Column] | None = None,
         partition_by: Sequence[str] = (),
         check: Callable[[], None] | None = None,
     ) -> DataFrame:
         """Store `rows` as this run's table `name`, replacing its rows and columns, and return the stored table.
 
-        `check` is called once the rows are written. If it or the write fails, the run keeps what it had.
+        `figures` are aggregates that are taken during the write and added to the labels. `check` is called once the
+        rows are written. If it or the write fails, the run keeps what it had.
         """
+        if figures:
+            observation = Observation()
+            rows = rows.observe(observation, *(figure.alias(label) for label, figure in figures.items()))
         folder = self._write(name, rows, partition_by, check)
+        labels = {**(labels or {}), **(observation.get if figures else {})}
         if partition_by and not folder.any_data_file():
             # A partitioned write of no rows leaves no file, and so nothing for other readers to take the columns from.
             return self.store(name, rows.limit(0), labels=labels)
         self._register({name: _describe(folder, rows.schema, labels, partitioned=bool(partition_by))})
         return self.table(name)
 
-    def store_split(self, labels_by_name: Mapping[str, Mapping[str, object]], rows: DataFrame, by: str) -> None:
-        """Store several tables with the same columns in one job. Column `by` is the index of each row's table."""
+    def store_split(
+        self,
+        labels_by_name: Mapping[str, Mapping[str, object]],
+        rows: DataFrame,
+        by: str,
+        without: Mapping[str, str] | None = None,
+    ) -> None:
+        """Store several tables in one job. Column `by` is the index of each row's table.
+
+        They have the same columns, but for the one that `without` may name for a table.
+        """
         folder = self._write(next(iter(labels_by_name)), rows, [by])
-        no_rows = rows.drop(by).limit(0)
         tables = {}
         for index, (name, labels) in enumerate(labels_by_name.items()):
-            part = folder / f"{by}={index}"
+            part, no_rows = folder / f"{by}={index}", rows.drop(by, (without or {}).get(name, by)).limit(0)
             tables[name] = _describe(part if part.exists() else self._write(name, no_rows), no_rows.schema, labels)
         self._register(tables)
 
+    def store_bucketed(self, name: str, rows: DataFrame, key: str, count: int) -> DataFrame:
+        """`store` in `count` hash buckets of `key`, so that a later join on that key need not shuffle the table."""
+        folder = self._folder.fresh(name)
+        write_bucketed(rows, folder.uri, key, count)
+        self._register({name: _describe(folder, rows.schema, buckets={"key": key, "count": count})})
+        return self.table(name)
+
     def attach(self, name: str, path: SharedPath) -> DataFrame:
-        """Take existing Parquet data as this run's table `name` without copying it. The data must not change later."""
+        """Take existing Parquet files as this run's table `name`. Files that are added later are no part of it.
+
+        The files are not copied, and so must stay as they are, unless they lie in partition folders.
+        """
         rows = self.spark.read.parquet(path.literal)
-        self._register({name: _describe(path.qualified(), rows.schema)})
-        return rows
+        files = sorted(unquote(uri.rpartition("/")[2]) for uri in rows.inputFiles()) if path.is_folder() else None
+        if files and not set(files) <= set(path.names()):
+            return self.store(name, rows)
+        self._register({name: _describe(path.qualified(), rows.schema, files=files)})
+        return self.table(name)
 
     def _write(
         self, label: str, rows: DataFrame, partition_by: Sequence[str] = (), check: Callable[[], None] | None = None
@@ -192,6 +254,7 @@ class Run(TableSet):
         return target.path
 
     def _register(self, tables: Mapping[str, StoredTable]) -> None:
+        tables = {name: replace(table, run_id=self.id) for name, table in tables.items()}
         with self._lock:
             self._journal.append(lambda last: {**last, "stored": last["stored"] | _encode(tables)})
             self.stored = self.stored | tables
@@ -225,6 +288,10 @@ class Warehouse:
         """The same warehouse as a new process would find it, knowing only what is stored."""
         return Warehouse(spark or self.spark, self.root, self.namespace, catalog=self.catalog)
 
+    def beside(self, namespace: str) -> Warehouse:
+        """Another namespace under the same root."""
+        return Warehouse(self.spark, self.root, namespace, catalog=self.catalog)
+
     def begin(self, purpose: str = "run", run_id: str | None = None) -> Run:
         """Start a run from the published tables. Given the id of an existing run, carry on with that one."""
         run_id = run_id or new_run_id(purpose)
@@ -234,18 +301,18 @@ class Warehouse:
             base = self.published()
             first = {"base_release": base.number, "inherited": _encode(base.tables), "stored": {}}
             journal.append(lambda existing: existing or first)
-        return Run(run_id, folder, journal)
+        return Run(run_id, folder, journal, self.namespace)
 
     def run(self, run_id: str) -> Run:
         """An earlier run, whether it was published, rejected or left unfinished."""
         folder = self._run_folder(run_id)
-        return Run(run_id, folder, Journal(folder / "journal"))
+        return Run(run_id, folder, Journal(folder / "journal"), self.namespace)
 
     def run_ids(self) -> list[str]:
         return (self.folder / "runs").names()
 
     def published(self) -> Release:
-        return Release(self.spark, self._releases.latest())
+        return self._as_release(self._releases.latest())
 
     def at(self, run_id: str | None) -> TableSet:
         """The tables as a run sees them, or without one as they are published."""
@@ -253,7 +320,7 @@ class Warehouse:
 
     def releases(self) -> list[Release]:
         """Every release so far, newest first."""
-        return [Release(self.spark, entry) for entry in self._releases.newest_first()]
+        return [self._as_release(entry) for entry in self._releases.newest_first()]
 
     def release_of(self, run_id: str) -> Release | None:
         """The newest release that came from a run, if the run was ever published."""
@@ -262,47 +329,72 @@ class Warehouse:
         except NotFound:
             return None
         since_it_began = takewhile(lambda entry: entry["number"] > base, self._releases.newest_first())
-        return next((Release(self.spark, entry) for entry in since_it_began if entry["run_id"] == run_id), None)
+        return next((self._as_release(entry) for entry in since_it_began if entry["run_id"] == run_id), None)
 
     def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A published table."""
         return self.published().table(name, columns)
 
     def sql(self, query: str, run_id: str | None = None, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run a query on the published tables, or on those of one run."""
-        return self.at(run_id).sql(query, parameters)
+        """Run SQL on the published tables, or on those of one run.
 
-    def publish(self, run: Run) -> Release:
-        """Show readers all tables that `run` stored. Other published tables stay as they are."""
-        changed = _encode(run.stored)
-        return self._release(run.id, lambda current: current | changed)
+        Other namespaces under the same root can be named too, and are read as they are published.
+        """
+        names = SharedPath(self.spark, self.root).names()
+        mentioned = [name for name in names if _CATALOG_NAME.fullmatch(name) and name.lower() in query.lower()]
+        return self.at(run_id).sql(query, parameters, [self.beside(name).published() for name in mentioned])
+
+    def publish(self, run: Run, names: Iterable[str] | None = None, *, over: Release | None = None) -> Release:
+        """Show readers the tables that `run` stored, or those of them in `names`. Others stay as they are.
+
+        Raises `StaleRun` if another run has changed one of them since this one began, or since the release `over`.
+        """
+        changed = run.stored if names is None else {name: run.stored[name] for name in names}
+        expected = over.tables if over else run.inherited
+
+        def merged(current: dict[str, StoredTable]) -> dict[str, StoredTable]:
+            others = {name: table.run_id for name, table in current.items() if table != expected.get(name)}
+            if stale := [name for name in changed if others.get(name, run.id) != run.id]:
+                raise StaleRun(f"run {run.id}: {', '.join(stale)} changed after it began, in run {others[stale[0]]}")
+            return current | changed
+
+        return self._release(run.id, merged)
 
     def roll_back(self, run_id: str) -> Release:
         """Show readers exactly what they saw right after an earlier run was published."""
         earlier = self.release_of(run_id)
         if earlier is None:
             raise NotFound(f"run {run_id!r} was never published")
-        return self._release(run_id, lambda current: _encode(earlier.tables))
+        return self._release(run_id, lambda current: earlier.tables)
 
-    def replace(
-        self, name: str, rows: DataFrame, *, labels: Mapping | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, **store_options) -> DataFrame:
         """Store and publish one table, and return it. If the write fails, readers keep the earlier contents."""
         run = self.begin("replace")
-        stored = run.store(name, rows, labels=labels, partition_by=partition_by)
+        stored = run.store(name, rows, **store_options)
         self.publish(run)
         return stored
 
     def refresh_catalog(self) -> None:
         """Make the catalog's views match the published tables. A session with an in-memory catalog starts with this."""
-        tables = self.published().tables
-        ever_published = {name for release in self.releases() for name in release.tables}
-        self._update_views(tables, ever_published - set(tables))
+        published = self.published()
+        self._update_views(published.tables, set(published.withdrawn))
+
+    def _as_release(self, entry: dict | None) -> Release:
+        return Release(self.spark, entry, self.namespace)
+
+    def _release(self, run_id: str, change: Callable[[dict[str, StoredTable]], dict[str, StoredTable]]) -> Release:
+        def follow(entry: dict | None) -> dict:
+            last = self._as_release(entry)
+            tables = change(last.tables)
+            return {
+                "run_id": run_id,
+                "tables": _encode(tables),
+                "withdrawn": sorted({*last.withdrawn, *last.tables} - set(tables)),
+                "earlier_drops": last.newest_drops,
+            }
 
-    def _release(self, run_id: str, change: Callable[[dict], dict]) -> Release:
         before = self.published()
-        entry = self._releases.append(lambda last: {"run_id": run_id, "tables": change(last["tables"] if last else {})})
-        release = Release(self.spark, entry)
+        release = self._as_release(self._releases.append(follow))
         if self.catalog:
             changed = {name: table for name, table in release.tables.items() if before.tables.get(name) != table}
             self._update_views(changed, set(before.tables) - set(release.tables))
@@ -332,10 +424,8 @@ def new_run_id(purpose: str) -> str:
     return f"{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _describe(
-    folder: SharedPath, schema: StructType, labels: Mapping[str, object] | None = None, partitioned: bool = False
-) -> StoredTable:
-    return StoredTable(folder.uri, schema.toNullable().jsonValue(), dict(labels or {}), partitioned)
+def _describe(folder: SharedPath, schema: StructType, labels: Mapping | None = None, **layout) -> StoredTable:
+    return StoredTable(folder.uri, schema.toNullable().jsonValue(), dict(labels or {}), **layout)
 
 
 def _encode(tables: Mapping[str, StoredTable]) -> dict[str, dict]:

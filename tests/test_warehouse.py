@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallydock.sources.warehouse import NotFound, Warehouse
+from tallydock.sources.paths import SharedPath
+from tallydock.sources.warehouse import NotFound, StaleRun, Warehouse
 from tests.support import rows_of
 
 
@@ -94,6 +95,44 @@ def test_sql_resolves_plain_names_to_one_run_and_leaves_no_trace(spark, warehous
         spark.table("numbers")
 
 
+def test_qualified_names_read_the_chosen_run_and_can_be_described_and_explained(spark, tmp_path):
+    north = Warehouse(spark, tmp_path, "north")
+    north.replace("numbers", spark.range(8))
+    north.beside("south").replace("numbers", spark.range(3))
+    run = north.begin()
+    run.store("numbers", spark.sql("SELECT 'x' AS name"))
+    north.replace("later", spark.range(1))
+    query = """
+        SELECT (SELECT count(*) FROM `North` . numbers), (SELECT count(*) FROM spark_catalog.south.numbers), -- it's so
+               (SELECT count(*) FROM numbers AS north WHERE north.name = 'x'), 'north.numbers'"""
+
+    assert north.sql(query, run.id).collect() == [(1, 3, 1, "north.numbers")]
+    assert north.sql("DESCRIBE north.numbers").first().col_name == "id"
+    assert north.sql("DESCRIBE numbers", run.id).first().col_name == "name"
+    assert "ReadSchema: struct<name:string>" in north.sql("EXPLAIN TABLE north.numbers", run.id).first().plan
+    with pytest.raises(AnalysisException):
+        north.sql("TABLE north.later", run.id)
+
+
+def test_a_run_cannot_replace_what_was_published_after_it_began(spark, warehouse):
+    older = warehouse.begin()
+    older.store("t", spark.range(1))
+    warehouse.replace("t", spark.range(2))
+    with pytest.raises(StaleRun):
+        warehouse.publish(older)
+    assert warehouse.table("t").count() == 2
+
+
+def test_files_added_to_an_attached_folder_reach_no_reader(spark, tmp_path):
+    folder, warehouse = tmp_path / "in, [odd]", Warehouse(spark, tmp_path / "warehouse", "attach_test")
+    spark.range(4, numPartitions=2).write.parquet(str(folder))
+    run = warehouse.begin()
+    run.attach("t", SharedPath(spark, folder))
+    warehouse.publish(run)
+    spark.range(1).write.parquet(str(folder), mode="append")
+    assert warehouse.table("t").count() == spark.table("attach_test.t").count() == 4
+
+
 @pytest.mark.parametrize("name", ["../up", "a/b", ".hidden"])
 def test_names_cannot_lead_out_of_the_warehouse(spark, warehouse, name):
     with pytest.raises(ValueError, match="run id"):
