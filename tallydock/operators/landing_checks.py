@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.csv_fields import typed, unquote
+from tallydock.functions.sql_text import literal
 from tallydock.operators.csv_records import parse_records, split_into_fields
 from tallydock.schema import IMPORTED_TABLES
 from tallydock.session import report_frame
@@ -15,6 +16,7 @@ from tallydock.sources.landing import Landing, LandingFile
 
 # Each value is of one kind. A column's type follows from the set of kinds in it, which is kept as a bit mask.
 _WHOLE, _FRACTIONAL, _TIMESTAMP, _TEXT = 1, 2, 4, 8
+_PLAIN_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?\z"
 
 
 def count_records(landing: Landing, files: Sequence[LandingFile]) -> DataFrame:
@@ -66,6 +68,39 @@ def infer_types(landing: Landing, file: LandingFile) -> dict[str, str]:
     return {row.column_name: row.inferred_type for row in infer_schemas(landing, [file]).collect()}
 
 
+def lossless_types(landing: Landing, files: Sequence[LandingFile]) -> dict[str, dict[str, str]]:
+    """For each file, column types under which no value loses anything, judged by all values in one scan.
+
+    Numbers are `bigint` if they can be, and else a decimal with room for the longest. A column stays text if it has a
+    code such as `007`, or needs over 38 digits. Columns with the same name share a type.
+    """
+    is_number = f"value RLIKE {literal(_PLAIN_NUMBER)}"
+    whole_digits = "length(ltrim('-', substring_index(value, '.', 1)))"
+    figures = (
+        split_into_fields(landing, files)
+        .selectExpr("file_name", "inline(if(shaped, arrays_zip(header, fields), NULL)) AS (name, field)")
+        .selectExpr("file_name", "name", f"{unquote('field')} AS value")
+        .where("value IS NOT NULL")
+        .groupBy("file_name", "name")
+        .agg(
+            F.expr(f"every({is_number}) AS numbers"),
+            F.expr(f"every({typed('value', 'bigint')} IS NOT NULL) AS whole"),
+            F.expr(f"every({typed('value', 'timestamp')} IS NOT NULL) AS instants"),
+            F.expr(f"max({whole_digits}) AS digits"),
+            F.expr("max(length(split_part(value, '.', 2))) AS scale"),
+        )
+    )
+    types = {file.name: {} for file in files}
+    for file_name, name, numbers, whole, instants, digits, scale in figures.collect():
+        if numbers and whole:
+            types[file_name][name] = "bigint"
+        elif numbers and digits + scale <= 38:
+            types[file_name][name] = f"decimal({18 if digits + scale <= 18 else 38},{scale})"
+        elif instants:
+            types[file_name][name] = "timestamp"
+    return types
+
+
 def schema_drift(landing: Landing) -> DataFrame:
     """Columns that were `added`, `removed` or `retyped` from one drop file of a table to its next one with records."""
     schemas = (

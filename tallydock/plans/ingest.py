@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.file_names import route
 from tallydock.operators.audits import LINE_ITEM_CHECKS, Check, count_violations
 from tallydock.operators.csv_records import malformed, parse_records
-from tallydock.operators.landing_checks import infer_types
+from tallydock.operators.landing_checks import lossless_types
 from tallydock.plans.outcomes import Progress, RunFailed
 from tallydock.schema import COLUMN_TYPES, LINE_ITEMS
 from tallydock.session import PARALLEL_JOBS, report_frame, run_concurrently
@@ -75,12 +75,17 @@ class DropOutcome:
 
 
 def import_file(
-    run: Run, landing: Landing, file_name: str, table: str, types: Mapping[str, str] | None = COLUMN_TYPES
+    run: Run,
+    landing: Landing,
+    file_name: str,
+    table: str,
+    types: Mapping[str, str] | None = COLUMN_TYPES,
+    overrides: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Store one CSV file as a table of the run, with all columns of its header, in a single pass.
 
-    Columns not named in `types` are strings; with `types=None` all are inferred from the file first. One malformed
-    record fails the import and leaves the run as it was.
+    Columns not named in `types` are strings; with `types=None` all are first inferred from the file, such that no value
+    loses anything. `overrides` go before either. One malformed record fails the import and leaves the run as it was.
     """
     file = _importable(run, landing, file_name)
     faults = Observation()
@@ -90,7 +95,8 @@ def import_file(
             raise ImportFailed(run.id, f"{file_name} has {count} malformed records, such as a {faults.get['example']}")
 
     try:
-        parsed = parse_records(landing, [file], file.header, infer_types(landing, file) if types is None else types)
+        types = lossless_types(landing, [file])[file.name] if types is None else types
+        parsed = parse_records(landing, [file], file.header, {**types, **(overrides or {})})
         example = F.expr("max(reason || coalesce(' in ' || column_name, '')) AS example")
         rows = parsed.observe(faults, F.expr("count(reason) AS records"), example).select("row.*")
         return run.store(table, rows, labels=_origin(file), check=require_well_formed)
@@ -106,22 +112,25 @@ def import_tables(
     sources: Mapping[str, str],
     *,
     types: Mapping[str, str] | None = COLUMN_TYPES,
+    overrides: Mapping[str, Mapping[str, str]] | None = None,
     at_once: int = PARALLEL_JOBS,
     progress: Progress | None = None,
 ) -> None:
-    """Import files side by side. `sources` maps each file name to its table.
+    """Import files side by side. `sources` maps each file name to its table, and `overrides` a table to column types.
 
     Of several files for one table the last is stored, but all must be sound. A run that was stopped and is carried on
     skips the files it has stored already, unless they have landed anew since.
     """
     files = [_importable(run, landing, name) for name in sources]
     final = {sources[file.name]: file for file in files}
-    if replaced := [file for file in files if file not in final.values()]:
-        if fault := malformed(parse_records(landing, replaced, types=types or {})).first():
+    overrides = overrides or {}
+    for file in files:
+        declared = {**(types or {}), **overrides.get(sources[file.name], {})}
+        if file not in final.values() and (fault := malformed(parse_records(landing, [file], types=declared)).first()):
             raise ImportFailed(run.id, f"{fault.file_name} has malformed records, such as a {fault.reason}")
 
     def load(table: str) -> None:
-        import_file(run, landing, final[table].name, table, types)
+        import_file(run, landing, final[table].name, table, types, overrides.get(table))
         log.info("run %s: imported %s as %s", run.id, final[table].name, table)
         if progress:
             progress(table)
@@ -183,11 +192,15 @@ def ingest(
 
 
 def ingest_drops(
-    warehouse: Warehouse, landing: Landing, checks: Sequence[Check] = LINE_ITEM_CHECKS
+    warehouse: Warehouse,
+    landing: Landing,
+    checks: Sequence[Check] = LINE_ITEM_CHECKS,
+    drop_dates: Sequence[str] | None = None,
 ) -> list[DropOutcome]:
-    """Work through every drop newer than the published one. A rejected drop doesn't hold up later ones.
+    """Work through `drop_dates`, or else every drop newer than any that was published. A rollback therefore holds.
 
-    Drops are full snapshots, so they are staged and audited side by side. Only publishing goes in date order.
+    Drops are full snapshots, so they are staged and audited side by side, and a rejected one doesn't hold up later
+    ones. Only publishing goes in date order.
     """
 
     def stage(drop_date: str) -> tuple[str, Run, AuditReport | None]:
@@ -199,15 +212,15 @@ def ingest_drops(
             return drop_date, run, None
         return drop_date, run, audit(run, checks)
 
-    current = warehouse.published().source_drop(LINE_ITEMS) or ""
-    waiting = [drop_date for drop_date in landing.drop_dates() if drop_date > current]
-    outcomes = []
-    for drop_date, run, report in run_concurrently(warehouse.spark, stage, waiting):
+    release, outcomes = warehouse.published(), []
+    if drop_dates is None:
+        drop_dates = [date for date in landing.drop_dates() if date > release.newest_drops.get(LINE_ITEMS, "")]
+    for drop_date, run, report in run_concurrently(warehouse.spark, stage, sorted(drop_dates)):
         if report and report.passed:
-            warehouse.publish(run)
+            release = warehouse.publish(run, over=release)
         elif report:
             log.warning("%s", AuditFailed(run.id, report))
-        outcomes.append(DropOutcome(drop_date, run.id, report, warehouse.published()))
+        outcomes.append(DropOutcome(drop_date, run.id, report, release))
     return outcomes
 
 
@@ -220,7 +233,8 @@ def reload_table(warehouse: Warehouse, landing: Landing, file_name: str, table:
 
 
 def _origin(file: LandingFile) -> dict[str, object]:
-    return {"file_name": file.name, "landed_micros": file.landed_micros, "drop_date": file.drop_date}
+    arrival = {"file_name": file.name, "landed_micros": file.landed_micros}
+    return {**arrival, "drop_date": file.drop_date, "header": list(file.header)}
 
 
 def _importable(run: Run, landing: Landing, file_name: str) -> LandingFile:
@@ -229,6 +243,6 @@ def _importable(run: Run, landing: Landing, file_name: str) -> LandingFile:
         raise ImportFailed(run.id, f"{file_name} is missing")
     if not file.header:
         raise ImportFailed(run.id, f"{file_name} has zero bytes")
-    if len({name.lower() for name in file.header if name}) < len(file.header):
-        raise ImportFailed(run.id, f"{file_name} has empty or repeated column names")
+    if not file.header_line:
+        raise ImportFailed(run.id, f"{file_name} starts with no column names")
     return file

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.money import TOTAL
 from tallydock.functions.sql_text import literal
+from tallydock.operators.audits import null_report
 from tallydock.schema import COLUMN_TYPES, LINE_ITEMS
 from tallydock.session import report_frame
 from tallydock.sources.warehouse import TableSet
@@ -18,7 +20,7 @@ def describe_tables(tables: TableSet) -> DataFrame:
     """Each table's `source_drop`, `column_names` and `row_count`, and the `revenue` of the line items."""
     listing = report_frame(
         tables.spark,
-        [(name, tables.source_drop(name), ",".join(table.columns)) for name, table in tables.tables.items()],
+        [(name, tables.source_drop(name), ",".join(table.header)) for name, table in tables.tables.items()],
         "table_name string, source_drop string, column_names string",
     )
     rows = reduce(
@@ -33,3 +35,21 @@ def describe_tables(tables: TableSet) -> DataFrame:
         F.expr("count(*) AS row_count"), F.expr(f"cast(sum(line_total) AS {TOTAL}) AS revenue")
     )
     return listing.join(figures, "table_name", "left").fillna(0, ["row_count"])
+
+
+def describe_columns(tables: TableSet, names: Sequence[str]) -> DataFrame:
+    """Each column of these imported tables: its name and place in its file, how it is stored, its rows and nulls."""
+    listing = report_frame(
+        tables.spark,
+        [
+            (name, header_name, table.labels["file_name"], position, column.name, column.dataType.simpleString())
+            for name, table in ((name, tables.tables[name]) for name in names)
+            for position, (header_name, column) in enumerate(zip(table.header, table.struct, strict=True), 1)
+        ],
+        "table_name string, column_name string, file_name string, position int, stored_name string, stored_type string",
+    )
+    if not names:
+        return listing.selectExpr("*", "0L AS row_count", "0L AS null_count")
+    counts = null_report({name: tables.table(name) for name in names}).withColumnRenamed("column_name", "stored_name")
+    described = F.broadcast(listing).join(counts, ["table_name", "stored_name"])
+    return described.select(*listing.columns, "row_count", "null_count")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.versions import judge_lines, offending_lines
 from tallydock.plans.ingest import ImportFailed, audit_and_publish, import_file
-from tallydock.schema import LINE_ID, LINE_ITEMS, PRODUCT_ID
+from tallydock.schema import LINE_ID, LINE_ITEMS, PRODUCT_ID, SPLIT_COLUMN
 from tallydock.session import report_frame, run_concurrently
 from tallydock.sources.landing import Landing, LandingFile
 from tallydock.sources.warehouse import Run, Warehouse
@@ -59,7 +59,7 @@ def repair_and_publish(warehouse: Warehouse, run: Run) -> None:
     labels = run.tables[LINE_ITEMS].labels
     if not labels.get("repaired"):
         judged = judge_lines(run.table_with_defaults(LINE_ITEMS))
-        # The quarantine is stored first, so a repair that is repeated after a stop loses no line.
-        run.store(LINE_QUARANTINE, judged.where("verdict != 'kept'"))
-        run.store(LINE_ITEMS, judged.where("verdict = 'kept'").drop("verdict"), labels=labels | {"repaired": True})
+        sides = judged.withColumn(SPLIT_COLUMN, F.expr("int(verdict != 'kept')"))
+        tables = {LINE_ITEMS: labels | {"repaired": True, "header": judged.columns[:-1]}, LINE_QUARANTINE: {}}
+        run.store_split(tables, sides, by=SPLIT_COLUMN, without={LINE_ITEMS: "verdict"})
     audit_and_publish(warehouse, run)

@@ -6,10 +6,11 @@ import hashlib
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallydock.plans.outcomes import Progress, RunFailed
 from tallydock.sources.warehouse import Run, TableSet
@@ -23,12 +24,16 @@ class StepFailed(RunFailed):
 
 @dataclass(frozen=True)
 class Step:
-    """Builds the table `name`. `build` is given only the tables and parameters that the step names."""
+    """Builds the table `name`. `build` is given only the tables and parameters that the step names.
+
+    `figures` are SQL aggregates over the result, which are kept in the table's labels.
+    """
 
     name: str
     inputs: tuple[str, ...]
     parameters: tuple[str, ...]
     build: Callable[[TableSet, dict[str, object]], DataFrame]
+    figures: Mapping[str, str] = field(default_factory=dict)
 
 
 def step(function: Callable[..., DataFrame], name: str | None = None, inputs: Sequence[str] | None = None) -> Step:
@@ -83,8 +88,9 @@ def _build(run: Run, current: Step, parameters: Mapping[str, object]) -> bool:
         return False
     drop_date = max(filter(None, map(run.source_drop, inputs)), default=None)
     try:
-        rows = current.build(TableSet(run.spark, inputs), values)
-        run.store(current.name, rows, labels={"built_from": built_from, "drop_date": drop_date})
+        rows = current.build(TableSet(run.spark, inputs, run.namespace), values)
+        figures = {name: F.expr(figure) for name, figure in current.figures.items()}
+        run.store(current.name, rows, labels={"built_from": built_from, "drop_date": drop_date}, figures=figures)
     except Exception as error:
         raise StepFailed(run.id, f"step {current.name} failed") from error
     return True
