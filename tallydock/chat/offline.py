@@ -15,6 +15,9 @@ class WordTagger:
     def __call__(self, request: ChatRequest) -> str:
         description = request.prompt.removeprefix(self._before).removesuffix(self._after)
         self.admit(description, request.attempt)
+        return self.reply(description)
+
+    def reply(self, description: str) -> str:
         return ", ".join(sorted(set(description.split(" ")) - {""}))
 
     def admit(self, description: str, attempt: int) -> None:
@@ -53,5 +56,24 @@ class StrictTagger(WordTagger):
             raise ValueError("empty description")
 
 
+class LengthTagger(WordTagger):
+    """Replies with its name and the description's length, so that each reply shows who gave it.
+
+    It is unavailable for lengths that are a multiple of `fails_one_in`.
+    """
+
+    def __init__(self, name: str, fails_one_in: int | None = None):
+        super().__init__()
+        self.name = name
+        self.fails_one_in = fails_one_in
+
+    def admit(self, description: str, attempt: int) -> None:
+        if self.fails_one_in and len(description) % self.fails_one_in == 0:
+            raise RuntimeError("unavailable")
+
+    def reply(self, description: str) -> str:
+        return f"{self.name} {len(description)}"
+
+
 def skip_wait(seconds: int) -> None:
     """A `CallPolicy.sleep` for dry runs: waits are still recorded, but not slept."""

@@ -13,13 +13,13 @@ from pyspark.sql import SparkSession
 from tallydock.functions.file_names import DEFAULT_PREFIX, drop_file_name
 from tallydock.operators.enrichment import Tagger, configured_model
 from tallydock.plans.flow import run_flow
-from tallydock.plans.ingest import require_audits
 from tallydock.plans.insights import build_tables, insight_steps
 from tallydock.plans.inventory import describe_tables
 from tallydock.plans.outcomes import RunFailed
+from tallydock.plans.tagging import repair_failed
 from tallydock.schema import COLUMN_TYPES, IMPORTED_TABLES
 from tallydock.session import get_session
-from tallydock.sources.warehouse import NotFound, Warehouse
+from tallydock.sources.warehouse import NotFound, StaleRun, Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallydock").setLevel(logging.INFO)
     try:
         args.command(Warehouse(get_session(), args.root, args.namespace), args)
-    except (RunFailed, NotFound, AnalysisException) as failure:
+    except (RunFailed, StaleRun, NotFound, AnalysisException) as failure:
         print(f"{failure}: {failure.__cause__}" if failure.__cause__ else failure, file=sys.stderr)
         return 1
     return 0
@@ -46,20 +46,21 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
         types=None if args.infer_types else COLUMN_TYPES,
     )
     print(f"published {len(release.tables)} tables as release {release.number}")
+    if release.failed_rows:
+        print(f"tagging failed for {release.failed_rows} products; `repair` asks for them again")
 
 
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
     steps = insight_steps(_tagger(warehouse.spark, args.tags))
-    if args.run:
-        run = warehouse.run(args.run)
-        # Publishing the insights would publish the run's imports along with them.
-        if not args.preview:
-            require_audits(run)
-    print(build_tables(warehouse, steps, publish=not args.preview, run_id=args.run).id)
+    existing_id = args.run and warehouse.run(args.run).id
+    print(build_tables(warehouse, steps, publish=not args.preview, run_id=existing_id).id)
+
+
+def _repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    print(f"{repair_failed(warehouse, _tagger(warehouse.spark, 'hosted')).failed_rows} rows still failed")
 
 
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    warehouse.refresh_catalog()
     warehouse.sql(args.sql, args.run).show(args.rows, truncate=False)
 
 
@@ -125,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("sql")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
+    command("repair", _repair, "ask the hosted model again for the products whose tagging failed")
     command("tables", _tables, "list the tables with their rows and columns", on_run)
     command("schema", _schema, "show the columns and types of a table", on_run).add_argument("table")
     command("history", _history, "list the releases, newest first, and the unpublished runs")

@@ -24,6 +24,9 @@ from tallydock.schema import PRODUCT_ID
 # The small client code travels with each task, so that this package need not be installed on executors.
 cloudpickle.register_pickle_by_value(chat)
 
+STAND_IN = "offline stand-in"
+FAILED_ROWS = "count(if(failed, 1, NULL))"
+
 _ANSWER_SCHEMA = "llm_tags string, failed boolean, attempts int, wait_seconds int"
 _ANSWER_TYPE = pa.struct(
     {"llm_tags": pa.string(), "failed": pa.bool_(), "attempts": pa.int32(), "wait_seconds": pa.int32()}
@@ -35,8 +38,8 @@ class Tagger:
     """A model client and how to use it.
 
     Rows are spread evenly over `workers` tasks, because a model call takes far longer than moving its row. By default
-    there is a task per core or per input file, whichever is more. Each running task has at most `policy.in_flight`
-    requests open, so `workers` also bounds the load on the model.
+    there is a task for every `rows_per_task`, so that a lost task repeats few paid calls, and at least one per core and
+    input file. Each running task has at most `policy.in_flight` requests open, which bounds the load on the model.
 
     With `share_replies`, equal descriptions within a task's batch of rows share one call and its outcome, so that a
     much-copied description costs next to nothing.
@@ -48,12 +51,25 @@ class Tagger:
     system: str = SYSTEM_MESSAGE
     workers: int | None = None
     share_replies: bool = True
+    rows_per_task: int | None = 2000
+    name: str | None = None
 
     @classmethod
     def offline(cls, model: ChatModel | None = None, **options) -> Tagger:
         """A tagger for dry runs, with a stand-in model and waits that are recorded but not slept."""
+        options = {"name": STAND_IN, "rows_per_task": None, **options}
         return cls(model or WordTagger(), CallPolicy(sleep=skip_wait), **options)
 
+    def enrich(self, products: DataFrame, *details: str) -> DataFrame:
+        """`tag` in the form that every job stores: with the flag `failed`, and `signed`."""
+        return self.signed(self.tag(products, "failed", *details))
+
+    def signed(self, tagged: DataFrame) -> DataFrame:
+        """Add which client each described row was `tagged_by`, and in how many `passes` it has been asked for."""
+        name = self.name or getattr(self.model, "model", None) or getattr(self.model, "__name__", "unnamed")
+        asked = F.col("description").isNotNull()
+        return tagged.withColumns({"tagged_by": F.when(asked, str(name)), "passes": asked.cast("int")})
+
     def tag(self, rows: DataFrame, *details: str) -> DataFrame:
         """Append `llm_tags`: the reply for the row's own `description`, or `Error: ` and what went wrong.
 
@@ -67,15 +83,17 @@ class Tagger:
 
         # Being nondeterministic keeps the optimizer from copying the call into filters and projections.
         call = F.arrow_udf(answer, _ANSWER_SCHEMA).asNondeterministic()
-        spread = rows.repartition(self.workers or _default_workers(rows))
+        spread = rows.repartition(self.workers or _default_workers(rows, self.rows_per_task))
         answered = spread.withColumn("_answer", call(prompt_for("description", self.template)))
         added = {name: F.expr(f"_answer.{name}") for name in ("llm_tags", *details)}
         return answered.withColumns(added).drop("_answer")
 
 
-def _default_workers(rows: DataFrame) -> int:
-    files = 0 if rows.isStreaming else len(rows.inputFiles())
-    return max(rows.sparkSession.sparkContext.defaultParallelism, files)
+def _default_workers(rows: DataFrame, rows_per_task: int | None) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return cores
+    return max(cores, len(rows.inputFiles()), -(-rows.count() // rows_per_task) if rows_per_task else 0)
 
 
 def configured_model(spark: SparkSession) -> HostedModel | None:

@@ -28,6 +28,7 @@ def run_flow(
     """Import, audit and publish the files into the warehouse's namespace; then build and publish the steps' tables.
 
     The two stages are separate runs, so the imports stay published if a step fails. Failures are raised as `RunFailed`.
+    Model calls that fail don't stop it: the release's `failed_rows` counts them, and `repair_failed` asks again.
 
     Calling again with the same `flow_id` carries on where the flow stopped: finished tables are kept, half-written
     ones are built again, and a stage that was published is skipped.

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from tallydock.operators.enrichment import Tagger
+from tallydock.operators.audits import LINE_ITEM_CHECKS, Check
+from tallydock.operators.enrichment import FAILED_ROWS, Tagger
 from tallydock.operators.marts import product_mart, supplier_mart
+from tallydock.plans.ingest import require_audits
 from tallydock.plans.outcomes import Progress
 from tallydock.plans.steps import Step, run_steps, step
 from tallydock.schema import ENRICHED_PRODUCTS, LINE_ITEMS, PRODUCT_MART, PRODUCTS, SUPPLIER_LOOKUP, SUPPLIER_MART
 from tallydock.sources.warehouse import Run, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def insight_steps(tagger: Tagger | None) -> list[Step]:
     """The standard steps. Without a tagger, enrichment is left out and the marts read the plain catalog."""
@@ -18,7 +24,9 @@ def insight_steps(tagger: Tagger | None) -> list[Step]:
         step(product_mart, PRODUCT_MART, [LINE_ITEMS, ENRICHED_PRODUCTS if tagger else PRODUCTS]),
         step(supplier_mart, SUPPLIER_MART, [PRODUCT_MART, SUPPLIER_LOOKUP]),
     ]
-    return [step(tagger.tag, ENRICHED_PRODUCTS, [PRODUCTS]), *marts] if tagger else marts
+    if tagger is None:
+        return marts
+    return [replace(step(tagger.enrich, ENRICHED_PRODUCTS, [PRODUCTS]), figures={"failed_rows": FAILED_ROWS}), *marts]
 
 
 def build_tables(
@@ -28,15 +36,21 @@ def build_tables(
     parameters: Mapping[str, object] | None = None,
     publish: bool = True,
     run_id: str | None = None,
+    checks: Sequence[Check] = LINE_ITEM_CHECKS,
     progress: Progress | None = None,
 ) -> Run:
     """Build the steps' tables in a run, then publish them together. If one fails, none is published.
 
-    The run is a new one over the published tables, unless `run_id` names one that exists. With `publish` off the
+    The run is a new one over the published tables, unless `run_id` names one that exists. What that has staged
+    itself is never published from here, and must pass `checks` before anything built on it is. With `publish` off the
     result stays private, as a preview.
     """
     run = warehouse.begin("insights", run_id)
+    if publish:
+        require_audits(run, [check for check in checks if check.table in run.stored])
     run_steps(run, steps, parameters, progress)
+    if run.failed_rows:
+        log.warning("run %s: %d rows hold an error instead of tags", run.id, run.failed_rows)
     if publish:
-        warehouse.publish(run)
+        warehouse.publish(run, [each.name for each in steps])
     return run

@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.sql_text import identifier
-from tallydock.learning.vocabulary import merge_tags
-from tallydock.operators.enrichment import Tagger, product_tags
+from tallydock.functions.text import reply_tags
+from tallydock.learning.vocabulary import merge_tags, score_merges
+from tallydock.operators.enrichment import FAILED_ROWS, Tagger
 from tallydock.operators.skew import join_lookup
 from tallydock.schema import ENRICHED_PRODUCTS
-from tallydock.session import report_frame
-from tallydock.sources.warehouse import Warehouse
+from tallydock.session import materialize
+from tallydock.sources.warehouse import Run, TableSet, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,8 @@ REPLIES = "model_replies"
 TAG_TERMS = "tag_terms"
 TAG_VOCABULARY = "tag_vocabulary"
 
+_REPLY_SCHEMA = "description string, llm_tags string, failed boolean"
+
 
 class TaggedCatalog(NamedTuple):
     """The stored enriched table, and how many of its rows hold an error instead of tags."""
@@ -30,25 +33,31 @@ class TaggedCatalog(NamedTuple):
     failed_rows: int
 
 
-def tag_catalog(warehouse: Warehouse, products: DataFrame, tagger: Tagger, *details: str) -> TaggedCatalog:
-    """Tag every product and replace the enriched table. `details` are as for `Tagger.tag`."""
-    tagged = tagger.tag(products, *dict.fromkeys([*details, "failed"]))
-    return _publish(warehouse, tagged, keep_failed="failed" in details)
-
-
-def tag_for_repair(warehouse: Warehouse, products: DataFrame, tagger: Tagger) -> TaggedCatalog:
-    """`tag_catalog` with the columns that `repair_failed` needs: `failed`, and the `passes` that asked for each row."""
-    return _publish(warehouse, tagger.tag(products, "failed").selectExpr("*", "int(description IS NOT NULL) AS passes"))
+def tag_catalog(
+    warehouse: Warehouse, products: DataFrame, tagger: Tagger, *details: str, publish: bool = True
+) -> TaggedCatalog:
+    """Tag every product and replace the enriched table, or only stage it. `details` are as for `Tagger.tag`."""
+    return _store(warehouse, warehouse.begin("tagging"), tagger.enrich(products, *details), publish)
 
 
 def repair_failed(warehouse: Warehouse, tagger: Tagger) -> TaggedCatalog:
-    """Ask again for the stored rows that failed, and for no others.
+    """Ask again for the published rows that failed, and for no others. All other tables stay as they are.
 
     They are found by their flag and not by their text, since a sound reply may well start with `Error: `.
     """
-    stored = warehouse.table(ENRICHED_PRODUCTS)
-    retried = tagger.tag(stored.where("failed"), "failed").withColumn("passes", F.expr("passes + 1"))
-    return _publish(warehouse, stored.where("NOT failed").unionByName(retried))
+    run = warehouse.begin("repair")
+    stored = run.table(ENRICHED_PRODUCTS)
+    details = [name for name in ("attempts", "wait_seconds") if (name, "int") in stored.dtypes]
+    retried = tagger.enrich(stored.where("failed").withColumnRenamed("passes", "_earlier"), *details)
+    retried = retried.withColumn("passes", F.expr("passes + _earlier")).drop("_earlier")
+    repaired = stored.where("NOT failed").unionByName(retried)
+    return _store(warehouse, run, repaired, drop_date=run.source_drop(ENRICHED_PRODUCTS))
+
+
+def stored_replies(tables: TableSet) -> DataFrame:
+    """Every sound reply that `tag_new_descriptions` has paid for. Each of its runs adds a table and rewrites none."""
+    names = [name for name in tables.tables if name.startswith(REPLIES)]
+    return tables.stacked(names, _REPLY_SCHEMA).where("NOT failed")
 
 
 def tag_new_descriptions(warehouse: Warehouse, products: DataFrame, tagger: Tagger) -> DataFrame:
@@ -58,40 +67,43 @@ def tag_new_descriptions(warehouse: Warehouse, products: DataFrame, tagger: Tagg
     The store is keyed by description alone, so use another namespace for another model or template.
     """
     run = warehouse.begin("tagging")
-    if REPLIES in run.tables:
-        known = run.table(REPLIES, ["description", "llm_tags", "failed"]).where("NOT failed")
-    else:
-        known = report_frame(run.spark, [], "description string, llm_tags string, failed boolean")
-    unseen = products.select("description").dropna().distinct().join(known, "description", "left_anti")
-    replies = run.store(
-        REPLIES,
-        known.selectExpr("*", "'reused' AS tag_source").union(tagger.tag(unseen, "failed").selectExpr("*", "'model'")),
+    known = stored_replies(run)
+    unseen = materialize(products.select("description").dropna().distinct().join(known, "description", "left_anti"))
+    new = run.store(f"{REPLIES}_{run.base_release + 1}", tagger.tag(unseen, "failed"))
+    replies = known.selectExpr("*", "'reused' AS tag_source").union(new.selectExpr("*", "'model'"))
+    tagged = join_lookup(products, replies, "description", "left").select(
+        *map(identifier, products.columns), "llm_tags", F.expr("failed <=> true AS failed"), "tag_source"
     )
-    tagged = join_lookup(products, replies.drop("failed"), "description", "left")
-    enriched = run.store(ENRICHED_PRODUCTS, tagged.select(*map(identifier, products.columns), "llm_tags", "tag_source"))
-    warehouse.publish(run)
-    return enriched
+    return _store(warehouse, run, tagger.signed(tagged)).rows
 
 
-def build_vocabulary(warehouse: Warehouse, enriched: DataFrame, namer: Tagger) -> DataFrame:
-    """Store a map from each tag of an enriched catalog to one tag per meaning.
+def build_vocabulary(
+    warehouse: Warehouse, replies: DataFrame, namer: Tagger | None = None, reviews: DataFrame | None = None
+) -> DataFrame:
+    """Store a map from each tag in `replies`, which have `description` and `llm_tags`, to one tag per meaning.
 
-    `namer` is asked once per distinct tag for the usual term for it. Tags that get the same term are merged, as are
-    those that differ only in spelling. Its answers are stored too, so that a surprising merge can be traced.
+    Tags are merged by spelling and by the products that they are used on. A `namer` is also asked once per distinct tag
+    for the usual term for it, and its answers are stored, so that a surprising merge can be traced. `reviews` of pairs
+    of tags only measure the result.
     """
-    run = warehouse.begin("vocabulary")
-    counts = product_tags(enriched).groupBy("tag").agg(F.expr("count(*) AS uses"))
-    named = namer.tag(counts.selectExpr("*", "tag AS description"), "failed")
-    terms = run.store(TAG_TERMS, named.selectExpr("tag", "uses", "if(failed, NULL, llm_tags) AS synonym"))
-    vocabulary = run.store(TAG_VOCABULARY, merge_tags(terms, synonyms=terms.where("trim(synonym) != ''")))
+    run, synonyms = warehouse.begin("vocabulary"), None
+    if namer:
+        tags = replies.selectExpr(f"explode({reply_tags('llm_tags')}) AS description").distinct()
+        named = namer.tag(materialize(tags), "failed")
+        terms = run.store(TAG_TERMS, named.selectExpr("description AS tag", "if(failed, NULL, llm_tags) AS synonym"))
+        synonyms = terms.where("trim(synonym) != ''")
+    vocabulary = run.store(TAG_VOCABULARY, merge_tags(replies, synonyms))
+    if reviews is not None:
+        evaluation = run.store(f"{TAG_VOCABULARY}_evaluation", score_merges(vocabulary, reviews))
+        log.info("%s on reviewed pairs: %s", TAG_VOCABULARY, evaluation.first().asDict())
     warehouse.publish(run)
     return vocabulary
 
 
-def _publish(warehouse: Warehouse, tagged: DataFrame, keep_failed: bool = True) -> TaggedCatalog:
-    outcome = Observation()
-    observed = tagged.observe(outcome, F.expr("count(if(failed, 1, NULL)) AS failed_rows"))
-    stored = warehouse.replace(ENRICHED_PRODUCTS, observed if keep_failed else observed.drop("failed"))
-    if failed_rows := outcome.get["failed_rows"]:
-        log.warning("tagging failed for %d products", failed_rows)
-    return TaggedCatalog(stored, failed_rows)
+def _store(warehouse: Warehouse, run: Run, tagged: DataFrame, publish: bool = True, **labels) -> TaggedCatalog:
+    stored = run.store(ENRICHED_PRODUCTS, tagged, labels=labels, figures={"failed_rows": F.expr(FAILED_ROWS)})
+    if publish:
+        warehouse.publish(run)
+    if run.failed_rows:
+        log.warning("tagging failed for %d products", run.failed_rows)
+    return TaggedCatalog(stored, run.failed_rows)

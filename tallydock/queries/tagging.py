@@ -8,16 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.chat.calls import ChatModel
-from tallydock.chat.offline import OverloadedTagger, StrictTagger, ThrottledTagger, WordTagger
+from tallydock.chat.offline import OverloadedTagger, StrictTagger, ThrottledTagger
 from tallydock.chat.prompts import SYNONYM_TEMPLATE, TAG_TEMPLATE
 from tallydock.functions.text import prompt_for
 from tallydock.operators.csv_records import parse_records, well_formed
-from tallydock.operators.enrichment import Tagger, configured_model
+from tallydock.operators.enrichment import STAND_IN, Tagger, configured_model
 from tallydock.operators.revenue_reports import tag_revenue
 from tallydock.plans import tagging
 from tallydock.queries.common import CURRENT_DROP, FIRST_DROP
 from tallydock.queries.shared_sql import LANDING_SQL, OFFLINE_REPLY_SQL, typed_rows_sql
-from tallydock.schema import ENRICHED_PRODUCTS, IMPORTED_TABLES, LINE_ITEMS, PRODUCT_ID, PRODUCTS
+from tallydock.schema import (
+    ENRICHED_PRODUCTS,
+    IMPORTED_TABLES,
+    LINE_ITEMS,
+    PRODUCT_ID,
+    PRODUCTS,
+    TAG_REPLIES,
+    TAG_REVIEWS,
+)
 from tallydock.session import materialize
 from tallydock.sources.landing_capture import LandingCapture
 from tallydock.sources.tables import read_table
@@ -25,6 +33,8 @@ from tallydock.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_ENRICHED_COLUMNS = (*IMPORTED_TABLES[PRODUCTS], "llm_tags")
+
 
 def render_prompt(spark: SparkSession, data_dir: str, template: str = TAG_TEMPLATE) -> DataFrame:
     """Each product's tagging request, to look over or send in bulk before paying for model calls."""
@@ -41,7 +51,7 @@ def product_data_enriched(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, tagger: Tagger | None = None
 ) -> DataFrame:
     """Store the catalog with the model's reply for each product as `llm_tags`."""
-    return _tag_catalog(spark, data_dir, warehouse, tagger or Tagger.offline())
+    return _tag_catalog(spark, data_dir, warehouse, tagger or Tagger.offline()).select(*_ENRICHED_COLUMNS)
 
 
 PRODUCT_DATA_ENRICHED_SQL = f"SELECT *, {OFFLINE_REPLY_SQL} AS llm_tags FROM product_data"
@@ -58,13 +68,14 @@ TAGGED_DESCRIPTIONS_SQL = f"SELECT customer_product_id, description, {OFFLINE_RE
 def llm_enrich_hosted(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Tag the catalog with the hosted model that the session's `spark.tallydock.chat.*` settings name.
 
-    Where no model is set up this is a dry run with the offline stand-in, and `tagged_by` says so.
+    Where no model is set up this is a dry run with the offline stand-in. `tagged_by` says so in the stored table, which
+    stays unpublished so that it cannot replace tags that were paid for.
     """
     model = configured_model(spark)
     if model is None:
         log.warning("spark.tallydock.chat.url is not set, so the catalog is tagged by the offline stand-in")
-    tagged = _tag_catalog(spark, data_dir, warehouse, Tagger(model) if model else Tagger.offline(), "failed")
-    return tagged.withColumn("tagged_by", F.lit(model.model if model else "offline stand-in"))
+    tagger = Tagger(model) if model else Tagger.offline()
+    return _tag_catalog(spark, data_dir, warehouse, tagger, publish=model is not None).drop("passes")
 
 
 def llm_enrich_retry(
@@ -89,7 +100,7 @@ def llm_enrich_errors(
 ) -> DataFrame:
     """Tag through a model that rejects some descriptions. Each failure spoils its own row only, and all are counted."""
     tagger = tagger or Tagger.offline(StrictTagger(), share_replies=False)
-    tagged = _tag_catalog(spark, data_dir, warehouse, tagger, "failed")
+    tagged = _tag_catalog(spark, data_dir, warehouse, tagger)
     return tagged.select(PRODUCT_ID, "llm_tags", "failed")
 
 
@@ -105,7 +116,7 @@ FROM (
 def enrich_repair_failed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Tag while the model is overloaded, then ask again for just the failed rows once it has mostly recovered."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    tagging.tag_for_repair(warehouse, read_table(spark, data_dir, PRODUCTS), Tagger.offline(OverloadedTagger(one_in=3)))
+    tagging.tag_catalog(warehouse, read_table(spark, data_dir, PRODUCTS), Tagger.offline(OverloadedTagger(one_in=3)))
     repaired = tagging.repair_failed(warehouse, Tagger.offline(OverloadedTagger(one_in=15)))
     return repaired.rows.select(PRODUCT_ID, "llm_tags", "passes")
 
@@ -150,7 +161,7 @@ def filter_category(
 ) -> DataFrame:
     """The products of one category, from the stored enriched catalog. Reading them causes no model call."""
     enriched = _stored_catalog(spark, data_dir, warehouse or Warehouse.scratch(spark))
-    return enriched.where(F.col("category_name") == category)
+    return enriched.where(F.col("category_name") == category).select(*_ENRICHED_COLUMNS)
 
 
 RETAIL_PRODUCTS_SQL = f"{PRODUCT_DATA_ENRICHED_SQL} WHERE category_name = 'Retail'"
@@ -158,7 +169,7 @@ RETAIL_PRODUCTS_SQL = f"{PRODUCT_DATA_ENRICHED_SQL} WHERE category_name = 'Retai
 
 def revenue_by_tag(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Split the stored replies into tags, and total products and revenue per tag."""
-    enriched = _stored_catalog(spark, data_dir, warehouse or Warehouse.scratch(spark), "failed")
+    enriched = _stored_catalog(spark, data_dir, warehouse or Warehouse.scratch(spark))
     return tag_revenue(read_table(spark, data_dir, LINE_ITEMS), enriched)
 
 
@@ -178,22 +189,28 @@ def tag_vocabulary_merge(
 ) -> DataFrame:
     """Store a map from each of the model's free-form tags to one tag per meaning, for dashboards to group by.
 
-    Spellings are always merged. Synonyms take a real `model`, since the stand-in only repeats each tag's words.
+    The tags are those of the logged replies, and of the published catalog where a real model has tagged it. A `model`,
+    or else the configured one, is also asked for synonyms. The reviewed pairs measure the result.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    namer = Tagger(model or WordTagger(SYNONYM_TEMPLATE), template=SYNONYM_TEMPLATE)
-    return tagging.build_vocabulary(warehouse, _stored_catalog(spark, data_dir, warehouse, "failed"), namer)
+    warehouse, model = warehouse or Warehouse.scratch(spark), model or configured_model(spark)
+    logged = read_table(spark, data_dir, TAG_REPLIES).where("NOT startswith(llm_tags, 'Error: ')")
+    replies = logged.select("description", "llm_tags")
+    if ENRICHED_PRODUCTS in warehouse.published().tables:
+        paid_for = warehouse.table(ENRICHED_PRODUCTS).where(~F.col("failed") & (F.col("tagged_by") != STAND_IN))
+        replies = replies.union(paid_for.select(*replies.columns))
+    namer = Tagger(model, template=SYNONYM_TEMPLATE) if model else None
+    return tagging.build_vocabulary(warehouse, replies, namer, read_table(spark, data_dir, TAG_REVIEWS))
 
 
-def _stored_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse, *details: str) -> DataFrame:
+def _stored_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
     """The warehouse's enriched catalog. Only if it has none yet are the products tagged first."""
     if ENRICHED_PRODUCTS in warehouse.published().tables:
         return warehouse.table(ENRICHED_PRODUCTS)
-    return _tag_catalog(spark, data_dir, warehouse, Tagger.offline(), *details)
+    return _tag_catalog(spark, data_dir, warehouse, Tagger.offline())
 
 
 def _tag_catalog(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, tagger: Tagger, *details: str
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, tagger: Tagger, *details: str, publish: bool = True
 ) -> DataFrame:
     products = read_table(spark, data_dir, PRODUCTS)
-    return tagging.tag_catalog(warehouse or Warehouse.scratch(spark), products, tagger, *details).rows
+    return tagging.tag_catalog(warehouse or Warehouse.scratch(spark), products, tagger, *details, publish=publish).rows

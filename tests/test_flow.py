@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallydock.operators.audits import FILLED_TOTALS, UNIQUE_LINE_IDS, unique
-from tallydock.operators.enrichment import Tagger
+from tallydock.operators.enrichment import Tagger, product_tags
 from tallydock.operators.marts import best_suppliers, by_revenue
 from tallydock.operators.versions import judge_lines
 from tallydock.plans.flow import run_flow
@@ -14,6 +14,7 @@ from tallydock.plans.ingest import AuditFailed, ImportFailed, import_files, inge
 from tallydock.plans.insights import build_tables, insight_steps
 from tallydock.plans.repair import LINE_QUARANTINE, audit_offenders, repair_and_publish
 from tallydock.plans.steps import StepFailed, step
+from tallydock.plans.tagging import repair_failed
 from tallydock.schema import ACCOUNTS, ENRICHED_PRODUCTS, LINE_ITEMS, PRODUCT_MART, PRODUCTS, SUPPLIER_MART
 from tallydock.sources.landing_folder import LandingFolder
 from tests.small_drop import LINES, PRODUCT_RANKING, SUPPLIER_RANKING, small_drop
@@ -76,7 +77,7 @@ def test_further_checks_can_guard_other_tables(warehouse, land):
         ([], "zero bytes"),
         (["account_id", "one"], "bad_value in account_id"),
         (["account_id,account_name", '1,"never closed', "2,swallowed"], "bad_shape"),
-        (["account_id,ACCOUNT_ID", "1,2"], "repeated column names"),
+        (["", "1"], "no column names"),
     ],
 )
 def test_a_failed_import_leaves_no_table_and_changes_nothing_published(warehouse, land, accounts, problem):
@@ -196,6 +197,41 @@ def test_a_rejected_drop_does_not_hold_up_later_ones(warehouse, land):
     assert ingest_drops(warehouse, landing) == []
 
 
+def test_a_rollback_survives_the_next_ingestion_unless_its_drop_is_named(warehouse, land):
+    landing, _ = land(small_drop("2025-01-01") | small_drop("2025-01-08"))
+    warehouse.roll_back(ingest_drops(warehouse, landing)[0].run_id)
+    assert ingest_drops(warehouse.reopen(), landing) == []
+    assert warehouse.published().source_drop(LINE_ITEMS) == "2025-01-01"
+    ingest_drops(warehouse, landing, drop_dates=["2025-01-08"])
+    assert warehouse.published().source_drop(LINE_ITEMS) == "2025-01-08"
+
+
+def test_building_on_a_rejected_run_publishes_none_of_its_imports(warehouse, land):
+    with pytest.raises(AuditFailed) as refusal:
+        ingest(warehouse, *land(small_drop(transaction_line_item=[*LINES, LINES[1]])))
+    with pytest.raises(AuditFailed):
+        build_tables(warehouse, MARTS_ONLY, run_id=refusal.value.run_id)
+    assert warehouse.published().tables == {}
+    build_tables(warehouse, MARTS_ONLY, run_id=refusal.value.run_id, checks=())
+    assert set(warehouse.published().tables) == {PRODUCT_MART, SUPPLIER_MART}
+
+
+def test_the_flow_reports_failed_calls_and_its_own_catalog_can_be_repaired(warehouse, land):
+    def refuse(request):
+        raise RuntimeError("HTTP status 401")
+
+    landing, names = land(small_drop())
+    first = run_flow(warehouse, landing.folder.uri, names, insight_steps(Tagger(refuse)))
+    assert (first.failed_rows, rows_of(product_tags(first.table(ENRICHED_PRODUCTS)))) == (4, [])
+
+    repaired = repair_failed(warehouse, Tagger(lambda request: "tags", name="backup"))
+    outcomes = rows_of(repaired.rows.select("llm_tags", "failed", "tagged_by", "passes").distinct())
+    assert outcomes == [("tags", False, "backup", 2), (None, False, None, 0)]
+    now = warehouse.published()
+    assert [name for name in now.tables if now.tables[name] != first.tables[name]] == [ENRICHED_PRODUCTS]
+    assert (now.failed_rows, now.source_drop(ENRICHED_PRODUCTS)) == (0, "2025-02-12")
+
+
 def test_a_rejected_run_can_be_inspected_repaired_and_published(warehouse, land):
     with pytest.raises(AuditFailed) as refusal:
         ingest(warehouse, *land(small_drop(transaction_line_item=[*LINES, "T-1,P-1,2,45.00", "T-9,P-2,1,"])))
@@ -218,6 +254,7 @@ def test_a_rejected_run_can_be_inspected_repaired_and_published(warehouse, land)
 
 def test_the_flow_takes_another_prefix_and_inferred_types(warehouse, land):
     landing, names = land({name.replace("sales", "north.region"): lines for name, lines in small_drop().items()})
-    release = run_flow(warehouse, landing.folder.uri, names, MARTS_ONLY, prefix="north.region", types=None)
-    assert dict(release.table(LINE_ITEMS).dtypes)["line_total"] == "double"
+    typing = {"types": None, "overrides": {LINE_ITEMS: {"order_quantity": "double"}}}
+    release = run_flow(warehouse, landing.folder.uri, names, MARTS_ONLY, prefix="north.region", **typing)
+    assert release.table(LINE_ITEMS).dtypes[2:] == [("order_quantity", "double"), ("line_total", "decimal(18,2)")]
     assert release.table(SUPPLIER_MART).collect() == SUPPLIER_RANKING

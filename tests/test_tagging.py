@@ -6,16 +6,9 @@ from tallydock.chat.calls import ChatRequest, RateLimited
 from tallydock.chat.prompts import SYSTEM_MESSAGE
 from tallydock.functions.text import prompt_for
 from tallydock.operators.enrichment import Tagger, configured_model, product_tags
-from tallydock.plans.tagging import (
-    REPLIES,
-    build_vocabulary,
-    repair_failed,
-    tag_catalog,
-    tag_for_repair,
-    tag_new_descriptions,
-)
+from tallydock.plans.tagging import build_vocabulary, repair_failed, stored_replies, tag_catalog, tag_new_descriptions
 from tallydock.queries.tagging import llm_enrich_hosted
-from tallydock.schema import IMPORTED_TABLES, PRODUCTS
+from tallydock.schema import ENRICHED_PRODUCTS, IMPORTED_TABLES, PRODUCTS
 from tests.support import RecordingModel, described, rows_of, sample_dir
 
 
@@ -41,7 +34,7 @@ def test_each_row_is_asked_once_and_reading_the_stored_table_asks_nothing(wareho
     products = table(PRODUCTS, described("a", "b", "a", None))
     stored, failed_rows = tag_catalog(warehouse, products, model.tagger(share_replies=False))
 
-    assert stored.columns == [*IMPORTED_TABLES[PRODUCTS], "llm_tags"]
+    assert stored.columns == [*IMPORTED_TABLES[PRODUCTS], "llm_tags", "failed", "tagged_by", "passes"]
     assert [row.llm_tags for row in stored.orderBy("sku").collect()] == ["A", "Error: refused", "A", None]
     assert stored.where("llm_tags = 'A'").count() == 2
     assert (failed_rows, model.prompts()) == (1, ["a", "a", "b"])
@@ -56,7 +49,7 @@ def test_copies_of_a_description_share_a_call_per_task(table, tmp_path):
 
 def test_a_repair_asks_only_for_the_failed_rows(warehouse, table, tmp_path):
     first, second = RecordingModel(tmp_path / "1", refuses={"b", "c"}), RecordingModel(tmp_path / "2", refuses={"c"})
-    tag_for_repair(warehouse, table(PRODUCTS, described("a", "b", "c", None)), first.tagger())
+    tag_catalog(warehouse, table(PRODUCTS, described("a", "b", "c", None)), first.tagger())
     repaired = repair_failed(warehouse, second.tagger())
 
     assert (second.prompts(), repaired.failed_rows) == (["b", "c"], 1)
@@ -79,7 +72,7 @@ def test_only_new_and_failed_descriptions_are_paid_for(warehouse, table, tmp_pat
         [("A", "reused"), ("B", "model"), ("C", "model"), ("C", "model"), (None, None)],
     )
     assert tag(RecordingModel(tmp_path / "3"), "gone") == ([], [("GONE", "reused")])
-    assert warehouse.table(REPLIES).count() == 4
+    assert stored_replies(warehouse.published()).count() == 4
 
 
 def test_workers_bound_the_tasks_that_call_the_model(table):
@@ -87,6 +80,12 @@ def test_workers_bound_the_tasks_that_call_the_model(table):
     assert tagged.select(F.spark_partition_id()).distinct().count() <= 2
 
 
+def test_tasks_are_sized_by_rows_so_that_a_lost_one_repeats_few_calls(spark):
+    products = spark.range(2000, numPartitions=1).selectExpr("string(id) AS description")
+    tagged = Tagger(lambda request: "tags", rows_per_task=100).tag(products)
+    assert max(size for _, size in rows_of(tagged.groupBy(F.spark_partition_id()).count())) <= 100
+
+
 def test_a_rate_limit_from_a_client_that_is_installed_on_executors_is_retried(table):
     tagged = Tagger.offline(limited_once).tag(table(PRODUCTS, described("lamp")), "attempts")
     assert rows_of(tagged.select("llm_tags", "attempts")) == [("tags", 2)]
@@ -104,7 +103,7 @@ def test_tags_that_the_model_gives_the_same_term_are_merged(spark, warehouse):
     terms = {"rustproof": "Corrosion resistant", "stainless": "corrosion-resistant.", "quiet": "", "blue": " "}
     enriched = spark.sql(
         "SELECT * FROM VALUES ('1', 'Rustproof, Quiet, Oak'), ('2', 'Stainless, Blue, Elm'), ('3', 'Rustproof') "
-        "AS (customer_product_id, llm_tags)"
+        "AS (description, llm_tags)"
     )
 
     def model(request: ChatRequest) -> str:
@@ -117,9 +116,11 @@ def test_tags_that_the_model_gives_the_same_term_are_merged(spark, warehouse):
     assert rows_of(vocabulary.where("tag != canonical_tag")) == [("stainless", "rustproof", 1, 2)]
 
 
-def test_the_hosted_job_says_which_model_answered(spark, spark_settings):
+def test_the_hosted_job_says_which_model_answered(spark, spark_settings, warehouse):
     assert configured_model(spark) is None
-    dry_run = llm_enrich_hosted(spark, sample_dir("sf0.001"))
+    llm_enrich_hosted(spark, sample_dir("sf0.001"), warehouse)
+    assert warehouse.published().tables == {}
+    dry_run = warehouse.run(*warehouse.run_ids()).table(ENRICHED_PRODUCTS).where("description IS NOT NULL")
     assert rows_of(dry_run.select("tagged_by", "failed").distinct()) == [("offline stand-in", False)]
 
     # The variable is not set anywhere, so each call fails on the executor before it would reach the network.
