@@ -1,11 +1,16 @@
 """A mart of revenue per UTC order date and product that takes new lines in batches.
 
-It is stored as one table per month. A batch rewrites only the months that its lines fall into, and never reads earlier
-lines again. All those months are published together, so an interrupted merge changes nothing.
+It is stored as one table per month. A batch rewrites only the months that its lines fall into, from the stored mart
+and those lines. All those months are published together, so an interrupted merge changes nothing. Each month keeps a
+ledger of its batches with a fingerprint of their lines, so that no line is merged twice or passed over unnoticed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+from datetime import UTC, datetime
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,57 +18,136 @@ from tallydock.functions.calendar import utc_date
 from tallydock.functions.money import GRAND_TOTAL, sum_or_zero
 from tallydock.functions.sql_text import literal
 from tallydock.schema import PRODUCT_ID
-from tallydock.sources.warehouse import TableSet, Warehouse
+from tallydock.sources.warehouse import Run, TableSet, Warehouse
 
 TABLE_PREFIX = "daily_product_revenue_"
 
 _KEY = ("order_date", PRODUCT_ID)
-_MONTH = "year(order_date) * 100 + month(order_date)"
+# Dates before or after this century share one table at each end, so that faulty timestamps cannot multiply the tables.
+_MONTH = "least(greatest(year(order_date) * 100 + month(order_date), 199912), 210001)"
 _SCHEMA = (
     f"order_date date, {PRODUCT_ID} string, line_count bigint, revenue {GRAND_TOTAL}, "
     f"previous_revenue {GRAND_TOTAL}, changed_by string"
 )
 
 
-def add_lines(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:
-    """Add a batch of lines, restating the days that they touch. A batch whose name was seen before is ignored."""
-    batches = _batches_by_table(warehouse.published())
-    if any(batch in names for names in batches.values()):
-        return
-    new = lines.where("ordered_at IS NOT NULL").withColumn("order_date", utc_date("ordered_at"))
-    months = sorted(row[0] for row in new.selectExpr(_MONTH).distinct().collect())
+class OverlappingBatch(ValueError):
+    """Some of a batch's time of receipt has been merged already, and not as exactly these lines."""
+
+
+class Batch(NamedTuple):
+    """The lines received from `since` until before `until`. Without an end, those with no time of receipt count too."""
+
+    since: str | None
+    until: str | None
+
+    @classmethod
+    def between(cls, since: datetime | None = None, until: datetime | None = None) -> Batch:
+        """Times without a zone are taken as UTC."""
+        moments = (moment and moment.replace(tzinfo=moment.tzinfo or UTC).astimezone(UTC) for moment in (since, until))
+        return cls(*(moment and moment.isoformat(timespec="microseconds") for moment in moments))
+
+    @property
+    def name(self) -> str:
+        return f"{self.since or ''}/{self.until or ''}"
+
+    def overlaps(self, other: Batch) -> bool:
+        return not any(a.until and b.since and a.until <= b.since for a, b in ((self, other), (other, self)))
+
+    def take(self, lines: DataFrame) -> DataFrame:
+        """This batch's lines that have a time of ordering, with their `order_date` and `month`."""
+        if self.since:
+            lines = lines.where(f"received_at >= TIMESTAMP '{self.since}' OR received_at IS NULL")
+        if self.until:
+            lines = lines.where(f"received_at < TIMESTAMP '{self.until}'")
+        dated = lines.where("ordered_at IS NOT NULL").withColumn("order_date", utc_date("ordered_at"))
+        return dated.withColumn("month", F.expr(_MONTH))
+
+
+def add_lines(warehouse: Warehouse, lines: DataFrame, batch: Batch) -> None:
+    """Add the `lines` that belong to `batch`, restating the days that they touch.
+
+    Adding the same batch with the same lines again changes nothing. Any other overlap raises `OverlappingBatch`.
+    """
+    run, entries = warehouse.begin("merge"), _entries(lines, batch)
+    merged = [(month, entry) for month, ledger in _ledgers(run).items() for entry in ledger]
+    overlapping = {month: entry for month, entry in merged if batch.overlaps(Batch(*entry[:2]))}
+    if overlapping and overlapping != entries:
+        raise OverlappingBatch(f"part of {batch.name} has been merged already, with other lines")
+    _merge(warehouse, run, lines, batch, entries)
+
+
+def restate(warehouse: Warehouse, lines: DataFrame, cut: datetime) -> DataFrame:
+    """Bring the mart to all of `lines`, as those received before `cut` and then the rest, and show what the rest did.
+
+    Months that already hold just these batches are left alone. One that was built from other lines starts afresh.
+    """
+    early, late = Batch.between(until=cut), Batch.between(since=cut)
+    run, first, second = warehouse.begin("merge"), _entries(lines, early), _entries(lines, late)
+    outdated = [
+        month
+        for month, ledger in _ledgers(run).items()
+        if ledger != [entries[month] for entries in (first, second) if month in entries][: len(ledger)]
+    ]
+    _merge(warehouse, run, lines, early, first, outdated)
+    _merge(warehouse, warehouse.begin("merge"), lines, late, second)
+    return restatement(warehouse.published(), late)
+
+
+def restatement(tables: TableSet, last_batch: Batch) -> DataFrame:
+    """The whole mart, with what the last batch did to each row and the revenue that the row had before."""
+    changed = f"changed_by <=> {literal(last_batch.name)}"
+    return tables.stacked([f"{TABLE_PREFIX}{month}" for month in _ledgers(tables)], _SCHEMA).selectExpr(
+        *_KEY,
+        "line_count",
+        "revenue",
+        f"if({changed}, previous_revenue, revenue) AS previous_revenue",
+        f"if({changed}, if(previous_revenue IS NULL, 'inserted', 'updated'), 'unchanged') AS action",
+    )
+
+
+def _merge(
+    warehouse: Warehouse,
+    run: Run,
+    lines: DataFrame,
+    batch: Batch,
+    entries: Mapping[int, list],
+    afresh: Collection[int] = (),
+) -> None:
+    ledgers = {month: ledger for month, ledger in _ledgers(run).items() if month not in afresh}
+    months = sorted({*afresh, *(month for month, entry in entries.items() if entry not in ledgers.get(month, []))})
     if not months:
         return
-    run = warehouse.begin("merge")
-    touched = [f"{TABLE_PREFIX}{month}" for month in months]
-    stored = run.stacked([name for name in touched if name in batches], _SCHEMA)
+    stored = run.stacked([f"{TABLE_PREFIX}{month}" for month in months if month in ledgers], _SCHEMA)
     merged = (
-        new.selectExpr(*_KEY, "bigint(1) AS line_count", "line_total AS revenue", "true AS is_new")
+        batch.take(lines)
+        .where(F.col("month").isin(months))
+        .selectExpr(*_KEY, "bigint(1) AS line_count", "line_total AS revenue", "true AS is_new")
         .union(stored.selectExpr(*_KEY, "line_count", "revenue", "false"))
         .groupBy(*_KEY)
         .agg(
             F.expr("sum(line_count) AS line_count"),
             sum_or_zero("revenue").alias("revenue"),
             F.expr("sum(if(is_new, NULL, revenue)) AS previous_revenue"),
-            F.expr(f"if(some(is_new), {literal(batch)}, NULL) AS changed_by"),
+            F.expr(f"if(some(is_new), {literal(batch.name)}, NULL) AS changed_by"),
         )
         .selectExpr("*", f"array_position(array({', '.join(map(str, months))}), {_MONTH}) - 1 AS _month")
     )
-    run.store_split({name: {"batches": [*batches.get(name, []), batch]} for name in touched}, merged, by="_month")
+    labels = {
+        f"{TABLE_PREFIX}{month}": {"ledger": list(filter(None, [*ledgers.get(month, []), entries.get(month)]))}
+        for month in months
+    }
+    run.store_split(labels, merged, by="_month")
     warehouse.publish(run)
 
 
-def restatement(tables: TableSet, last_batch: str) -> DataFrame:
-    """The whole mart, with what the last batch did to each row and the revenue that the row had before."""
-    changed = f"changed_by <=> {literal(last_batch)}"
-    return tables.stacked(list(_batches_by_table(tables)), _SCHEMA).selectExpr(
-        *_KEY,
-        "line_count",
-        "revenue",
-        f"if({changed}, previous_revenue, revenue) AS previous_revenue",
-        f"if({changed}, if(previous_revenue IS NULL, 'inserted', 'updated'), 'unchanged') AS action",
-    )
+def _entries(lines: DataFrame, batch: Batch) -> dict[int, list]:
+    """For each month, what its ledger says once it has taken the batch: the bounds, the lines and their fingerprint."""
+    fingerprint = F.expr(f"string(sum(decimal(0) + xxhash64({', '.join(_KEY)}, line_total)))")
+    months = batch.take(lines).groupBy("month").agg(F.count("*"), fingerprint)
+    return {month: [*batch, *figures] for month, *figures in months.collect()}
 
 
-def _batches_by_table(tables: TableSet) -> dict[str, list[str]]:
-    return {name: table.labels["batches"] for name, table in tables.tables.items() if name.startswith(TABLE_PREFIX)}
+def _ledgers(tables: TableSet) -> dict[int, list[list]]:
+    monthly = {name: table for name, table in tables.tables.items() if name.startswith(TABLE_PREFIX)}
+    return {int(name.removeprefix(TABLE_PREFIX)): table.labels["ledger"] for name, table in monthly.items()}

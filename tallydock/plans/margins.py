@@ -11,23 +11,12 @@ from tallydock.functions.money import TOTAL
 from tallydock.plans.steps import sql_step, step
 from tallydock.schema import LINE_ITEMS, PRODUCT_ID, PRODUCTS
 
-# A sum over all pairs of a line and a product row is the product of a sum over each side, so no pair is spelt out.
 costed_sales = sql_step(
     "costed_sales",
     """
-    WITH sold AS (
-        SELECT customer_product_id, sum(order_quantity) AS units, sum(line_total) AS revenue
-        FROM transaction_line_item
-        WHERE order_quantity IS NOT NULL AND line_total IS NOT NULL
-        GROUP BY customer_product_id
-    ), costed AS (
-        SELECT customer_product_id, count(*) AS product_rows, sum(unit_cost) AS unit_costs
-        FROM product_data
-        WHERE unit_cost IS NOT NULL
-        GROUP BY customer_product_id
-    )
-    SELECT customer_product_id, revenue * product_rows AS revenue, units * unit_costs AS cost
-    FROM sold JOIN costed USING (customer_product_id)
+    SELECT customer_product_id, order_quantity, line_total, unit_cost
+    FROM transaction_line_item JOIN product_data USING (customer_product_id)
+    WHERE order_quantity IS NOT NULL AND line_total IS NOT NULL AND unit_cost IS NOT NULL
     """,
     inputs=[LINE_ITEMS, PRODUCTS],
 )
@@ -36,8 +25,10 @@ costed_sales = sql_step(
 @step
 def product_margins(costed_sales: DataFrame, *, target_margin: Decimal | float) -> DataFrame:
     """Revenue, cost and margin per product, and whether the margin is below `target_margin` of revenue."""
-    margins = costed_sales.selectExpr(
-        PRODUCT_ID, f"cast(revenue AS {TOTAL}) AS revenue", "cost", "revenue - cost AS margin"
+    margins = (
+        costed_sales.groupBy(PRODUCT_ID)
+        .agg(F.sum("line_total").cast(TOTAL).alias("revenue"), F.expr("sum(order_quantity * unit_cost) AS cost"))
+        .withColumn("margin", F.expr("revenue - cost"))
     )
     return margins.withColumn("below_target", F.col("margin") < F.col("revenue") * Decimal(str(target_margin)))
 

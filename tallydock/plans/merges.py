@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.csv_records import parse_records, well_formed
 from tallydock.operators.landing_checks import count_records
+from tallydock.operators.skew import task_count
 from tallydock.operators.versions import LINE_VERSION, newest, version_history
 from tallydock.schema import LINE_ID, PRODUCT_ID, PRODUCTS, schema_of
 from tallydock.sources.landing import Landing, LandingFile
@@ -23,21 +24,33 @@ LINE_HISTORY_SCHEMA = schema_of(*LINE_VALUES, "drop_date", "first_drop")
 PRODUCT_VERSION = (PRODUCT_ID, "product_name", "category_name", "unit_cost")
 
 
-def upsert_line_items(warehouse: Warehouse, landing: Landing, file: LandingFile) -> DataFrame:
+def upsert_line_items(
+    warehouse: Warehouse, landing: Landing, file: LandingFile, buckets: int | None = None
+) -> DataFrame:
     """Merge one drop's line items into the history by id, leaving out malformed records, null ids and null totals.
 
-    The newest drop wins, not the last merged, so files may come in any order and more than once.
+    The newest drop wins, not the last merged, so files may come in any order and more than once. The history is kept
+    in sorted hash buckets of the id, so only the file is shuffled. Pass `buckets` to change their number as it grows.
     """
-    versions = (
-        well_formed(parse_records(landing, [file], LINE_VALUES), "drop_date")
-        .where(f"{LINE_ID} IS NOT NULL AND line_total IS NOT NULL")
-        .selectExpr("*", "drop_date AS first_drop")
+    run = warehouse.begin("merge")
+    stored = run.tables.get(LINE_HISTORY)
+    buckets = buckets or (stored.buckets["count"] if stored else task_count(run.spark))
+    lines = well_formed(parse_records(landing, [file], LINE_VALUES), "drop_date").dropna(subset=[LINE_ID, "line_total"])
+    version = ["drop_date", *LINE_VERSION]
+    merged = (
+        newest(lines, LINE_ID, version)
+        .select(LINE_ID, F.struct(*version).alias("version"), F.col("drop_date").alias("first_drop"))
+        .repartition(buckets, LINE_ID)
     )
-    published = warehouse.published()
-    if LINE_HISTORY in published.tables:
-        versions = versions.unionByName(published.table(LINE_HISTORY))
-    merged = newest(versions, LINE_ID, ["drop_date", *LINE_VERSION], F.expr("min(first_drop) AS first_drop"))
-    return warehouse.replace(LINE_HISTORY, merged.select(*LINE_VALUES, "drop_date", "first_drop"))
+    if stored:
+        known = run.table(LINE_HISTORY).select(LINE_ID, F.struct(*version), "first_drop").toDF(LINE_ID, "old", "since")
+        merged = merged.join(known, LINE_ID, "full").selectExpr(
+            LINE_ID, "greatest(version, old) AS version", "least(first_drop, since) AS first_drop"
+        )
+    rows = merged.select(LINE_ID, "version.*", "first_drop").select(*LINE_VALUES, "drop_date", "first_drop")
+    history = run.store_bucketed(LINE_HISTORY, rows, LINE_ID, buckets)
+    warehouse.publish(run)
+    return history
 
 
 def store_product_history(warehouse: Warehouse, landing: Landing) -> DataFrame:

@@ -1,11 +1,12 @@
 """User-defined steps, and merges that may be repeated."""
 
+from datetime import datetime
 from graphlib import CycleError
 
 import pytest
 
 from tallydock.plans.archive import archive_files, archive_summary
-from tallydock.plans.daily_revenue import add_lines, restatement
+from tallydock.plans.daily_revenue import Batch, OverlappingBatch, add_lines, restate, restatement
 from tallydock.plans.insights import build_tables
 from tallydock.plans.merges import upsert_line_items
 from tallydock.plans.steps import StepFailed, sql_step, step
@@ -68,21 +69,47 @@ def test_files_may_be_upserted_in_any_order_and_more_than_once(spark, warehouse,
     assert_same(history, run_sql(odd_dir, LINE_HISTORY_SQL))
 
 
+def test_a_bucketed_table_is_not_shuffled_for_a_join(spark, warehouse):
+    history = warehouse.begin().store_bucketed("history", spark.range(100).repartition(3, "id"), "id", 3)
+    merged = spark.range(50, 150).repartition(3, "id").join(history, "id", "full")
+    assert spark.sql("EXPLAIN TABLE {merged}", merged=merged).first().plan.count("Exchange") == 1
+    assert merged.count() == 150 and not spark.catalog.listTables(pattern="tallydock*")
+
+
+def sold(*moments: tuple[str, str]) -> list[tuple]:
+    return [("L", "P-1", 1, "5.00", None, None, ordered, received) for ordered, received in moments]
+
+
 def test_a_batch_counts_once_and_rewrites_only_the_months_it_touches(warehouse, table):
-    def add(batch: str, *days: str):
-        add_lines(warehouse.reopen(), table(LINE_ITEMS, [("L", "P-1", 1, "5.00", None, None, d) for d in days]), batch)
+    early, late = Batch.between(until=datetime(2024, 3, 1)), Batch.between(since=datetime(2024, 3, 1))
+    lines = sold(*((day, day) for day in ("2024-01-01", "2024-02-01", "2024-02-02", "2024-03-01")))
+    lines += sold(("2024-02-02", None))
+
+    def add(batch: Batch, rows: list[tuple] = lines):
+        add_lines(warehouse.reopen(), table(LINE_ITEMS, rows), batch)
         return warehouse.published()
 
-    first = add("a", "2024-01-01", "2024-02-01", "2024-02-02")
-    second = add("b", "2024-02-02", "2024-03-01")
-    assert [row[2:] for row in rows_of(restatement(second, "b"))] == [
+    first, second = add(early), add(late)
+    assert [row[2:] for row in rows_of(restatement(second, late))] == [
         (1, 5, 5, "unchanged"),
         (1, 5, 5, "unchanged"),
         (2, 10, 5, "updated"),
         (1, 5, None, "inserted"),
     ]
     assert second.tables["daily_product_revenue_202401"] == first.tables["daily_product_revenue_202401"]
-    assert add("b", "2024-02-02", "2024-03-01").tables == add("a", "2024-01-01").tables == second.tables
+    assert add(late).tables == add(early).tables == second.tables
+    with pytest.raises(OverlappingBatch):
+        add(late, lines + sold(("2024-04-01", "2024-04-01")))
+    with pytest.raises(OverlappingBatch):
+        add(Batch.between(since=datetime(2024, 2, 2)))
+
+
+@pytest.mark.parametrize(("cut", "previous"), [(datetime(2024, 3, 1), 5), (datetime(2024, 5, 1), 10)])
+def test_restating_again_after_new_lines_equals_a_full_rebuild(warehouse, table, cut, previous):
+    lines = sold(("2024-01-01", "2024-01-01"), ("2024-01-01", "2024-04-01"), ("2024-01-01", "2024-06-01"))
+    restate(warehouse, table(LINE_ITEMS, lines[:2]), datetime(2024, 3, 1))
+    (row,) = rows_of(restate(warehouse, table(LINE_ITEMS, lines), cut))
+    assert row[2:] == (3, 15, previous, "updated")
 
 
 def test_archiving_a_drop_again_changes_no_figure_and_no_other_drop(spark, warehouse, odd_dir):
