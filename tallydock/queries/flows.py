@@ -1,4 +1,7 @@
-"""The write-audit-publish flow, and drills for what can happen to it: previews, stops, failures and rollbacks."""
+"""The write-audit-publish flow, and drills for what can happen to it: previews, stops, failures and rollbacks.
+
+Unless given a `tagger`, the flows use the hosted model that the session names, and without one the offline stand-in.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +10,23 @@ from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallydock.chat.offline import LengthTagger
 from tallydock.functions.file_names import drop_file_name
 from tallydock.functions.money import GRAND_TOTAL, TOTAL
 from tallydock.functions.sql_text import literal
 from tallydock.operators.audits import FILLED_TOTALS, UNIQUE_LINE_IDS
-from tallydock.operators.enrichment import Tagger
+from tallydock.operators.enrichment import Tagger, configured_model
 from tallydock.operators.marts import best_suppliers, compare_marts
+from tallydock.operators.skew import join_lookup
 from tallydock.plans.flow import run_flow
 from tallydock.plans.ingest import DropOutcome, import_files, ingest, ingest_drops, reload_table
 from tallydock.plans.insights import build_tables, insight_steps
 from tallydock.plans.inventory import describe_tables
 from tallydock.plans.outcomes import Progress
 from tallydock.plans.steps import StepFailed, step
+from tallydock.plans.tagging import repair_failed
 from tallydock.queries.common import CURRENT_DROP, FIRST_DROP, NEXT_DROP, empty_if_rejected, stage_tables
 from tallydock.queries.shared_sql import (
     BOTH_MARTS_SQL,
@@ -46,9 +53,9 @@ from tallydock.schema import (
     SUPPLIER_MART_SCHEMA,
     schema_of,
 )
-from tallydock.session import report_frame
+from tallydock.session import report_frame, run_concurrently
 from tallydock.sources.landing_capture import LandingCapture
-from tallydock.sources.warehouse import TableSet, Warehouse, new_run_id
+from tallydock.sources.warehouse import Run, TableSet, Warehouse, new_run_id
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +75,14 @@ SELECT customer_product_id, count(*) AS total_count, count(DISTINCT transaction_
        sum(line_total) AS revenue
 FROM transaction_line_item
 GROUP BY customer_product_id"""
+REVENUE_PER_UNIT = """
+SELECT 'annual' AS namespace, p.category_name, count(*) AS line_count, sum(l.line_total) AS revenue
+FROM annual.transaction_line_item l JOIN annual.product_data p USING (customer_product_id)
+GROUP BY p.category_name
+UNION ALL
+SELECT 'weekly', p.category_name, count(*), sum(l.line_total)
+FROM weekly.transaction_line_item l JOIN weekly.product_data p USING (customer_product_id)
+GROUP BY p.category_name"""
 
 
 class DrillStop(Exception):
@@ -76,12 +91,17 @@ class DrillStop(Exception):
 
 @empty_if_rejected(SUPPLIER_MART_SCHEMA)
 def end_to_end(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_date: str = CURRENT_DROP
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    drop_date: str = CURRENT_DROP,
+    tagger: Tagger | None = None,
 ) -> DataFrame:
     """Take one drop of five CSV files to eight published tables, and return the published supplier ranking."""
     warehouse = warehouse or Warehouse.scratch(spark, catalog=True)
     landing = LandingCapture.read(spark, data_dir).lay_out_drops(drop_date)
-    published = run_flow(warehouse, landing.folder.uri, landing.drop_names(drop_date), insight_steps(Tagger.offline()))
+    steps = insight_steps(tagger or _default_tagger(spark))
+    published = run_flow(warehouse, landing.folder.uri, landing.drop_names(drop_date), steps)
     return best_suppliers(published.table(SUPPLIER_MART))
 
 
@@ -90,9 +110,53 @@ WITH {LANDING_SQL}, {drop_tables_sql(CURRENT_DROP, CURRENT_DROP)}, {BOTH_MARTS_S
 SELECT * FROM supplier_mart WHERE {publishes_sql(CURRENT_DROP)}"""
 
 
+@empty_if_rejected(f"{schema_of(PRODUCT_ID, 'first_tags', 'llm_tags', 'tagged_by')}, failed_rows bigint")
+def end_to_end_own_model(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    drop_date: str = CURRENT_DROP,
+    primary: Tagger | None = None,
+    backup: Tagger | None = None,
+) -> DataFrame:
+    """Run the flow with the `primary` client, repair its failed rows with `backup`, and compare each row's replies.
+
+    By default both are stand-ins, of which the first is unavailable for every fourth length of description.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    primary = primary or Tagger.offline(LengthTagger("primary", fails_one_in=4), name="primary")
+    landing = LandingCapture.read(spark, data_dir).lay_out_drops(drop_date)
+    first = run_flow(warehouse, landing.folder.uri, landing.drop_names(drop_date), insight_steps(primary))
+    repaired = repair_failed(warehouse, backup or Tagger.offline(LengthTagger("backup"), name="backup")).rows
+    errors = first.table(ENRICHED_PRODUCTS).where("failed").groupBy("description").agg(F.max("llm_tags").alias("error"))
+    replies = repaired.select(PRODUCT_ID, "description", "llm_tags", "tagged_by", "passes")
+    return join_lookup(replies, errors, "description", "left").selectExpr(
+        PRODUCT_ID,
+        "if(passes > 1, error, llm_tags) AS first_tags",
+        "llm_tags",
+        "tagged_by",
+        f"{first.failed_rows}L AS failed_rows",
+    )
+
+
+REPAIRED_FLOW_TAGS_SQL = f"""
+WITH {LANDING_SQL}
+SELECT customer_product_id, if(n % 4 = 0, 'Error: unavailable', 'primary ' || n) AS first_tags,
+       client || ' ' || n AS llm_tags, client AS tagged_by, count(*) FILTER (n % 4 = 0) OVER () AS failed_rows
+FROM (
+    SELECT *, length(description) AS n, CASE WHEN n % 4 = 0 THEN 'backup' WHEN n > 0 THEN 'primary' END AS client
+    FROM {typed_rows_sql(PRODUCTS, CURRENT_DROP)}
+)
+WHERE {publishes_sql(CURRENT_DROP)}"""
+
+
 @empty_if_rejected(PRODUCT_MART_SCHEMA)
 def end_to_end_restart(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_date: str = CURRENT_DROP
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    drop_date: str = CURRENT_DROP,
+    tagger: Tagger | None = None,
 ) -> DataFrame:
     """Stop the flow after two imports and again after enrichment, finish it, and return the published product mart.
 
@@ -103,7 +167,7 @@ def end_to_end_restart(
     flow_id, names = new_run_id("flow"), landing.drop_names(drop_date)
 
     def start(**options) -> None:
-        steps = insight_steps(Tagger.offline())
+        steps = insight_steps(tagger or _default_tagger(spark))
         run_flow(warehouse.reopen(), landing.folder.uri, names, steps, flow_id=flow_id, **options)
 
     with suppress(DrillStop):
@@ -157,11 +221,13 @@ SELECT outcomes.*, revenue::DECIMAL(28,2) AS published_revenue
 FROM outcomes LEFT JOIN audited ON audited.drop_date = published_drop"""
 
 
-def build_insights(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def build_insights(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, tagger: Tagger | None = None
+) -> DataFrame:
     """Build the enriched catalog and both marts in isolation, publish them together, and list their rows."""
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.publish(stage_tables(warehouse, data_dir, LINE_ITEMS, PRODUCTS, SUPPLIER_LOOKUP))
-    build_tables(warehouse, insight_steps(Tagger.offline()))
+    build_tables(warehouse, insight_steps(tagger or _default_tagger(spark)))
     published = warehouse.published()
 
     def listed(table: str, label: str, tags: str = "NULL", revenue: str = "NULL") -> DataFrame:
@@ -318,11 +384,11 @@ def sql_query(spark: SparkSession, data_dir: str, published: str = CURRENT_DROP,
     warehouse = Warehouse.scratch(spark)
     published_file, staged_file = (drop_file_name(drop_date, LINE_ITEMS) for drop_date in (published, staged))
     landing = LandingCapture.read(spark, data_dir).lay_out([published_file, staged_file])
-    reload_table(warehouse, landing, published_file, LINE_ITEMS)
-    run = warehouse.begin("import")
-    import_files(run, landing, [staged_file])
-    on_published = warehouse.sql(LINES_PER_PRODUCT).selectExpr("'published' AS ref", "*")
-    return on_published.union(warehouse.sql(LINES_PER_PRODUCT, run.id).selectExpr("'staged'", "*"))
+    first, second = (warehouse.begin("import") for _ in range(2))
+    loads = [(first, landing, [published_file]), (second, landing, [staged_file])]
+    run_concurrently(spark, lambda load: import_files(*load), loads)
+    warehouse.publish(first)
+    return _under_both_refs(warehouse, LINES_PER_PRODUCT, second)
 
 
 LINES_PER_PRODUCT_AND_RUN_SQL = f"""
@@ -335,6 +401,38 @@ WHERE drop_date IN ('{CURRENT_DROP}', '{NEXT_DROP}')
 GROUP BY ALL"""
 
 
+@empty_if_rejected(f"ref string, namespace string, category_name string, line_count bigint, revenue {TOTAL}")
+def sql_across_namespaces(
+    spark: SparkSession, data_dir: str, published: str = CURRENT_DROP, staged: str = NEXT_DROP
+) -> DataFrame:
+    """Report on two business units in one SQL statement: as published, and with one unit's next line items staged."""
+    annual, weekly = map(Warehouse.scratch(spark).beside, ("annual", "weekly"))
+    capture = LandingCapture.read(spark, data_dir)
+    earlier, later = capture.drop_names(published, [LINE_ITEMS, PRODUCTS]), capture.drop_names(staged, [LINE_ITEMS])
+    landing = capture.lay_out([*earlier, *later])
+    annual.publish(stage_tables(annual, data_dir, LINE_ITEMS, PRODUCTS))
+    ingest(weekly, landing, earlier, checks=())
+    run = weekly.begin("import")
+    import_files(run, landing, later)
+    for run_id in (None, run.id):
+        columns = weekly.sql(f"DESCRIBE weekly.{LINE_ITEMS}", run_id).collect()
+        log.info("line items of %s: %s", run_id or "the release", ", ".join(column.col_name for column in columns))
+    return _under_both_refs(weekly, REVENUE_PER_UNIT, run)
+
+
+UNIT_REVENUE_PER_RUN_SQL = f"""
+WITH {LANDING_SQL}, pairs AS (
+    SELECT unnest(['published', 'staged']) AS ref, 'annual' AS namespace, category_name, line_total
+    FROM transaction_line_item JOIN product_data USING (customer_product_id)
+    UNION ALL
+    SELECT if(l.drop_date = '{CURRENT_DROP}', 'published', 'staged'), 'weekly', category_name, line_total
+    FROM {typed_rows_sql(LINE_ITEMS)} l JOIN {typed_rows_sql(PRODUCTS, CURRENT_DROP)} p USING (customer_product_id)
+    WHERE l.drop_date IN ('{CURRENT_DROP}', '{NEXT_DROP}')
+)
+SELECT ref, namespace, category_name, count(*) AS line_count, sum(line_total)::DECIMAL(28,2) AS revenue FROM pairs
+WHERE {imports_sql(CURRENT_DROP, LINE_ITEMS, PRODUCTS)} AND {imports_sql(NEXT_DROP, LINE_ITEMS)} GROUP BY ALL"""
+
+
 def publish_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage the five Parquet tables, publish them in one step, and describe what readers now get."""
     warehouse = warehouse or Warehouse.scratch(spark, catalog=True)
@@ -349,6 +447,16 @@ PUBLISHED_TABLES_SQL = " UNION ALL ".join(
 )
 
 
+def _default_tagger(spark: SparkSession) -> Tagger:
+    model = configured_model(spark)
+    return Tagger(model) if model else Tagger.offline()
+
+
+def _under_both_refs(warehouse: Warehouse, statement: str, run: Run) -> DataFrame:
+    on_published = warehouse.sql(statement).selectExpr("'published' AS ref", "*")
+    return on_published.union(warehouse.sql(statement, run.id).selectExpr("'staged'", "*"))
+
+
 def _outcome_row(outcome: DropOutcome) -> tuple:
     report, release = outcome.report, outcome.release
     figures = (None, None, None)

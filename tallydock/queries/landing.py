@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.file_names import drop_file_name, route, route_columns
 from tallydock.operators import landing_checks
-from tallydock.operators.audits import null_report
+from tallydock.operators.costing import COST_COLUMNS, SALE_COLUMNS, margins_as_ordered
 from tallydock.operators.csv_records import parse_records, well_formed
 from tallydock.operators.versions import LINE_CONTENT, diff_lines
-from tallydock.plans import archive, ingest, merges, repair
+from tallydock.plans import archive, feeds, ingest, merges, repair
+from tallydock.plans.inventory import describe_columns
 from tallydock.queries.common import CURRENT_DROP, NEXT_DROP, PREVIOUS_DROP, empty_if_rejected
 from tallydock.queries.shared_sql import LANDING_SQL, imports_sql, typed_rows_sql
-from tallydock.schema import IMPORTED_TABLES, LINE_ID, LINE_ITEMS, PRODUCTS, schema_of
-from tallydock.session import report_frame
+from tallydock.schema import FEED_FILES, FEED_RECORDS, IMPORTED_TABLES, LINE_ID, LINE_ITEMS, PRODUCTS, schema_of
+from tallydock.session import materialize, report_frame
 from tallydock.sources.landing_capture import LandingCapture
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import read_table, read_tables
 from tallydock.sources.warehouse import Warehouse
 
 _STAGED_COLUMNS_SCHEMA = (
@@ -118,9 +119,10 @@ def csv_import_inferred(
     """Stage a line-item file with the types that its own values suggest, and describe each stored column."""
     name = drop_file_name(drop_date, LINE_ITEMS)
     run = (warehouse or Warehouse.scratch(spark)).begin("import")
-    stored = ingest.import_file(run, LandingCapture.read(spark, data_dir).lay_out([name]), name, LINE_ITEMS, types=None)
-    types = report_frame(spark, stored.dtypes, "column_name string, stored_type string")
-    return types.join(null_report({LINE_ITEMS: stored}), "column_name").drop("table_name", "has_nulls")
+    landing = LandingCapture.read(spark, data_dir).lay_out([name])
+    types = landing_checks.infer_types(landing, file) if (file := landing.file(name)) else {}
+    ingest.import_file(run, landing, name, LINE_ITEMS, types)
+    return describe_columns(run, [LINE_ITEMS]).select("column_name", "stored_type", "row_count", "null_count")
 
 
 INFERRED_IMPORT_SQL = f"""
@@ -139,22 +141,11 @@ def multi_table_import(
 ) -> DataFrame:
     """Stage every file that names a date, known table or not, in one run, and count the rows and nulls stored."""
     capture = LandingCapture.read(spark, data_dir)
-    sources = {name: found[1] for name in capture.files if (found := route(name, capture.prefix, drop_date))}
-    if not sources:
-        return report_frame(spark, [], _STAGED_COLUMNS_SCHEMA)
+    dated = capture.listed(F.col("file_name").contains(drop_date))
+    sources = {file.name: found[1] for file in dated if (found := route(file.name, capture.prefix, drop_date))}
     run = (warehouse or Warehouse.scratch(spark)).begin("import")
     ingest.import_tables(run, capture.lay_out(sources), sources)
-    tables = {name: run.table(name) for name in run.stored}
-    origins = report_frame(
-        spark,
-        [
-            (name, column, run.stored[name].labels["file_name"], position)
-            for name, table in tables.items()
-            for position, column in enumerate(table.columns, start=1)
-        ],
-        "table_name string, column_name string, file_name string, position int",
-    )
-    return F.broadcast(origins).join(null_report(tables), ["table_name", "column_name"]).drop("has_nulls")
+    return describe_columns(run, list(run.stored)).drop("stored_name", "stored_type")
 
 
 STAGED_COLUMNS_SQL = rf"""
@@ -171,6 +162,13 @@ FROM staged LEFT JOIN cells USING (file_name, position)
 WHERE NOT EXISTS (FROM listed ANTI JOIN sound_files USING (file_name)) GROUP BY ALL"""
 
 
+def feed_import(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stage a new partner's feed with inferred types that keep codes and money exact, and describe each column."""
+    run = (warehouse or Warehouse.scratch(spark)).begin("feed")
+    landing = LandingCapture(*read_tables(spark, data_dir, FEED_FILES, FEED_RECORDS))
+    return describe_columns(run, feeds.import_feed(run, landing))
+
+
 def csv_import_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage all drop files without aborting, and return the malformed records that were set aside, with a reason."""
     landing = LandingCapture.read(spark, data_dir)
@@ -279,3 +277,22 @@ WITH {LANDING_SQL}, snapshots AS (
 SELECT customer_product_id, product_name, category_name, unit_cost, min(drop_date) AS valid_from,
        last(next_date ORDER BY drop_date) AS valid_to
 FROM sightings GROUP BY customer_product_id, product_name, category_name, unit_cost, stretch"""
+
+
+def margin_at_order_time(spark: SparkSession, data_dir: str, drop_date: str = CURRENT_DROP) -> DataFrame:
+    """Cost each line of one drop at the catalog cost that held on the day it was ordered, and not at today's."""
+    landing = LandingCapture.read(spark, data_dir)
+    lines = well_formed(parse_records(landing, landing.drop_files(LINE_ITEMS, drop_date), SALE_COLUMNS))
+    costs = well_formed(parse_records(landing, landing.drop_files(PRODUCTS), COST_COLUMNS), "drop_date")
+    return margins_as_ordered(materialize(lines), costs)
+
+
+MARGINS_AS_ORDERED_SQL = f"""
+WITH {LANDING_SQL}, costs AS (
+    SELECT customer_product_id, drop_date AS cost_date, max(unit_cost) AS unit_cost
+    FROM {typed_rows_sql(PRODUCTS)} WHERE unit_cost IS NOT NULL GROUP BY ALL
+)
+SELECT transaction_line_item_id, l.customer_product_id, ordered_at, cost_date, unit_cost,
+       line_total - order_quantity * unit_cost::DECIMAL(38,4) AS margin
+FROM {typed_rows_sql(LINE_ITEMS, CURRENT_DROP)} l ASOF LEFT JOIN costs c
+  ON l.customer_product_id = c.customer_product_id AND strftime(timezone('UTC', ordered_at), '%Y-%m-%d') >= cost_date"""

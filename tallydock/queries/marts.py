@@ -7,8 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.functions.calendar import instant
-from tallydock.operators import marts, revenue_reports
+from tallydock.operators import costing, marts, revenue_reports
 from tallydock.plans import daily_revenue
 from tallydock.plans.insights import build_tables
 from tallydock.plans.margins import MARGIN_STEPS, product_margins
@@ -151,12 +150,7 @@ def late_lines_restatement(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cut: datetime = datetime(2024, 12, 1)
 ) -> DataFrame:
     """Store daily revenue from the lines received before `cut`, then merge in the rest, restating past days."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    lines = read_table(spark, data_dir, LINE_ITEMS)
-    early = f"received_at < {instant(cut)}"
-    daily_revenue.add_lines(warehouse, lines.where(early), f"before {cut}")
-    daily_revenue.add_lines(warehouse, lines.where(f"NOT {early} OR received_at IS NULL"), f"from {cut}")
-    return daily_revenue.restatement(warehouse.published(), f"from {cut}")
+    return daily_revenue.restate(warehouse or Warehouse.scratch(spark), read_table(spark, data_dir, LINE_ITEMS), cut)
 
 
 LATE_LINES_RESTATEMENT_SQL = """
@@ -170,10 +164,13 @@ WHERE ordered_at IS NOT NULL GROUP BY 1, 2"""
 def table_function(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, target_margin: Decimal = Decimal("0.25")
 ) -> DataFrame:
-    """Build the product margin mart from two user-defined steps, one in SQL and one in code with a parameter."""
+    """Build the product margin mart from two user-defined steps, one in SQL and one in code with a parameter.
+
+    The steps read the given tables as they are, unaudited. Only their own two tables are published.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     run = stage_tables(warehouse, data_dir, LINE_ITEMS, PRODUCTS)
-    build_tables(warehouse, MARGIN_STEPS, parameters={"target_margin": target_margin}, run_id=run.id)
+    build_tables(warehouse, MARGIN_STEPS, parameters={"target_margin": target_margin}, run_id=run.id, checks=())
     return warehouse.table(product_margins.name)
 
 
@@ -184,3 +181,28 @@ SELECT customer_product_id, sum(line_total)::DECIMAL(28,2) AS revenue,
        margin < 0.25 * revenue AS below_target
 FROM pairs WHERE order_quantity IS NOT NULL AND line_total IS NOT NULL AND unit_cost IS NOT NULL
 GROUP BY customer_product_id"""
+
+
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each product's change in revenue between quarters by price, volume, and sales that start or stop."""
+    return costing.revenue_bridge(read_table(spark, data_dir, LINE_ITEMS))
+
+
+REVENUE_BRIDGE_SQL = """
+WITH sold AS (
+    SELECT date_trunc('quarter', timezone('UTC', ordered_at)) AS q, customer_product_id, sum(order_quantity) AS units,
+           (sum(line_total) * 100)::HUGEINT AS cents
+    FROM transaction_line_item
+    WHERE customer_product_id IS NOT NULL AND ordered_at IS NOT NULL AND line_total IS NOT NULL AND order_quantity > 0
+    GROUP BY ALL
+), compared AS (
+    SELECT q, customer_product_id, coalesce(a.cents, 0) AS old, coalesce(b.cents, 0) AS new,
+           a.cents * (b.units - a.units) AS moved, sign(moved) * ((2 * abs(moved) + a.units) // (2 * a.units)) AS volume
+    FROM (SELECT * REPLACE (q + INTERVAL 3 MONTH AS q) FROM sold) a FULL JOIN sold b USING (q, customer_product_id)
+    WHERE q > (SELECT min(q) FROM sold) AND q <= (SELECT max(q) FROM sold)
+)
+SELECT strftime(q, '%Y-Q') || quarter(q) AS order_quarter, customer_product_id,
+       (old * 0.01)::DECIMAL(28,2) AS previous_revenue, (new * 0.01)::DECIMAL(28,2) AS revenue,
+       coalesce(volume, 0) * 0.01 AS volume_effect, coalesce(new - old - volume, 0) * 0.01 AS price_effect,
+       if(volume IS NULL, new - old, 0) * 0.01 AS assortment_effect
+FROM compared"""

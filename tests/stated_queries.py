@@ -4,6 +4,7 @@ from tallydock.queries import audits, basics, flows, hierarchies, landing, marts
 
 STATED = {
     flows.end_to_end: flows.DROP_SUPPLIER_MART_SQL,
+    flows.end_to_end_own_model: flows.REPAIRED_FLOW_TAGS_SQL,
     flows.end_to_end_restart: flows.DROP_PRODUCT_MART_SQL,
     flows.ingest_audit_publish: flows.DROP_OUTCOMES_SQL,
     flows.build_insights: flows.INSIGHT_ROWS_SQL,
@@ -13,6 +14,7 @@ STATED = {
     flows.partial_reload_merge: flows.MIXED_PRODUCT_MART_SQL,
     flows.materialize_replace: flows.RELOADED_LINES_SQL,
     flows.sql_query: flows.LINES_PER_PRODUCT_AND_RUN_SQL,
+    flows.sql_across_namespaces: flows.UNIT_REVENUE_PER_RUN_SQL,
     flows.publish_run: flows.PUBLISHED_TABLES_SQL,
     landing.route_landing_files: landing.ROUTED_FILES_SQL,
     landing.landing_file_validation: landing.FILE_VALIDATION_SQL,
@@ -27,6 +29,7 @@ STATED = {
     landing.staged_vs_published_diff: landing.LINE_DIFF_SQL,
     landing.line_item_upsert: landing.LINE_HISTORY_SQL,
     landing.product_version_history: landing.PRODUCT_HISTORY_SQL,
+    landing.margin_at_order_time: landing.MARGINS_AS_ORDERED_SQL,
     audits.audit_gate: audits.AUDIT_GATE_SQL,
     audits.audit_nulls: audits.AUDIT_NULLS_SQL,
     audits.audit_unique: audits.AUDIT_UNIQUE_SQL,
@@ -45,6 +48,7 @@ STATED = {
     marts.sales_detail_export: marts.SALES_DETAIL_EXPORT_SQL,
     marts.late_lines_restatement: marts.LATE_LINES_RESTATEMENT_SQL,
     marts.table_function: marts.PRODUCT_MARGINS_SQL,
+    marts.revenue_change_bridge: marts.REVENUE_BRIDGE_SQL,
     tagging.render_prompt: tagging.RENDER_PROMPT_SQL,
     tagging.product_data_enriched: tagging.PRODUCT_DATA_ENRICHED_SQL,
     tagging.llm_enrich: tagging.TAGGED_DESCRIPTIONS_SQL,

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -13,12 +14,15 @@ from hypothesis import strategies as st
 from tallydock.functions.file_names import route, route_columns
 from tallydock.operators.csv_records import malformed, parse_records, well_formed
 from tallydock.operators.landing_checks import infer_types, validate_files
+from tallydock.plans.archive import QUARANTINE
+from tallydock.plans.feeds import import_feed
 from tallydock.plans.ingest import ImportFailed, import_file
+from tallydock.queries.landing import feed_import
 from tallydock.session import report_frame
 from tallydock.sources.landing_capture import LandingCapture
 from tallydock.sources.landing_folder import LandingFolder
 from tests.odd_rows import BROKEN_LINES
-from tests.support import capture_rows, in_order, rows_of, sample_dir, write_files, write_tables
+from tests.support import capture_rows, in_order, rows_of, run_sql, sample_dir, write_files, write_tables
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "1"}
 AWKWARD_TEXT = st.text(alphabet=[*'ab ,,""\n\n\r\t\\#\0é🔧', "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}"], max_size=12)
@@ -84,6 +88,45 @@ def test_stray_quotes_and_blank_lines_spoil_only_their_own_line(folder_of, stray
     assert rows_of(malformed(parsed).select("record_text")) == in_order([line] for line in ["", *strays])
 
 
+def records_by_the_rule(lines: list[str]) -> list[str]:
+    """From each line on, the shortest run of lines whose quotes pair up if that is sound, and else the line alone."""
+    field = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
+    records, start = [], 0
+    while start < len(lines):
+        runs = ("\n".join(lines[start:end]) for end in range(start + 1, len(lines) + 1))
+        run = next((run for run in runs if run.count('"') % 2 == 0), lines[start])
+        records.append(run if re.fullmatch(f"{field}(,{field})*", run) else lines[start])
+        start += records[-1].count("\n") + 1
+    return records
+
+
+@pytest.mark.parametrize(("max_text_bytes", "split_bytes"), [(10**6, 10**6), (1, 10**6), (1, 61)])
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(rng=st.randoms(use_true_random=True))
+def test_any_mix_of_quotes_gives_the_same_records_at_any_size(
+    spark, spark_settings, tmp_path_factory, max_text_bytes, split_bytes, rng
+):
+    kinds = ['1,12" pipe', '2,"first', "3,inner", 'last"', '"', '","', '",x', '4,"', 'a""b', '5,"whole"', "", "6," * 40]
+    lines = [*rng.choices(kinds, k=150), *rng.choices(['"', "7,plain"], k=40)]
+    folder = write_files(tmp_path_factory.mktemp("csv"), {"f": ["x,y", *lines]})
+    landing = LandingFolder(spark, folder, max_text_bytes=max_text_bytes)
+    with spark_settings(TINY_SPLITS | {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = rows_of(landing.records([landing.file("f")]))
+    assert found == in_order(("f", record) for record in records_by_the_rule(lines))
+
+
+def test_a_stray_quote_neither_loses_nor_invents_later_records(folder_of):
+    parsed = read_back(folder_of(f=b'x,y\n1,12" pipe\n2,"first\n3,inner\nlast"\n4,"a\nb"\n'), "f")
+    assert rows_of(well_formed(parsed)) == [("2", "first\n3,inner\nlast"), ("4", "a\nb")]
+    assert rows_of(malformed(parsed).select("record_text")) == [('1,12" pipe',)]
+
+
+def test_a_huge_first_line_is_not_read_as_a_header(spark, tmp_path):
+    landing = LandingFolder(spark, write_files(tmp_path, {"dump": ["x" * (3 << 20), "1"]}))
+    assert landing.file("dump").header_line == ""
+    assert rows_of(validate_files(landing)) == [("dump", "stray", 1, None)]
+
+
 def test_pieces_form_one_file_and_must_share_their_header(warehouse, folder_of):
     landing = folder_of(**{"f/1": b"x,y\n1,2\n", "f/2": b"x,y\n3,4\n", "f/_SUCCESS": b"ok"})
     assert rows_of(import_file(warehouse.begin(), landing, "f", "t")) == [("1", "2"), ("3", "4")]
@@ -105,10 +148,12 @@ def test_a_binary_stray_does_not_stop_validation(folder_of, seed):
     assert rows_of(validate_files(landing).select("status")) == [("stray",)]
 
 
-def test_a_field_of_a_million_characters(spark, tmp_path):
+@pytest.mark.parametrize("max_text_bytes", [10**7, 1000])
+def test_a_field_of_a_million_characters(spark, tmp_path, max_text_bytes):
     value = 'say "hi",\n' * 100_000
     write_files(tmp_path, {"f": ["x,y", '1,"' + value.replace('"', '""') + '"']})
-    assert rows_of(well_formed(read_back(LandingFolder(spark, tmp_path), "f"))) == [("1", value)]
+    landing = LandingFolder(spark, tmp_path, max_text_bytes=max_text_bytes)
+    assert rows_of(well_formed(read_back(landing, "f"))) == [("1", value)]
 
 
 def test_values_must_be_spelt_as_their_type_and_fit_it(spark, tmp_path):
@@ -133,6 +178,45 @@ def test_one_odd_value_changes_the_inferred_type(spark, tmp_path):
     assert [inferred[name] for name in "abcdef"] == ["bigint", "double", "string", "timestamp", "string", "string"]
 
 
+def test_an_unknown_feed_keeps_codes_and_money_exact_and_takes_overrides_per_table(spark, warehouse, tmp_path):
+    stores = [
+        "n,code,card,price,power,opened,region,Region",
+        "1,007,9300000000000007919,1.5,1E3,2025-01-31T08:05:00Z,East,1",
+        "-2,12,1,-20.125,+999,,West,2",
+        "too,few",
+    ]
+    files = {"sales-2025-03-05-store.csv": stores, "sales-2025-03-05-item.csv": ["n", "1", ""], "notes.txt": ["x"]}
+    run = warehouse.begin()
+    import_feed(run, LandingFolder(spark, write_files(tmp_path / "feed", files)), {"item": {"n": "string"}})
+    assert run.table("store").dtypes == [
+        ("n", "bigint"),
+        ("code", "string"),
+        ("card", "decimal(38,0)"),
+        ("price", "decimal(18,3)"),
+        ("power", "string"),
+        ("opened", "timestamp"),
+        ("region", "string"),
+        ("Region#8", "bigint"),
+    ]
+    assert rows_of(run.table("store"))[1][:4] == (1, "007", 9300000000000007919, Decimal("1.5"))
+    assert rows_of(run.table("item")) == [("1",), (None,)]
+    assert rows_of(run.table(QUARANTINE, ["record_text"])) == [("too,few",)]
+
+
+def test_the_sample_feed_is_described_column_by_column(spark, empty_dir):
+    headers = "SELECT file_name, unnest(string_split(header_line, ',')) FROM feed_file"
+    described = feed_import(spark, sample_dir("sf0.001")).select("file_name", "column_name")
+    assert rows_of(described) == rows_of(run_sql(sample_dir("sf0.001"), headers))
+    assert rows_of(feed_import(spark, empty_dir)) == []
+
+
+def test_a_long_listing_is_filtered_before_it_is_collected(spark, table):
+    name = "if(id = 7, 'sales-2025-01-01-account.csv', string(id)) AS file_name"
+    listing = spark.range(200_000).selectExpr(name, "now() AS landed_at", "'account_id' AS header_line")
+    laid_out = LandingCapture(listing, table("landing_record", [])).lay_out_drops("2025-01-01")
+    assert list(laid_out.files) == ["sales-2025-01-01-account.csv"]
+
+
 def test_files_laid_out_from_a_capture_read_the_same(spark):
     capture = LandingCapture.read(spark, sample_dir("sf0.001"))
     folder = capture.lay_out(capture.files, records_per_piece=100)
