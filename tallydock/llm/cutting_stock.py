@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 
 _EPSILON = 1e-7
-_COLUMNS_PER_PRICING = 128
+_COLUMNS_PER_PRICING = 384
+_DEFERRED_UPDATES = 48
 
 
 def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -34,7 +35,7 @@ def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> lis
 
 
 def solve_relaxation(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-3, max_pivots: int = 3000
+    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-4, max_pivots: int = 1000
 ) -> tuple[np.ndarray, np.ndarray]:
     """A pattern per length, and fractional amounts of them that meet `demand` with the fewest sequences.
 
@@ -44,23 +45,50 @@ def solve_relaxation(
     patterns, amounts = np.eye(len(lengths), dtype=np.int64), np.zeros(len(lengths))
     for pattern, amount, exhausted in _longest_first(lengths, demand.astype(float), capacity):
         patterns[exhausted], amounts[exhausted] = pattern, amount
-    inverse = np.linalg.inv(patterns.T)
-    bound, pivots = lengths @ demand / capacity, 0
-    while amounts.sum() > (1 + gap) * bound and pivots < max_pivots:
-        prices = inverse.sum(axis=0)
-        columns = _best_patterns(lengths, prices, capacity)
-        best = (columns @ prices).max()
-        if best <= 1 + _EPSILON:
-            break
+    basis = _Basis(patterns, amounts)
+    bound = lengths @ demand / capacity
+    while basis.pivots < max_pivots:
+        columns = _best_patterns(lengths, basis.prices, capacity)
+        best = (columns @ basis.prices).max()
         # Scaled until no pattern is worth more than its sequence, the prices bound the optimum (Farley, 1990).
-        bound = max(bound, prices @ demand / best)
-        while (worth := columns @ prices).max() > 1 + (best - 1) / 4 and pivots < max_pivots:
-            entering = columns[worth.argmax()]
-            leaving = _pivot(inverse, amounts, entering)
-            patterns[leaving] = entering
-            prices -= (worth.max() - 1) * inverse[leaving]
-            pivots += 1
-    return patterns, amounts
+        bound = max(bound, basis.prices @ demand / best)
+        if best <= 1 + _EPSILON or basis.amounts.sum() <= (1 + gap) * bound:
+            break
+        while (worth := columns @ basis.prices).max() > 1 + (best - 1) / 8 and basis.pivots < max_pivots:
+            basis.bring_in(columns[worth.argmax()])
+    return basis.patterns, basis.amounts
+
+
+class _Basis:
+    """The patterns in use, their amounts, and the price of each length at which they all cost exactly one sequence.
+
+    Changes to the inverse matrix are kept as `directions.T @ rows` and applied together, which is far cheaper.
+    """
+
+    def __init__(self, patterns: np.ndarray, amounts: np.ndarray):
+        self.patterns, self.amounts, self.pivots = patterns, amounts, 0
+        self._inverse = np.linalg.inv(patterns.T)
+        self._directions, self._rows = np.zeros((2, _DEFERRED_UPDATES, len(amounts)))
+        self.prices = self._inverse.sum(axis=0)
+
+    def bring_in(self, pattern: np.ndarray) -> None:
+        """Use as much of `pattern` as possible, in place of the first pattern that runs out."""
+        waiting, used = self.pivots % _DEFERRED_UPDATES, np.flatnonzero(pattern)
+        directions, rows = self._directions[:waiting], self._rows[:waiting]
+        direction = self._inverse[:, used] @ pattern[used] - rows[:, used] @ pattern[used] @ directions
+        shrinking = np.flatnonzero(direction > _EPSILON)
+        leaving = shrinking[((self.amounts[shrinking] + _EPSILON**2) / direction[shrinking]).argmin()]
+        row = (self._inverse[leaving] - directions[:, leaving] @ rows) / direction[leaving]
+        step = self.amounts[leaving] / direction[leaving]
+
+        self.amounts = np.maximum(self.amounts - step * direction, 0)
+        self.patterns[leaving], self.amounts[leaving] = pattern, step
+        self.prices = self.prices - (pattern @ self.prices - 1) * row
+        direction[leaving] -= 1
+        self._directions[waiting], self._rows[waiting] = direction, row
+        self.pivots += 1
+        if waiting + 1 == _DEFERRED_UPDATES:
+            self._inverse -= self._directions.T @ self._rows
 
 
 def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -71,31 +99,15 @@ def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np
             options = worth[room - lengths[:fitting]] + prices[:fitting]
             if options[piece := options.argmax()] > 0:
                 worth[room], last_piece[room] = options[piece], piece
-    around = np.argsort(-(prices + worth[capacity - lengths]), kind="stable")[:_COLUMNS_PER_PRICING]
-    columns = np.zeros((len(around), len(lengths)))
-    for column, piece in zip(columns, around, strict=True):
-        room = capacity
-        while piece >= 0:
-            column[piece] += 1
-            room -= lengths[piece]
-            piece = last_piece[room]
+    pieces = np.argsort(-(prices + worth[capacity - lengths]), kind="stable")[:_COLUMNS_PER_PRICING]
+    columns, rooms = np.zeros((len(pieces), len(lengths))), np.full(len(pieces), capacity)
+    while (filling := np.flatnonzero(pieces >= 0)).size:
+        columns[filling, pieces[filling]] += 1
+        rooms[filling] -= lengths[pieces[filling]]
+        pieces = last_piece[rooms]
     return columns
 
 
-def _pivot(inverse: np.ndarray, amounts: np.ndarray, entering: np.ndarray) -> int:
-    """Bring a pattern into the basis, updating `inverse` and `amounts`. Returns the place that it takes."""
-    used = np.flatnonzero(entering)
-    direction = inverse[:, used] @ entering[used]
-    shrinking = np.flatnonzero(direction > _EPSILON)
-    leaving = shrinking[((amounts[shrinking] + _EPSILON**2) / direction[shrinking]).argmin()]
-    step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-    changed, filled = np.flatnonzero(np.abs(direction) > _EPSILON**2), np.flatnonzero(np.abs(row) > _EPSILON**2)
-    inverse[np.ix_(changed, filled)] -= np.outer(direction[changed], row[filled])
-    np.maximum(amounts - step * direction, 0, out=amounts)
-    inverse[leaving], amounts[leaving] = row, step
-    return leaving
-
-
 def _longest_first(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, float, int]]:
     """First-fit decreasing on a histogram: each pattern, its amount, and the length that limits it.
 

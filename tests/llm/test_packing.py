@@ -72,6 +72,15 @@ def test_no_pattern_could_improve_the_solution_and_rounding_meets_the_demand(his
     assert sum(times for _, times in plan) <= 1.001 * amounts.sum() + len(lengths)
 
 
+def test_generated_columns_improve_on_greedy_patterns_and_still_meet_the_demand():
+    lengths = np.arange(40, 140)
+    demand = np.random.default_rng(0).integers(1, 10**6, len(lengths))
+    greedy = solve_relaxation(lengths, demand, 256, max_pivots=0)[1].sum()
+    patterns, amounts = solve_relaxation(lengths, demand, 256)
+    assert amounts @ patterns == pytest.approx(demand)
+    assert amounts.sum() < 1.001 * lengths @ demand / 256 < 0.98 * greedy
+
+
 def test_pieces_rebuild_odd_long_and_repeated_documents(spark):
     rng = random.Random(6)
     rows = list(enumerate([*ODD_TEXTS, prose(rng, 30_000), *(prose(rng, rng.randrange(60)) for _ in range(200))]))
