@@ -29,6 +29,7 @@ _REFINEMENTS = 5
 _ANNULI_PER_CELL = 8
 _QUERIES_PER_BLOCK = 512
 _WIDENING = 8
+_QUERY_TYPE = "struct<query_id: bigint, vector: array<bigint>, floor: bigint>"
 _HIT_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
 _SCORES = np.iinfo(np.int64)
 
@@ -102,10 +103,7 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 5) -> DataFrame:
         blocks = (
             asked.join(floors, "query_id", "left")
             .repartition(found["queries"] // (16 * _QUERIES_PER_BLOCK) + 1, "query_id")
-            .mapInArrow(
-                partial(_route, pivots, visiting),
-                "pivot bigint, lane bigint, block array<struct<query_id: bigint, vector: array<bigint>, floor: bigint>>",
-            )
+            .mapInArrow(partial(_route, pivots, visiting), f"pivot bigint, lane bigint, block array<{_QUERY_TYPE}>")
         )
         visits = blocks.repartition(tasks, "pivot", "lane").join(index.cells.hint("shuffle_hash"), ["pivot", "lane"])
         hits = visits.mapInArrow(partial(_visit, pivots.centres, k), _HIT_SCHEMA).union(best.drop("position"))
@@ -133,7 +131,8 @@ def _route(pivots: Pivots, visiting: slice, batches: Iterator[pa.RecordBatch]) -
             if len(hopeful):
                 blocks = pa.ListArray.from_arrays([*range(0, len(hopeful), _QUERIES_PER_BLOCK), len(hopeful)], hopeful)
                 for lane in range(pivots.lanes[pivot]):
-                    yield pa.record_batch({"pivot": [pivot] * len(blocks), "lane": [lane] * len(blocks), "block": blocks})
+                    cell = {"pivot": [pivot] * len(blocks), "lane": [lane] * len(blocks)}
+                    yield pa.record_batch({**cell, "block": blocks})
 
 
 def _visit(centres: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

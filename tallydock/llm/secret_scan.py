@@ -35,7 +35,7 @@ _SECRET = "struct<start: bigint, length: bigint, score: double>"
 
 @dataclass(frozen=True)
 class SecretModel:
-    """`votes` is SQL over a struct `f` of features, so a model can be kept as text. `threshold` of them make a secret."""
+    """`votes` is SQL over a struct `f` of features, so a model is plain text. `threshold` of them make a secret."""
 
     votes: str
     threshold: float = 0.5

@@ -25,8 +25,8 @@ ODD_TEXTS = [
 
 # Names that operators use for their results or on the way, and names that need quoting.
 CLASHING_NAMES = (
-    "TEXT Doc_Id words count block score ids kept position length fingerprint site f rule pivot _row _seed _salt _legal "
-    "_values _carried_0 a.b `"
+    "TEXT Doc_Id words count block score ids kept position length fingerprint site f rule pivot _row _seed _salt "
+    "_legal _values _carried_0 a.b `"
 ).split()
 
 

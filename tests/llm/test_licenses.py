@@ -15,8 +15,8 @@ GRANT = (
 SOURCE = "1. Redistributions of source code must retain the above copyright notice. "
 BINARY = "2. Redistributions in binary form must reproduce the above copyright notice. "
 ENDORSEMENT = (
-    "3. Neither the name of the holder nor those of its contributors may be used to endorse or promote products derived "
-    "from this software without specific prior written permission. "
+    "3. Neither the name of the holder nor those of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission. "
 )
 AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
 MIT = (

@@ -56,7 +56,8 @@ def test_variants_find_exactly_the_close_pairs_even_in_crowded_buckets(spark, di
         centre = rng.getrandbits(64)
         prints |= {centre ^ sum(1 << bit for bit in rng.sample(bits, rng.randrange(5))) for _ in range(70)}
     frame = report_frame(spark, [(signed(bits),) for bits in prints], "fingerprint bigint")
-    expected = {frozenset(map(signed, pair)) for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance}
+    pairs = combinations(prints, 2)
+    expected = {frozenset((signed(a), signed(b))) for a, b in pairs if (a ^ b).bit_count() <= distance}
     assert set(map(frozenset, rows_of(close_pairs(frame, distance, bucket_limit)))) == expected
 
 

@@ -53,7 +53,7 @@ def test_matches_brute_force(spark, window):
     rows = list(zip(rng.sample(range(-100, 1000), len(texts)), texts, strict=True))
     rows += [rows[-1], (None, passages[1])]
     cleaned = remove_repeats(with_clashing_columns(documents(spark, rows)), window, block_bytes=20_000)
-    found = [(doc_id, split_words(text), words, removed) for doc_id, text, words, removed in rows_of(cleaned.drop("removed"))]
+    found = [(doc_id, split_words(text), *counts) for doc_id, text, *counts in rows_of(cleaned.drop("removed"))]
     assert in_order(found) == in_order(brute_force(rows, window))
 
 
