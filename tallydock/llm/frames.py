@@ -8,7 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SAVING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def words_of(text: Column | str) -> Column:
@@ -71,10 +74,12 @@ def group_count(spark: SparkSession, total: int | None, per_group: int) -> int:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files when it ends, so that a chain of stored steps needs less disk."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """For a chain of stored steps: Spark drops each query's shuffle files when it ends, and compresses tables well."""
+    before = {key: spark.conf.get(key) for key in _SAVING_DISK}
     try:
+        for key, value in _SAVING_DISK.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -23,6 +23,7 @@ from tallydock.llm.frames import releasing_shuffles, texts_of
 from tallydock.llm.messages import read_replies
 from tallydock.llm.ngrams import (
     BORDER,
+    CodedCorpus,
     Ngrams,
     code_corpus,
     count_ngrams,
@@ -76,17 +77,18 @@ def train_katz(docs: DataFrame, order: int = 2, discount_up_to: int = 5) -> Katz
     Tokens are the words, with A to Z lower-cased, and an end for each document. A null text is empty, so it has only
     its end. Repeated rows count each time. No n-gram is pruned. Without documents, every token is unknown.
     """
-    texts = texts_of(docs)
     with releasing_shuffles(docs.sparkSession):
-        frequent = frequent_words(texts)
-        corpus = code_corpus(texts, frequent)
-        tables = [count_ngrams(corpus, size) for size in range(1, order + 1)]
-        tallies = [dict(t.groupBy(F.least("count", F.lit(discount_up_to + 2))).count().collect()) for t in tables]
-        freed = [good_turing(tally, discount_up_to) for tally in tallies]
-        spare = sum(amount * tallies[0].get(count, 0) for count, amount in enumerate(freed[0]))
-        for size in range(1, order):
-            tables[size - 1] = materialize(_with_backoff(tables, size, freed, corpus.tokens + (spare == 0)))
-    return KatzModel(tables, frequent, freed, corpus.tokens, sum(tallies[0].values()), spare)
+        return _train(texts_of(docs), order, discount_up_to)[0]
+
+
+def train_and_score(
+    docs: DataFrame, held_out: Column, order: int = 2, discount_up_to: int = 5
+) -> tuple[KatzModel, DataFrame]:
+    """`train_katz` on the documents that are not `held_out`, and `score_texts` for all, coding each text only once."""
+    held_out = held_out.eqNullSafe(True)
+    with releasing_shuffles(docs.sparkSession):
+        model, seen = _train(texts_of(docs.where(~held_out)), order, discount_up_to)
+        return model, _score(model, seen.union(code_corpus(texts_of(docs.where(held_out)), model.frequent)))
 
 
 def good_turing(tally: Mapping[int, int], up_to: int) -> list[float]:
@@ -114,8 +116,23 @@ def score_texts(model: KatzModel, docs: DataFrame) -> DataFrame:
     broadcast but its list of frequent words.
     """
     with releasing_shuffles(docs.sparkSession):
-        corpus = code_corpus(texts_of(docs), model.frequent)
-        replies = [look_up(corpus, t, size).withColumn("size", F.lit(size)) for size, t in enumerate(model.tables, 1)]
+        return _score(model, code_corpus(texts_of(docs), model.frequent))
+
+
+def _train(texts: DataFrame, order: int, discount_up_to: int) -> tuple[KatzModel, CodedCorpus]:
+    frequent = frequent_words(texts)
+    corpus = code_corpus(texts, frequent)
+    tables = [count_ngrams(corpus, size) for size in range(1, order + 1)]
+    tallies = [dict(table.groupBy(F.least("count", F.lit(discount_up_to + 2))).count().collect()) for table in tables]
+    freed = [good_turing(tally, discount_up_to) for tally in tallies]
+    spare = sum(amount * tallies[0].get(count, 0) for count, amount in enumerate(freed[0]))
+    for size in range(1, order):
+        tables[size - 1] = materialize(_with_backoff(tables, size, freed, corpus.tokens + (spare == 0)))
+    return KatzModel(tables, frequent, freed, corpus.tokens, sum(tallies[0].values()), spare), corpus
+
+
+def _score(model: KatzModel, corpus: CodedCorpus) -> DataFrame:
+    replies = [look_up(corpus, t, size).withColumn("size", F.lit(size)) for size, t in enumerate(model.tables, 1)]
     freed, tokens, vocabulary, spare = model.freed, model.tokens, model.vocabulary, model.spare
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:

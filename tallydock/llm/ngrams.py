@@ -36,6 +36,10 @@ class CodedCorpus:
     blocks: DataFrame
     tokens: int
 
+    def union(self, other: CodedCorpus) -> CodedCorpus:
+        even, odd = (part.blocks.withColumn("block", F.col("block") * 2 + n) for n, part in enumerate((self, other)))
+        return CodedCorpus(even.union(odd), self.tokens + other.tokens)
+
 
 def word_columns(order: int) -> list[str]:
     return [f"w{position}" for position in range(1, order + 1)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.llm.frames import only, words_of
-from tallydock.llm.katz import score_texts, train_katz
+from tallydock.llm.katz import train_and_score
 from tallydock.llm.licenses import scan_licenses
 from tallydock.llm.line_dedup import remove_boilerplate
 from tallydock.llm.packing import pack_documents
@@ -44,8 +44,8 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a Katz model of about four fifths of them. The rest are `held_out`."""
     docs = read_corpus_table(spark, data_dir, "documents", "doc_id", "text")
     held_out = "crc32(string(doc_id)) % 5 <=> 1"
-    model = train_katz(docs.where(f"NOT {held_out}"))
-    return score_texts(model, docs).selectExpr(
+    model, scores = train_and_score(docs, F.expr(held_out))
+    return scores.selectExpr(
         "doc_id",
         f"{held_out} AS held_out",
         "n_tokens",
