@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.llm.frames import Carried, releasing_shuffles
+from tallydock.llm.frames import Carried
 from tallydock.llm.line_dedup import remove_boilerplate
 from tallydock.llm.packing import pack_documents
 from tallydock.llm.quality import judge_quality
@@ -14,7 +14,7 @@ from tallydock.llm.secret_scan import redact_secrets, train_secret_model
 from tallydock.llm.secret_starter import starter_findings
 from tallydock.llm.simhash import near_duplicates
 from tallydock.operators.skew import join_lookup
-from tallydock.session import materialize
+from tallydock.session import discard, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +66,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` table in `sf_dir`, storing each result in shared scratch space."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+    docs = documents = read_corpus_table(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        spent, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if spent is not documents:
+            discard(spent)
     return docs
 
 
