@@ -73,7 +73,7 @@ def group_count(spark: SparkSession, total: int | None, per_group: int) -> int:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def saving_disk(spark: SparkSession) -> Iterator[None]:
     """For a chain of stored steps: Spark drops each query's shuffle files when it ends, and compresses tables well."""
     before = {key: spark.conf.get(key) for key in _SAVING_DISK}
     try:

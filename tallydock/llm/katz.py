@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.llm.frames import releasing_shuffles, texts_of
+from tallydock.llm.frames import saving_disk, texts_of
 from tallydock.llm.messages import read_replies
 from tallydock.llm.ngrams import (
     BORDER,
@@ -77,7 +77,7 @@ def train_katz(docs: DataFrame, order: int = 2, discount_up_to: int = 5) -> Katz
     Tokens are the words, with A to Z lower-cased, and an end for each document. A null text is empty, so it has only
     its end. Repeated rows count each time. No n-gram is pruned. Without documents, every token is unknown.
     """
-    with releasing_shuffles(docs.sparkSession):
+    with saving_disk(docs.sparkSession):
         return _train(texts_of(docs), order, discount_up_to)[0]
 
 
@@ -86,7 +86,7 @@ def train_and_score(
 ) -> tuple[KatzModel, DataFrame]:
     """`train_katz` on the documents that are not `held_out`, and `score_texts` for all, coding each text only once."""
     held_out = held_out.eqNullSafe(True)
-    with releasing_shuffles(docs.sparkSession):
+    with saving_disk(docs.sparkSession):
         model, seen = _train(texts_of(docs.where(~held_out)), order, discount_up_to)
         return model, _score(model, seen.union(code_corpus(texts_of(docs.where(held_out)), model.frequent)))
 
@@ -115,7 +115,7 @@ def score_texts(model: KatzModel, docs: DataFrame) -> DataFrame:
     training. Repeated rows and null ids each get their row, and other columns are ignored. Nothing of the model is
     broadcast but its list of frequent words.
     """
-    with releasing_shuffles(docs.sparkSession):
+    with saving_disk(docs.sparkSession):
         return _score(model, code_corpus(texts_of(docs), model.frequent))
 
 

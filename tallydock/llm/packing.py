@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallydock.llm.arrays import bounded_batches, byte_slices, flat_bytes, offsets_of
 from tallydock.llm.byte_bpe import ByteBpe
 from tallydock.llm.cutting_stock import plan_patterns
-from tallydock.llm.frames import releasing_shuffles, texts_of
+from tallydock.llm.frames import saving_disk, texts_of
 from tallydock.operators.ranking import number_rows
 from tallydock.session import materialize, report_frame
 
@@ -47,7 +47,7 @@ def pack_documents(
     spark, tokenizer = docs.sparkSession, ByteBpe(tokenizer_file)
     # Ids are stored and shuffled in two bytes if they fit.
     id_type = np.dtype("<u2" if max(len(tokenizer) - 1, end_id) < 1 << 16 else "<u4")
-    with releasing_shuffles(spark):
+    with saving_disk(spark):
         pieces = _cut_pieces(texts_of(docs), tokenizer, capacity, end_id, id_type)
         pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()))
         histogram = dict(pieces.groupBy("length").count().collect())

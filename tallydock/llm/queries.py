@@ -134,10 +134,10 @@ WITH docs AS (
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size FROM docs
 ), windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING) w
-    FROM words
+    SELECT *, string_agg(word, ' ') OVER onward AS passage FROM words
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), repeats AS (
-    SELECT *, place + 12 <= size AND doc_id > min(doc_id) OVER (PARTITION BY w) AS repeated FROM windows
+    SELECT *, place + 12 <= size AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated FROM windows
 ), judged AS (
     SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM repeats
 )

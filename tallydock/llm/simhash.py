@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.frames import group_count, releasing_shuffles, texts_of
+from tallydock.llm.frames import group_count, saving_disk, texts_of
 from tallydock.operators.graphs import least_connected
 from tallydock.operators.skew import join_lookup
 from tallydock.session import materialize, materialize_observing
@@ -46,7 +46,7 @@ def near_duplicates(
             values = [_fingerprint(text.as_py(), shingle_words) for text in batch["text"].cast(pa.large_binary())]
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(values, pa.int64())})
 
-    with releasing_shuffles(docs.sparkSession):
+    with saving_disk(docs.sparkSession):
         members = materialize(texts_of(docs).mapInArrow(fingerprints, "doc_id bigint, fingerprint bigint"))
         distinct = materialize(members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
         roots = least_connected(close_pairs(distinct, max_distance, bucket_limit)).toDF("fingerprint", "root")
