@@ -150,4 +150,6 @@ def _entries(lines: DataFrame, batch: Batch) -> dict[int, list]:
 
 def _ledgers(tables: TableSet) -> dict[int, list[list]]:
     monthly = {name: table for name, table in tables.tables.items() if name.startswith(TABLE_PREFIX)}
-    return {int(name.removeprefix(TABLE_PREFIX)): table.labels["ledger"] for name, table in monthly.items()}
+    # A month without a ledger may hold lines from any time.
+    unknown = [[None, None]]
+    return {int(name.removeprefix(TABLE_PREFIX)): t.labels.get("ledger", unknown) for name, t in monthly.items()}

@@ -34,7 +34,7 @@ def upsert_line_items(
     """
     run = warehouse.begin("merge")
     stored = run.tables.get(LINE_HISTORY)
-    buckets = buckets or (stored.buckets["count"] if stored else task_count(run.spark))
+    buckets = buckets or (stored.buckets["count"] if stored and stored.buckets else task_count(run.spark))
     lines = well_formed(parse_records(landing, [file], LINE_VALUES), "drop_date").dropna(subset=[LINE_ID, "line_total"])
     version = ["drop_date", *LINE_VERSION]
     merged = (
