@@ -112,8 +112,8 @@ def score_texts(model: KatzModel, docs: DataFrame) -> DataFrame:
     """A row per document: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`, the model's log10 probability.
 
     `base_score` is the same under a unigram model that adds a half to every count, to compare with. Tokens are as in
-    training. Repeated rows and null ids each get their row, and other columns are ignored. Nothing of the model is
-    broadcast but its list of frequent words.
+    training. Repeated rows and null ids each get their row, and other columns are ignored. Texts of any length are
+    scored whole, and an empty table gives an empty one. Nothing of the model is broadcast but its frequent words.
     """
     with saving_disk(docs.sparkSession):
         return _score(model, code_corpus(texts_of(docs), model.frequent))

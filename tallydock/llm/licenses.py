@@ -32,7 +32,7 @@ def scan_licenses(
     clause of its own is not mistaken for the original.
 
     `licenses` is sorted and has no repeats. A null or empty text has none. Each row is scanned alone, and the results
-    replace any columns of the same names.
+    replace any columns of the same names. An empty table gives an empty one.
     """
 
     def identify(sentence: Column) -> Column:

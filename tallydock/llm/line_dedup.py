@@ -24,7 +24,8 @@ def remove_boilerplate(
 
     Lines end at line feeds and are compared without the white space around them. Blank lines stay, and repeats within
     one site count once, as do repeated rows. A null site is no site, but its documents are cleaned too. A null `doc_id`
-    is never the first. A null or empty text has no lines and stays as it is.
+    is never the first. A null or empty text has no lines and stays as it is. Texts of any length are cleaned whole,
+    and an empty table gives an empty one.
     """
     carried = Carried(docs, "doc_id", "text", site)
     rows = carried.rows.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("version")))

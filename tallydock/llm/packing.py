@@ -40,7 +40,7 @@ def pack_documents(
     sequence.
 
     A null or empty text is its end id alone. Repeated rows and null ids are packed like any other, and pieces of one
-    length are ranked by `doc_id` and `start`. Other columns are ignored.
+    length are ranked by `doc_id` and `start`. Other columns are ignored, and an empty table gives no pieces.
     """
     if not 0 < capacity <= MAX_CAPACITY:
         raise ValueError(f"capacity must be from 1 to {MAX_CAPACITY}")

@@ -90,7 +90,7 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Queries have the columns and rules of indexed rows, and never find a row with their own id. Of queries that share
     an id, the least vector is used. A score beyond 64 bits is clamped. Blocks of queries visit their nearest pivot
-    first and then ever more, each time knowing the score to beat.
+    first and then ever more, each time knowing the score to beat. An empty index gives no rows.
     """
     spark, pivots = queries.sparkSession, index.pivots
     asked = _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))

@@ -99,7 +99,7 @@ def judge_quality(
     rests on timings, so it may change which of several failed rules is named in `rejected_by`, but never `kept`.
 
     Each row is judged alone and whole. A null text is judged as empty, and a rule that yields null does not reject.
-    The results replace any columns of the same names.
+    The results replace any columns of the same names, and an empty table gives an empty one.
     """
     carried = Carried(docs, "text")
     rows, measures = _measured(carried.rows, report)

@@ -26,7 +26,7 @@ def encode_sampled(
     the row's `key` and `seed`, so a retried task or another partitioning gives the same ids; use a seed per epoch.
 
     A null text has null ids and an empty text has none. Repeated rows get equal ids, and a null key is a key like any
-    other. Nothing is shuffled.
+    other. Texts of any length are encoded whole, and an empty table gives an empty one. Nothing is shuffled.
     """
     vocabulary = PieceVocabulary(model_file)
     carried = Carried(docs, "text", key)

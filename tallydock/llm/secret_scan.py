@@ -66,7 +66,8 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", ma
     column `path` says where a document comes from. Nothing is shuffled, so no secret is left on an executor's disk.
 
     A null or empty text stays as it is and has no candidates. A null path is empty, a score at the threshold counts as
-    a secret, and repeated rows get equal results. The results replace any columns of the same names.
+    a secret, and repeated rows get equal results. The results replace any columns of the same names. Texts of any
+    length are scanned whole, and an empty table gives an empty one.
     """
     carried = Carried(docs, "text", path)
     # A text is its gaps and its candidate values in turn, with a gap at each end.

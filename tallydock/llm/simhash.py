@@ -38,7 +38,8 @@ def near_duplicates(
 
     Shingles are runs of words with A to Z lower-cased, and a shorter text is one shingle. A null or wordless text has
     fingerprint zero, which links like any other, and a tied bit is zero. Repeated rows each get their row. A null
-    `doc_id` names no component, so one of only such rows has a null name. Other columns are ignored.
+    `doc_id` names no component, so one of only such rows has a null name. Other columns are ignored. Texts of any
+    length are read whole, and an empty table gives an empty one.
     """
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = 3 << 20
     Words are compared unchanged, and windows are judged on the input. Tasks hold about `block_bytes` of text at a time.
 
     A null text is empty. Repeats within a document stay, and so do those between rows with the same `doc_id`. A null
-    `doc_id` counts as the largest. Other columns are ignored.
+    `doc_id` counts as the largest. Other columns are ignored. A text longer than a block is still read whole, and an
+    empty table gives an empty one.
     """
     texts = texts_of(docs)
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0]
