@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in five stages that each read what the one before has written."""
+"""From raw documents to packed training sequences, in five stages that each read what the one before has written.
+
+Every stage reads whole texts, takes nulls and repeated rows as its operator does, and gives no rows for no rows. All
+but the last pass on exactly the columns that they are given, whatever their names.
+"""
 
 from __future__ import annotations
 
