@@ -3,31 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.calendar import month_label, utc_month
-from tallydock.operators.audits import NULL_COUNT, ROW_COUNT, measure_columns
+from tallydock.functions.sql_text import identifier, literal
 from tallydock.operators.marts import count_copies
 from tallydock.operators.skew import join_lookup
 from tallydock.schema import PRODUCT_ID
+from tallydock.session import report_frame
 
 # 2**14 HyperLogLog buckets: 16 KB per sketch at most, with a standard error of 0.8%.
 HLL_BITS = 14
 # A KLL sketch of this size errs by about 0.03% in rank, and reading it at this many points adds 0.05% at most.
 KLL_SIZE = 8192
 QUANTILE_POINTS = 1000
-# Those sketches are large, so they are merged in two levels and no task has to merge one from every other.
+# Sketches are large, so they are merged in two levels and no task has to merge one from every other.
 _MERGE_BRANCHES = 256
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact rows and nulls, and estimated distinct values, of every column, in one scan per table."""
-    sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {HLL_BITS})"
-    distinct = f"least(hll_sketch_estimate({sketch}), count({{0}}))"
-    return measure_columns(tables, {"row_count": ROW_COUNT, "null_count": NULL_COUNT, "approx_distinct": distinct})
+
+    def branches(name: str) -> DataFrame:
+        columns = [(literal(column), identifier(column)) for column in tables[name].columns]
+        figures = ", ".join(
+            f"{label}, count(*), count({value}), hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {HLL_BITS})"
+            for label, value in columns
+        )
+        stacked = F.expr(f"stack({len(columns)}, {figures})")
+        return tables[name].groupBy(F.lit(name), _branch()).agg(stacked).drop("branch")
+
+    # A table without rows has no branch, so every column also gets one with nothing in it.
+    nothing = report_frame(
+        next(iter(tables.values())).sparkSession,
+        [(name, column, 0, 0, None) for name, table in tables.items() for column in table.columns],
+        "table_name string, column_name string, rows bigint, filled bigint, sketch binary",
+    )
+    return (
+        reduce(DataFrame.union, map(branches, tables), nothing)
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(rows - filled) AS null_count"),
+            F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), sum(filled)) AS approx_distinct"),
+        )
+    )
 
 
 def frequent_products(lines: DataFrame, share: float = 0.002) -> DataFrame:
@@ -40,7 +64,7 @@ def frequent_products(lines: DataFrame, share: float = 0.002) -> DataFrame:
     return (
         lines.select(PRODUCT_ID)
         .dropna()
-        .groupBy(F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy(_branch())
         .agg(F.expr(f"approx_top_k_accumulate({PRODUCT_ID}, {counters}) AS sketch"), F.expr("count(*) AS lines"))
         # With a group, tasks that have no sketch yield no row. Spark cannot combine an empty set of sketches.
         .groupBy(F.lit("all"))
@@ -86,8 +110,7 @@ def line_total_quantiles(lines: DataFrame, products: DataFrame, quantiles: Mappi
     totals = lines.select(PRODUCT_ID, "line_total").dropna()
     points = (
         join_lookup(totals, count_copies(products, PRODUCT_ID, "category_name"), PRODUCT_ID)
-        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
-        .groupBy("category_name", "copies", "branch")
+        .groupBy("category_name", "copies", _branch())
         .agg(
             F.expr(f"kll_sketch_agg_bigint(bigint(line_total * 100), {KLL_SIZE}) AS sketch"),
             F.expr("sum(copies) AS weight"),
@@ -107,3 +130,7 @@ def line_total_quantiles(lines: DataFrame, products: DataFrame, quantiles: Mappi
     ]
     line_count = F.expr(f"sum(cast(weight AS decimal(19,0))) div {QUANTILE_POINTS} AS line_count")
     return points.groupBy("category_name").agg(line_count, *estimates)
+
+
+def _branch() -> Column:
+    return (F.spark_partition_id() % _MERGE_BRANCHES).alias("branch")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.learning.phrase_rules import predict_class
+from tallydock.learning.recommendations import learn_recommender
 from tallydock.operators.csv_records import parse_records, well_formed
 from tallydock.operators.landing_checks import infer_schemas
 from tallydock.operators.marts import product_totals
@@ -82,6 +83,14 @@ def test_the_base_rate_and_common_phrases_load_no_single_task(spark, spark_setti
         assert rows_of(predictions.groupBy("prediction").count()) == [("Usual", 3000)]
 
 
+def test_the_top_of_a_shelf_is_salted_when_every_account_asks_for_it(spark, spark_settings):
+    bought = spark.range(3000).selectExpr("id AS account_id", "string(id % 20) AS customer_product_id")
+    recommender = learn_recommender(bought, bought.withColumn("category_name", F.lit("Home")))
+    with spark_settings(AS_IF_LARGE):
+        plan = plan_of(recommender.recommend())
+    assert len(re.findall(r"Join\S* \[shelf#\d+, position#\d+L, _salt", plan)) == 2
+
+
 def test_frequent_products_take_one_scan_and_shuffle_no_id(spark, data_dir):
     plan = plan_of(estimates.approx_frequent_products(spark, data_dir))
     assert plan.count("FileScan") == 1 and "hashpartitioning(customer_product_id" not in plan
