@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from itertools import batched, chain
 from pathlib import Path
 
@@ -21,9 +22,10 @@ class ByteBpe:
     def __init__(self, tokenizer_file: str):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         settings = json.loads(definition)
-        splitter = {"use_regex": True, **(settings["pre_tokenizer"] or {})}
-        plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-        if not plain or any(settings[name] for name in ("normalizer", "truncation", "padding")):
+        added = [np.frombuffer(token["content"].encode(), np.uint8) for token in settings["added_tokens"]]
+        # Added tokens are cut out first, so white space before one is at the end of a text and not before a word.
+        self._visible = np.isin(np.arange(256), np.setdiff1d(np.arange(33, 127), [token[0] for token in added]))
+        if not _is_plain(settings) or any(len(self._sure_splits(token, [0, len(token)])) > 2 for token in added):
             raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
         self._tokenizer = Tokenizer.from_str(definition)
         vocabulary = self._tokenizer.get_vocab()
@@ -37,15 +39,37 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the offsets of each text in them."""
         data, text_offsets = flat_bytes(texts)
-        # The tokenizer always splits before a space that touches a visible character, and never looks across that.
-        visible = np.concatenate(([False], data - 33 < 94, [False]))
-        splits = np.append((data == 32) & (visible[:-2] | visible[2:]), True)
-        splits[text_offsets] = True
-        word_offsets = np.flatnonzero(splits)
+        word_offsets = self._sure_splits(data, text_offsets)
         words = byte_slices(data, word_offsets).dictionary_encode()
         groups = batched(words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        encoded = (self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False) for group in groups)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), np.int32)
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, groups)), np.int32)
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words.dictionary)[1])
         in_order = pa.LargeListArray.from_arrays(ends, ids).take(words.indices)
         return in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
+
+    def _ids_of(self, words: Sequence[str]) -> list[int]:
+        return self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+    def _sure_splits(self, data: np.ndarray, text_offsets: Sequence[int]) -> np.ndarray:
+        """Offsets at which the tokenizer always splits and never looks across.
+
+        Within a text, they are before a space or line feed that touches a visible ASCII character, after a line feed
+        that such a character follows, and between a lower-case letter and a full stop or comma.
+        """
+        # The byte on each side of every offset, with a zero at the ends of the texts.
+        before, after = np.pad(data, (1, 0)), np.pad(data, (0, 1))
+        before[text_offsets] = after[text_offsets] = 0
+        starts_word = self._visible[after]
+        splits = ((after == ord(" ")) | (after == ord("\n"))) & (self._visible[before] | np.roll(starts_word, -1))
+        splits |= (before == ord("\n")) & starts_word
+        splits |= (before - ord("a") < 26) & ((after == ord(".")) | (after == ord(",")))
+        splits[text_offsets] = True
+        return np.flatnonzero(splits)
+
+
+def _is_plain(settings: dict) -> bool:
+    splitter = {"use_regex": True, **(settings["pre_tokenizer"] or {})}
+    extras = [settings[name] for name in ("normalizer", "truncation", "padding")]
+    extras += [token[name] for token in settings["added_tokens"] for name in ("lstrip", "rstrip", "single_word")]
+    is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    return is_byte_level and not any(extras)

@@ -24,7 +24,7 @@ from tallydock.session import materialize, report_frame
 # The linear program holds a square matrix with a row per length.
 MAX_CAPACITY = 8192
 
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 16 << 20
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOT_SCHEMA = "length bigint, first_rank bigint, end_rank bigint, per_sequence bigint, origin bigint, stride bigint"
 

@@ -20,7 +20,7 @@ from tests.support import rows_of, sample_dir
 
 FILE = tokenizer_path(BYTE_BPE_FILE)
 LIBRARY, BY_WORD = Tokenizer.from_file(FILE), ByteBpe(FILE)
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\t", " ", " ", "a", "é", "'s", "'", "1", "!", "<|endoftext|>"])
+FRAGMENTS = [*"  \n\n\t\r\xa0\x1c\x85\u3000\0astB\xe9'1.,!<😀", "re", "<|endoftext|>"]
 HISTOGRAMS = st.dictionaries(st.integers(2, 20), st.integers(1, 10**9), min_size=1, max_size=5)
 
 
@@ -40,9 +40,9 @@ def filled_sequences(pieces, capacity):
         yield sum(lengths)
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(FRAGMENTS | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=4))
-def test_tokenising_distinct_words_gives_the_ids_of_whole_texts(texts):
+def test_tokenising_distinct_words_gives_the_ids_of_whole_texts():
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(14))) for _ in range(30_000)]
     ids, offsets = BY_WORD.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
 
