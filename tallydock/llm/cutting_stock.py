@@ -30,7 +30,7 @@ def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> lis
             times = min(int(wanted[column]), (left[used] // patterns[column][used]).min())
             left -= times * patterns[column]
             repeats[column] += times
-    rest = [(pattern, int(times)) for pattern, times, _ in _longest_first(lengths, left, capacity)]
+    rest = [(pattern, int(times)) for pattern, times in _longest_first(lengths, left, capacity)]
     return [(pattern, int(times)) for pattern, times in zip(patterns, repeats, strict=True) if times] + rest
 
 
@@ -42,19 +42,18 @@ def solve_relaxation(
     The revised simplex method starts from greedy patterns. It ends once the result is proven within `gap` of the best,
     or after `max_pivots`; every step on the way meets the demand exactly.
     """
-    patterns, amounts = np.eye(len(lengths), dtype=np.int64), np.zeros(len(lengths))
-    for pattern, amount, exhausted in _longest_first(lengths, demand.astype(float), capacity):
-        patterns[exhausted], amounts[exhausted] = pattern, amount
-    basis = _Basis(patterns, amounts)
-    bound = lengths @ demand / capacity
-    while basis.pivots < max_pivots:
+    basis = _Basis(demand)
+    for pattern, _ in _longest_first(lengths, demand.astype(float), capacity):
+        basis.bring_in(pattern)
+    bound, last_pivot = lengths @ demand / capacity, basis.pivots + max_pivots
+    while basis.pivots < last_pivot:
         columns = _best_patterns(lengths, basis.prices, capacity)
         best = (columns @ basis.prices).max()
         # Scaled until no pattern is worth more than its sequence, the prices bound the optimum (Farley, 1990).
         bound = max(bound, basis.prices @ demand / best)
         if best <= 1 + _EPSILON or basis.amounts.sum() <= (1 + gap) * bound:
             break
-        while (worth := columns @ basis.prices).max() > 1 + (best - 1) / 8 and basis.pivots < max_pivots:
+        while (worth := columns @ basis.prices).max() > 1 + (best - 1) / 8 and basis.pivots < last_pivot:
             basis.bring_in(columns[worth.argmax()])
     return basis.patterns, basis.amounts
 
@@ -65,11 +64,11 @@ class _Basis:
     Changes to the inverse matrix are kept as `directions.T @ rows` and applied together, which is far cheaper.
     """
 
-    def __init__(self, patterns: np.ndarray, amounts: np.ndarray):
-        self.patterns, self.amounts, self.pivots = patterns, amounts, 0
-        self._inverse = np.linalg.inv(patterns.T)
-        self._directions, self._rows = np.zeros((2, _DEFERRED_UPDATES, len(amounts)))
-        self.prices = self._inverse.sum(axis=0)
+    def __init__(self, demand: np.ndarray):
+        """Start with every piece in a sequence of its own."""
+        self.patterns, self.amounts, self.pivots = np.eye(len(demand), dtype=np.int64), demand.astype(float), 0
+        self.prices, self._inverse = np.ones(len(demand)), np.eye(len(demand))
+        self._directions, self._rows = np.zeros((2, _DEFERRED_UPDATES, len(demand)))
 
     def bring_in(self, pattern: np.ndarray) -> None:
         """Use as much of `pattern` as possible, in place of the first pattern that runs out."""
@@ -108,11 +107,8 @@ def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np
     return columns
 
 
-def _longest_first(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, float, int]]:
-    """First-fit decreasing on a histogram: each pattern, its amount, and the length that limits it.
-
-    Amounts are whole if `demand` is. Otherwise each pattern uses up a length, so that together they form a basis.
-    """
+def _longest_first(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, float]]:
+    """First-fit decreasing on a histogram: each pattern and its amount, which is whole if `demand` is."""
     left, whole = demand.copy(), demand.dtype.kind == "i"
     while (available := np.flatnonzero(left > _EPSILON)).size:
         pattern, room = np.zeros(len(lengths), np.int64), capacity
@@ -124,4 +120,4 @@ def _longest_first(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> It
         used = np.flatnonzero(pattern)
         times = left[used] // pattern[used] if whole else left[used] / pattern[used]
         left -= times.min() * pattern
-        yield pattern, times.min(), used[times.argmin()]
+        yield pattern, times.min()

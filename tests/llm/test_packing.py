@@ -21,7 +21,7 @@ from tests.support import rows_of, sample_dir
 FILE = tokenizer_path(BYTE_BPE_FILE)
 LIBRARY, BY_WORD = Tokenizer.from_file(FILE), ByteBpe(FILE)
 FRAGMENTS = [*"  \n\n\t\r\xa0\x1c\x85\u3000\0astB\xe9'1.,!<😀", "re", "<|endoftext|>"]
-HISTOGRAMS = st.dictionaries(st.integers(2, 20), st.integers(1, 10**9), min_size=1, max_size=5)
+HISTOGRAMS = st.dictionaries(st.integers(2, 20), st.integers(1, 10**11), min_size=1, max_size=5)
 
 
 def ids_of(text):
@@ -63,6 +63,7 @@ def test_the_textbook_problem_has_its_known_optimum():
 def test_no_pattern_could_improve_the_solution_and_rounding_meets_the_demand(histogram):
     lengths, demand = np.array(sorted(histogram.items())).T
     patterns, amounts = solve_relaxation(lengths, demand, 20, gap=-1)
+    assert amounts @ patterns == pytest.approx(demand, abs=0.01)
     prices = np.linalg.solve(patterns, np.ones(len(lengths)))
     everything = np.array(list(product(*(range(20 // length + 1) for length in lengths))))
     assert (everything[everything @ lengths <= 20] @ prices).max() <= 1 + 1e-6
