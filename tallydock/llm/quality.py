@@ -14,10 +14,6 @@ from tallydock.llm.frames import Carried, computed_once, let, only, words_of
 Rule = Callable[[Mapping[str, Column]], Column]
 
 
-def _matching_chars(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, f"{characters}+", ""))
-
-
 def _filled_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
@@ -26,45 +22,47 @@ def _later_copies(values: Column) -> Column:
     return let(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
-def _windows(words: Column, name: Callable[..., Column]) -> Column:
-    """`name` of each three consecutive words."""
-
-    def named(bound: Column) -> Column:
-        return F.transform(F.slice(bound, 3, F.size(bound)), lambda third, at: name(bound[at], bound[at + 1], third))
-
-    return let(words, named)
-
-
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice or more. Sorting keeps long texts affordable."""
+    """How many of the column `words` lie in a three-word window that occurs twice or more.
 
-    def in_order(windows: Column) -> Column:
-        return F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("at"))))
+    Sorting keeps long texts affordable. Windows are first sorted as numbers, with a hash above their position, and only
+    the few with equal hashes are then sorted by their words.
+    """
 
-    def repeated(ordered: Column) -> Column:
-        def like_a_neighbour(window: Column, rank: Column) -> Column:
-            return window["words"].isin(F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"])
+    def hashed(third: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(words[at], words[at + 1], third).cast("bigint"), 32) + at
 
-        return F.sort_array(F.filter(ordered, like_a_neighbour)["at"])
+    def spelt_out(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, rank: F.least(F.get(starts, rank + 1) - start, F.lit(3)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    return let(let(in_order(_windows(words, lambda *three: F.concat_ws(" ", *three))), repeated), covered)
+    suspects = _recurring(F.transform(F.slice(words, 3, F.size(words)), hashed), lambda both: F.shiftright(both, 32))
+    repeated = _recurring(F.transform(suspects, spelt_out), lambda window: window["words"])
+    return let(F.sort_array(repeated["at"]), covered)
+
+
+def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their `key`, which must be what they sort by first, with another."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, at: key(value).isin(*(key(F.get(ordered, at + n)) for n in (-1, 1))))
+
+    return let(F.sort_array(values), beside_an_equal)
 
 
 MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, words: F.size(words),
     "word_chars": lambda text, words: F.length(F.array_join(words, "")),
-    "n_symbols": lambda text, words: _matching_chars(text, "[#*$%&|<>]"),
-    "n_capitals": lambda text, words: _matching_chars(text, r"\p{Lu}"),
+    "n_symbols": lambda text, words: F.regexp_count(text, F.lit("[#*$%&|<>]")),
+    "n_capitals": lambda text, words: F.regexp_count(text, F.lit(r"\p{Lu}")),
     "n_letterless_words": lambda text, words: F.regexp_count(text, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
     "n_lines": lambda text, words: F.size(_filled_lines(text)),
     "n_dup_lines": lambda text, words: _later_copies(_filled_lines(text)),
     "n_repeat_words": lambda text, words: _repeat_words(words),
-    # A cheap ceiling on the last: each later copy of a window accounts for its own three words and its original's.
-    "repeat_words_ceiling": lambda text, words: 6 * _later_copies(_windows(words, F.xxhash64)).cast("bigint"),
 }
 
 RULES: dict[str, Rule] = {
@@ -74,8 +72,7 @@ RULES: dict[str, Rule] = {
     "mostly_capitals": lambda m: 2 * m["n_capitals"] > m["word_chars"],
     "few_letters": lambda m: 10 * m["n_letterless_words"] > 3 * m["n_words"],
     "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
-    "repeated_phrases": lambda m: (2 * m["repeat_words_ceiling"] > m["n_words"])
-    & (2 * m["n_repeat_words"] > m["n_words"]),
+    "repeated_phrases": lambda m: 2 * m["n_repeat_words"] > m["n_words"],
 }
 
 

@@ -23,13 +23,13 @@ def brute_force(text):
 
 def test_measures_match_brute_force(spark):
     rng = random.Random(2)
-    texts = [*ODD_TEXTS, prose(rng, 60_000), "a a a", "a a a a", "x\nx\nx \n \n \nx\r"]
+    # The long text has enough windows for some of their hashes to collide.
+    texts = [*ODD_TEXTS, prose(rng, 250_000, 10**6), "a a a", "a a a a", "x\nx\nx \n \n \nx\r"]
     texts += ["".join(rng.choices(["a ", "b ", "😀", "\n", "#> ", "\t"], k=rng.randrange(40))) for _ in range(150)]
     rows = [*enumerate(texts), (1, texts[1]), (None, "a b")]
-    judged = judge_quality(with_clashing_columns(documents(spark, rows)), report=(*BASIC, "repeat_words_ceiling"))
+    judged = judge_quality(with_clashing_columns(documents(spark, rows)), report=BASIC)
     found = rows_of(judged)
-    assert in_order((row[0], *row[-7:-2]) for row in found) == in_order((n, *brute_force(text)) for n, text in rows)
-    assert all(row[-3] <= row[-2] for row in found)
+    assert in_order((row[0], *row[-6:-1]) for row in found) == in_order((n, *brute_force(text)) for n, text in rows)
     assert_built_in_only(judged)
 
 
