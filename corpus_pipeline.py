@@ -41,10 +41,13 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     carried = Carried(docs, "doc_id", "text")
     components = near_duplicates(docs, shingle_words=3, max_distance=2)
-    firsts = materialize(components.where("doc_id = component_id").groupBy("doc_id").count())
-    kept = join_lookup(carried.rows, firsts.where("count = 1"), "doc_id")
-    if not (repeated := firsts.where("count > 1")).isEmpty():
-        kept = kept.union(join_lookup(carried.rows, repeated, "doc_id").dropDuplicates(["doc_id"]))
+    ids = components.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS first"), F.expr("count(*) AS rows"))
+    # Far fewer documents go than stay, so that their ids can often be broadcast and the texts need no shuffle.
+    surplus = materialize(ids.where("NOT first OR rows > 1"))
+    kept = carried.rows.where("doc_id IS NOT NULL").join(surplus, "doc_id", "left_anti")
+    if not (repeated := surplus.where("first")).isEmpty():
+        copies = join_lookup(carried.rows, repeated.select("doc_id"), "doc_id")
+        kept = kept.unionByName(copies.dropDuplicates(["doc_id"]))
     return carried.restore(kept)
 
 
