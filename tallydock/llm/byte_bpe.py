@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
@@ -20,15 +21,14 @@ class ByteBpe:
     """The ids that the library gives whole texts with `add_special_tokens=False`, several times faster."""
 
     def __init__(self, tokenizer_file: str):
-        definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        settings = json.loads(definition)
+        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        settings = json.loads(self._definition)
         added = [np.frombuffer(token["content"].encode(), np.uint8) for token in settings["added_tokens"]]
         # Added tokens are cut out first, so white space before one is at the end of a text and not before a word.
         self._visible = np.isin(np.arange(256), np.setdiff1d(np.arange(33, 127), [token[0] for token in added]))
         if not _is_plain(settings) or any(len(self._sure_splits(token, [0, len(token)])) > 2 for token in added):
             raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
-        self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
+        vocabulary = settings["model"]["vocab"] | {token["content"]: token["id"] for token in settings["added_tokens"]}
         # A byte-level token is spelt with one character for each of its bytes.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -47,6 +47,11 @@ class ByteBpe:
         in_order = pa.LargeListArray.from_arrays(ends, ids).take(words.indices)
         return in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Built where it is first used, which is in a task."""
+        return Tokenizer.from_str(self._definition)
+
     def _ids_of(self, words: Sequence[str]) -> list[int]:
         return self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
 
