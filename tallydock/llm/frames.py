@@ -24,6 +24,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_sums(numbers: Column) -> Column:
+    """Each number of an array plus all before it. Every pass doubles the reach of the sums (Hillis and Steele, 1986)."""
+
+    def widen(sums: Column, done: Column) -> Column:
+        reach = F.pow(F.lit(2), done).cast("int")
+        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+
+    def summed(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, widen)
+
+    return let(numbers, summed)
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns as the output of a generator, so that later filters read them instead of repeating them."""
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))

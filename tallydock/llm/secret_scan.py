@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.forest import train_forest
-from tallydock.llm.frames import Carried, computed_once, only
+from tallydock.llm.frames import Carried, computed_once, only, running_sums
 from tallydock.llm.secret_features import finding_features
 from tallydock.session import materialize
 
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+_KEY_LABEL = "[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _CANDIDATE = "|".join(
     (
-        # A private key.
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+        # A private key up to its end mark, or if it was cut short, as far as its headers and Base64 lines go.
+        rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+        r"|(?:(?:\s|\\[rn])*+(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]*+|[A-Za-z0-9+/=]{16,}+))++)",
         # The password in a URL, or another value that is assigned to a name.
         r"""(?<=[:="' ])(?:(?<=:)(?<=://[\w.-]{1,40}:)[^\s/@]{4,}+(?=@)"""
         r"""|(?<=[:=] ?["']?)(?!//)[^\s"',;:=()<>\[\]{}]{8,}+={0,2}(?![\w:]))""",
@@ -77,13 +79,8 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", ma
         before = F.right(F.concat_ws("", F.get(gaps, at - 1), F.get(values, at - 1), gaps[at]), F.lit(_CONTEXT_CHARS))
         return finding_features(value, before, F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)), F.col(path).cast("string"))
 
-    def progress(passed: Column, secrets: Column) -> Column:
-        return F.struct(passed.cast("bigint").alias("passed"), secrets.cast(f"array<{_SECRET}>").alias("secrets"))
-
-    def locate(so_far: Column, at: Column) -> Column:
-        start, length = so_far["passed"] + F.length(gaps[at]), F.length(values[at])
-        more = F.array_append(so_far["secrets"], F.struct(start, length, scores[at]).cast(_SECRET))
-        return progress(start + length, F.when(scores[at] >= model.threshold, more).otherwise(so_far["secrets"]))
+    def located(end: Column, at: Column) -> Column:
+        return F.struct(end - F.length(values[at]), F.length(values[at]), scores[at]).cast(_SECRET)
 
     def rewritten(gap: Column, at: Column) -> Column:
         return F.concat_ws("", gap, F.when(F.get(scores, at) >= model.threshold, mask).otherwise(F.get(values, at)))
@@ -92,9 +89,10 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", ma
     rows = computed_once(rows, _gaps=F.when(F.size(values) > 0, F.split(text, _CANDIDATE)))
     rows = computed_once(rows, _features=F.transform(values, described))
     rows = computed_once(rows, _scores=F.expr(f"transform(_features, f -> {model.votes})"))
+    ends = running_sums(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)))
     return carried.restore(
         rows,
         text=F.coalesce(F.array_join(F.transform(gaps, rewritten), ""), text),
         n_candidates=F.size(values).cast("bigint"),
-        secrets=F.aggregate(F.transform(values, lambda _, at: at), progress(F.lit(0), F.array()), locate)["secrets"],
+        secrets=F.filter(F.transform(ends, located), lambda candidate: candidate["score"] >= model.threshold),
     )
