@@ -12,7 +12,9 @@ LEGAL_STEMS = (
     "advertising",
     "domain",
     "creative",
-    "gpl",
+    "misrepresent",
+    "altered from",
+    "[al]?gpl",
     "cc[ -]?(?:by|0)",
 )
 
@@ -27,40 +29,69 @@ EQUIVALENTS = {
     r"gplv?(?=[0-9])": "gpl ",
     r" as published by the free software foundation(?: either)?": "",
     r"\bmozilla public license": "mpl",
+    r"\beclipse public license": "epl",
+    r"\beuropean union public license": "eupl",
+    r"\bcommon development and distribution license": "cddl",
+    r"\bgnu free documentation license": "gfdl",
+    r"\bcreative commons zero": "cc0",
     r"\bcreative commons attribution": "cc by",
     r"\bnon ?commercial\b": "nc",
     r"\bshare ?alike\b": "sa",
     r"\bno ?deriv(?:ative)?s\b": "nd",
     r"\bspdx license identifier\b": "licensed under",
     r"\b(?:released|distributed|published|available|provided) under\b": "licensed under",
-    r"\bunder (?:the terms (?:and conditions )?of )?(?:the |an? )?": "under ",
+    r"\b(?:licenses this file to you|modify it|modify this document) under\b": "licensed under",
+    r"\bsubject to the terms of\b": "licensed under",
+    r"\bunder (?:the terms (?:and conditions )?of )?(?:(?:either|both) (?:of )?)?(?:the |an? )?": "under ",
 }
 
 # A sentence with this in it denies a licence, whichever it names.
 DENIAL = "(?:not|never|no longer|isn t|cannot)(?: be| been)? licensed under"
 
+# The GNU licences and their versions.
+_GNU_VERSIONS = {"AGPL": ("3.0",), "LGPL": ("2.1", "2.0", "3.0"), "GPL": ("2.0", "3.0"), "GFDL": ("1.2", "1.3")}
+
 # SPDX identifiers, and the words by which a one-sentence notice names them. The first that matches counts.
 NAMES = {
     "Apache-2.0": "apache(?: software)?(?: license)? 2",
+    "MIT-0": "mit 0|mit no attribution",
     "MIT": "mit",
     "ISC": "isc",
+    "0BSD": "0bsd|bsd zero clause|zero clause bsd",
     "BSD-2-Clause": "bsd 2 clause|2 clause bsd|simplified bsd",
     "BSD-3-Clause": "bsd 3 clause|3 clause bsd|new bsd",
+    "BSL-1.0": "bsl 1 0|boost software license",
+    "Zlib": "zlib",
+    "Artistic-2.0": "artistic(?: license)? 2",
+    "MPL-1.1": "mpl 1 1",
     "MPL-2.0": "mpl 2",
+    "EPL-1.0": "epl 1",
+    "EPL-2.0": "epl 2",
+    "CDDL-1.0": "cddl 1 0",
+    "EUPL-1.2": "eupl 1 2",
+    "OFL-1.1": "(?:ofl|(?:sil )?open font license) 1 1",
+    "ODbL-1.0": "odbl|(?:open data commons )?open database license",
     "Unlicense": "unlicense",
     "CC0-1.0": "cc0",
     **{
         f"{family}-{version}-{scope}": f"{family.lower()} {version.replace('.0', '').replace('.', ' ')}{ending}"
-        for family, version in (("AGPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("GPL", "2.0"), ("GPL", "3.0"))
+        for family, versions in _GNU_VERSIONS.items()
+        for version in versions
         for scope, ending in (("or-later", "(?: 0)?(?: of the license)? or (?:\\w+ ){0,4}later"), ("only", ""))
     },
     **{
-        f"CC-{terms}-{version}.0": f"cc {terms.lower().replace('-', ' ')} {version}"
+        f"CC-{terms}-{version}": f"cc {terms.lower().replace('-', ' ')}(?: license)? {words}"
         for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-        for version in (3, 4)
+        for version, words in (("2.5", "2 5"), ("2.0", "2"), ("3.0", "3"), ("4.0", "4"))
     },
 }
 
+# The words that open a notice, and those with which it goes on to name a further licence.
+GRANT = "licensed under "
+FURTHER_NAME = (
+    rf" (?:or|and)(?<={GRANT}.{{1,200}}) (?:at your option )?(?:under )?(?:the )?(?=(?:{'|'.join(NAMES.values())})\b)"
+)
+
 # Sentence identifiers, and a pattern that the normalised sentence holds. The first that matches counts.
 SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -75,8 +106,15 @@ SENTENCES = {
     "bsd_as_is": "this software is provided by (?:\\w+ ){1,12}as is and any express or implied warranties",
     "bsd_liability": "in no event shall (?:\\w+ ){1,12}be liable for any direct indirect incidental",
     "isc_grant": "distribute this software for any purpose with or without fee is hereby granted provided that",
+    "isc_bare_grant": "distribute this software for any purpose with or without fee is hereby granted$",
     "isc_as_is": "the software is provided as is and the authors? disclaims? all warranties",
     "isc_liability": "in no event shall the authors? be liable for any special direct indirect",
+    "zlib_grant": "permission is granted to anyone to use this software for any purpose including commercial",
+    "zlib_origin": "the origin of this software must not be misrepresented",
+    "zlib_altered": "altered source versions must be plainly marked as such",
+    "zlib_notice": "this notice may not be removed or altered from any source distribution",
+    "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost_condition": "the copyright notices in the software and this entire statement including the above license",
     "apache_copy": "you may obtain a copy of the license at",
     "apache_as_is": "unless required by applicable law or agreed to in writing software",
     "apache_see": "see the license for the specific language governing permissions",
@@ -84,10 +122,7 @@ SENTENCES = {
     "gnu_see": "see the [al]?gpl for more details",
     "gnu_copy": "you should have received a copy of the [al]?gpl",
     "unlicense_grant": "this is free and unencumbered software released into the public domain",
-    **{
-        f"under_{license_id}": f"(?:licensed under|modify it under|subject to the terms of the) (?:{name})"
-        for license_id, name in NAMES.items()
-    },
+    **{f"under_{license_id}": f"{GRANT}(?:{name})" for license_id, name in NAMES.items()},
     "public_domain": "(?<!not )(?:released into|dedicated to|placed in|is in) the public domain",
     "rights_reserved": "all rights reserved",
     "copyright": "copyright (?:c )?[0-9]{4}",
@@ -101,6 +136,9 @@ _FULL_TEXTS = [
     ("MIT", ("mit_grant", "mit_condition", "mit_as_is")),
     ("MIT-0", ("mit_grant", "mit_as_is")),
     ("ISC", ("isc_grant", "isc_as_is")),
+    ("0BSD", ("isc_bare_grant", "isc_as_is")),
+    ("Zlib", ("zlib_grant", "zlib_origin", "zlib_altered", "zlib_notice")),
+    ("BSL-1.0", ("boost_grant", "boost_condition", "mit_as_is")),
     ("Unlicense", ("unlicense_grant",)),
 ]
 _GRANTS = [*_FULL_TEXTS, *((license_id, (f"under_{license_id}",)) for license_id in NAMES)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.frames import Carried, computed_once, let
-from tallydock.llm.license_catalog import DENIAL, EQUIVALENTS, LEGAL_STEMS, RULES, SENTENCES
+from tallydock.llm.license_catalog import DENIAL, EQUIVALENTS, FURTHER_NAME, GRANT, LEGAL_STEMS, RULES, SENTENCES
 
 UNKNOWN = "unknown"
 
@@ -29,7 +29,8 @@ def scan_licenses(
     Each sentence with one of the `stems` is normalised and given the first identifier of `sentences` that fits it, or
     `unknown`. `legal_sentences` lists each one's `position` among all sentences, from 0, and its `id`. The `rules` are
     then matched against that sequence in their order. An unknown legal sentence interrupts a rule, so a licence with a
-    clause of its own is not mistaken for the original.
+    clause of its own is not mistaken for the original. A notice that names several licences, as in "MIT OR Apache-2.0",
+    counts as a sentence for each, all at one position.
 
     `licenses` is sorted and has no repeats. A null or empty text has none. Each row is scanned alone, and the results
     replace any columns of the same names. An empty table gives an empty one.
@@ -40,21 +41,29 @@ def scan_licenses(
         return F.coalesce(*(F.when(sentence.rlike(rf"\b(?:{p})\b"), name) for name, p in patterns), F.lit(UNKNOWN))
 
     def if_legal(sentence: Column, position: Column) -> Column:
-        found = F.struct(position.alias("position"), let(_normalised(sentence), identify).alias("id"))
+        parts = let(_normalised(sentence), _single_notices)
+        found = F.transform(parts, lambda part: F.struct(position.alias("position"), identify(part).alias("id")))
         return F.when(sentence.rlike(rf"(?i)\b(?:{'|'.join(stems)})"), found)
 
     carried = Carried(docs, "text")
     each = F.split(F.coalesce("text", F.lit("")), _SENTENCE_END)
-    rows = computed_once(carried.rows, _legal=F.array_compact(F.transform(each, if_legal)))
+    rows = computed_once(carried.rows, _legal=F.flatten(F.array_compact(F.transform(each, if_legal))))
     licenses = F.when(F.size("_legal") > 0, _matched(F.col("_legal.id"), rules)).otherwise(F.array())
     return carried.restore(rows, licenses=licenses, legal_sentences=F.col("_legal"))
 
 
 def _normalised(sentence: Column) -> Column:
-    plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    spelt_out = F.regexp_replace(F.lower(sentence), r"(?<=[0-9])\+", " or later")
+    plain = F.trim(F.regexp_replace(spelt_out, r"[^\p{L}\p{N}]+", " "))
     return reduce(lambda text, pattern: F.regexp_replace(text, pattern, EQUIVALENTS[pattern]), EQUIVALENTS, plain)
 
 
+def _single_notices(sentence: Column) -> Column:
+    """A normalised sentence as it is, or as one notice for each licence that it grants."""
+    grants = sentence.contains(GRANT) & ~sentence.rlike(DENIAL)
+    return F.split(F.when(grants, F.regexp_replace(sentence, FURTHER_NAME, f"\n{GRANT}")).otherwise(sentence), "\n")
+
+
 def _matched(identifiers: Column, rules: Sequence[tuple[str, Sequence[str]]]) -> Column:
     """Write the identifiers as `<a><b>`, and strike out each rule's sequence in turn."""
 

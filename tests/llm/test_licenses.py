@@ -24,6 +24,21 @@ MIT = (
     "The above copyright notice and this permission notice shall be included in all copies of the Software. "
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 )
+ZLIB = (
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications. "
+    "1. The origin of this software must not be misrepresented. An acknowledgment would be appreciated. "
+    "2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original. "
+    "3. This notice may not be removed or altered from any source distribution."
+)
+BOOST = (
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software. "
+    "The copyright notices in the Software and this entire statement, including the above license grant, must be "
+    'included. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
+)
+ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    'granted{}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.'
+)
 CASES = {
     GRANT + SOURCE + BINARY + AS_IS: ["BSD-2-Clause"],
     f"Copyright (c) 2020 Someone. All rights reserved.\n{GRANT}{SOURCE}{BINARY}{ENDORSEMENT}{AS_IS}": ["BSD-3-Clause"],
@@ -38,6 +53,20 @@ CASES = {
         "GPL-3.0-or-later"
     ],
     "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.": ["CC-BY-NC-SA-4.0"],
+    ZLIB: ["Zlib"],
+    BOOST: ["BSL-1.0"],
+    ISC.format(""): ["0BSD"],
+    ISC.format(", provided that this notice appears in all copies"): ["ISC"],
+    "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+    "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "SPDX-License-Identifier: (MIT OR Apache-2.0) AND Zlib": ["Apache-2.0", "MIT", "Zlib"],
+    "Licensed under either the GPLv3 or later, or the Eclipse Public License v2.0.": ["EPL-2.0", "GPL-3.0-or-later"],
+    "Released under LGPLv2.": ["LGPL-2.0-only"],
+    "The foundation licenses this file to You under the Apache License, Version 2.0.": ["Apache-2.0"],
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0.": ["CC-BY-SA-4.0"],
+    "It is no longer licensed under the MIT License or the Apache License 2.0.": [],
+    "Harvard and MIT share a patent that is licensed under a private contract.": [],
     "All rights reserved.": ["LicenseRef-all-rights-reserved"],
     "This is not licensed under the MIT License.": [],
     "They studied at MIT and lost a driving licence.": [],
