@@ -40,6 +40,27 @@ def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_boilerplate(read_corpus_table(spark, data_dir, "documents", "doc_id", "source", "text"))
 
 
+BOILERPLATE_FREE_DOCUMENTS_SQL = r"""
+WITH docs AS (
+    SELECT *, string_split(nullif(text, ''), chr(10)) AS lines FROM documents
+), lines AS (
+    SELECT doc_id, source, unnest(lines) AS line, (generate_subscripts(lines, 1) - 1)::INT AS place FROM docs
+), trimmed AS (
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content FROM lines
+), judged AS (
+    SELECT doc_id, line, place, content != '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 5 AS removed
+    FROM trimmed
+), cleaned AS (
+    SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') AS kept,
+        count(*) AS n_lines, list(place ORDER BY place) FILTER (removed) AS places
+    FROM judged GROUP BY doc_id
+)
+SELECT doc_id, source, coalesce(kept, text) AS text, coalesce(n_lines, 0) AS n_lines,
+    coalesce(places, []) AS removed_lines
+FROM documents LEFT JOIN cleaned USING (doc_id)
+"""
+
+
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a Katz model of about four fifths of them. The rest are `held_out`."""
     docs = read_corpus_table(spark, data_dir, "documents", "doc_id", "text")
@@ -91,6 +112,36 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_VERDICTS_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
+), windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS phrase FROM words
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+), repeats AS (
+    SELECT * FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place) AS places
+    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS place FROM repeats) GROUP BY doc_id
+), measured AS (
+    SELECT doc_id, len(words) AS n_words, len(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
+        len([word FOR word IN words IF NOT regexp_matches(word, '\p{L}')]) AS n_letterless, len(lines) AS n_lines,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(places, 0) AS n_repeat_words
+    FROM docs LEFT JOIN covered USING (doc_id)
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+    NOT base_failed AND word_chars BETWEEN 3 * n_words AND 12 * n_words AND 10 * n_symbols <= n_words
+        AND 2 * n_capitals <= word_chars AND 10 * n_letterless <= 3 * n_words AND 2 * n_dup_lines <= n_lines AS kept
+FROM measured
+"""
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth id, the five other embeddings with the highest inner product, in steps of 1/256."""
     scaled = "if(abs(x) < double('inf'), floor(256 * double(x)), NULL)"
