@@ -1,4 +1,5 @@
 import random
+import struct
 from collections import Counter
 
 import numpy as np
@@ -40,6 +41,40 @@ def test_draws_follow_the_distribution_over_all_segmentations(text, alpha):
         assert abs(found[ids] - expected) < 5 * expected**0.5 + 3
 
 
+def unigram_model(scores):
+    """The file of a made-up unigram model with byte fallback, in the protocol buffer format of SentencePiece."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, byte, byte_fallback = 1, 2, 6, b"\x98\x02\x01"
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces += [piece(text, score, normal) for text, score in scores.items()]
+    return b"".join(pieces) + field(2, byte_fallback)
+
+
+def test_a_unigram_model_is_sampled_by_its_own_probabilities(tmp_path):
+    file = tmp_path / "unigram.model"
+    file.write_bytes(unigram_model({"▁": -2.1, "a": -1.7, "b": -2.3, "▁a": -2.9, "ab": -3.4, "ba": -2.6, "bab": -5.5}))
+    library, vocabulary = sentencepiece.SentencePieceProcessor(model_file=str(file)), PieceVocabulary(str(file))
+    draws = 20_000
+    seeds = mix(np.arange(draws, dtype=np.uint64)).view(np.int64)
+
+    def drawn(text, alpha):
+        return Counter(map(tuple, sample_pieces(vocabulary, pa.array([f" {text}"] * draws), seeds, alpha).to_pylist()))
+
+    assert set(drawn("abab é ba", 100.0)) == {tuple(library.encode("abab é ba"))}
+    found = drawn("abab", 1.0)
+    weights = {tuple(ids): np.exp(sum(map(library.get_score, ids))) for ids in library.nbest_encode_as_ids("abab", 100)}
+    assert set(found) == set(weights)
+    for ids, weight in weights.items():
+        expected = draws * weight / sum(weights.values())
+        assert abs(found[ids] - expected) < 5 * expected**0.5 + 3
+
+
 @settings(deadline=None)
 @given(st.lists(st.text(min_size=1) | st.text(" ab▁\n", min_size=1), min_size=1, max_size=4))
 def test_the_library_decodes_any_draw_and_the_batch_does_not_matter(texts):
