@@ -25,7 +25,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def running_sums(numbers: Column) -> Column:
-    """Each number of an array plus all before it. Every pass doubles the reach of the sums (Hillis and Steele, 1986)."""
+    """Each number of an array plus all before it. Every pass doubles the sums' reach (Hillis and Steele, 1986)."""
 
     def widen(sums: Column, done: Column) -> Column:
         reach = F.pow(F.lit(2), done).cast("int")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallydock.llm.arrays import bounded_batches, byte_slices, flat_bytes, offsets_of
 from tallydock.llm.byte_bpe import ByteBpe
 from tallydock.llm.cutting_stock import plan_patterns
-from tallydock.llm.frames import saving_disk, texts_of
+from tallydock.llm.frames import only, saving_disk, texts_of
 from tallydock.operators.ranking import number_rows
 from tallydock.session import materialize, report_frame
 
@@ -86,6 +86,29 @@ def pack_documents(
     return parts.mapInArrow(widen, parts.schema.toNullable())
 
 
+def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+    """The pieces of `pack_documents` joined for training: `sequence_id`, `ids` padded to `capacity`, and `n_tokens`.
+
+    `doc_ids` and `offsets` tell whose piece begins where, for attention masks. A group holds one sequence's tokens and
+    no more. A sequence longer than `capacity` is an error. Other columns are ignored, and no pieces give no sequences.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    filled = "aggregate(parts.ids, X'', (so_far, more) -> concat(so_far, more))"
+    padded = f"rpad({filled}, {4 * capacity}, X'{pad_id.to_bytes(4, 'little').hex()}')"
+    return (
+        only(pieces, "sequence_id", "offset", "doc_id", "length", "ids")
+        .groupBy("sequence_id")
+        .agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
+        .selectExpr(
+            "sequence_id",
+            f"if(n_tokens <= {capacity}, {padded}, raise_error('the pieces were packed to a larger capacity')) AS ids",
+            "n_tokens",
+            "parts.doc_id AS doc_ids",
+            "parts.offset AS offsets",
+        )
+    )
+
+
 def plan_slots(histogram: Mapping[int, int], capacity: int, max_padding: float) -> list[tuple[int, ...]]:
     """A slot for each length in each pattern: the ranks that it takes, and their places on the tape of all sequences.
 

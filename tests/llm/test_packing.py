@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tallydock.llm.byte_bpe import ByteBpe
 from tallydock.llm.cutting_stock import plan_patterns, solve_relaxation
-from tallydock.llm.packing import pack_documents
+from tallydock.llm.packing import pack_documents, padded_sequences
 from tallydock.llm.queries import BYTE_BPE_FILE, packed_pieces, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of, sample_dir
@@ -119,3 +119,21 @@ def test_the_query_packs_the_sample_tightly_with_few_cuts(spark):
     fills = list(filled_sequences(pieces, 1024))
     assert sum(fills) == sum(map(len, ids.values())) > 0.99 * 1024 * len(fills)
     assert len(pieces) < 1.05 * sum(-(-len(tokens) // 1024) for tokens in ids.values())
+
+
+def test_padded_sequences_hold_each_piece_at_its_offset(spark):
+    rows = [*enumerate([*ODD_TEXTS, prose(random.Random(14), 100)]), (3, "one"), (None, "no id")]
+    pieces = pack_documents(documents(spark, rows), FILE, capacity=16)
+    parts = defaultdict(list)
+    for sequence_id, *part in rows_of(pieces.select("sequence_id", "offset", "doc_id", "ids")):
+        parts[sequence_id].append(part)
+    expected = []
+    for sequence_id, found in parts.items():
+        offsets, doc_ids, ids = map(list, zip(*found, strict=True))
+        tokens = np.frombuffer(b"".join(ids), "<u4")
+        padded = np.pad(tokens, (0, 16 - len(tokens)), constant_values=50256)
+        expected.append((sequence_id, padded.tobytes(), len(tokens), doc_ids, offsets))
+    assert rows_of(padded_sequences(pieces.selectExpr("*", "1 AS parts", "2 AS IDS"), 16, pad_id=50256)) == expected
+    assert rows_of(padded_sequences(pieces.limit(0))) == []
+    with pytest.raises(Exception, match="larger capacity"):
+        padded_sequences(pieces, 8).collect()
