@@ -26,9 +26,9 @@ SYNONYM_OVERLAP = 0.15
 
 _SIGNATURE_WORDS = 40
 _SIGNIFICANCE = 4
-# A tag is compared with this many of the most used tags under each of this many of its strongest words.
-_LEADERS = 12
-_KEY_WORDS = 3
+# Forms under one key are paired in blocks of about this many. That shares out the work and changes no result.
+_BLOCK_FORMS = 256
+_ROUNDING_SLACK = 1e-9
 
 _ABBREVIATED_AND = " ?& ?"
 _PUNCTUATION = r"(?!(?<=\p{N})[.,/](?=\p{N}))[\p{P}\p{Z}\s&&[^#%]]+"
@@ -100,7 +100,7 @@ def _links_by_use(described: DataFrame, total: int, min_typo_length: int) -> Dat
     shares = materialize(join_lookup(hits, forms, "form", like=uses).selectExpr("*", "hits / uses AS share"))
     signatures = materialize(_signatures(described, total, shares))
 
-    pairs = _neighbours(signatures).union(_misspellings(forms, min_typo_length))
+    pairs = _neighbours(signatures, shares).union(_misspellings(forms, min_typo_length))
     pairs = materialize(pairs.groupBy("a", "b", "uses").agg(F.expr("any(is_typo) AS is_typo")))
     both_ways = pairs.selectExpr("*", "stack(2, a, b, b, a) AS (judged, form)")
     shown = "sum(if(judged = {0}, weight * (coalesce(seen, 0) - base), 0))"
@@ -141,17 +141,56 @@ def _signatures(described: DataFrame, total: int, shares: DataFrame) -> DataFram
     return top_k_per_group(telling, _SIGNATURE_WORDS, ["form"], highest_first("weight", "word"))
 
 
-def _with_leaders(keyed: DataFrame) -> DataFrame:
-    """Each form `a` with the few most used forms `b` under the same `key`, so that forms are never paired at large."""
-    leaders = top_k_per_group(keyed, _LEADERS, ["key"], highest_first("uses", "form"))
-    leaders = leaders.selectExpr("key", "form AS b", "uses AS leader_uses")
-    outranked = "uses < leader_uses OR uses = leader_uses AND a > b"
-    return join_lookup(keyed.withColumnRenamed("form", "a"), leaders, "key").where(outranked)
+def _sharing_a_key(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every row of `left` with every row of `right` under the same `key`. A crowded key is shared among tasks."""
 
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("key").agg(F.expr(f"ceil(count(*) / {_BLOCK_FORMS}) AS {side}_blocks"))
 
-def _neighbours(signatures: DataFrame) -> DataFrame:
-    keyed = signatures.where(f"position <= {_KEY_WORDS}").selectExpr("form", "uses", "word AS key")
-    return _with_leaders(keyed).selectExpr("a", "b", "uses", "false AS is_typo")
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own = f"pmod(xxhash64({', '.join(rows.columns)}), {side}_blocks) AS {side}_block"
+        facing = f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block"
+        return spread(join_lookup(rows, sizes, "key").selectExpr(*rows.columns, own, facing), *cell)
+
+    cell = ["key", "left_block", "right_block"]
+    sizes = materialize(blocks(left, "left").join(blocks(right, "right"), "key"))
+    return dealt(left, "left", "right").join(dealt(right, "right", "left"), cell)
+
+
+def _neighbours(signatures: DataFrame, shares: DataFrame) -> DataFrame:
+    """Pairs of a form `a` and a more used `b`, among them all that reach `SYNONYM_AGREEMENT` both ways.
+
+    A signature's commonest words are passed over as long as they could give at most half of that agreement, even to a
+    form that always shows them. The other words must then give the other half. As agreement is a weighted mean, one
+    of them gives that half by itself, so a form that shows none of them so often cannot agree.
+    """
+    half = SYNONYM_AGREEMENT / 2
+    wanted = (
+        signatures.where(f"uses >= {SYNONYM_USES}")
+        .selectExpr(
+            "*",
+            "sum(weight * (1 - base)) OVER (PARTITION BY form ORDER BY base DESC, word) AS reach",
+            "sum(weight * (share - base)) OVER (PARTITION BY form) AS whole",
+        )
+        .where(f"reach > {half} * whole")
+        .selectExpr("word AS key", "form", "uses", f"base + {half} * (share - base) - {_ROUNDING_SLACK} AS needed")
+    )
+    shown = shares.where(f"uses >= {SYNONYM_USES}").selectExpr(
+        "word AS key", "form AS judged", "uses AS judged_uses", "share AS seen"
+    )
+    return (
+        _sharing_a_key(shown, wanted)
+        .where("seen >= needed AND judged != form")
+        .selectExpr("*", "judged_uses < uses OR judged_uses = uses AND judged > form AS is_rarer")
+        .groupBy(
+            F.expr("if(is_rarer, judged, form) AS a"),
+            F.expr("if(is_rarer, form, judged) AS b"),
+            F.expr("least(uses, judged_uses) AS uses"),
+        )
+        .agg(F.expr("any(is_rarer) AND any(NOT is_rarer) AS is_mutual"))
+        .where("is_mutual")
+        .selectExpr("a", "b", "uses", "false AS is_typo")
+    )
 
 
 def _misspellings(forms: DataFrame, min_length: int) -> DataFrame:
@@ -164,9 +203,11 @@ def _misspellings(forms: DataFrame, min_length: int) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, length(form) + 1)) AS deleted")
         .selectExpr("form", "uses", "xxhash64(overlay(form, '', deleted, 1)) AS key")
     )
+    rare = keyed.withColumnRenamed("form", "a")
+    common = keyed.where(f"uses >= {TYPO_RATIO}").selectExpr("form AS b", "uses AS common_uses", "key")
     swapped = "levenshtein(a, b, 2) = 2 AND sort_array(split(a, '')) = sort_array(split(b, ''))"
     return (
-        _with_leaders(keyed)
-        .where(f"leader_uses >= {TYPO_RATIO} * uses AND (levenshtein(a, b, 1) = 1 OR {swapped})")
+        _sharing_a_key(rare, common)
+        .where(f"common_uses >= {TYPO_RATIO} * uses AND (levenshtein(a, b, 1) = 1 OR {swapped})")
         .selectExpr("a", "b", "uses", "true")
     )
