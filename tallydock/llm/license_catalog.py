@@ -1,5 +1,13 @@
 """The sentences of well-known licences and notices, and the sequences of them that make up each licence."""
 
+# Other ways to say "licensed under", as patterns over lower-case words.
+_GRANT_PHRASES = (
+    "spdx license identifier",
+    "(?:released|distributed|published|available|provided) under",
+    "(?:licenses this file to you|modify it|modify this document) under",
+    "subject to the terms of",
+)
+
 # A sentence without any of these stems is not about licensing, and is passed over.
 LEGAL_STEMS = (
     "licen[cs]",
@@ -16,6 +24,8 @@ LEGAL_STEMS = (
     "altered from",
     "[al]?gpl",
     "cc[ -]?(?:by|0)",
+    # Stems meet the sentence as it was written, where line breaks and comment marks may part the words.
+    *(phrase.replace(" ", r"[^\p{L}\p{N}]+") for phrase in _GRANT_PHRASES),
 )
 
 # Spellings that mean the same, as patterns over lower-case words, and the form that sentences use below.
@@ -38,10 +48,7 @@ EQUIVALENTS = {
     r"\bnon ?commercial\b": "nc",
     r"\bshare ?alike\b": "sa",
     r"\bno ?deriv(?:ative)?s\b": "nd",
-    r"\bspdx license identifier\b": "licensed under",
-    r"\b(?:released|distributed|published|available|provided) under\b": "licensed under",
-    r"\b(?:licenses this file to you|modify it|modify this document) under\b": "licensed under",
-    r"\bsubject to the terms of\b": "licensed under",
+    **{rf"\b{phrase}\b": "licensed under" for phrase in _GRANT_PHRASES},
     r"\bunder (?:the terms (?:and conditions )?of )?(?:(?:either|both) (?:of )?)?(?:the |an? )?": "under ",
 }
 

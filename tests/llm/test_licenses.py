@@ -1,7 +1,7 @@
 import random
 import textwrap
 
-from tallydock.llm.license_catalog import RULES, SENTENCES
+from tallydock.llm.license_catalog import NAMES, RULES, SENTENCES
 from tallydock.llm.licenses import scan_licenses
 from tallydock.llm.queries import document_licenses, read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -81,6 +81,19 @@ def test_sentence_sequences_decide_the_licence(spark):
     assert licenses_of(documents(spark, enumerate(CASES))) == list(CASES.values())
 
 
+def test_every_name_is_found_after_every_grant_phrase(spark):
+    phrases = [
+        *(f"{verb} under" for verb in ("Licensed", "Released", "Distributed", "Published", "Available", "Provided")),
+        "Subject to the terms of the",
+        "You may modify it under",
+        "You may modify this document under",
+        " * RELEASED\n * UNDER THE",
+    ]
+    notices = [(f"{phrase} {name}.", [name]) for phrase in phrases for name in NAMES]
+    found = licenses_of(documents(spark, enumerate(text for text, _ in notices)))
+    assert [text for (text, names), licenses in zip(notices, found, strict=True) if licenses != names] == []
+
+
 def test_sentences_are_reported_with_their_positions(spark):
     (row,) = scan_licenses(documents(spark, [(1, "Hello. Copyright 2020 X! More. Ask for permission. ")])).collect()
     assert list(map(tuple, row.legal_sentences)) == [(1, "copyright"), (3, "unknown")]
