@@ -64,7 +64,7 @@ def _features(value: Column, before: Column, leading: Column, trailing: Column,
         "generated_path": path.rlike(_GENERATED_PATH),
         "settings_path": path.rlike(_SETTINGS_PATH),
         "assigned": before.rlike(r"""[:=]\s*["']?$"""),
-        "named_secret": among_last(1, SECRET_WORDS) | before.rlike(r"://[^\s/:]+:$"),
+        "named_secret": among_last(1, SECRET_WORDS) | before.rlike(r"://[^\s/:]*:$"),
         "near_secret": among_last(3, SECRET_WORDS),
         "named_harmless": among_last(1, HARMLESS_WORDS),
         "near_sample": among_last(3, SAMPLE_WORDS) | trailing.rlike(rf"^ (\w+ ){{0,2}}({'|'.join(SAMPLE_WORDS)}) "),

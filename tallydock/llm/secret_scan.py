@@ -12,19 +12,32 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.forest import train_forest
 from tallydock.llm.frames import Carried, computed_once, only, running_sums
-from tallydock.llm.secret_features import finding_features
+from tallydock.llm.secret_features import SECRET_WORDS, finding_features
 from tallydock.session import materialize
 
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _KEY_LABEL = "[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# A private key up to its end mark, or if it was cut short, as far as its headers and Base64 lines go.
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+    r"|(?:(?:\s|\\[rn])*+(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]*+|[A-Za-z0-9+/=]{16,}+))++)"
+)
+_URL_PASSWORD = r"(?<=:)(?<=://[\w.-]{0,40}:)[^\s/@]++(?=@)"
+_VALUE_CHARACTER = r"""[^\s"',;:=()<>\[\]{}]"""
+_SECRET_NAME = f"(?i:(?:{'|'.join(SECRET_WORDS)})s?)"
+_ASSIGNMENT = r"""["']?+[ \t]*+[:=]"""
+_PADDING = r"""[ \t]*+["']?+"""
+# What stands between a name and its value. Only after a credential word may the value be short.
+_LEAD = (
+    rf"(?:(?<=\w)(?={_ASSIGNMENT})(?<={_SECRET_NAME}){_ASSIGNMENT}|(?<==)(?<={_SECRET_NAME}=)){_PADDING}"
+    rf"|(?<=[:=]){_PADDING}(?={_VALUE_CHARACTER}{{8}})"
+)
 _CANDIDATE = "|".join(
     (
-        # A private key up to its end mark, or if it was cut short, as far as its headers and Base64 lines go.
-        rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
-        r"|(?:(?:\s|\\[rn])*+(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]*+|[A-Za-z0-9+/=]{16,}+))++)",
-        # The password in a URL, or another value that is assigned to a name.
-        r"""(?<=[:="' ])(?:(?<=:)(?<=://[\w.-]{1,40}:)[^\s/@]{4,}+(?=@)"""
-        r"""|(?<=[:=] ?["']?)(?!//)[^\s"',;:=()<>\[\]{}]{8,}+={0,2}(?![\w:]))""",
+        _PRIVATE_KEY,
+        _URL_PASSWORD,
+        # A value that is assigned to a name. No lookbehind spans a lead of any length, so it is matched as group 1.
+        rf"({_LEAD})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|(?!//){_VALUE_CHARACTER}++={{0,2}}(?![\w:]))",
         # A signed web token, or a long run of key characters with a digit or an inner capital.
         rf"(?<!{_KEY_CHARACTER})(?:eyJ[\w-]++\.[\w-]++\.[\w-]++"
         rf"|(?={_KEY_CHARACTER}{{16}}).[a-z+/_-]*+[A-Z0-9]{_KEY_CHARACTER}*+(?:={{1,2}}(?![\w\"']))?)",
@@ -74,9 +87,18 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", ma
     carried = Carried(docs, "text", path)
     # A text is its gaps and its candidate values in turn, with a gap at each end.
     text, values, gaps, scores = map(F.col, ("text", "_values", "_gaps", "_scores"))
+    matches, leads = F.col("_matches"), F.col("_leads")
+
+    def without_lead(match: Column, at: Column) -> Column:
+        return F.substr(match, F.length(leads[at]) + 1)
+
+    def with_lead(gap: Column, at: Column) -> Column:
+        return F.concat_ws("", gap, F.get(leads, at))
 
     def described(value: Column, at: Column) -> Column:
-        before = F.right(F.concat_ws("", F.get(gaps, at - 1), F.get(values, at - 1), gaps[at]), F.lit(_CONTEXT_CHARS))
+        earlier = F.concat_ws("", F.get(gaps, at - 1), F.get(values, at - 1), gaps[at])
+        # Alignment must not push a value's name out of its context.
+        before = F.right(F.regexp_replace(earlier, r"[ \t]{2,}+", " "), F.lit(_CONTEXT_CHARS))
         return finding_features(value, before, F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)), F.col(path).cast("string"))
 
     def located(end: Column, at: Column) -> Column:
@@ -85,8 +107,10 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", ma
     def rewritten(gap: Column, at: Column) -> Column:
         return F.concat_ws("", gap, F.when(F.get(scores, at) >= model.threshold, mask).otherwise(F.get(values, at)))
 
-    rows = computed_once(carried.rows, _values=F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_CANDIDATE), 0))
-    rows = computed_once(rows, _gaps=F.when(F.size(values) > 0, F.split(text, _CANDIDATE)))
+    rows = computed_once(carried.rows, _matches=F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_CANDIDATE), 0))
+    rows = computed_once(rows, _leads=F.when(F.size(matches) > 0, F.regexp_extract_all(text, F.lit(_CANDIDATE), 1)))
+    rows = computed_once(rows, _values=F.transform(matches, without_lead))
+    rows = computed_once(rows, _gaps=F.when(F.size(values) > 0, F.transform(F.split(text, _CANDIDATE), with_lead)))
     rows = computed_once(rows, _features=F.transform(values, described))
     rows = computed_once(rows, _scores=F.expr(f"transform(_features, f -> {model.votes})"))
     ends = running_sums(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)))

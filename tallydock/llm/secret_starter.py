@@ -14,6 +14,7 @@ _ASSIGNMENTS = (' = "', " = '", "=", '="', ": ", '": "', " ")
 _PATHS = ("", "web", "news", "forum/thread", "src/app.py", "lib/client.js", ".env", "config/prod.yaml", "README.md")
 _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/basic.js", "fixtures/users.json")
 _GENERATED_PATHS = ("package-lock.json", "Cargo.lock", "go.sum", "build/manifest.json")
+_SHORT_WORDS = ("true", "False", "null", "None", "str", "int", "yes", "no", "a", "I", "it", "be", "$", "...", "-", "|")
 
 
 def starter_findings(spark: SparkSession, rows: int = 4000, seed: int = 0) -> DataFrame:
@@ -50,6 +51,9 @@ def starter_findings(spark: SparkSession, rows: int = 4000, seed: int = 0) -> Da
         f"{pick((*PROVIDER_PREFIXES, 'eyJ'))} || {either(base64, 'upper(left(mixed, 16))')} AS issued",
         f"concat('-----BEGIN PRIVATE KEY-----', repeat(mixed, {number(1, 30)}), '-----END PRIVATE KEY-----') AS block",
         f"{either(f'left(mixed, {number(8, 14)})', f'initcap({word()}) || left(hex, 5) || "!"')} AS password",
+        f"{either(f'left(mixed, {number(5, 7)})', f'left({word()}, 6) || {number(1, 99)}')} AS short_password",
+        f"{either(pick(_SHORT_WORDS), word(), f'initcap({word()})', f'string({number(0, 512)})')}"
+        f" || {pick(('', '', '.'))} AS short_word",
         f"left(translate(hex, 'abcdef', '739184'), {number(8, 24)}) AS digits",
         "regexp_replace(left(hex, 32), '(.{8})(.{4})(.{4})(.{4})', '$1-$2-$3-$4-') AS uuid",
         f"concat_ws({pick(('', '_', '-', '/', '.'))}, {word()}, initcap({word()}), initcap({word()}),"
@@ -63,12 +67,15 @@ def starter_findings(spark: SparkSession, rows: int = 4000, seed: int = 0) -> Da
         f"{pick(_PATHS)} AS path",
     )
     anywhere = either("prose", "secret_name", "harmless_name", "other_name")
+    url_user = either(f"'postgres://' || {word()} || ':'", "'redis://:'")
     kinds = [
         (True, "random", "secret_name", "path"),
         (True, "random", "upper(secret_name)", "path"),
         (True, "issued", anywhere, "path"),
         (True, either("issued", "block"), either("''", "prose"), "path"),
-        (True, "password", either("secret_name", f"'postgres://' || {word()} || ':'"), "path"),
+        (True, "password", either("secret_name", url_user), "path"),
+        (True, "short_password", either("secret_name", "upper(secret_name)", url_user), "path"),
+        (False, "short_word", either("secret_name", anywhere), "path"),
         (False, "random", "harmless_name", either("path", pick(_GENERATED_PATHS))),
         (False, "random", either("prose", "other_name"), either("path", pick(_GENERATED_PATHS))),
         (False, "random", f"{pick(SAMPLE_WORDS)} || '_' || {pick(SECRET_WORDS)} || '='", pick(_SAMPLE_PATHS)),
