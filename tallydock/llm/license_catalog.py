@@ -20,6 +20,7 @@ LEGAL_STEMS = (
     "advertising",
     "domain",
     "creative",
+    "attribution",
     "misrepresent",
     "altered from",
     "[al]?gpl",
@@ -58,6 +59,8 @@ DENIAL = "(?:not|never|no longer|isn t|cannot)(?: be| been)? licensed under"
 # The GNU licences and their versions.
 _GNU_VERSIONS = {"AGPL": ("3.0",), "LGPL": ("2.1", "2.0", "3.0"), "GPL": ("2.0", "3.0"), "GFDL": ("1.2", "1.3")}
 
+_CC_TERMS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+
 # SPDX identifiers, and the words by which a one-sentence notice names them. The first that matches counts.
 NAMES = {
     "Apache-2.0": "apache(?: software)?(?: license)? 2",
@@ -88,7 +91,7 @@ NAMES = {
     },
     **{
         f"CC-{terms}-{version}": f"cc {terms.lower().replace('-', ' ')}(?: license)? {words}"
-        for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+        for terms in _CC_TERMS
         for version, words in (("2.5", "2 5"), ("2.0", "2"), ("3.0", "3"), ("4.0", "4"))
     },
 }
@@ -99,6 +102,35 @@ FURTHER_NAME = (
     rf" (?:or|and)(?<={GRANT}.{{1,200}}) (?:at your option )?(?:under )?(?:the )?(?=(?:{'|'.join(NAMES.values())})\b)"
 )
 
+# The words by which the full texts of the long licences name themselves. A GNU text alone offers no later version.
+_GNU_TITLES = {
+    "AGPL-3.0-only": "agpl 3 19 november 2007",
+    "LGPL-2.0-only": "lgpl 2 june 1991",
+    "LGPL-2.1-only": "lgpl 2 1 february 1999",
+    "LGPL-3.0-only": "lgpl 3 29 june 2007",
+    "GPL-2.0-only": "gpl 2 june 1991",
+    "GPL-3.0-only": "gpl 3 29 june 2007",
+    "GFDL-1.2-only": "gfdl 1 2 november 2002",
+    "GFDL-1.3-only": "gfdl 1 3 3 november 2008",
+}
+_CC_TITLES = {
+    f"CC-{terms}-{version}": title.format(terms.removeprefix("BY").lower().replace("-", " "))
+    for terms in _CC_TERMS
+    for version, title in (
+        ("2.0", "attribution{} 2 0"),
+        ("2.5", "attribution{} 2 5"),
+        ("3.0", "attribution{} 3 0"),
+        ("4.0", "conditions of this cc by{} 4 0 international public license"),
+    )
+}
+_TITLES = {
+    "Apache-2.0": "apache license 2 0 january 2004",
+    "MPL-1.1": "mpl 1 1",
+    "MPL-2.0": "mpl 2 0",
+    **_GNU_TITLES,
+    **_CC_TITLES,
+}
+
 # Sentence identifiers, and a pattern that the normalised sentence holds. The first that matches counts.
 SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -132,6 +164,17 @@ SENTENCES = {
     **{f"under_{license_id}": f"{GRANT}(?:{name})" for license_id, name in NAMES.items()},
     "public_domain": "(?<!not )(?:released into|dedicated to|placed in|is in) the public domain",
     "rights_reserved": "all rights reserved",
+    **{f"title_{license_id}": title for license_id, title in _TITLES.items()},
+    "apache_terms": "license shall mean the terms and conditions for use reproduction and distribution",
+    "mpl_terms": "larger work means a work which combines covered code|incompatible with secondary licenses means",
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license document",
+    "gnu_sample": "a pointer to where the full notice is found|license notices just after the title page",
+    "gnu_sample_holder": "copyright c (?:year|yyyy|19yy) (?:name of author|your name)",
+    "cc_opening": (
+        "creative commons corporation is not a law firm|license does not create an attorney client relationship"
+        "|to the extent this public license may be interpreted as a contract"
+    ),
+    "cc0_purpose": "most jurisdictions throughout the world automatically confer exclusive copyright and related",
     "copyright": "copyright (?:c )?[0-9]{4}",
 }
 
@@ -147,6 +190,23 @@ _FULL_TEXTS = [
     ("Zlib", ("zlib_grant", "zlib_origin", "zlib_altered", "zlib_notice")),
     ("BSL-1.0", ("boost_grant", "boost_condition", "mit_as_is")),
     ("Unlicense", ("unlicense_grant",)),
+    ("Apache-2.0", ("title_Apache-2.0", "apache_terms")),
+    ("MPL-1.1", ("title_MPL-1.1", "mpl_terms")),
+    ("MPL-2.0", ("title_MPL-2.0", "mpl_terms")),
+    ("CC0-1.0", ("cc0_purpose",)),
+    *((license_id, (f"title_{license_id}", "cc_opening")) for license_id in _CC_TITLES),
+    *(
+        (license_id, sentences)
+        for license_id in _GNU_TITLES
+        for sentences in (
+            (f"title_{license_id}", "copyright", "gnu_verbatim"),
+            # Without blank lines, the title and the copyright line are one sentence.
+            (f"title_{license_id}", "gnu_verbatim"),
+            # The sample notice in the appendix belongs to the text, and grants nothing of its own.
+            ("gnu_sample", "gnu_sample_holder", f"under_{license_id.replace('only', 'or-later')}"),
+            ("gnu_sample", f"under_{license_id.replace('only', 'or-later')}"),
+        )
+    ),
 ]
 _GRANTS = [*_FULL_TEXTS, *((license_id, (f"under_{license_id}",)) for license_id in NAMES)]
 

@@ -94,6 +94,35 @@ def test_every_name_is_found_after_every_grant_phrase(spark):
     assert [text for (text, names), licenses in zip(notices, found, strict=True) if licenses != names] == []
 
 
+def test_long_licences_are_known_by_their_opening_sentences(spark):
+    # Openings of public licences, shortened.
+    verbatim = (
+        "\n\nCopyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>\nEveryone is permitted to copy and "
+        "distribute verbatim copies\nof this license document, but changing it is not allowed.\n\n"
+    )
+    appendix = (
+        'Each file should have at least the "copyright" line and a pointer to where the full notice is found.\n\n'
+        "Copyright (C) <year>  <name of author>\n\n"
+    )
+    notice = "You can modify it under the terms of the GNU General Public License version 3 or any later version. "
+    gpl = f"GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007{verbatim}{appendix}{notice}"
+    texts = {
+        gpl: ["GPL-3.0-only"],
+        notice + gpl: ["GPL-3.0-only", "GPL-3.0-or-later"],
+        f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007{verbatim}": ["LGPL-3.0-only"],
+        f"GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 {verbatim.strip()}": ["AGPL-3.0-only"],
+        'Apache License\nVersion 2.0, January 2004\n\n1. Definitions.\n\n"License" shall mean the terms and '
+        "conditions for use, reproduction,\nand distribution as defined by Sections 1 through 9.": ["Apache-2.0"],
+        'Mozilla Public License Version 2.0\n===\n\n1.5. "Incompatible With Secondary Licenses"\n means': ["MPL-2.0"],
+        "Attribution-ShareAlike 3.0 Unported\n\nCREATIVE COMMONS CORPORATION IS NOT A LAW FIRM.": ["CC-BY-SA-3.0"],
+        "You agree to the terms and conditions of this Creative Commons Attribution 4.0 International Public License. "
+        "To the extent this Public License may be interpreted as a contract, You are granted rights.": ["CC-BY-4.0"],
+        "A talk on the GNU General Public License, version 3, 29 June 2007. Ask for permission to film it.": [],
+    }
+    found = licenses_of(documents(spark, enumerate(texts)))
+    assert [text for text, licenses in zip(texts, found, strict=True) if licenses != texts[text]] == []
+
+
 def test_sentences_are_reported_with_their_positions(spark):
     (row,) = scan_licenses(documents(spark, [(1, "Hello. Copyright 2020 X! More. Ask for permission. ")])).collect()
     assert list(map(tuple, row.legal_sentences)) == [(1, "copyright"), (3, "unknown")]
