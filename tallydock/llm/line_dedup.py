@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.frames import Carried, let
-from tallydock.operators.skew import join_lookup
-from tallydock.session import materialize
+from tallydock.llm.frames import Carried, let, saving_disk
+from tallydock.operators.skew import join_lookup, join_sparse
+from tallydock.session import materialize, materialized
 
 # An estimate is trusted if it lies this many standard errors, and one site more, from the threshold.
 _TRUSTED_ERRORS = 8
@@ -29,14 +29,14 @@ def remove_boilerplate(
     """
     carried = Carried(docs, "doc_id", "text", site)
     rows = carried.rows.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("version")))
-    lines = materialize(_hashed_lines(rows, site))
-    found = join_lookup(lines.drop("site"), spread_lines(lines, min_sites, sketch_bits), "line_hash")
-    if keep_first:
-        found = found.where("(_row.doc_id = first_doc_id) IS NOT TRUE")
-    removals = materialize(found.groupBy("_row").agg(F.sort_array(F.collect_set("position")).alias("_removed")))
+    with saving_disk(docs.sparkSession), materialized(_hashed_lines(rows, site)) as lines:
+        found = join_lookup(lines.drop("site"), spread_lines(lines, min_sites, sketch_bits), "line_hash")
+        if keep_first:
+            found = found.where("(_row.doc_id = first_doc_id) IS NOT TRUE")
+        removals = materialize(found.groupBy("_row").agg(F.sort_array(F.collect_set("position")).alias("_removed")))
     text, removed = F.col("text"), F.col("_removed")
     return carried.restore(
-        rows.join(removals, "_row", "left"),
+        join_sparse(rows, removals, "_row"),
         text=F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
         n_lines=F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0).cast("bigint"),
         removed_lines=F.coalesce(removed, F.array()),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.sql_text import identifier
+from tallydock.session import materialize
 
 # A key is hot from this share of the rows on, as judged by a sample of this share of them.
 HOT_SHARE = 0.005
@@ -18,6 +19,10 @@ _MIN_SIGHTINGS = 5
 _WAVES = 4
 _SALTS_PER_TASK = 8
 _NUMBERS_PER_ROW = 1000
+# Spark's bitmaps have a fixed size of 4 KiB, so that all of them take 16 MiB at most.
+_BITMAP_BITS = 1 << 15
+_MAX_BITMAPS = 1 << 12
+_KEYS_PER_BITMAP = 1 << 10
 
 
 def join_lookup(
@@ -44,6 +49,26 @@ def join_lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_sparse(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join of wide `rows` to a stored, narrow `lookup` in which many of them have no match.
+
+    If Spark does not broadcast the lookup, bitmaps of its hashed keys are broadcast instead. A row whose bit is clear
+    has no match and stays where it is. Only the others are shuffled and joined, without a sort. Crowded bitmaps send
+    more rows through that join and never change the result. `rows` are read twice.
+    """
+    plain = rows.join(lookup, key, "left")
+    if _is_broadcast(plain):
+        return plain
+    key_hash = f"xxhash64({identifier(key)})"
+    bitmap = F.expr(f"({key_hash} >>> 32) % {min(lookup.count() // _KEYS_PER_BITMAP + 1, _MAX_BITMAPS)}")
+    bit = f"int(pmod({key_hash}, {_BITMAP_BITS}))"
+    bitmaps = lookup.groupBy(bitmap.alias("_bitmap")).agg(F.expr(f"bitmap_construct_agg({bit}) AS _bits"))
+    marked = rows.withColumn("_bitmap", bitmap).join(F.broadcast(materialize(bitmaps)), "_bitmap", "left")
+    is_set = F.expr(f"getbit(int(conv(hex(substring(_bits, {bit} div 8 + 1, 1)), 16, 10)), {bit} % 8) <=> 1")
+    joined = marked.where(is_set).drop("_bitmap", "_bits").join(lookup.hint("shuffle_hash"), key, "left")
+    return joined.unionByName(marked.where(~is_set).drop("_bitmap", "_bits"), allowMissingColumns=True)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle rows that are about to multiply. Spark sizes tasks by their input and would give these too few."""
     return rows.repartition(task_count(rows.sparkSession), *key)

@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 
 from tallydock.llm.line_dedup import remove_boilerplate
+from tallydock.session import materialize
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, assert_built_in_only, documents, with_clashing_columns
 from tests.support import in_order, rows_of
 
@@ -23,6 +24,17 @@ def brute_force(rows, min_sites):
         yield doc_id, kept, site, len(lines(text)), removed
 
 
+def shuffled_bytes(plan):
+    """What the exchanges of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    written, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(shuffled_bytes(children.apply(at)) for at in range(children.size()))
+
+
 def test_spread_counts_sites_and_not_occurrences(spark):
     rows = [
         (1, "menu\nfirst\n\nlocal", "a"),
@@ -68,5 +80,24 @@ def test_odd_and_long_texts_with_clashing_columns(spark):
     assert_built_in_only(cleaned)
 
 
+def test_texts_that_lose_no_line_are_not_shuffled(spark, spark_settings):
+    # Made up for the test: random digits, which a shuffle cannot compress.
+    rng = random.Random(2)
+    rows = [(n, rng.randbytes(2000).hex() + "\nmenu" * (n % 10 == 0), f"site {n}") for n in range(300)]
+    rows += [rows[0], rows[1], (1, "menu\nsame id", "a"), (None, "no id\nmenu", None), (None, None, None)]
+    docs = materialize(documents(spark, rows))
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = remove_boilerplate(docs)
+        assert in_order(cleaned.collect()) == in_order(brute_force(rows, 5))
+    text_bytes = sum(len(text or "") for _, text, _ in rows)
+    assert 0 < shuffled_bytes(cleaned._jdf.queryExecution().executedPlan()) < text_bytes / 5
+
+
+def test_texts_that_only_share_a_bit_with_a_cleaned_one_stay_whole(spark, spark_settings):
+    rows = [(n, f"page {n}" + "\nmenu" * (n % 2), f"site {n % 7}") for n in range(6000)]
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(remove_boilerplate(documents(spark, rows))) == in_order(brute_force(rows, 5))
+
+
 def test_no_documents(spark):
     assert rows_of(remove_boilerplate(documents(spark, []))) == []
