@@ -38,6 +38,7 @@ from tallydock.sources.paths import SharedPath
 
 _SUMMARY_SCHEMA = "frequent array<bigint>, freed array<array<double>>, tokens bigint, vocabulary bigint, spare double"
 _SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_BROADCAST_RANKS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -164,9 +165,8 @@ def _with_backoff(
         return F.sum(F.lit(list(amounts))[F.least(count, F.lit(len(amounts) - 1)).cast("int")])
 
     context, grams = word_columns(size), tables[size - 1]
-    suffix = word_columns(size + 1)[1:]
     followers = (
-        join_lookup(tables[size], grams.toDF(*suffix, "lower_count"), suffix)
+        _with_lower_counts(tables[size], grams, size)
         .groupBy(*context)
         .agg(
             freed_from("count", freed[size]).alias("freed"),
@@ -187,14 +187,24 @@ def _with_backoff(
     )
 
 
+def _with_lower_counts(longer: DataFrame, grams: DataFrame, size: int) -> DataFrame:
+    """Each of the `longer` n-grams with `lower_count`, the count in `grams` of its last `size` words.
+
+    Most bigrams end in one of the commonest words. Their counts are broadcast, so that only the rest is shuffled.
+    """
+    suffix = word_columns(size + 1)[1:]
+    lower = grams.toDF(*suffix, "lower_count")
+    if size > 1:
+        return join_lookup(longer, lower, suffix)
+    frequent = F.col(suffix[0]) < _BROADCAST_RANKS
+    rare = join_lookup(longer.where(~frequent), lower.where(~frequent), suffix)
+    return longer.join(F.broadcast(lower.where(frequent)), suffix).unionByName(rare)
+
+
 def _rows_by_token(codes: np.ndarray, answers: pa.Table, size: int, order: int) -> np.ndarray:
     """The table's numbers for the n-gram of `size` words that ends at each position, or zeros."""
-    grams = Ngrams(codes, size)
     found = read_replies(answers.filter(pc.field("size") == size), 3 if size < order else 1)
-    rows = np.zeros((len(found), len(codes)), np.int64)
-    for row, values in zip(rows, found, strict=True):
-        row[grams.ends] = values.astype(np.int64)[grams.kinds]
-    return rows
+    return np.pad(found.view(np.int64), ((0, 0), (0, 1))).take(Ngrams(codes, size).kinds, axis=1)
 
 
 def _probabilities(

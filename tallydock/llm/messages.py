@@ -17,27 +17,43 @@ from tallydock.llm.arrays import byte_slices, flat_bytes, offsets_of
 MESSAGE_SCHEMA = "block bigint, shard bigint, entries bigint, payload binary"
 
 _SIZE_LIMITS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
+_MORE_FLAGS = 0x8080808080808080
+# Eight groups of seven bits close up in pairs: the bits that stay, those that move down, and by how much.
+_CLOSING_UP = (
+    (0x007F007F007F007F, 0x7F007F007F007F00, 1),
+    (0x00003FFF00003FFF, 0x3FFF00003FFF0000, 2),
+    (0x000000000FFFFFFF, 0x0FFFFFFF00000000, 4),
+)
 
 
 def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unsigned 64-bit integers at seven bits a byte, lowest first, and the offsets of each in those bytes."""
-    offsets = offsets_of(np.searchsorted(_SIZE_LIMITS, values, side="right") + 1)
+    sizes = np.ones(len(values), np.uint8)
+    for limit in _SIZE_LIMITS[_SIZE_LIMITS <= values.max(initial=0)]:
+        sizes += values >= limit
+    offsets = offsets_of(sizes)
     data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
     while len(values):
         more = values > 127
         data[at] = values.astype(np.uint8) | (more.view(np.uint8) << 7)
-        at, values = at[more] + 1, values[more] >> 7
+        unfinished = np.flatnonzero(more)
+        at, values = at[unfinished] + 1, values[unfinished] >> 7
     return data, offsets
 
 
 def from_varints(data: np.ndarray) -> np.ndarray:
-    at = np.flatnonzero(data < 128)
-    values, unfinished = data[at].astype(np.uint64), np.arange(len(at))
-    while len(at):
-        lower = data[at - 1]
-        more = np.flatnonzero(lower > 127)
-        at, unfinished = at[more] - 1, unfinished[more]
-        values[unfinished] = (values[unfinished] << 7) | (lower[more] & 127)
+    """The integers that `to_varints` wrote. The first eight bytes of each are read at once."""
+    starts, padded = np.append(0, np.flatnonzero(data < 128) + 1)[:-1], np.pad(data, (0, 8))
+    values = np.ndarray(len(data), "<u8", padded, strides=(1,))[starts]
+    stops = ~values & _MORE_FLAGS
+    values &= stops ^ (stops - 1)
+    for staying, moving, gap in _CLOSING_UP:
+        moved = (values & moving) >> gap
+        values &= staying
+        values |= moved
+    # A tenth byte follows only if the highest bit is set, so the flag of the ninth is that bit.
+    longer = np.flatnonzero(stops == 0)
+    values[longer] |= padded[starts[longer] + 8].astype(np.uint64) << 56
     return values
 
 

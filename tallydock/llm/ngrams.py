@@ -85,16 +85,19 @@ def count_ngrams(corpus: CodedCorpus, order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, codes in _each_block(batches):
-            grams = Ngrams(codes, order)
-            counts = np.bincount(grams.kinds[grams.ends > 0], minlength=len(grams.hashes))
-            yield send(block, grams.hashes, [*grams.words, counts], shards)
+            # The first border of a block is only a context, and no token.
+            grams = Ngrams(codes[1:] if order == 1 else codes, order)
+            yield send(block, grams.hashes, [*grams.words, grams.counts], shards)
 
     def add_up(messages: pa.Table) -> pa.Table:
         *words, counts = read(messages, order + 1)
-        _, examples, kinds = _distinct(hash_rows(words))
-        columns = [*(column[examples] for column in words), np.bincount(kinds, counts)]
-        by_first_word = np.argsort(columns[0])
-        return pa.table([column[by_first_word].astype(np.int64) for column in columns], names)
+        _, positions, starts = _group(hash_rows(words))
+        examples = positions[starts]
+        first = words[0][examples]
+        # Ranks move up to the bits that the sort looks at first, and stay below every hash.
+        _, by_first_word = sort_hashes(np.where(first <= _FREQUENT_WORDS, first << 40, first))
+        examples, totals = examples[by_first_word], np.add.reduceat(counts[positions], starts)[by_first_word]
+        return pa.table([column.view(np.int64) for column in (*(word[examples] for word in words), totals)], names)
 
     counted = corpus.blocks.select("block", "codes").mapInArrow(count, MESSAGE_SCHEMA)
     return materialize(counted.groupBy("shard").applyInArrow(add_up, ", ".join(f"{name} bigint" for name in names)))
@@ -103,7 +106,8 @@ def count_ngrams(corpus: CodedCorpus, order: int) -> DataFrame:
 def look_up(corpus: CodedCorpus, table: DataFrame, order: int) -> DataFrame:
     """Stored replies that give each block, for each of its distinct n-grams, the rest of that row of `table`.
 
-    `table` has the word columns and then 64-bit numbers, which are sent bit for bit. A missing n-gram gets zeros.
+    `table` has the distinct n-grams of `count_ngrams` and then 64-bit numbers, which are sent bit for bit. A missing
+    n-gram gets zeros.
     """
     width = len(table.columns)
     shards = group_count(table.sparkSession, corpus.tokens + table.count(), _SHARD_ENTRIES)
@@ -116,15 +120,13 @@ def look_up(corpus: CodedCorpus, table: DataFrame, order: int) -> DataFrame:
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _gathered(batches):
             columns = [column.to_numpy().view(np.uint64) for column in rows.columns]
-            hashes = hash_rows(columns[:order])
-            ascending = np.argsort(hashes)
-            yield send(0, hashes[ascending], [column[ascending] for column in columns], shards)
+            hashes, ascending = sort_hashes(hash_rows(columns[:order]))
+            yield send(0, hashes, [column[ascending] for column in columns], shards)
 
     def answer(questions: pa.Table, offers: pa.Table) -> pa.Table:
         known = read(offers, width)
-        hashes, examples, _ = _distinct(hash_rows(known[:order]))
-        found = pd.Index(hashes).get_indexer(hash_rows(read(questions, order)))
-        return reply(questions, [np.append(column[examples], np.uint64(0))[found] for column in known[order:]])
+        found = pd.Index(hash_rows(known[:order])).get_indexer(hash_rows(read(questions, order)))
+        return reply(questions, [np.append(column, np.uint64(0))[found] for column in known[order:]])
 
     questions = corpus.blocks.select("block", "codes").mapInArrow(ask, MESSAGE_SCHEMA).groupBy("shard")
     offers = table.mapInArrow(offer, MESSAGE_SCHEMA).groupBy("shard")
@@ -138,17 +140,54 @@ def read_codes(codes: pa.BinaryScalar) -> np.ndarray:
 class Ngrams:
     """The n-grams of one order in a block's codes. None has a border inside it.
 
-    `hashes` and `words` describe the distinct ones, in ascending order of hash. The n-gram that ends at position
-    `ends[i]` is number `kinds[i]` of them.
+    `hashes`, `words` and `counts` describe the distinct ones, in ascending order of hash.
     """
 
     def __init__(self, codes: np.ndarray, order: int):
-        self.ends = np.arange(order - 1, len(codes))
-        for back in range(1, order - 1):
-            self.ends = self.ends[codes[self.ends - back] != BORDER]
-        words = [codes[self.ends - back] for back in reversed(range(order))]
-        self.hashes, examples, self.kinds = _distinct(hash_rows(words))
-        self.words = [column[examples] for column in words]
+        self._size, self._order = len(codes), order
+        self._windows = [codes[at : at + max(len(codes) - order + 1, 0)] for at in range(order)]
+        hashes = hash_rows(self._windows)
+        if inner := self._windows[1:-1]:
+            whole = np.flatnonzero(np.all([column != BORDER for column in inner], axis=0))
+            self.hashes, positions, self._starts = _group(hashes[whole])
+            self._positions = whole[positions]
+        else:
+            self.hashes, self._positions, self._starts = _group(hashes)
+
+    @property
+    def words(self) -> list[np.ndarray]:
+        examples = self._positions[self._starts]
+        return [column[examples] for column in self._windows]
+
+    @property
+    def counts(self) -> np.ndarray:
+        return np.diff(self._starts, append=len(self._positions))
+
+    @property
+    def kinds(self) -> np.ndarray:
+        """Which of the distinct n-grams ends at each position of the codes, or -1 where none does."""
+        kinds = np.full(self._size, -1)
+        kinds[self._order - 1 :][self._positions] = np.repeat(np.arange(len(self.hashes)), self.counts)
+        return kinds
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit `hashes` in ascending order, and the position from which each came.
+
+    Sorting numbers is several times faster than `argsort`, so each position travels in place of its hash's lowest bits.
+    Where those bits decide, a second sort finishes the almost sorted hashes.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    positions = packed.view(np.int64)
+    ascending = hashes[positions]
+    if (ascending[1:] < ascending[:-1]).any():
+        exact = np.argsort(ascending, kind="stable")
+        return ascending[exact], positions[exact]
+    return ascending, positions
 
 
 def _lower_words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
@@ -157,12 +196,13 @@ def _lower_words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
     return words, (words.distinct >> 2 | 1 << 62).view(np.int64)
 
 
-def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes in ascending order, some position of each, and which of them is at each position."""
-    values, kinds = np.unique(hashes, return_inverse=True)
-    examples = np.empty(len(values), np.int64)
-    examples[kinds] = np.arange(len(kinds))
-    return values, examples, kinds
+def _group(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, all positions in that order, and where those of each hash start."""
+    ascending, positions = sort_hashes(hashes)
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    starts = np.flatnonzero(is_new)
+    return ascending[starts], positions, starts
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:

@@ -4,10 +4,15 @@ from collections import Counter, defaultdict
 from functools import cache
 from math import log10
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tallydock.llm.katz import KatzModel, good_turing, score_texts, train_katz
+from tallydock.llm.ngrams import BORDER, Ngrams, sort_hashes
 from tallydock.llm.queries import katz_scores
+from tallydock.operators.skew import join_lookup
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, with_clashing_columns
 from tests.support import in_order, rows_of
 
@@ -94,6 +99,35 @@ def test_the_query_learns_from_four_fifths_and_beats_unigrams_on_the_rest(spark,
     assert sum(row[6] - row[5] for row in found if row[1]) > 0
 
 
+def test_only_bigrams_that_end_in_a_rare_word_need_a_shuffled_join(spark, monkeypatch):
+    joined = []
+
+    def counting_join(rows, *rest):
+        joined.append(rows.count())
+        return join_lookup(rows, *rest)
+
+    monkeypatch.setattr("tallydock.llm.katz.join_lookup", counting_join)
+    model = train_katz(documents(spark, enumerate(["a b c a c b", "b a rare a"]), partitions=1))
+    assert (model.tables[1].count(), joined) == (12, [1])
+
+
+@given(st.lists(st.tuples(st.sampled_from([0, 1 << 20, 1 << 63, (1 << 64) - 8]), st.integers(0, 7)).map(sum)))
+def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted_exactly(hashes):
+    ascending, positions = sort_hashes(np.array(hashes, np.uint64))
+    assert ascending.tolist() == sorted(hashes)
+    assert positions.tolist() == sorted(range(len(hashes)), key=hashes.__getitem__)
+
+
+@given(st.lists(st.integers(0, 3)), st.integers(1, 4))
+def test_ngrams_are_counted_and_found_where_they_end(codes, order):
+    windows = {end: tuple(codes[end - order + 1 : end + 1]) for end in range(order - 1, len(codes))}
+    expected = {end: window for end, window in windows.items() if BORDER not in window[1:-1]}
+    grams = Ngrams(np.array(codes, np.uint64), order)
+    distinct = list(zip(*(column.tolist() for column in grams.words), strict=True))
+    assert {end: distinct[kind] for end, kind in enumerate(grams.kinds) if kind >= 0} == expected
+    assert dict(zip(distinct, grams.counts, strict=True)) == Counter(expected.values())
+
+
 def test_no_documents(spark):
     model = train_katz(documents(spark, []))
     assert rows_of(score_texts(model, documents(spark, []))) == []
