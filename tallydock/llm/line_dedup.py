@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.llm.frames import Carried, let, saving_disk
+from tallydock.llm.frames import Carried, computed_once, let, saving_disk
 from tallydock.operators.skew import join_lookup, join_sparse
 from tallydock.session import materialize, materialized
 
 # An estimate is trusted if it lies this many standard errors, and one site more, from the threshold.
 _TRUSTED_ERRORS = 8
+# Every task gets the hashes of the commonest lines, which take about 16 MiB at most.
+_MAX_COMMON_LINES = 1 << 18
+_BYTES_PER_COMMON_LINE = 64
+_LINES_PER_BUCKET = 2
 
 
 def remove_boilerplate(
@@ -26,25 +32,32 @@ def remove_boilerplate(
     one site count once, as do repeated rows. A null site is no site, but its documents are cleaned too. A null `doc_id`
     is never the first. A null or empty text has no lines and stays as it is. Texts of any length are cleaned whole,
     and an empty table gives an empty one.
+
+    A few lines cause most removals. The commonest, as many as the session allows in a broadcast, are therefore sent to
+    the texts and removed where those lie. All others are found by a join, which shuffles little more than their texts.
     """
     carried = Carried(docs, "doc_id", "text", site)
     rows = carried.rows.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("version")))
     with saving_disk(docs.sparkSession), materialized(_hashed_lines(rows, site)) as lines:
-        found = join_lookup(lines.drop("site"), spread_lines(lines, min_sites, sketch_bits), "line_hash")
-        if keep_first:
-            found = found.where("(_row.doc_id = first_doc_id) IS NOT TRUE")
-        removals = materialize(found.groupBy("_row").agg(F.sort_array(F.collect_set("position")).alias("_removed")))
+        spread = spread_lines(lines, min_sites, sketch_bits)
+        common = materialize(spread.orderBy(F.desc("uses"), "line_hash").limit(_room_for_lines(docs.sparkSession)))
+        rare = materialize(spread.join(common, "line_hash", "left_anti").drop("uses"))
+        found = join_lookup(lines.drop("site"), rare, "line_hash")
+        found = found.where(_loses_line(F.col("_row.doc_id"), F.col("first_doc_id"), keep_first))
+        removals = materialize(found.groupBy("_row").agg(F.collect_set("position").alias("_rare")))
+    marked = _with_common_positions(join_sparse(rows, removals, "_row"), common, keep_first)
+    positions = F.concat(F.coalesce("_common", F.array()), F.coalesce("_rare", F.array()))
     text, removed = F.col("text"), F.col("_removed")
     return carried.restore(
-        join_sparse(rows, removals, "_row"),
-        text=F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
+        computed_once(marked, _removed=F.sort_array(positions)),
+        text=F.when(F.size(removed) == 0, text).otherwise(_without_lines(text, removed)),
         n_lines=F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0).cast("bigint"),
-        removed_lines=F.coalesce(removed, F.array()),
+        removed_lines=removed,
     )
 
 
 def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """Each `line_hash` that is on at least `min_sites` sites, with its `first_doc_id`.
+    """Each `line_hash` that is on at least `min_sites` sites, with its `first_doc_id` and its number of `uses`.
 
     Every task sketches the sites of its own lines in `2 ** sketch_bits` HyperLogLog registers at most, and the
     aggregation merges those sketches. Only lines whose estimate is near the threshold have their sites counted exactly.
@@ -56,13 +69,14 @@ def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFram
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"),
             F.min("_row.doc_id").alias("first_doc_id"),
+            F.count("*").alias("uses"),
         )
         .where(F.col("sites") >= min_sites - margin)
     )
     is_near = F.col("sites") <= min_sites + margin
     counted = (
         join_lookup(lines.select("line_hash", "site"), estimates.where(is_near), "line_hash")
-        .groupBy("line_hash", "first_doc_id")
+        .groupBy("line_hash", "first_doc_id", "uses")
         .agg(F.count_distinct("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
@@ -72,15 +86,61 @@ def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFram
 def _hashed_lines(rows: DataFrame, site: str) -> DataFrame:
     """A short row for each line that is not blank. With 128 bits, even a trillion lines do not collide."""
     site_hash = F.when(rows[site].isNotNull(), F.xxhash64(rows[site])).alias("site")
-    content = F.btrim("line", F.lit(" \t\v\f\r"))
+    line = F.col("line")
     return (
         rows.select("_row", site_hash, "text")
         .select("_row", "site", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-        .where(content != "")
-        .select("_row", "site", "position", F.unhex(F.md5(content)).alias("line_hash"))
+        .where(_content(line) != "")
+        .select("_row", "site", "position", _line_hash(line).alias("line_hash"))
     )
 
 
+def _content(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\v\f\r"))
+
+
+def _line_hash(line: Column) -> Column:
+    return F.unhex(F.md5(_content(line)))
+
+
+def _loses_line(doc_id: Column, first_doc_id: Column, keep_first: bool) -> Column:
+    return F.coalesce(doc_id != first_doc_id, F.lit(True)) if keep_first else F.lit(True)
+
+
+def _room_for_lines(spark: SparkSession) -> int:
+    """How many common lines fit into the session's broadcast threshold."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.search(r"(-?\d+)([kmgtp]?)", threshold).groups()
+    room = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return min(max(room, 0) // _BYTES_PER_COMMON_LINE, _MAX_COMMON_LINES)
+
+
+def _with_common_positions(rows: DataFrame, common: DataFrame, keep_first: bool) -> DataFrame:
+    """Add `_common`, the positions at which a text loses one of the `common` lines.
+
+    A join would need a row for each line, and a shuffle to put the texts together again. Instead, a subquery gives the
+    common lines as an array of small buckets, in which each text looks up its own lines.
+    """
+    bucket_count = common.count() // _LINES_PER_BUCKET + 1
+
+    def bucket(line_hash: Column) -> Column:
+        return F.pmod(F.hash(line_hash), F.lit(bucket_count))
+
+    def is_lost(line_hash: Column) -> Column:
+        return F.exists(
+            F.col("_buckets")[bucket(line_hash)],
+            lambda known: (known.line_hash == line_hash) & _loses_line(F.col("doc_id"), known.first_doc_id, keep_first),
+        )
+
+    members = F.collect_list(F.struct("line_hash", "first_doc_id")).alias("members")
+    filled = common.groupBy(bucket(F.col("line_hash")).alias("id")).agg(members)
+    numbered = rows.sparkSession.range(bucket_count).join(filled, "id", "left")
+    buckets = materialize(numbered.agg(F.sort_array(F.collect_list(F.struct("id", "members"))).members.alias("all")))
+    positions = F.transform(F.split("text", "\n"), lambda line, at: F.when(let(_line_hash(line), is_lost), at))
+    # A lambda cannot name a subquery. Spark inlines a column that is read only once, so no row gets a copy of it.
+    return rows.withColumn("_buckets", buckets.scalar()).select(rows["*"], F.array_compact(positions).alias("_common"))
+
+
 def _without_lines(text: Column, positions: Column) -> Column:
     def kept(lines: Column) -> Column:
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions), lambda at: lines[at])

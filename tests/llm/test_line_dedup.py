@@ -5,7 +5,7 @@ import pytest
 
 from tallydock.llm.line_dedup import remove_boilerplate
 from tallydock.session import materialize
-from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, assert_built_in_only, documents, with_clashing_columns
+from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, assert_built_in_only, documents, plan_of, with_clashing_columns
 from tests.support import in_order, rows_of
 
 
@@ -99,5 +99,41 @@ def test_texts_that_only_share_a_bit_with_a_cleaned_one_stay_whole(spark, spark_
         assert rows_of(remove_boilerplate(documents(spark, rows))) == in_order(brute_force(rows, 5))
 
 
+def test_texts_that_lose_only_common_lines_are_not_shuffled(spark, spark_settings):
+    # Made up for the test: random digits, which a shuffle cannot compress.
+    rng = random.Random(3)
+    rows = [(n, f"menu {n % 3}\n{rng.randbytes(100).hex()}\n footer\r", f"site {n % 7}") for n in range(6000)]
+    docs = materialize(documents(spark, rows))
+    # Four lines fit into a broadcast of this size, but a list of the documents that have them does not.
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        cleaned = remove_boilerplate(docs)
+        assert in_order(cleaned.collect()) == in_order(brute_force(rows, 5))
+    assert shuffled_bytes(cleaned._jdf.queryExecution().executedPlan()) == 0
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_lines_beyond_the_room_of_a_broadcast_are_removed_too(spark, spark_settings, keep_first):
+    rng = random.Random(4)
+    pages = [[f"line {int(400 ** rng.random())}" for _ in range(12)] for _ in range(400)]
+    rows = [(n // 2 if n % 9 else None, "\n".join(page), f"site {n % 11}") for n, page in enumerate(pages)]
+    first = {line: doc_id for doc_id, text, _ in reversed(rows) if doc_id is not None for line in text.split("\n")}
+    expected = []
+    for page, (doc_id, _, site, n_lines, shared) in zip(pages, brute_force(rows, 5), strict=True):
+        removed = [at for at in shared if not (keep_first and first[page[at]] == doc_id)]
+        kept = "\n".join(line for at, line in enumerate(page) if at not in removed)
+        expected.append((doc_id, kept, site, n_lines, removed))
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
+        assert rows_of(remove_boilerplate(documents(spark, rows), keep_first=keep_first)) == in_order(expected)
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "128"])
+def test_common_lines_are_looked_up_once_and_not_copied_into_rows(spark, spark_settings, broadcast):
+    docs = documents(spark, [(n, f"page {n}\nmenu", f"site {n}") for n in range(5)])
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        plan = plan_of(remove_boilerplate(docs, keep_first=True).where("size(removed_lines) = 0 OR text != ''"))
+    assert plan.count("md5(") == plan.count("AS _common#") > 0
+    assert "_buckets#" not in plan
+
+
 def test_no_documents(spark):
     assert rows_of(remove_boilerplate(documents(spark, []))) == []
