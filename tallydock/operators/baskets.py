cross_sell_pairs: read the order items three times instead of eight

Symptom: Finding the products that are ordered together read over eight times as many rows as there are line items.
Evidence: On 2,428,800 lines the stored items were scanned eight times: three times for the same sample of hot products, and twice to join them with the products, once for each side of the pair join.
Fix: Share those passes. Hot products come from the exact counts and are handed to join_lookup, one pass counts products and lists large orders, and both sides of the pair join read one shuffle.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1003 -> 910 s, shuffle 5.90 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.81 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 472 -> 279 MB; at 6 GB of input CPU 5381 -> 3826 s, shuffle 50.64 -> 29.22 GB, spill 0.00 -> 0.00 GB, read 22.55 -> 10.89 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 919 -> 854 s, shuffle 4.95 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.63 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 405 -> 279 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallydock.operators.ranking import top_k_per_group
-from tallydock.operators.skew import join_lookup, spread, task_count
+from tallydock.operators.skew import HOT_SHARE, join_lookup, spread, task_count
 from tallydock.schema import PRODUCT_ID
 from tallydock.session import materialize, materialize_observing
 
@@ -14,6 +14,7 @@ LARGE_ORDER = 64
 # No product is given more subsets of its orders than this, and one costs about as much as this many meetings.
 _MOST_SUBSETS = 5000
 _SUBSET_COST = 4
+_MEETING_COLUMNS = ("product", "unseen", "other", "other_unseen")
 _PAIR_COLUMNS = ("product_a", "product_b", "together", "orders_a", "orders_b")
 
 
@@ -34,23 +35,33 @@ def ordered_together(lines: DataFrame, min_orders: int = 3, large_order: int = L
     """
     bought = lines.where(f"transaction_id IS NOT NULL AND {PRODUCT_ID} IS NOT NULL AND order_quantity > 0")
     items = materialize(bought.selectExpr("transaction_id AS basket", f"{PRODUCT_ID} AS product").distinct())
-    large, all_orders = _large_orders(items, large_order)
+    large, all_orders, all_items = _large_orders(items, large_order)
     sized_items = join_lookup(items, large, "basket", "left")
-    large_items = materialize(sized_items.where("size IS NOT NULL"))
-    products, found = materialize_observing(_frequent_products(items, large_items, min_orders), rare=F.max("rare"))
-
-    offered = (
-        join_lookup(sized_items, products, "product", like=items)
-        .where("NOT array_contains(held.basket, basket)")
-        .selectExpr("basket", "product", "size(held) AS unseen", "rare", "size")
+    tallies = materialize(_tally_orders(sized_items))
+    # These are stored apart, so that Spark knows whether they fit into a broadcast.
+    large_items = materialize(tallies.where("size IS NOT NULL").drop("orders"))
+    products, found = materialize_observing(
+        _frequent_products(tallies, large_items, min_orders),
+        rare=F.max("rare"),
+        hot=F.expr(f"collect_set(if(orders >= {HOT_SHARE * all_items}, xxhash64(product), NULL))"),
     )
-    candidates = _count_meetings(offered, large_order).where(f"together + unseen >= {min_orders}")
+
+    def offered(some_items: DataFrame) -> DataFrame:
+        return (
+            join_lookup(some_items, products, "product", hot_hashes=found["hot"])
+            .where("NOT array_contains(held.basket, basket)")
+            .selectExpr(*some_items.columns, "size(held) AS unseen", "rare")
+        )
+
+    in_small = _meet(offered(sized_items.where("size IS NULL").drop("size")))
+    in_large = _meet_in_blocks(materialize(offered(large_items)), large_order)
+    candidates = _count_meetings(in_small.union(in_large)).where(f"together + unseen >= {min_orders}")
     for side in "ab":
         known = products.drop("rare").toDF(f"product_{side}", f"orders_{side}", f"held_{side}")
-        candidates = join_lookup(candidates, known, f"product_{side}", like=items.toDF("basket", f"product_{side}"))
+        candidates = join_lookup(candidates, known, f"product_{side}", hot_hashes=found["hot"])
     pairs = _add_held_orders(candidates, large_items, min_orders - 1).select(*_PAIR_COLUMNS)
     if found["rare"]:
-        rare_items = join_lookup(items, products.where("rare").select("product"), "product")
+        rare_items = join_lookup(items, products.where("rare").select("product"), "product", hot_hashes=found["hot"])
         pairs = pairs.union(_pairs_by_subsets(rare_items, min_orders, large_order))
     return (
         pairs.where(f"together >= {min_orders}")
@@ -59,33 +70,50 @@ def ordered_together(lines: DataFrame, min_orders: int = 3, large_order: int = L
     )
 
 
-def _large_orders(items: DataFrame, large_order: int) -> tuple[DataFrame, int]:
-    """The `size` of each large order, and the number of all orders."""
+def _large_orders(items: DataFrame, large_order: int) -> tuple[DataFrame, int, int]:
+    """The `size` of each large order, and the numbers of all orders and of all items."""
     seen = Observation()
-    sizes = items.groupBy("basket").agg(F.expr("count(*) AS size")).observe(seen, F.expr("count(*) AS orders"))
-    return materialize(sizes.where(f"size > {large_order}")), seen.get["orders"]
+    sizes = items.groupBy("basket").agg(F.expr("count(*) AS size"))
+    sizes = sizes.observe(seen, F.expr("count(*) AS orders"), F.expr("coalesce(sum(size), 0) AS items"))
+    return materialize(sizes.where(f"size > {large_order}")), seen.get["orders"], seen.get["items"]
+
+
+def _tally_orders(sized_items: DataFrame) -> DataFrame:
+    """The `orders` of each `product`: a row for each large one, and one without `basket` and `size` for all others."""
+    large_basket = F.expr("if(size IS NULL, NULL, basket) AS basket")
+    return sized_items.groupBy(large_basket, "product", "size").agg(F.expr("count(*) AS orders"))
 
 
-def _frequent_products(items: DataFrame, large_items: DataFrame, min_orders: int) -> DataFrame:
+def _frequent_products(tallies: DataFrame, large_items: DataFrame, min_orders: int) -> DataFrame:
     """Each `product` with enough `orders`, the orders it has `held` back, smallest first, and whether it is `rare`."""
     largest = top_k_per_group(large_items, min_orders - 1, ["product"], [F.desc("size"), F.desc("basket")])
     held = largest.groupBy("product").agg(F.expr("sort_array(collect_list(struct(size, basket))) AS held"))
-    company = large_items.groupBy("product").agg(F.expr("sum(size) AS company"))
-    counts = items.groupBy("product").agg(F.expr("count(*) AS orders")).where(f"orders >= {min_orders}")
+    counts = tallies.groupBy("product").agg(F.expr("sum(orders) AS orders"), F.expr("sum(size) AS company"))
     subsets = " * ".join(f"(orders - {taken}) / {taken + 1}" for taken in range(min_orders))
     meetings = "coalesce(company, 0) - aggregate(held.size, 0L, (total, size) -> total + size)"
     return (
-        counts.join(held, "product", "left")
-        .join(company, "product", "left")
+        counts.where(f"orders >= {min_orders}")
+        .join(held, "product", "left")
         .withColumn("held", F.expr("coalesce(held, array())"))
         .withColumn("rare", F.expr(f"{subsets} <= least({_MOST_SUBSETS}, ({meetings}) / {_SUBSET_COST})"))
         .drop("company")
     )
 
 
-def _count_meetings(offered: DataFrame, large_order: int) -> DataFrame:
-    """How often two products, not both `rare`, are offered in one basket. A large one is shared among tasks."""
-    blocks = f"greatest(least(size div {large_order}, if(size IS NULL, 1, {task_count(offered.sparkSession)})), 1)"
+def _meet(offered: DataFrame) -> DataFrame:
+    """Every two products, not both `rare`, in one small basket. The sides are alike, so Spark computes them once."""
+    right = spread(offered, "basket")
+    left = right.selectExpr("basket", "product AS other", "unseen AS other_unseen", "rare AS other_rare")
+    return (
+        left.join(right.hint("merge"), "basket")
+        .where("other < product AND NOT (rare AND other_rare)")
+        .select(*_MEETING_COLUMNS)
+    )
+
+
+def _meet_in_blocks(offered: DataFrame, large_order: int) -> DataFrame:
+    """Every two products, not both `rare`, in one basket of any `size`. A large one is shared among tasks."""
+    blocks = f"greatest(least(size div {large_order}, {task_count(offered.sparkSession)}), 1)"
     left = offered.where("NOT rare").selectExpr(
         "basket", f"pmod(hash(product), {blocks}) AS block", "product AS other", "unseen AS other_unseen"
     )
@@ -94,11 +122,17 @@ def _count_meetings(offered: DataFrame, large_order: int) -> DataFrame:
         spread(left, "basket", "block")
         .join(spread(right, "basket", "block").hint("merge"), ["basket", "block"])
         .where("other < product OR rare")
-        .groupBy(F.expr("least(other, product) AS product_a"), F.expr("greatest(other, product) AS product_b"))
-        .agg(F.expr("count(*) AS together"), F.expr("max(greatest(unseen, other_unseen)) AS unseen"))
+        .select(*_MEETING_COLUMNS)
     )
 
 
+def _count_meetings(meetings: DataFrame) -> DataFrame:
+    """How often two products have met, and how many `unseen` orders they may share besides."""
+    pair = F.expr("least(other, product) AS product_a"), F.expr("greatest(other, product) AS product_b")
+    unseen = F.expr("max(greatest(unseen, other_unseen)) AS unseen")
+    return meetings.groupBy(*pair).agg(F.expr("count(*) AS together"), unseen)
+
+
 def _pairs_by_subsets(items: DataFrame, min_orders: int, large_order: int) -> DataFrame:
     """The pairs that share some `min_orders` orders. Of subsets that bring the same products together, one is used."""
     orders = materialize(items.groupBy("product").agg(F.expr("sort_array(collect_list(basket)) AS baskets")))
@@ -118,7 +152,7 @@ def _pairs_by_subsets(items: DataFrame, min_orders: int, large_order: int) -> Da
     members = join_lookup(subsets.drop("rest"), materialize(shared), "basket")
     offered = materialize(members.selectExpr("basket", "product", "0 AS unseen", "false AS rare", "size"))
     return (
-        _count_meetings(offered, large_order)
+        _count_meetings(_meet_in_blocks(offered, large_order))
         .join(orders.toDF("product_a", "a"), "product_a")
         .join(orders.toDF("product_b", "b"), "product_b")
         .selectExpr("product_a", "product_b", "size(array_intersect(a, b))", "size(a)", "size(b)")

@@ -26,18 +26,28 @@ _KEYS_PER_BITMAP = 1 << 10
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    hot_hashes: Sequence[int] | None = None,
 ) -> DataFrame:
     """An inner or left join of `rows`, in which a key may be hot, to a `lookup` in which none is.
 
     Spark broadcasts a side that is within the session's threshold. Beyond that, hot keys are salted: their rows are
     dealt out over all tasks, and their lookup rows are copied to each. The hot keys are found in a sample of `rows`, or
     if those are costly, of the table `like` that they come from. The sample only picks keys; every row is joined.
+    A caller that has counted the keys can give the `xxhash64` of the hot ones as `hot_hashes`, which spares that pass.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     plain = rows.join(lookup, keys, how)
     key_hash = f"xxhash64({', '.join(keys)})"
-    if _is_broadcast(plain) or not (hot_hashes := _hot_values(rows if like is None else like, key_hash)):
+    if _is_broadcast(plain):
+        return plain
+    if hot_hashes is None:
+        hot_hashes = _hot_values(rows if like is None else like, key_hash)
+    if not hot_hashes:
         return plain
     is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes))})"
     salts = _SALTS_PER_TASK * task_count(rows.sparkSession)

@@ -14,9 +14,10 @@ from tallydock.operators.baskets import ordered_together
 from tallydock.operators.graphs import descendants, least_connected, resolve_roots
 from tallydock.operators.ranking import highest_first, number_rows
 from tallydock.operators.skew import count_up_to
+from tallydock.queries import opportunities
 from tallydock.schema import LINE_ITEMS
 from tallydock.session import report_frame
-from tests.support import in_order, rows_of
+from tests.support import assert_same, in_order, rows_of, run_sql, write_tables
 
 
 def reachable(start, links: list[tuple]) -> set:
@@ -88,6 +89,17 @@ def test_pairs_are_exact_whichever_orders_are_held_back(table, min_orders, large
     ]
 
 
+def test_pairs_of_null_blank_and_repeated_lines_are_exact_without_broadcasts(spark, spark_settings, tmp_path):
+    rng = random.Random(0)
+    products = [None, "", " ", "p", "P", "p ", *["hot"] * 20, *map(str, range(150))]
+    orders = [None, *["", "A", "B", "C"] * 60, *map(str, range(100))]
+    lines = [(None, rng.choice(products), rng.choice([None, -1, *range(9)]), None, order) for order in orders * 4]
+    data_dir = write_tables(tmp_path, {LINE_ITEMS: lines + lines[::2]})
+    expected = run_sql(data_dir, opportunities.CROSS_SELL_PAIRS_SQL)
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same(opportunities.cross_sell_pairs(spark, data_dir), expected)
+
+
 def test_large_orders_in_which_no_pair_qualifies_yield_no_candidates(table, monkeypatch):
     lines = [(None, str(trio), 1, None, str(order)) for trio in combinations(range(20), 3) for order in trio]
     count_meetings, candidates = baskets._count_meetings, []

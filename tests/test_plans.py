@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock import session
 from tallydock.learning.phrase_rules import predict_class
 from tallydock.learning.recommendations import learn_recommender
+from tallydock.operators import baskets, skew
 from tallydock.operators.csv_records import parse_records, well_formed
 from tallydock.operators.landing_checks import infer_schemas
 from tallydock.operators.marts import product_totals
@@ -134,6 +136,36 @@ def test_prices_and_peer_prices_share_one_scan(spark, data_dir):
     assert plan_of(opportunities.price_opportunities(spark, data_dir)).count("FileScan") == 1
 
 
+def test_hot_keys_that_the_caller_knows_are_split_without_a_sample(spark_settings, hot_rows, monkeypatch):
+    key = "customer_product_id"
+    hot_hashes = list(hot_rows.selectExpr("xxhash64('0')").first())
+    monkeypatch.delattr(skew, "_hot_values")
+    with spark_settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(join_lookup(hot_rows, hot_rows.groupBy(key).count(), key, hot_hashes=hot_hashes)) < 15_000
+
+
+def test_cross_selling_reads_its_items_once_each_to_size_count_and_pair_them(spark, spark_settings, monkeypatch):
+    lines = spark.range(30_000).selectExpr(
+        "string(if(id < 600, id div 200, id div 4)) AS transaction_id",
+        "md5(string(if(id % 4 = 0, 0, id % 5000))) AS customer_product_id",
+        "1 AS order_quantity",
+    )
+    materialize, plans = session.materialize, []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(session, "materialize", recording)
+    monkeypatch.setattr(baskets, "materialize", recording)
+    monkeypatch.setattr(skew, "_hot_values", lambda *_: pytest.fail("the items were read for a sample"))
+    # The large orders fit into a broadcast of this size, but the products do not.
+    with spark_settings(AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        plans.append(plan_of(baskets.ordered_together(lines)))
+    assert len(re.findall(r"ReadSchema: struct<(basket:string,?|product:string)+>", "".join(plans))) == 3
+    assert all(re.search(rf"Join\S* \[{key}#\d+, _salt", plans[-1]) for key in ("product", "product_a", "product_b"))
+
+
 def test_no_file_is_parsed_through_a_cross_join(spark, tmp_path):
     folder = LandingFolder(spark, write_files(tmp_path, small_drop()))
     for files in (folder.drop_files(), folder.drop_files(LINE_ITEMS)):
