price_opportunities: get both prices from one shuffle by product

Symptom: Comparing each account's price with its peers' wrote over three times the input to shuffles, and read even more back.
Evidence: On 2,428,800 lines the sums were shuffled by account and product (75 MB, read twice), by product for the peer totals (28 MB), and once more for the join (72 MB).
Fix: Shuffle once by product and read both prices off one sort. Hot products are still summed across all tasks, and only their few totals are broadcast. Lines that repeat a lot are still summed first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 412 -> 390 s, shuffle 1.73 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.98 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 1665 -> 1280 s, shuffle 11.82 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 5.95 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 446 -> 355 s, shuffle 1.38 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.91 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -5,14 +5,18 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.functions.calendar import instant
 from tallydock.functions.money import GRAND_TOTAL, TOTAL, or_zero, sum_or_zero
-from tallydock.operators.skew import join_lookup
+from tallydock.operators.skew import find_hot_keys, join_lookup
 from tallydock.schema import PRODUCT_ID
 
+# With more lines than this per account and product, it pays to sum them before they are shuffled by product and sorted.
+_MANY_REPEATS = 2
+_PEER_TOTALS = {"peer_units": "sum(units)", "peer_paid": "sum(paid)", "buyers": "count(*)"}
+
 
 def account_mart(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Orders, distinct products, revenue and last order of every known account, buyer or not."""
@@ -52,19 +56,22 @@ def underpriced_sales(lines: DataFrame, below: Fraction = Fraction(9, 10), min_b
 
     `uplift` is what the account's units would have earned at that price on top. Prices are compared by
     cross-multiplying decimals, so a price right at the limit is never let in by rounding.
+
+    One shuffle by product serves both prices. Only hot products, which would overload a task, are summed by account
+    across all tasks instead, and their few totals broadcast.
     """
-    paid = (
-        lines.where(f"account_id IS NOT NULL AND {PRODUCT_ID} IS NOT NULL AND order_quantity > 0 AND line_total > 0")
-        .groupBy("account_id", PRODUCT_ID)
-        .agg(F.expr("sum(order_quantity) AS units"), F.expr("sum(line_total) AS paid"))
-    )
-    peers = (
-        paid.groupBy(PRODUCT_ID)
-        .agg(F.expr("sum(units) AS peer_units"), F.expr("sum(paid) AS peer_paid"), F.expr("count(*) AS buyers"))
-        .where(f"buyers >= {min_buyers}")
-    )
+    used = lines.where(f"account_id IS NOT NULL AND {PRODUCT_ID} IS NOT NULL AND order_quantity > 0 AND line_total > 0")
+    sales = used.selectExpr("account_id", PRODUCT_ID, "order_quantity AS units", "line_total AS paid")
+    repetitive = F.expr(f"count(*) > {_MANY_REPEATS} * approx_count_distinct(xxhash64(account_id, {PRODUCT_ID}))")
+    is_hot, found = find_hot_keys(sales, PRODUCT_ID, repetitive=repetitive)
+
+    hot = _sum_per_buyer(sales.where(is_hot))
+    hot_peers = hot.groupBy(PRODUCT_ID).agg(*(F.expr(total).alias(name) for name, total in _PEER_TOTALS.items()))
+    others = (_sum_per_buyer(sales) if found.get("repetitive") else sales).where(~is_hot)
     return (
-        join_lookup(paid, peers, PRODUCT_ID, like=lines)
+        _sum_with_peers(others)
+        .unionByName(join_lookup(hot, F.broadcast(hot_peers), PRODUCT_ID))
+        .where(f"buyers >= {min_buyers}")
         .where(f"paid * peer_units * {below.denominator} < peer_paid * units * {below.numerator}")
         .selectExpr(
             "account_id",
@@ -75,3 +82,25 @@ def underpriced_sales(lines: DataFrame, below: Fraction = Fraction(9, 10), min_b
             "double(peer_paid * units - paid * peer_units) / peer_units AS uplift",
         )
     )
+
+
+def _sum_per_buyer(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("account_id", PRODUCT_ID).agg(F.expr("sum(units) AS units"), F.expr("sum(paid) AS paid"))
+
+
+def _sum_with_peers(sales: DataFrame) -> DataFrame:
+    """A row per account and product, with its own sums and the product's totals.
+
+    Both are read off one sort. Grouping by account would keep two hash tables in the task besides.
+    """
+    product = Window.partitionBy(PRODUCT_ID)
+    buyer = Window.partitionBy(PRODUCT_ID, "account_id").orderBy("account_id")
+    whole_buyer = buyer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = (F.sum(name).over(whole_buyer).alias(name) for name in ("units", "paid"))
+    return (
+        sales.repartition(PRODUCT_ID)
+        .select("account_id", PRODUCT_ID, *sums, F.row_number().over(buyer).alias("line"))
+        .where("line = 1")
+        .drop("line")
+        .withColumns({name: F.expr(total).over(product) for name, total in _PEER_TOTALS.items()})
+    )

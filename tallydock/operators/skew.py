@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.sql_text import identifier
@@ -79,6 +79,20 @@ def join_sparse(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return joined.unionByName(marked.where(~is_set).drop("_bitmap", "_bits"), allowMissingColumns=True)
 
 
+def find_hot_keys(rows: DataFrame, key: str, **figures: Column) -> tuple[Column, dict]:
+    """A condition for the rows whose `key` is hot, or would fill a shuffle partition alone, as judged by a sample.
+
+    However large the table, there are no more such keys than `1 / HOT_SHARE` or than shuffle partitions. The same pass
+    gives the aggregates `figures` over all rows, unless these are so few that the sample is empty.
+    """
+    share = min(HOT_SHARE, 1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    key_hash, seen = f"xxhash64({identifier(key)})", Observation()
+    observed = rows.observe(seen, F.count("*").alias("rows"), *(figure.alias(name) for name, figure in figures.items()))
+    if (hot_hashes := _hot_values(observed, key_hash, share)) is None:
+        return F.lit(False), {}
+    return F.expr(key_hash).isin(hot_hashes), seen.get
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle rows that are about to multiply. Spark sizes tasks by their input and would give these too few."""
     return rows.repartition(task_count(rows.sparkSession), *key)
@@ -107,9 +121,12 @@ def _is_broadcast(joined: DataFrame) -> bool:
     return not last_join or last_join[0].startswith("Broadcast")
 
 
-def _hot_values(rows: DataFrame, expression: str) -> list[int]:
+def _hot_values(rows: DataFrame, expression: str, share: float = HOT_SHARE) -> list[int] | None:
+    """The values that have at least this `share` of a sample, or None if the sample is empty."""
     sampled = Observation()
     sample = rows.selectExpr(f"{expression} AS value").sample(SAMPLED_SHARE, seed=0)
     counts = sample.observe(sampled, F.count("*").alias("rows")).groupBy("value").count()
-    commonest = counts.orderBy(F.desc("count"), "value").take(round(1 / HOT_SHARE))
-    return [value for value, count in commonest if count >= max(_MIN_SIGHTINGS, HOT_SHARE * sampled.get["rows"])]
+    commonest = counts.orderBy(F.desc("count"), "value").take(round(1 / share))
+    if not commonest:
+        return None
+    return [value for value, count in commonest if count >= max(_MIN_SIGHTINGS, share * sampled.get["rows"])]

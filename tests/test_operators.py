@@ -143,3 +143,23 @@ def test_a_price_right_at_the_limit_is_no_opportunity(table, paid, found):
     totals = [paid, "0.30", "0.30", "0.30", Decimal("0.60") - Decimal(paid)]
     lines = table(LINE_ITEMS, [(None, "P-1", 3, total, None, account) for account, total in enumerate(totals)])
     assert rows_of(underpriced_sales(lines).select("account_id")) == found
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_prices_of_null_blank_and_repeated_lines_are_exact_with_hot_products(spark, tmp_path, copies):
+    rng = random.Random(0)
+    products = [None, " ", "p", "P", "p ", *["", "hot"] * 200, *map(str, range(600))]
+    accounts = [None, *[0] * 50, *range(-1, 400)]
+    units, totals = [None, -1, *range(20)], [None, "-1.00", "0.00", *(f"{n}.37" for n in range(30))]
+    lines = [
+        (None, rng.choice(products), rng.choice(units), rng.choice(totals), None, rng.choice(accounts))
+        for _ in range(8000)
+    ]
+    data_dir = write_tables(tmp_path, {LINE_ITEMS: lines * copies})
+    expected = run_sql(data_dir, opportunities.PRICE_OPPORTUNITIES_SQL)
+    assert_same(opportunities.price_opportunities(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("lines", [[], [(None, "P-1", 0, "1.00", None, 1), (None, None, 1, "1.00", None, None)]])
+def test_no_usable_lines_give_no_price_opportunities(table, lines):
+    assert rows_of(underpriced_sales(table(LINE_ITEMS, lines))) == []

@@ -10,6 +10,7 @@ from tallydock import session
 from tallydock.learning.phrase_rules import predict_class
 from tallydock.learning.recommendations import learn_recommender
 from tallydock.operators import baskets, skew
+from tallydock.operators.accounts import underpriced_sales
 from tallydock.operators.csv_records import parse_records, well_formed
 from tallydock.operators.landing_checks import infer_schemas
 from tallydock.operators.marts import product_totals
@@ -136,6 +137,33 @@ def test_prices_and_peer_prices_share_one_scan(spark, data_dir):
     assert plan_of(opportunities.price_opportunities(spark, data_dir)).count("FileScan") == 1
 
 
+def test_prices_and_peer_prices_share_one_shuffle(spark_settings, hot_rows):
+    lines = hot_rows.where("sku % 3 != 0").withColumn("account_id", F.xxhash64("sku"))
+    with spark_settings(AS_IF_LARGE):
+        plan = plan_of(underpriced_sales(lines))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_repeated_purchases_are_summed_before_they_are_shuffled(spark_settings, hot_rows):
+    lines = hot_rows.withColumns({"account_id": F.expr("sku % 7"), "customer_product_id": F.expr("string(sku % 3000)")})
+    with spark_settings(AS_IF_LARGE):
+        assert "partial_sum" in plan_of(underpriced_sales(lines)).rpartition("Exchange")[2]
+
+
+def test_the_buyers_of_a_hot_product_load_no_single_task(spark_settings, hot_rows):
+    lines = hot_rows.withColumn("account_id", F.xxhash64("sku"))
+    with spark_settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(underpriced_sales(lines)) < 2000
+
+
+@pytest.mark.parametrize(("partitions", "hot_keys"), [("32", []), ("2000", [(0,)])])
+def test_a_key_that_would_fill_a_partition_alone_is_hot(spark, spark_settings, partitions, hot_keys):
+    rows = spark.range(1_000_000, numPartitions=4).selectExpr("if(id % 500 = 0, 0, id) AS key")
+    with spark_settings({"spark.sql.shuffle.partitions": partitions}):
+        is_hot, _ = skew.find_hot_keys(rows, "key")
+    assert rows_of(rows.where(is_hot).distinct()) == hot_keys
+
+
 def test_hot_keys_that_the_caller_knows_are_split_without_a_sample(spark_settings, hot_rows, monkeypatch):
     key = "customer_product_id"
     hot_hashes = list(hot_rows.selectExpr("xxhash64('0')").first())
