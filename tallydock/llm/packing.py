@@ -2,7 +2,7 @@
 
 A document is cut into as many full sequences as it fills and one shorter piece. Only the histogram of piece lengths
 leaves the cluster. Its cutting-stock patterns come back as *slots*, which tell the piece of each length and rank where
-to go.
+to go. These places are sent to the pieces, so that token ids are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,11 +20,15 @@ from tallydock.llm.cutting_stock import plan_patterns
 from tallydock.llm.frames import only, saving_disk, texts_of
 from tallydock.operators.ranking import number_rows
 from tallydock.session import materialize, report_frame
+from tallydock.sources.buckets import bucket_count, materialize_in_place
 
 # The linear program holds a square matrix with a row per length.
 MAX_CAPACITY = 8192
 
 _BATCH_BYTES = 16 << 20
+# `monotonically_increasing_id` counts a task's rows from 0 in this many bits, and has the task's number above them.
+_ROW_BITS = 33
+_PLACES_PER_LIST = 1 << 12
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOT_SCHEMA = "length bigint, first_rank bigint, end_rank bigint, per_sequence bigint, origin bigint, stride bigint"
 
@@ -49,7 +53,8 @@ def pack_documents(
     id_type = np.dtype("<u2" if max(len(tokenizer) - 1, end_id) < 1 << 16 else "<u4")
     with saving_disk(spark):
         pieces = _cut_pieces(texts_of(docs), tokenizer, capacity, end_id, id_type)
-        pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()))
+        pieces = pieces.withColumn("piece", F.monotonically_increasing_id())
+        pieces = materialize_in_place(pieces.withColumn("task", F.shiftright("piece", _ROW_BITS)), "task")
         histogram = dict(pieces.groupBy("length").count().collect())
         # There are at most three patterns per length, so the slots are bounded by the capacity.
         slots = F.broadcast(report_frame(spark, plan_slots(histogram, capacity, max_padding), _SLOT_SCHEMA))
@@ -63,7 +68,7 @@ def pack_documents(
         )
     fitting = f"least(length, {capacity} - place % {capacity})"
     parts = (
-        pieces.join(places.hint("shuffle_hash"), "piece")
+        _with_places(pieces, places)
         .selectExpr("*", f"stack(2, 0L, {fitting}, {fitting}, length - {fitting}) AS (skipped, taken)")
         .where("taken > 0")
         .selectExpr(
@@ -132,6 +137,25 @@ def plan_slots(histogram: Mapping[int, int], capacity: int, max_padding: float)
     return slots
 
 
+def _with_places(pieces: DataFrame, places: DataFrame) -> DataFrame:
+    """Give each `piece` its `place` without taking it out of its `task`'s bucket.
+
+    Spark uses buckets only in a join on their key alone. So the places go to the tasks in lists for consecutive pieces,
+    from which each piece picks its own.
+    """
+    lists = (
+        places.withColumn("task", F.shiftright("piece", _ROW_BITS))
+        .repartition(bucket_count(places.sparkSession), "task")
+        .groupBy("task", F.expr(f"piece - piece % {_PLACES_PER_LIST} AS first_piece"))
+        .agg(F.expr("sort_array(collect_list(struct(piece, place))).place AS places"))
+    )
+    return (
+        pieces.join(lists.hint("shuffle_hash"), "task")
+        .where(f"piece >= first_piece AND piece < first_piece + {_PLACES_PER_LIST}")
+        .selectExpr(*pieces.columns, "places[int(piece - first_piece)] AS place")
+    )
+
+
 def _cut_pieces(texts: DataFrame, tokenizer: ByteBpe, capacity: int, end_id: int, id_type: np.dtype) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):

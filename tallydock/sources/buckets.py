@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallydock.functions.sql_text import identifier, literal
+from tallydock.session import scratch_folder
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def write_bucketed(rows: DataFrame, uri: str, key: str, count: int) -> None:
@@ -31,6 +34,31 @@ def read_bucketed(spark: SparkSession, uri: str, schema: StructType, key: str, c
         return spark.table(name)
 
 
+def materialize_in_place(rows: DataFrame, key: str) -> DataFrame:
+    """Store `rows` in scratch space, so that a later join on `key` shuffles only the other side.
+
+    `key` should be the same for all rows of a task, which then writes one file and neither shuffles nor sorts.
+    """
+    spark = rows.sparkSession
+    folder, count, before = scratch_folder(spark, "buckets"), bucket_count(spark), spark.conf.get(_OPEN_FILES)
+    # Spark looks at what it has written, and would take the folder's name for a pattern.
+    writer = rows.write.format("parquet").bucketBy(count, key).option("__globPaths__", False)
+    # Spark sorts a task's rows by bucket unless it has fewer files open than this.
+    spark.conf.set(_OPEN_FILES, 2)
+    try:
+        with _entry(spark) as name:
+            writer.saveAsTable(name, path=folder.uri)
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+    return read_bucketed(spark, folder.literal, rows.schema.toNullable(), key, count)
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """How many buckets `materialize_in_place` makes: one for each shuffle partition, as far as Spark allows."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 @contextmanager
 def _entry(spark: SparkSession) -> Iterator[str]:
     name = f"tallydock_buckets_{uuid.uuid4().hex}"

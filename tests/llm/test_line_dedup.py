@@ -6,7 +6,7 @@ import pytest
 from tallydock.llm.line_dedup import remove_boilerplate
 from tallydock.session import materialize
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, assert_built_in_only, documents, plan_of, with_clashing_columns
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, shuffled_bytes
 
 
 def brute_force(rows, min_sites):
@@ -24,17 +24,6 @@ def brute_force(rows, min_sites):
         yield doc_id, kept, site, len(lines(text)), removed
 
 
-def shuffled_bytes(plan):
-    """What the exchanges of an executed plan have written."""
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        return shuffled_bytes(plan.executedPlan())
-    if plan.nodeName().endswith("QueryStage"):
-        return shuffled_bytes(plan.plan())
-    written, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
-    own = written.get().value() if written.isDefined() else 0
-    return own + sum(shuffled_bytes(children.apply(at)) for at in range(children.size()))
-
-
 def test_spread_counts_sites_and_not_occurrences(spark):
     rows = [
         (1, "menu\nfirst\n\nlocal", "a"),

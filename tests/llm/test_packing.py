@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, product
 
 import numpy as np
@@ -13,10 +13,11 @@ from tokenizers import Tokenizer
 
 from tallydock.llm.byte_bpe import ByteBpe
 from tallydock.llm.cutting_stock import plan_patterns, solve_relaxation
-from tallydock.llm.packing import pack_documents, padded_sequences
+from tallydock.llm.packing import pack_documents, padded_sequences, plan_slots
 from tallydock.llm.queries import BYTE_BPE_FILE, packed_pieces, tokenizer_path
+from tallydock.session import session_with
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import rows_of, sample_dir
+from tests.support import in_order, rows_of, sample_dir, shuffled_bytes
 
 FILE = tokenizer_path(BYTE_BPE_FILE)
 LIBRARY, BY_WORD = Tokenizer.from_file(FILE), ByteBpe(FILE)
@@ -106,6 +107,40 @@ def test_lengths_that_fit_no_pattern_are_cut_only_to_save_padding(spark, max_pad
     assert sum(piece["ids"].endswith((70_000).to_bytes(4, "little")) for piece in pieces) == 100
 
 
+def test_token_ids_are_not_shuffled(spark):
+    rng = random.Random(7)
+    pieces = pack_documents(documents(spark, [(n, prose(rng, 2000, 10**6)) for n in range(40)]), FILE)
+    tokens = sum(piece.length for piece in pieces.collect())
+    assert 0 < shuffled_bytes(pieces._jdf.queryExecution().executedPlan()) < tokens / 20
+
+
+@pytest.mark.parametrize(("tasks", "buckets"), [(1, "true"), (3, "true"), (3, "false")])
+def test_each_piece_gets_the_place_of_its_rank_wherever_it_is_stored(spark, spark_settings, tasks, buckets):
+    rows = [(n * 7919 % 13_001, " a" * (n % 7) if n % 11 else None) for n in range(13_000)]
+    rows += [*rows[:50], (None, ""), (None, " a a")]
+    lengths = [(len(ids_of(text)) + 1, doc_id) for doc_id, text in rows]
+    ranked = defaultdict(list)
+    for length, doc_id in sorted(lengths, key=lambda piece: (piece[1] is not None, piece[1] or 0)):
+        ranked[length].append(doc_id)
+    expected = [
+        (doc_id, length, *divmod(origin + rank // each * stride + rank % each * length, 16))
+        for length, first, end, each, origin, stride in plan_slots(Counter(n for n, _ in lengths), 16, 1.0)
+        for rank, doc_id in enumerate(ranked[length][first:end])
+    ]
+    with spark_settings({"spark.sql.shuffle.partitions": "2", "spark.sql.sources.bucketing.enabled": buckets}):
+        pieces = pack_documents(documents(spark, rows, tasks), FILE, capacity=16, max_padding=1.0)
+        assert rows_of(pieces.select("doc_id", "length", "sequence_id", "offset")) == in_order(expected)
+
+
+def test_packing_takes_any_scratch_folder_and_leaves_the_session_as_it_was(spark, tmp_path):
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    session = session_with(spark, {open_files: "7", "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "a b[1]{c}*"))
+    tables = rows_of(session.sql("SHOW TABLES"))
+    assert pack_documents(documents(session, [(1, "one")]), FILE).count() == 1
+    assert (rows_of(session.sql("SHOW TABLES")), session.conf.get(open_files)) == (tables, "7")
+
+
 def test_no_documents(spark):
     assert rows_of(pack_documents(documents(spark, []), FILE)) == []
 
