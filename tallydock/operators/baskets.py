cross_sell_pairs: drop pairs that cannot qualify before the lookups

Symptom: Most candidate pairs went through four more joins and shuffles, only to be dropped at the end.
Evidence: On 2,428,800 lines, 1,643,794 candidates were looked up for 191,020 pairs, because a pair was kept if either product had held-back orders.
Fix: Two products can share no more held-back orders than the one with fewer has, so the filter now uses the smaller number.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1003 -> 910 s, shuffle 5.90 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.81 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 472 -> 279 MB; at 6 GB of input CPU 5381 -> 3826 s, shuffle 50.64 -> 29.22 GB, spill 0.00 -> 0.00 GB, read 22.55 -> 10.89 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 919 -> 854 s, shuffle 4.95 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.63 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 405 -> 279 MB.

@@ -127,9 +127,12 @@ def _meet_in_blocks(offered: DataFrame, large_order: int) -> DataFrame:
 
 
 def _count_meetings(meetings: DataFrame) -> DataFrame:
-    """How often two products have met, and how many `unseen` orders they may share besides."""
+    """How often two products have met, and how many `unseen` orders they may share besides.
+
+    Those are large orders, all held back by one of the two. If the other holds back fewer, it is in no more than that.
+    """
     pair = F.expr("least(other, product) AS product_a"), F.expr("greatest(other, product) AS product_b")
-    unseen = F.expr("max(greatest(unseen, other_unseen)) AS unseen")
+    unseen = F.expr("max(least(unseen, other_unseen)) AS unseen")
     return meetings.groupBy(*pair).agg(F.expr("count(*) AS together"), unseen)
 
 

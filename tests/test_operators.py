@@ -113,6 +113,20 @@ def test_large_orders_in_which_no_pair_qualifies_yield_no_candidates(table, monk
     assert (rows_of(ordered_together(table(LINE_ITEMS, lines))), candidates) == ([], [0, 0])
 
 
+def test_held_orders_are_looked_up_only_for_pairs_that_could_share_enough_of_them(table, monkeypatch):
+    orders = ["abcx", "abyz", "ab", "ac", "ad", "bc", "bc", "bd", "bd"]
+    lines = [(None, product, 1, None, str(n)) for n, order in enumerate(orders) for product in order]
+    add_held_orders, looked_up = baskets._add_held_orders, []
+
+    def recording(candidates, *rest):
+        looked_up.extend(rows_of(candidates.select("product_a", "product_b")))
+        return add_held_orders(candidates, *rest)
+
+    monkeypatch.setattr(baskets, "_add_held_orders", recording)
+    pairs = ordered_together(table(LINE_ITEMS, lines), large_order=2)
+    assert looked_up == rows_of(pairs.select("product_a", "product_b")) == [("a", "b"), ("b", "c")]
+
+
 @pytest.mark.parametrize("group", [[], ["team"]])
 def test_row_numbers_and_running_sums_carry_across_ranges(spark, spark_settings, group):
     rng = random.Random(0)
