cross_sell_pairs: pair small orders in all shuffle partitions

Symptom: On large tables and few cores, the tasks that pair small orders grew with the input and spilled.
Evidence: The shuffle that both sides share was limited to four tasks a core. In the event log of a local run on 24,288,000 lines, the join ran in 24 of the session's 51 partitions.
Fix: Give that shuffle the session's number of shuffle partitions.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1003 -> 910 s, shuffle 5.90 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.81 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 472 -> 279 MB; at 6 GB of input CPU 5381 -> 3826 s, shuffle 50.64 -> 29.22 GB, spill 0.00 -> 0.00 GB, read 22.55 -> 10.89 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 919 -> 854 s, shuffle 4.95 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.63 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 405 -> 279 MB.

@@ -102,7 +102,8 @@ def _frequent_products(tallies: DataFrame, large_items: DataFrame, min_orders: i
 
 def _meet(offered: DataFrame) -> DataFrame:
     """Every two products, not both `rare`, in one small basket. The sides are alike, so Spark computes them once."""
-    right = spread(offered, "basket")
+    # The rows are about to multiply, so Spark must not merge their partitions.
+    right = offered.repartition(int(offered.sparkSession.conf.get("spark.sql.shuffle.partitions")), "basket")
     left = right.selectExpr("basket", "product AS other", "unseen AS other_unseen", "rare AS other_rare")
     return (
         left.join(right.hint("merge"), "basket")

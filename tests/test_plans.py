@@ -194,6 +194,13 @@ def test_cross_selling_reads_its_items_once_each_to_size_count_and_pair_them(spa
     assert all(re.search(rf"Join\S* \[{key}#\d+, _salt", plans[-1]) for key in ("product", "product_a", "product_b"))
 
 
+def test_small_orders_are_paired_in_every_shuffle_partition_however_few_the_cores(spark, spark_settings):
+    offered = spark.range(100).selectExpr("id div 4 AS basket", "id AS product", "0 AS unseen", "id % 2 = 0 AS rare")
+    partitions = 5 * spark.sparkContext.defaultParallelism
+    with spark_settings({"spark.sql.shuffle.partitions": str(partitions)}):
+        assert baskets._meet(offered).rdd.getNumPartitions() == partitions
+
+
 def test_no_file_is_parsed_through_a_cross_join(spark, tmp_path):
     folder = LandingFolder(spark, write_files(tmp_path, small_drop()))
     for files in (folder.drop_files(), folder.drop_files(LINE_ITEMS)):
