price_opportunities: read small tables only once again

Symptom: Even a tiny table of line items was sampled for hot products, and at times scanned once more for them.
Evidence: The plan over a few thousand lines had two scans instead of one whenever the sample happened to find a hot product.
Fix: A table that fits into a broadcast cannot overload a task, so it is neither sampled nor split.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 412 -> 390 s, shuffle 1.73 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.98 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 1665 -> 1280 s, shuffle 11.82 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 5.95 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 446 -> 355 s, shuffle 1.38 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.91 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -83,8 +83,11 @@ def find_hot_keys(rows: DataFrame, key: str, **figures: Column) -> tuple[Column,
     """A condition for the rows whose `key` is hot, or would fill a shuffle partition alone, as judged by a sample.
 
     However large the table, there are no more such keys than `1 / HOT_SHARE` or than shuffle partitions. The same pass
-    gives the aggregates `figures` over all rows, unless these are so few that the sample is empty.
+    gives the aggregates `figures` over all rows, unless they fit into a broadcast or the sample is empty. So few rows
+    overload no task, and none of their keys is hot.
     """
+    if _is_broadcast(rows.select(identifier(key)).join(rows, key, "left")):
+        return F.lit(False), {}
     share = min(HOT_SHARE, 1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key_hash, seen = f"xxhash64({identifier(key)})", Observation()
     observed = rows.observe(seen, F.count("*").alias("rows"), *(figure.alias(name) for name, figure in figures.items()))

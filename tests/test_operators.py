@@ -160,7 +160,7 @@ def test_a_price_right_at_the_limit_is_no_opportunity(table, paid, found):
 
 
 @pytest.mark.parametrize("copies", [1, 3])
-def test_prices_of_null_blank_and_repeated_lines_are_exact_with_hot_products(spark, tmp_path, copies):
+def test_prices_of_null_blank_and_repeated_lines_are_exact_with_hot_products(spark, spark_settings, tmp_path, copies):
     rng = random.Random(0)
     products = [None, " ", "p", "P", "p ", *["", "hot"] * 200, *map(str, range(600))]
     accounts = [None, *[0] * 50, *range(-1, 400)]
@@ -171,9 +171,11 @@ def test_prices_of_null_blank_and_repeated_lines_are_exact_with_hot_products(spa
     ]
     data_dir = write_tables(tmp_path, {LINE_ITEMS: lines * copies})
     expected = run_sql(data_dir, opportunities.PRICE_OPPORTUNITIES_SQL)
-    assert_same(opportunities.price_opportunities(spark, data_dir), expected)
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same(opportunities.price_opportunities(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("lines", [[], [(None, "P-1", 0, "1.00", None, 1), (None, None, 1, "1.00", None, None)]])
-def test_no_usable_lines_give_no_price_opportunities(table, lines):
-    assert rows_of(underpriced_sales(table(LINE_ITEMS, lines))) == []
+def test_no_usable_lines_give_no_price_opportunities(table, spark_settings, lines):
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(underpriced_sales(table(LINE_ITEMS, lines))) == []

@@ -159,11 +159,16 @@ def test_the_buyers_of_a_hot_product_load_no_single_task(spark_settings, hot_row
 @pytest.mark.parametrize(("partitions", "hot_keys"), [("32", []), ("2000", [(0,)])])
 def test_a_key_that_would_fill_a_partition_alone_is_hot(spark, spark_settings, partitions, hot_keys):
     rows = spark.range(1_000_000, numPartitions=4).selectExpr("if(id % 500 = 0, 0, id) AS key")
-    with spark_settings({"spark.sql.shuffle.partitions": partitions}):
+    with spark_settings(AS_IF_LARGE | {"spark.sql.shuffle.partitions": partitions}):
         is_hot, _ = skew.find_hot_keys(rows, "key")
     assert rows_of(rows.where(is_hot).distinct()) == hot_keys
 
 
+def test_lines_that_fit_into_a_broadcast_are_not_sampled_for_hot_products(spark, monkeypatch):
+    monkeypatch.delattr(skew, "_hot_values")
+    assert plan_of(opportunities.price_opportunities(spark, sample_dir("sf0.01"))).count("FileScan") == 1
+
+
 def test_hot_keys_that_the_caller_knows_are_split_without_a_sample(spark_settings, hot_rows, monkeypatch):
     key = "customer_product_id"
     hot_hashes = list(hot_rows.selectExpr("xxhash64('0')").first())
